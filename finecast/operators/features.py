@@ -10,8 +10,8 @@ from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import rule_probability
 from finecast.operators.joins import splittable_join
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, PRIOR_RATE, SHIP_ORDER, UNKNOWN_RETAILER
-from finecast.operators.labels import attach_linked_charges, linked_charges
-from finecast.operators.ordering import running_totals
+from finecast.operators.labels import WINDOW_DAYS, attach_linked_charges, label_within_slices, linked_charges
+from finecast.operators.ordering import Slicing
 from finecast.operators.product_quality import with_quality_as_of
 from finecast.sources.scratch import materialize
 
@@ -47,19 +47,27 @@ def with_season(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"ship_month": F.month("ship_date"), "ship_quarter": F.quarter("ship_date")})
 
 
-def with_prior_rate(lines: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
-    """Add the mean label of the pair's preceding lines, so that no line sees its own label.
+def _store_with_prior_rate(slicing: Slicing, labelled: DataFrame, pair: Sequence[str]) -> DataFrame:
+    counted = slicing.running_totals(labelled, {"_lines": F.lit(1), "_positives": F.col(LABEL)})
+    preceding = ratio(F.col("_positives") - F.col(LABEL), F.col("_lines") - 1)
+    stored = materialize(counted.withColumn(PRIOR_RATE, preceding).drop("_lines", "_positives"))
+    overall = F.lit(stored.agg(F.avg(LABEL)).first()[0])
+    return stored.withColumn(PRIOR_RATE, F.when(none_null(*pair), F.coalesce(PRIOR_RATE, overall)))
+
+
+def with_prior_rate(labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
+    """Add to stored lines the mean label of the pair's preceding lines, so that no line sees its own.
 
     A pair's first line takes the mean label of all lines, and a line with a null key gets null.
-    The lines are read several times, so pass a stored frame.
     """
-    overall = lines.agg(F.avg(LABEL)).scalar()
-    preceding = ratio(F.col("_positives") - F.col(LABEL), F.col("_lines") - 1)
-    return (
-        running_totals(lines, SHIP_ORDER, {"_lines": F.lit(1), "_positives": F.col(LABEL)}, pair)
-        .withColumn(PRIOR_RATE, F.when(none_null(*pair), F.coalesce(preceding, overall)))
-        .drop("_lines", "_positives")
-    )
+    slicing = Slicing(labelled, SHIP_ORDER, pair)
+    return _store_with_prior_rate(slicing, slicing.assign(labelled), pair)
+
+
+def with_label_and_prior_rate(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Do to stored lines what ``with_labels`` and ``with_prior_rate`` do, with one shuffle for both."""
+    slicing = Slicing(lines, SHIP_ORDER, PAIR)
+    return _store_with_prior_rate(slicing, label_within_slices(slicing, lines, chargebacks, window_days), PAIR)
 
 
 def fill_with_means(frame: DataFrame, columns: Sequence[str], learn_from: Column | None = None) -> DataFrame:
@@ -76,20 +84,22 @@ def fill_with_means(frame: DataFrame, columns: Sequence[str], learn_from: Column
     )
 
 
-def training_inputs(labelled: DataFrame) -> DataFrame:
-    """Only those columns of labelled lines that go into the training frame."""
-    return labelled.select(*(name for name in TRAINING_COLUMNS if name in labelled.columns))
+def stored_training_inputs(lines: DataFrame) -> DataFrame:
+    """Store just those columns of some lines that go into the training frame."""
+    return materialize(lines.select(*(name for name in TRAINING_COLUMNS if name in lines.columns)))
 
 
-def complete_features(labelled: DataFrame) -> DataFrame:
-    """Turn stored labelled lines with product data into training rows: season, prior rate, no nulls."""
-    rated = materialize(with_prior_rate(training_inputs(labelled)))
+def complete_features(rated: DataFrame) -> DataFrame:
+    """Turn lines with product data, label and prior rate into training rows, without nulls."""
     return with_season(fill_with_means(rated, MEAN_FILLED)).select(*TRAINING_COLUMNS)
 
 
-def build_training_features(lines: DataFrame, chargebacks: DataFrame, history: DataFrame) -> DataFrame:
+def build_training_features(
+    lines: DataFrame, chargebacks: DataFrame, history: DataFrame, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """The training frame: one labelled row per shipment line, described as of its ship date."""
-    return complete_features(materialize(training_inputs(observed_lines(lines, chargebacks, history))))
+    described = stored_training_inputs(with_quality_as_of(lines, history))
+    return complete_features(with_label_and_prior_rate(described, chargebacks, window_days))
 
 
 def with_synthetic_labels(training: DataFrame, seed: int = LABEL_SEED) -> DataFrame:
@@ -104,7 +114,7 @@ def with_synthetic_labels(training: DataFrame, seed: int = LABEL_SEED) -> DataFr
         }
     )
     rated = with_prior_rate(drawn, ("sku", "_retailer")).drop("_retailer")
-    return fill_with_means(materialize(rated), [PRIOR_RATE])
+    return fill_with_means(rated, [PRIOR_RATE])
 
 
 def pair_rates(training: DataFrame) -> DataFrame:

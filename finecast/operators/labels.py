@@ -9,11 +9,11 @@ the busiest pair has no more than the calendar.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import DOLLAR_TOTAL, dollar_total, none_null, ratio
+from finecast.functions.basics import DOLLAR_TOTAL, dollar_total, is_true, none_null, ratio
 from finecast.functions.windows import rows_before, rows_so_far
 from finecast.operators.joins import as_of_join, splittable_join
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, SHIP_ORDER
-from finecast.operators.ordering import newest_per_key
+from finecast.operators.ordering import Slicing, newest_per_key
 
 WINDOW_DAYS = 90
 
@@ -56,6 +56,24 @@ def with_labels(lines: DataFrame, chargebacks: DataFrame, window_days: int = WIN
     return labelled.select(*lines.columns, LABEL)
 
 
+def label_within_slices(slicing: Slicing, lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:
+    """The labels of ``with_labels``, for callers that go on to other windows over the lines' own slicing.
+
+    Charge dates are sorted in among a pair's lines, ahead of those of their own day. A line is then
+    linked exactly if the next row is a charge that comes soon enough. Slices begin at lines, so a
+    cut never separates the two.
+    """
+    charge_days = chargebacks.select(*PAIR, F.col("month").alias("ship_date")).dropna().distinct()
+    timeline = lines.unionByName(charge_days.withColumn("_charged", F.col("ship_date")), allowMissingColumns=True)
+    days_to_charge = F.datediff(F.lead("_charged").over(slicing.in_order()), "ship_date")
+    return (
+        slicing.assign(timeline)
+        .withColumn(LABEL, is_true(days_to_charge <= window_days).cast("int"))
+        .where(F.isnull("_charged"))
+        .drop("_charged")
+    )
+
+
 def linked_charges(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """One row per line that chargebacks are linked to: how many, for how much, and from when."""
     charge_days = chargebacks.groupBy(*PAIR, "month").agg(

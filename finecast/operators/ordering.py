@@ -1,101 +1,103 @@
-"""Running totals, positions and cuts along a sort order, without sending any group to one task.
+"""Running totals and positions along a sort order, without sending any group to one task.
 
 A window puts each group, or the whole frame if there are no groups, into a single task. Here the
-sort order is instead cut into slices at randomly drawn rows. The draw decides only how the work is
-spread: every row is processed, and the results are exact.
+sort order is instead cut into slices at randomly drawn rows, so that the larger a group is, the more
+slices it gets. The draw decides only how the work is spread: every row is processed, and the results
+are exact.
 
 These functions read their input several times, so pass a stored frame (see ``materialize``).
 Order columns sort ascending with nulls first, and together must tell the rows of a group apart.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from finecast.functions.basics import ColumnLike, all_of, as_column
+from finecast.functions.basics import ColumnLike, as_column
 from finecast.functions.windows import in_order, rows_before, rows_so_far
 
+SLICE = "_slice"
 MAX_CUTS = 32_768
+
+_GROUP_HASH = "_group_hash"
+_UNCUT = -1
 _CUTS_PER_TASK = 8
 _MIN_ROWS_PER_SLICE = 50
 
 
-@dataclass(frozen=True)
-class _Slicing:
-    """A sort key and at most ``MAX_CUTS`` of its values, ascending, as an array literal."""
+class Slicing:
+    """At most ``MAX_CUTS`` rows of a frame, each of which begins a new slice of its group."""
+
+    def __init__(self, frame: DataFrame, order_by: Sequence[ColumnLike], group_by: Sequence[str] = ()):
+        self._order_by, self._group_by = order_by, group_by
+        self._key = F.struct(*(as_column(each).alias(f"k{i}") for i, each in enumerate([*group_by, *order_by])))
+        self._group_hash = F.xxhash64(F.lit(0), *group_by)
 
-    key: Column
-    cuts: Column
-    n_cuts: int
+        n_rows = frame.count()
+        n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(MAX_CUTS // 2, n_tasks * _CUTS_PER_TASK, n_rows // _MIN_ROWS_PER_SLICE)
+        keys = frame.select(self._key.alias("key"), self._group_hash.alias(_GROUP_HASH))
+        cuts_json, self._n_cuts, self._cut_groups = "[]", 0, []
+        if wanted:
+            cuts = F.sort_array(F.collect_set("key"))
+            drawn = keys.sample(wanted / n_rows, seed=0).limit(MAX_CUTS)
+            cuts_json, self._n_cuts, self._cut_groups = drawn.agg(
+                F.to_json(cuts), F.size(cuts), F.collect_set(_GROUP_HASH)
+            ).first()
+        self._cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType))
 
-    def slice_number(self) -> Column:
-        """How many cuts lie at or before the row, by binary search."""
-        strides = [1 << bit for bit in reversed(range(max(self.n_cuts.bit_length(), 1)))]
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that tell which slice each row is in. The rows may be of another frame."""
+        strides = [1 << bit for bit in reversed(range(max(self._n_cuts.bit_length(), 1)))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.cuts, passed + stride - 1) <= self.key
+            reached = F.get(self._cuts, passed + stride - 1) <= self._key
             return F.when(reached, passed + stride).otherwise(passed)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-    def cut_divides_group(self, cut_index: Column, group_by: Sequence[str]) -> Column:
-        """Whether that cut falls inside the row's own group."""
-        cut = F.get(self.cuts, cut_index)
-        return all_of(cut[f"k{index}"].eqNullSafe(F.col(name)) for index, name in enumerate(group_by))
-
+        cuts_passed = F.aggregate(F.lit(strides), F.lit(0), advance)
+        group_is_cut = F.expr(f"{_GROUP_HASH} IN ({', '.join(map(str, self._cut_groups)) or 'NULL'})")
+        return rows.withColumn(_GROUP_HASH, self._group_hash).withColumn(
+            SLICE, F.when(group_is_cut, cuts_passed).otherwise(_UNCUT)
+        )
 
-def _draw_slicing(frame: DataFrame, columns: Sequence[ColumnLike]) -> _Slicing:
-    key = F.struct(*(as_column(column).alias(f"k{index}") for index, column in enumerate(columns)))
-    keys = frame.select(key.alias("key"))
-    n_rows = frame.count()
-    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(MAX_CUTS // 2, n_tasks * _CUTS_PER_TASK, n_rows // _MIN_ROWS_PER_SLICE)
-    cuts_json, n_cuts = "[]", 0
-    if wanted:
-        cuts = F.slice(F.sort_array(F.collect_set("key")), 1, MAX_CUTS)
-        cuts_json, n_cuts = keys.sample(wanted / n_rows, seed=0).agg(F.to_json(cuts), F.size(cuts)).first()
-    return _Slicing(key, F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType)), n_cuts)
+    def in_order(self) -> WindowSpec:
+        """The assigned rows of each slice in order. All windows of one slicing share a shuffle and a sort."""
+        return in_order([_GROUP_HASH, SLICE, *self._group_by], *self._order_by)
+
+    def running_totals(self, assigned: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+        """Add, under each name in ``totals``, the group's sum of a non-null value up to and including each row.
+
+        Only a group that is cut has sums to carry from one slice to the next, which makes at most two
+        rows per cut. That bound does not depend on the data, and allows them to be broadcast.
+        """
+        part = F.struct(SLICE, *self._group_by)
+        earlier_slices = rows_before(self._group_by, SLICE)
+        carried = (
+            assigned.where(F.col(SLICE) != _UNCUT)
+            .groupBy(SLICE, *self._group_by)
+            .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+            .select(
+                part.alias("_part"),
+                F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in totals)).alias("_carried"),
+            )
+        )
+        so_far = rows_so_far([_GROUP_HASH, SLICE, *self._group_by], *self._order_by)
+        return (
+            assigned.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+            .join(F.broadcast(carried), part == F.col("_part"), "left")
+            .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in totals})
+            .drop(_GROUP_HASH, SLICE, "_part", "_carried")
+        )
 
 
 def running_totals(
-    frame: DataFrame,
-    order_by: Sequence[ColumnLike],
-    totals: Mapping[str, Column],
-    group_by: Sequence[str] = (),
+    frame: DataFrame, order_by: Sequence[ColumnLike], totals: Mapping[str, Column], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, under each name in ``totals``, the sum of its non-null value up to and including each row.
-
-    Each slice is summed by a window of its own. Only a group that a cut divides has anything to
-    carry from one slice to the next, so the carried sums take at most two rows per slice. That
-    bound, which does not depend on the data, is what allows them to be broadcast.
-    """
-    slicing = _draw_slicing(frame, [*group_by, *order_by])
-    sliced = frame.withColumn("_slice", slicing.slice_number())
-    part = F.struct("_slice", *group_by)
-
-    earlier_slices = rows_before(group_by, "_slice")
-    carried = (
-        sliced.where(
-            slicing.cut_divides_group(F.col("_slice") - 1, group_by)
-            | slicing.cut_divides_group(F.col("_slice"), group_by)
-        )
-        .groupBy("_slice", *group_by)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(
-            part.alias("_part"),
-            F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in totals)).alias("_carried"),
-        )
-    )
-    so_far = rows_so_far(["_slice", *group_by], *order_by)
-    return (
-        sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(F.broadcast(carried), part == F.col("_part"), "left")
-        .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in totals})
-        .drop("_slice", "_part", "_carried")
-    )
+    """Add, under each name in ``totals``, the group's sum of a non-null value up to and including each row."""
+    slicing = Slicing(frame, order_by, group_by)
+    return slicing.running_totals(slicing.assign(frame), totals)
 
 
 def with_position(frame: DataFrame, order_by: Sequence[ColumnLike], name: str) -> DataFrame:
@@ -103,29 +105,6 @@ def with_position(frame: DataFrame, order_by: Sequence[ColumnLike], name: str) -
     return running_totals(frame, order_by, {name: F.lit(1)})
 
 
-def among_first(frame: DataFrame, order_by: Sequence[ColumnLike], n_rows: int) -> Column:
-    """A condition that holds for exactly the first ``n_rows`` rows of the frame.
-
-    The frame is not sorted: its slices are counted, and only the one that holds the cut is ranked.
-    """
-    if n_rows <= 0:
-        return F.lit(False)
-    slicing = _draw_slicing(frame, order_by)
-    keys = frame.select(slicing.slice_number().alias("slice"), slicing.key.alias("key"))
-    remaining = n_rows
-    for number, size in sorted(keys.groupBy("slice").count().collect()):
-        if remaining <= size:
-            return slicing.key <= _key_at(keys.where(F.col("slice") == number), remaining)
-        remaining -= size
-    return F.lit(True)
-
-
-def _key_at(one_slice: DataFrame, position: int) -> Column:
-    ranked = one_slice.withColumn("position", F.row_number().over(in_order(["slice"], "key")))
-    [(key_json,)] = ranked.where(F.col("position") == position).select(F.to_json("key")).collect()
-    return F.from_json(F.lit(key_json), one_slice.schema["key"].dataType)
-
-
 def descending(number: ColumnLike) -> list[Column]:
     """Ascending order columns that put the largest number first and nulls last."""
     return [as_column(number).isNull(), -as_column(number)]

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from finecast.errors import ConfigurationError
 from finecast.functions.windows import rows_so_far
 from finecast.operators.keys import LABEL, SHIP_ORDER
-from finecast.operators.ordering import among_first
+from finecast.operators.ordering import with_position
 
 TEST_FRACTION = 0.20
+# Up to this position a row is found by keeping the top rows; beyond it, by numbering all in parallel.
+MAX_TOP_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,34 @@ def split_by_time(
     """Hold out the last ``test_fraction`` of a stored frame; the training part is rounded down.
 
     A random split would let later chargebacks reach the training rows through the prior rate.
+    The first order column is a date. Rows are counted per date, and only those of the date in which
+    the cut falls are ranked.
     """
     if not 0 <= test_fraction <= 1:
         raise ConfigurationError(f"The test fraction must lie between 0 and 1, not {test_fraction}")
-    n_rows = rows.count()
+    day, *tie_breakers = order_by
+    rows_per_day = sorted(rows.groupBy(day).count().collect())
+    n_rows = sum(size for _, size in rows_per_day)
     n_train = math.floor(n_rows * (1 - Fraction(str(test_fraction))))
-    return Split(rows, among_first(rows, order_by, n_train), n_train, n_rows - n_train)
+
+    is_train, n_before = F.lit(False), 0
+    for cut_day, size in rows_per_day:
+        if n_before < n_train <= n_before + size:
+            on_cut_day = F.col(day) == cut_day
+            leading = _among_first(rows.where(on_cut_day).select(*tie_breakers), n_train - n_before)
+            is_train = (F.col(day) < cut_day) | (on_cut_day & leading)
+        n_before += size
+    return Split(rows, is_train, n_train, n_rows - n_train)
+
+
+def _among_first(keys: DataFrame, count: int) -> Column:
+    """A condition that holds for the first ``count`` of some distinct rows, in the order of their columns."""
+    if count <= MAX_TOP_ROWS:
+        [last] = keys.orderBy(*keys.columns).offset(count - 1).take(1)
+    else:
+        [last] = with_position(keys, keys.columns, "_position").where(F.col("_position") == count).collect()
+    bound = F.struct(*(F.lit(last[field.name]).cast(field.dataType).alias(field.name) for field in keys.schema))
+    return F.struct(*keys.columns) <= bound
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:

@@ -19,13 +19,14 @@ DEFAULT_ALLOWLIST = f"file:{_LISTS / 'allowlist.txt'}"
 
 
 def load_scan_rules(
-    spark: SparkSession, token_list: str = DEFAULT_TOKEN_LIST, allowlist: str = DEFAULT_ALLOWLIST, **settings
+    spark: SparkSession, token_list: str = DEFAULT_TOKEN_LIST, allowlist: str | None = DEFAULT_ALLOWLIST, **settings
 ) -> ScanRules:
     """Rules from two text lists and any further ``ScanRules`` settings.
 
     The token list must exist and hold a token. An absent allowlist permits nothing.
     """
-    return ScanRules(read_list(spark, token_list), read_list(spark, allowlist, required=False), **settings)
+    allowed = read_list(spark, allowlist, required=False) if allowlist else []
+    return ScanRules(read_list(spark, token_list), allowed, **settings)
 
 
 def scan_step(documents: DataFrame, rules: ScanRules) -> DataFrame:

@@ -143,8 +143,8 @@ def approx_split_date(spark: SparkSession, source: Source, percents: Sequence[in
 
 def observed_pair_rates(tables: Tables) -> DataFrame:
     """The pairs' rates under the observed labels. They need no product history."""
-    labelled = labels.with_labels(lines_of(tables), tables.chargebacks).select(*PAIR, *SHIP_ORDER, LABEL)
-    rated = materialize(features.with_prior_rate(materialize(labelled)).select(*PAIR, PRIOR_RATE))
+    lines = materialize(lines_of(tables).select(*PAIR, *SHIP_ORDER))
+    rated = features.with_label_and_prior_rate(lines, tables.chargebacks)
     return features.pair_rates(features.fill_with_means(rated, [PRIOR_RATE]))
 
 

@@ -33,7 +33,8 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     "parquet": {},
-    "csv": {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"},
+    # Under the default null marker, quoted empty text would be read as null like an absent value.
+    "csv": {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false", "nullValue": "\0"},
     "json": {},
 }
 
