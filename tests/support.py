@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZTyp
 
 from finecast.sources.literals import literal_frame
 from finecast.sources.schemas import TABLE_SCHEMAS
+from finecast.sql_definitions import sql_definition
 
 _PARSERS = {DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat, DecimalType: Decimal}
 
@@ -96,3 +98,14 @@ def assert_matches_sql(actual: DataFrame, source: str, sql: str) -> None:
 def column(rows: DataFrame, name: str, by: str) -> dict:
     """One column's values, keyed by another's."""
     return dict(rows.select(by, name).collect())
+
+
+def area_under_roc(scored: Iterable[Sequence]) -> float:
+    """The share of positive-negative pairs of (score, label) rows that the positive wins; a tie is half."""
+    scores, labels = np.array([tuple(row) for row in scored], dtype=float).T
+    return float(np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def select_from(source: str, definition: str, columns: str, where: str = "true") -> list[tuple]:
+    """Some columns and rows of one of the library's SQL statements."""
+    return run_sql(source, f"SELECT {columns} FROM ({sql_definition(definition)}) WHERE {where}")[1]
