@@ -115,4 +115,5 @@ class FeatureCatalog:
             (position, feature.name, *feature_words(feature.name), feature.retailer_id)
             for position, feature in enumerate(self.features, start=1)
         )
-        return literal_frame(spark, rows, "position int, feature string, label string, cause string, retailer_id string")
+        schema = "position int, feature string, label string, cause string, retailer_id string"
+        return literal_frame(spark, rows, schema)

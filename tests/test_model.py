@@ -2,11 +2,14 @@
 
 import math
 import random
+import subprocess
+import sys
 from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from finecast.errors import ModelGateError
@@ -81,15 +84,22 @@ def test_shapley_values_equal_their_definition(depth):
     chance = random.Random(depth)
     trees = [random_tree(chance, n_features=5, depth=depth) for _ in range(3)]
     rows = np.random.default_rng(depth).integers(0, 8, (12, 6))
-    flattened = [shapley.leaves_of(tree) for tree in trees]
+    leaves = [leaf for tree in trees for leaf in shapley.leaves_of(tree)]
 
     expected = [[sum(shapley_by_definition(tree, row, each) for tree in trees) for each in range(6)] for row in rows]
-    assert shapley.shapley_values(flattened, rows) == pytest.approx(np.array(expected), abs=1e-12)
-    assert flattened[0].expected_value() == pytest.approx(expected_output(trees[0], rows[0], ()))
+    assert shapley.Explainer(leaves).shapley_values(rows) == pytest.approx(np.array(expected), abs=1e-12)
+    assert shapley.expected_value(leaves) == pytest.approx(sum(expected_output(tree, None, ()) for tree in trees))
+
+
+def test_the_explainer_runs_where_the_library_is_not_installed(tmp_path):
+    leaves = list(shapley.leaves_of(random_tree(random.Random(1), n_features=2, depth=2)))
+    task = cloudpickle.dumps(lambda: shapley.Explainer(leaves).shapley_values(np.zeros((1, 2))))
+    worker = "import pickle, sys; pickle.load(sys.stdin.buffer)(); assert 'finecast' not in sys.modules"
+    subprocess.run([sys.executable, "-c", worker], input=task, cwd=tmp_path, check=True)
 
 
 def test_bins_are_even_and_keep_rare_values_apart(spark):
-    rows = spark.range(3_200).selectExpr("id", "exp(id / 100) AS wide", "if(id = 0, -5, id % 3) AS few", "id < 9 AS flag")
+    rows = spark.range(3_200).selectExpr("exp(id / 100) AS wide", "if(id = 0, -5, id % 3) AS few", "id < 9 AS flag")
     edges = bin_edges(rows, ["wide", "few", "flag"])
     bins = np.array([row[0] for row in rows.select(bin_numbers(edges)).collect()])
     assert np.bincount(bins[:, 0]) == pytest.approx([100] * 32, abs=3)
@@ -153,6 +163,12 @@ def test_contributions_add_up_to_the_log_odds_and_name_the_planted_cause(trained
         assert f" {row.chargeback_probability:.0%} probability" in row.attribution
 
 
+def test_the_planted_cause_is_by_far_the_most_important(trained):
+    model = RiskModel.load(trained.require(frames.MODEL_FOLDER))
+    importances = column(model.rank_features(trained.read(frames.TRAINING_CONTRIBUTIONS)), "importance", "feature")
+    assert importances["gtin14_missing"] > 0.8 and importances["upc_missing"] == 0
+
+
 def test_a_reloaded_model_gives_the_same_probabilities(trained):
     rescored = RiskModel.load(trained.require(frames.MODEL_FOLDER)).score(training_frame())
     saved = trained.read(frames.TRAINING_ATTRIBUTIONS)
