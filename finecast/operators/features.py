@@ -47,12 +47,12 @@ def with_season(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"ship_month": F.month("ship_date"), "ship_quarter": F.quarter("ship_date")})
 
 
-def _store_with_prior_rate(slicing: Slicing, labelled: DataFrame, pair: Sequence[str]) -> DataFrame:
+def _with_running_rate(slicing: Slicing, labelled: DataFrame, pair: Sequence[str]) -> DataFrame:
     counted = slicing.running_totals(labelled, {"_lines": F.lit(1), "_positives": F.col(LABEL)})
     preceding = ratio(F.col("_positives") - F.col(LABEL), F.col("_lines") - 1)
-    stored = materialize(counted.withColumn(PRIOR_RATE, preceding).drop("_lines", "_positives"))
-    overall = F.lit(stored.agg(F.avg(LABEL)).first()[0])
-    return stored.withColumn(PRIOR_RATE, F.when(none_null(*pair), F.coalesce(PRIOR_RATE, overall)))
+    overall = F.lit(counted.agg(F.avg(LABEL)).first()[0])
+    rate = F.when(none_null(*pair), F.coalesce(preceding, overall))
+    return counted.withColumn(PRIOR_RATE, rate).drop("_lines", "_positives")
 
 
 def with_prior_rate(labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
@@ -61,13 +61,13 @@ def with_prior_rate(labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFram
     A pair's first line takes the mean label of all lines, and a line with a null key gets null.
     """
     slicing = Slicing(labelled, SHIP_ORDER, pair)
-    return _store_with_prior_rate(slicing, slicing.assign(labelled), pair)
+    return _with_running_rate(slicing, slicing.assign(labelled), pair)
 
 
 def with_label_and_prior_rate(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Do to stored lines what ``with_labels`` and ``with_prior_rate`` do, with one shuffle for both."""
     slicing = Slicing(lines, SHIP_ORDER, PAIR)
-    return _store_with_prior_rate(slicing, label_within_slices(slicing, lines, chargebacks, window_days), PAIR)
+    return _with_running_rate(slicing, label_within_slices(slicing, lines, chargebacks, window_days), PAIR)
 
 
 def fill_with_means(frame: DataFrame, columns: Sequence[str], learn_from: Column | None = None) -> DataFrame:

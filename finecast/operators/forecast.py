@@ -46,10 +46,9 @@ def _track_records(lines: DataFrame, chargebacks: DataFrame, history: DataFrame,
 
     def year_from(newest: int) -> Column:
         within = age.between(newest, newest + LOOKBACK_MONTHS - 1)
-        return F.struct(
-            F.count(F.when(within, F.col("risk"))).alias("n_lines"),
-            *(total(F.when(within, F.col(name)), "double").alias(name) for name in ("risk", "shipping_factor", "amount")),
-        )
+        values = {name: F.when(within, F.col(name)) for name in ("risk", "shipping_factor", "amount")}
+        sums = (total(value, "double").alias(name) for name, value in values.items())
+        return F.struct(F.count(values["risk"]).alias("n_lines"), *sums)
 
     return (
         shipped.unionByName(charged, allowMissingColumns=True)

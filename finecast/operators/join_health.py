@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import none_null, ratio, total
@@ -64,7 +64,7 @@ def key_integrity(child: DataFrame, target: DataFrame, key: str) -> DataFrame:
 def label_yield(lines: DataFrame, chargebacks: DataFrame, windows: Sequence[int]) -> DataFrame:
     """For each window length, the chargebacks that find a line and the lines that they label; in one pass."""
 
-    def within(days: int):
+    def within(days: int) -> Column:
         linked = F.col("lag_days") <= days
         return F.struct(
             F.lit(days).alias("window_days"),

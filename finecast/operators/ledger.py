@@ -3,13 +3,14 @@
 from collections.abc import Collection
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finecast.errors import ConfigurationError
-from finecast.functions.basics import DOLLARS, column_or_null, dollar_total, none_null, total
+from finecast.functions.basics import DOLLARS, column_or_null, dollar_total, none_null, ratio, total
 from finecast.functions.explanations import CONTRIBUTION_PREFIX
 from finecast.functions.risk import TIERS
+from finecast.functions.text import dollars_text, percent_text
 from finecast.operators.keys import PROBABILITY
 from finecast.operators.ordering import descending, with_position
 from finecast.sources.literals import with_null_row
@@ -123,6 +124,21 @@ def summary_cards(ledger: DataFrame) -> DataFrame:
     )
 
 
+def tier_summary(ledger: DataFrame) -> DataFrame:
+    """Lines, exposure and share of all exposure for each of the three tiers that occurs."""
+    return (
+        ledger.groupBy("risk_tier")
+        .agg(F.count("*").alias("n_lines"), dollar_total("dollar_exposure").alias("total_exposure"))
+        .withColumn("exposure_share", ratio("total_exposure", F.sum("total_exposure").over(Window.partitionBy()), 0))
+        .withColumns(
+            {
+                "exposure_text": dollars_text("total_exposure", shorten_negatives=True),
+                "share_text": percent_text("exposure_share", digits=1),
+            }
+        )
+    )
+
+
 def _entry_key() -> Column:
     return F.concat_ws("__", "sku", "retailer", F.coalesce("ship_date", F.lit("")))
 

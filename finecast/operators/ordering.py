@@ -11,20 +11,23 @@ Order columns sort ascending with nulls first, and together must tell the rows o
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from finecast.functions.basics import ColumnLike, as_column
-from finecast.functions.windows import in_order, rows_before, rows_so_far
+from finecast.functions.windows import in_order, rows_before
+from finecast.sources.literals import as_literal_frame
+from finecast.sources.scratch import materialize
 
 SLICE = "_slice"
-MAX_CUTS = 32_768
+MAX_CUTS = 16_384
 
 _GROUP_HASH = "_group_hash"
-_UNCUT = -1
-_CUTS_PER_TASK = 8
+_CUTS_PER_TASK = 4
 _MIN_ROWS_PER_SLICE = 50
+# Drawing many rows and cutting at every so-many-th makes the slices far more even than cutting at each.
+_DRAWS_PER_CUT = 16
 
 
 class Slicing:
@@ -37,30 +40,33 @@ class Slicing:
 
         n_rows = frame.count()
         n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(MAX_CUTS // 2, n_tasks * _CUTS_PER_TASK, n_rows // _MIN_ROWS_PER_SLICE)
-        keys = frame.select(self._key.alias("key"), self._group_hash.alias(_GROUP_HASH))
-        cuts_json, self._n_cuts, self._cut_groups = "[]", 0, []
+        wanted = min(MAX_CUTS, n_tasks * _CUTS_PER_TASK, n_rows // _MIN_ROWS_PER_SLICE)
+        keys = frame.select(self._key.alias("key"), self._group_hash.alias("group"))
+        cuts_json, self._cut_groups = "[]", []
         if wanted:
-            cuts = F.sort_array(F.collect_set("key"))
-            drawn = keys.sample(wanted / n_rows, seed=0).limit(MAX_CUTS)
-            cuts_json, self._n_cuts, self._cut_groups = drawn.agg(
-                F.to_json(cuts), F.size(cuts), F.collect_set(_GROUP_HASH)
-            ).first()
+            drawn = keys.sample(wanted * _DRAWS_PER_CUT / n_rows, seed=0)
+            in_sequence = F.sort_array(F.collect_set(F.struct("key", "group")))
+            cuts = F.filter(in_sequence, lambda _, index: index % _DRAWS_PER_CUT == _DRAWS_PER_CUT - 1)
+            cuts_json, self._cut_groups = (
+                drawn.agg(F.slice(cuts, 1, MAX_CUTS).alias("cuts")).select(F.to_json("cuts.key"), "cuts.group").first()
+            )
         self._cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the columns that tell which slice each row is in. The rows may be of another frame."""
-        strides = [1 << bit for bit in reversed(range(max(self._n_cuts.bit_length(), 1)))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self._cuts, passed + stride - 1) <= self._key
-            return F.when(reached, passed + stride).otherwise(passed)
+        """Add each row's slice: the number of cuts at or before it, or null if its group has none.
 
-        cuts_passed = F.aggregate(F.lit(strides), F.lit(0), advance)
-        group_is_cut = F.expr(f"{_GROUP_HASH} IN ({', '.join(map(str, self._cut_groups)) or 'NULL'})")
-        return rows.withColumn(_GROUP_HASH, self._group_hash).withColumn(
-            SLICE, F.when(group_is_cut, cuts_passed).otherwise(_UNCUT)
+        The rows may be of another frame. The binary search is unrolled into one projection per step,
+        which Spark compiles, whereas it would interpret a loop.
+        """
+        group_is_cut = F.expr(f"{_GROUP_HASH} IN ({', '.join(map(str, set(self._cut_groups))) or 'NULL'})")
+        rows = rows.withColumn(_GROUP_HASH, self._group_hash).withColumns(
+            {SLICE: F.when(group_is_cut, 0), "_key": F.when(group_is_cut, self._key)}
         )
+        for bit in reversed(range(len(self._cut_groups).bit_length())):
+            further = F.col(SLICE) + (1 << bit)
+            reached = F.try_element_at(self._cuts, further) <= F.col("_key")
+            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+        return rows.drop("_key")
 
     def in_order(self) -> WindowSpec:
         """The assigned rows of each slice in order. All windows of one slicing share a shuffle and a sort."""
@@ -69,13 +75,18 @@ class Slicing:
     def running_totals(self, assigned: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Add, under each name in ``totals``, the group's sum of a non-null value up to and including each row.
 
-        Only a group that is cut has sums to carry from one slice to the next, which makes at most two
-        rows per cut. That bound does not depend on the data, and allows them to be broadcast.
+        The sums within slices are stored, so the result is cheap to read again. Only a group that is cut
+        has sums to carry from slice to slice, which makes at most two rows per cut. That bound does not
+        depend on the data, and allows them to be broadcast.
         """
+        so_far = self.in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = {name: F.sum(value).over(so_far) for name, value in totals.items()}
+        stored = materialize(assigned.withColumns(sums).drop(_GROUP_HASH))
+
         part = F.struct(SLICE, *self._group_by)
         earlier_slices = rows_before(self._group_by, SLICE)
         carried = (
-            assigned.where(F.col(SLICE) != _UNCUT)
+            stored.where(F.isnotnull(SLICE))
             .groupBy(SLICE, *self._group_by)
             .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
             .select(
@@ -83,12 +94,10 @@ class Slicing:
                 F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in totals)).alias("_carried"),
             )
         )
-        so_far = rows_so_far([_GROUP_HASH, SLICE, *self._group_by], *self._order_by)
         return (
-            assigned.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-            .join(F.broadcast(carried), part == F.col("_part"), "left")
+            stored.join(F.broadcast(as_literal_frame(carried)), part == F.col("_part"), "left")
             .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in totals})
-            .drop(_GROUP_HASH, SLICE, "_part", "_carried")
+            .drop(SLICE, "_part", "_carried")
         )
 
 

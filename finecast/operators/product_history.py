@@ -4,13 +4,14 @@ Every window here runs over one product's distinct days, so the calendar bounds
 many lines the product has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import count_true, month_start, total
 from finecast.functions.product_fields import FIELDS, MISSING_FLAGS, PRESENT_FLAGS, QUALITY_SCORE, missing_flags
 from finecast.functions.windows import in_order, rows_before, rows_so_far
 from finecast.operators.distribution import valid_periods
+from finecast.operators.periods import last_regular_month
 from finecast.operators.product_quality import present_fields
 
 
@@ -104,13 +105,8 @@ def gap_episodes(history: DataFrame, lines: DataFrame) -> DataFrame:
 def _evidence_days(history: DataFrame, products: DataFrame, distribution_log: DataFrame) -> DataFrame:
     """One row per sku and day on which its data was seen, a store was set up, or a month on sale began."""
     state = F.struct(*(flag.alias(name) for name, flag in missing_flags().items()))
-    last_known_day = (
-        history.select(F.col("snapshot_date").alias("day"))
-        .union(products.select(F.col("last_updated").cast("date")))
-        .agg(F.max("day"))
-        .first()[0]
-    )
-    today = F.lit(last_known_day).cast("date")
+    days_seen = history.select("snapshot_date").union(products.select(F.col("last_updated").cast("date")))
+    today = F.last_day(F.lit(last_regular_month(days_seen, "snapshot_date")))
 
     periods = valid_periods(distribution_log)
     last_day_on_sale = F.least(F.date_sub("deauthorized_date", 1), today)
@@ -163,7 +159,7 @@ def infer_missing_months(history: DataFrame, products: DataFrame, distribution_l
         .where(F.col("starts_month") & ~month_start("next_snapshot").eqNullSafe(F.col("day")))
     )
 
-    def choice(evidence: str, side: str):
+    def choice(evidence: str, side: str) -> Column:
         return F.struct(F.lit(evidence).alias("evidence"), F.col(side).alias("taken"))
 
     chosen = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import DOLLAR_TOTAL, ColumnLike, dollar_total, month_start, none_null, ratio, total
@@ -61,7 +61,7 @@ def monthly_drift(split: Split, measures: Sequence[str]) -> DataFrame:
     )
     measure = Window.partitionBy("feature")
 
-    def mean_over(part: str):
+    def mean_over(part: str) -> Column:
         value, n_rows = (F.sum(F.when(F.col("split") == part, F.col(name))) for name in ("value", "n_rows"))
         return ratio(value.over(measure), n_rows.over(measure))
 
@@ -110,7 +110,11 @@ def sweep_rule_thresholds(observed: DataFrame) -> DataFrame:
     n_flagged, n_caught = F.sum("n_lines").over(flagged), F.sum("n_positive").over(flagged)
     return (
         observed.groupBy(rule_ppm().alias("threshold_ppm"))
-        .agg(F.count("*").alias("n_lines"), F.sum(LABEL).alias("n_positive"), dollar_total("linked_amount").alias("amount"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum(LABEL).alias("n_positive"),
+            dollar_total("linked_amount").alias("amount"),
+        )
         .select(
             "threshold_ppm",
             n_flagged.alias("n_flagged"),

@@ -31,8 +31,8 @@ def _rows_per(frame: DataFrame, category: str) -> dict[str, int]:
 def intake_step(tables: Tables, workspace: Workspace) -> DataFrame:
     """Parse the remittance lines, saving the valid records and quarantining the rest."""
     parsed = materialize(remittances.parse_remittance_lines(tables.remittance_lines.distinct()))
-    workspace.write(frames.ACCEPTED_REMITTANCES, remittances.accepted_records(parsed))
-    workspace.write(frames.QUARANTINE, remittances.rejected_lines(parsed))
+    accepted, rejected = remittances.accepted_records(parsed), remittances.rejected_lines(parsed)
+    workspace.write_all({frames.ACCEPTED_REMITTANCES: accepted, frames.QUARANTINE: rejected})
     logger.info("Remittance lines by status: %s", _rows_per(parsed, "status"))
     return parsed
 

@@ -32,6 +32,7 @@ _LEDGER_FIELDS = (
     "dollar_exposure decimal(18,2), attribution_string string, risk_tier string"
 )
 LEDGER = Frame("published/risk_ledger", "json", _LEDGER_FIELDS)
+LEDGER_PAGES_FOLDER = "published/risk_ledger_pages"
 PAYLOAD = Frame("published/whatif_payload", "json", f"{_LEDGER_FIELDS}, shap_values map<string,double>")
 SUMMARY = Frame(
     "published/headline_summary",

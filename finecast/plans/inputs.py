@@ -10,8 +10,8 @@ from finecast.sources.tables import Tables
 
 def lines_of(tables: Tables) -> DataFrame:
     """The source's shipment lines."""
-    # Both sides grow with the business, so neither is to be broadcast however well its files compress.
-    return join_shipment_lines(tables.shipments, tables.orders, tables.order_lines.hint("merge"))
+    # All three tables grow with the business, so none is to be broadcast however well its files compress.
+    return join_shipment_lines(tables.shipments, tables.orders.hint("merge"), tables.order_lines.hint("merge"))
 
 
 def observed_lines_of(tables: Tables) -> DataFrame:

@@ -8,13 +8,13 @@ from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import RULE_FEATURES
 from finecast.model.catalog import FeatureCatalog
 from finecast.operators import rule_scoring
-from finecast.operators.features import with_pair_rate
+from finecast.operators.features import pair_rates, with_pair_rate
 from finecast.operators.keys import PRIOR_RATE, PROBABILITY
 from finecast.operators.ledger import contribution_columns, highest_exposure_first
 from finecast.operators.shipments import UNSHIPPED_COMPLIANCE
 from finecast.plans import frames
-from finecast.plans.inputs import lines_of, open_lines_of
-from finecast.plans.training_data import observed_pair_rates
+from finecast.plans.inputs import open_lines_of
+from finecast.plans.training_data import rated_lines
 from finecast.sources.scratch import materialize
 from finecast.sources.tables import Source, Tables, open_tables
 from finecast.sources.workspace import Workspace
@@ -51,8 +51,9 @@ def open_order_features(spark: SparkSession, source: Source, output: str | None
     The same lines are saved as purely numeric model inputs, in the order of the feature catalog.
     """
     tables = open_tables(spark, source)
-    catalog = FeatureCatalog.discover(lines_of(tables))
-    lines = materialize(with_pair_rate(open_lines_of(tables), observed_pair_rates(tables)))
+    shipped = rated_lines(tables)
+    catalog = FeatureCatalog.discover(shipped)
+    lines = materialize(with_pair_rate(open_lines_of(tables), pair_rates(shipped)))
     Workspace(spark, output).write(frames.OPEN_ORDER_INPUTS, catalog.model_inputs(lines, "line_id"))
     return lines.select(
         "line_id",

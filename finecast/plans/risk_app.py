@@ -47,6 +47,11 @@ def ledger_summary_cards(spark: SparkSession, source: Source) -> DataFrame:
     return ledger.summary_cards(ledger.ledger_records(rule_scored_orders(spark, source)))
 
 
+def risk_tier_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how the open lines and their exposure divide among the risk tiers, worded as the app shows them."""
+    return ledger.tier_summary(ledger.ledger_records(rule_scored_orders(spark, source)))
+
+
 def ledger_entry_lookup(spark: SparkSession, source: Source, entry_key: str | None = None) -> DataFrame:
     """Index the ledger by product, retailer and date; with an ``entry_key``, fetch only that entry."""
     records = _ledger(spark, source)

@@ -1,9 +1,10 @@
 """Jobs that examine the source tables before anything is built on them."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finecast.concurrency import side_by_side
 from finecast.errors import FinecastError
 from finecast.operators.join_health import key_integrity, key_match, window_match
 from finecast.operators.joins import stack_named
@@ -84,9 +86,9 @@ def _profile_match(tables: Tables) -> Iterator[_Finding]:
     yield _Finding("window_match", "retailer_chargebacks", match.n_matched, match.match_rate, ok=match.usable)
 
 
-def _unless_unreadable(probe: Callable[[], Iterator[_Finding]], measure: str, subject: str) -> list[_Finding]:
+def _unless_unreadable(probe: Iterator[_Finding], measure: str, subject: str) -> list[_Finding]:
     try:
-        return list(probe())
+        return list(probe)
     except (FinecastError, PySparkException, Py4JJavaError) as error:
         logger.warning("Could not take the %s of %s: %s", measure, subject, error)
         return [_Finding(measure, subject, _UNREADABLE, ok=False)]
@@ -103,18 +105,21 @@ def source_profile(
     What cannot be read is reported with a count of -1, and the rest is profiled all the same.
     """
     tables, workspace = open_tables(spark, source), Workspace(spark, output)
-    findings = []
-    for table, limits in expected_rows.items():
-        findings += _unless_unreadable(partial(_profile_table, tables, table, *limits), "row_count", table)
-    findings += _unless_unreadable(partial(_profile_match, tables), "window_match", "retailer_chargebacks")
-
-    profile = literal_frame(spark, findings, _PROFILE_SCHEMA)
-    for frame, measure, columns in (
-        (frames.ROW_COUNTS_CSV, "row_count", ("n", "ok")),
-        (frames.NULL_RATES_CSV, "null_count", ("n", "rate")),
-        (frames.MATCH_RATES_CSV, "window_match", ("n", "rate", "ok")),
-    ):
-        workspace.write(frame, profile.where(F.col("measure") == measure).select("subject", *columns).coalesce(1))
+    probes = {("row_count", table): _profile_table(tables, table, *limits) for table, limits in expected_rows.items()}
+    probes["window_match", "retailer_chargebacks"] = _profile_match(tables)
+    findings = side_by_side(spark, *(partial(_unless_unreadable, probe, *name) for name, probe in probes.items()))
+    profile = literal_frame(spark, chain.from_iterable(findings), _PROFILE_SCHEMA)
+
+    def sheet(measure: str, *columns: str) -> DataFrame:
+        return profile.where(F.col("measure") == measure).select("subject", *columns).coalesce(1)
+
+    workspace.write_all(
+        {
+            frames.ROW_COUNTS_CSV: sheet("row_count", "n", "ok"),
+            frames.NULL_RATES_CSV: sheet("null_count", "n", "rate"),
+            frames.MATCH_RATES_CSV: sheet("window_match", "n", "rate", "ok"),
+        }
+    )
     return profile
 
 

@@ -141,13 +141,13 @@ def approx_split_date(spark: SparkSession, source: Source, percents: Sequence[in
     return splits.cut_dates(lines_of(open_tables(spark, source)), percents)
 
 
-def observed_pair_rates(tables: Tables) -> DataFrame:
-    """The pairs' rates under the observed labels. They need no product history."""
+def rated_lines(tables: Tables) -> DataFrame:
+    """Just the keys, label and filled prior rate of the training rows, which need no product history."""
     lines = materialize(lines_of(tables).select(*PAIR, *SHIP_ORDER))
     rated = features.with_label_and_prior_rate(lines, tables.chargebacks)
-    return features.pair_rates(features.fill_with_means(rated, [PRIOR_RATE]))
+    return features.fill_with_means(rated, [PRIOR_RATE])
 
 
 def historical_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the rate of each product and retailer that scoring uses, and the default for new pairs."""
-    return observed_pair_rates(open_tables(spark, source))
+    return features.pair_rates(rated_lines(open_tables(spark, source)))

@@ -15,6 +15,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def as_literal_frame(bounded: DataFrame) -> DataFrame:
+    """Compute a frame once and keep it in the plan. Only for results whose size the data cannot raise."""
+    return bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema)
+
+
 def with_null_row(frame: DataFrame) -> DataFrame:
     """A frame plus one row of nulls, which sums and counts of a column pass over.
 

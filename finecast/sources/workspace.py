@@ -6,13 +6,15 @@ read the frame that it is replacing, and a job that stops halfway leaves the ear
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from finecast.concurrency import side_by_side
 from finecast.errors import MissingInputError
 from finecast.sources.files import Location
 from finecast.sources.scratch import scratch_folder
@@ -115,6 +117,10 @@ class Workspace:
                 check(written)
         return written
 
+    def write_all(self, outputs: Mapping[Frame, DataFrame]) -> list[DataFrame]:
+        """Replace several frames that do not depend on each other at once, and return them as read back."""
+        return side_by_side(self.spark, *(partial(self.write, frame, rows) for frame, rows in outputs.items()))
+
     def append(self, frame: Frame, rows: DataFrame) -> None:
         """Add rows to the current version of a frame, or start the frame with them."""
         folder = self.current(frame.name)

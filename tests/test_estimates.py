@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from finecast.functions.product_fields import MISSING_FLAGS, missing_flags
 from finecast.model.catalog import LINE_FEATURES
 from finecast.operators.forecast import forecast_next_quarter
+from finecast.operators.periods import last_regular_month
 from finecast.operators.product_history import infer_missing_months
 from finecast.operators.product_quality import with_current_quality, with_quality_as_of
 from finecast.plans import diagnostics, experiments, penalties, product_data
 from finecast.plans.inputs import lines_of
 from finecast.sources.tables import open_tables
-from tests.support import area_under_roc, assert_rows, column, select_from, table
+from tests.support import area_under_roc, assert_rows, column, frame, select_from, table
 
 BOTH_SOURCES = pytest.mark.parametrize("tables", ["small_source", "awkward_source"])
 
@@ -74,6 +75,11 @@ def test_calibrated_base_rates_hit_their_targets(spark, source):
         assert (mean, expected_rate) == pytest.approx((target / 1000,) * 2, rel=1e-9)
 
 
+def test_a_mistyped_year_does_not_move_the_end_of_the_data():
+    days = frame("day date", *[("2024-01-31",), ("2024-02-10",), (None,)] * 10, ("2204-02-01",))
+    assert last_regular_month(days, "day") == date(2024, 2, 1)
+
+
 def test_each_kind_of_evidence_decides_a_missing_month():
     gap, complete = (False, True, True, True, 3), (True, True, True, True, 4)
     history = table(

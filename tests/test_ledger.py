@@ -52,7 +52,8 @@ def publish_text(workspace, output, text):
 
 def test_a_line_with_its_own_ship_date_is_dated_by_it(explained):
     dated = explained.selectExpr("*", "if(line_id = 2, date'2027-03-04', NULL) AS ship_date")
-    assert column(ledger.ledger_records(dated), "ship_date", by="line_id") == {1: None, 2: "2027-03-04", 3: "2027-02-01"}
+    records = ledger.ledger_records(dated)
+    assert column(records, "ship_date", by="line_id") == {1: None, 2: "2027-03-04", 3: "2027-02-01"}
 
 
 def test_empty_filters_pass_every_record(explained):
@@ -129,6 +130,14 @@ def test_the_export_writes_ordered_json_that_keeps_nulls_and_arrows(ready_to_exp
     ]
 
 
+def test_pages_are_json_arrays_in_ledger_order(spark, ready_to_export, output, empty_source):
+    publishing.export_step(ready_to_export)
+    assert column(publishing.ledger_pages(spark, empty_source, output, 2), "page", by="line_id") == {3: 1, 2: 1, 1: 2}
+    files = sorted(Path(ready_to_export.require(frames.LEDGER_PAGES_FOLDER).uri).glob("page=*/part-*"))
+    first, second = (json.loads(file.read_text(encoding="utf-8")) for file in files)
+    assert first + second == [json.loads(line) for line in published_lines(ready_to_export, frames.LEDGER)]
+
+
 def test_an_empty_ledger_replaces_a_published_one_only_if_forced(ready_to_export, explained):
     publishing.export_step(ready_to_export)
     open_orders.save_scores(ready_to_export, explained.limit(0))
