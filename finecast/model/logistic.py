@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -30,6 +31,18 @@ def odds_ratios(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         labelCol=LABEL, weightCol="count", regParam=1 / n_rows, standardization=False, tol=1e-14, maxIter=500
     )
     model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
-    terms = {"intercept": model.intercept, **dict(zip(features, model.coefficients))}
-    ratios = ((term, math.exp(coefficient), n_rows) for term, coefficient in terms.items())
+    coefficients = _newton_step(cells, features, np.array([model.intercept, *model.coefficients]))
+    ratios = ((term, math.exp(value), n_rows) for term, value in zip(["intercept", *features], coefficients))
     return literal_frame(rows.sparkSession, ratios, _RESULT_SCHEMA)
+
+
+def _newton_step(cells: DataFrame, features: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
+    """MLlib stops once the loss no longer moves, after about seven digits; one such step doubles them."""
+    inputs = ["1D", *(f"double({name})" for name in features)]
+    log_odds = " + ".join(f"{value!r}D * {name}" for value, name in zip(coefficients.tolist(), inputs))
+    slopes = [f"sum(count * (chance - {LABEL}) * {name})" for name in inputs]
+    curvatures = [f"sum(count * chance * (1 - chance) * {one} * {other})" for one in inputs for other in inputs]
+    sums = cells.withColumn("chance", F.expr(f"1 / (1 + exp(-({log_odds})))")).selectExpr(*slopes, *curvatures)
+    slope, *curvature = np.reshape(sums.first(), (-1, len(inputs)))
+    penalty = np.diag([0.0] + [1.0] * len(features))
+    return coefficients - np.linalg.solve(penalty + curvature, slope + penalty @ coefficients)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from finecast.functions.basics import ColumnLike, as_column
+from finecast.functions.basics import ColumnLike, as_column, is_true
 from finecast.functions.windows import in_order, rows_before
 from finecast.sources.literals import as_literal_frame
 from finecast.sources.scratch import materialize
@@ -42,30 +42,32 @@ class Slicing:
         n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(MAX_CUTS, n_tasks * _CUTS_PER_TASK, n_rows // _MIN_ROWS_PER_SLICE)
         keys = frame.select(self._key.alias("key"), self._group_hash.alias("group"))
-        cuts_json, self._cut_groups = "[]", []
+        self._key_type = keys.schema["key"].dataType
+        self._cuts_as_json, self._cut_groups = [], []
         if wanted:
             drawn = keys.sample(wanted * _DRAWS_PER_CUT / n_rows, seed=0)
             in_sequence = F.sort_array(F.collect_set(F.struct("key", "group")))
             cuts = F.filter(in_sequence, lambda _, index: index % _DRAWS_PER_CUT == _DRAWS_PER_CUT - 1)
-            cuts_json, self._cut_groups = (
-                drawn.agg(F.slice(cuts, 1, MAX_CUTS).alias("cuts")).select(F.to_json("cuts.key"), "cuts.group").first()
+            self._cuts_as_json, self._cut_groups = (
+                drawn.agg(F.slice(cuts, 1, MAX_CUTS).alias("cuts"))
+                .selectExpr("transform(cuts, cut -> to_json(cut.key))", "cuts.group")
+                .first()
             )
-        self._cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of cuts at or before it, or null if its group has none.
 
-        The rows may be of another frame. The binary search is unrolled into one projection per step,
-        which Spark compiles, whereas it would interpret a loop.
+        The rows may be of another frame. The binary search finds one bit of the number in each
+        projection, because Spark compiles projections but would interpret a loop.
         """
         group_is_cut = F.expr(f"{_GROUP_HASH} IN ({', '.join(map(str, set(self._cut_groups))) or 'NULL'})")
         rows = rows.withColumn(_GROUP_HASH, self._group_hash).withColumns(
             {SLICE: F.when(group_is_cut, 0), "_key": F.when(group_is_cut, self._key)}
         )
         for bit in reversed(range(len(self._cut_groups).bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            reached = F.try_element_at(self._cuts, further) <= F.col("_key")
-            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+            midpoints = ",".join(self._cuts_as_json[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self._key_type)), F.col(SLICE))
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_true(midpoint <= F.col("_key")).cast("int"))
         return rows.drop("_key")
 
     def in_order(self) -> WindowSpec:

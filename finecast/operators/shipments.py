@@ -43,6 +43,12 @@ def join_shipment_lines(shipments: DataFrame, orders: DataFrame, order_lines: Da
     return splittable_join(order_lines, dated_shipments(shipments, orders), ["order_id"])
 
 
+def shipments_with_lines(shipments: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Each dated shipment that carries lines once, with their number as ``n_lines``."""
+    lines_per_order = order_lines.groupBy("order_id").agg(F.count("*").alias("n_lines"))
+    return splittable_join(dated_shipments(shipments, orders), lines_per_order, ["order_id"])
+
+
 def shipped_order_lines(shipments: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Each shipped order line once, with its retailer and ``n_shipments``, the loads that carried it."""
     loads = (

@@ -96,14 +96,14 @@ def balanced_weight(sizes: dict[int, int]) -> Column:
     return F.when(F.col(LABEL) == 1, weights[1]).otherwise(weights[0]).cast("double")
 
 
-def cut_dates(lines: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """For each percentage, the first ship date by which that share of the lines had shipped.
+def cut_dates(shipments: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """For each percentage, the first ship date by which that share of the shipments' ``n_lines`` was out.
 
     There are few distinct dates, so counting lines per date is cheaper than a sketch, and exact.
     """
     return (
-        lines.groupBy("ship_date")
-        .count()
+        shipments.groupBy("ship_date")
+        .agg(F.sum("n_lines").alias("count"))
         .withColumns(
             {
                 "so_far": F.sum("count").over(rows_so_far([], "ship_date")),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from finecast.operators.features import observed_lines
 from finecast.operators.product_quality import with_current_quality
-from finecast.operators.shipments import join_shipment_lines, open_order_lines
+from finecast.operators.shipments import join_shipment_lines, open_order_lines, shipments_with_lines
 from finecast.sources.tables import Tables
 
 
@@ -14,6 +14,11 @@ def lines_of(tables: Tables) -> DataFrame:
     return join_shipment_lines(tables.shipments, tables.orders.hint("merge"), tables.order_lines.hint("merge"))
 
 
+def loads_of(tables: Tables) -> DataFrame:
+    """Its shipments with their number of lines, for jobs that need nothing else of the lines."""
+    return shipments_with_lines(tables.shipments, tables.orders.hint("merge"), tables.order_lines)
+
+
 def observed_lines_of(tables: Tables) -> DataFrame:
     """Its shipment lines with the product data of their day and their linked chargebacks."""
     return observed_lines(lines_of(tables), tables.chargebacks, tables.history)

@@ -14,7 +14,7 @@ from finecast.operators.checks import require_filled
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, PRIOR_RATE, SHIP_ORDER
 from finecast.operators.product_quality import with_quality_as_of
 from finecast.plans import frames
-from finecast.plans.inputs import lines_of
+from finecast.plans.inputs import lines_of, loads_of
 from finecast.sources.scratch import materialize
 from finecast.sources.tables import Source, Tables, open_tables
 from finecast.sources.workspace import Workspace
@@ -123,7 +123,7 @@ def synthetic_training_labels(
 
 def model_feature_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Fix and save the model's ordered features, with the words that explain each."""
-    catalog = FeatureCatalog.discover(lines_of(open_tables(spark, source)))
+    catalog = FeatureCatalog.discover(loads_of(open_tables(spark, source)))
     return Workspace(spark, output).write(frames.FEATURE_CATALOG, catalog.to_frame(spark).coalesce(1))
 
 
@@ -138,7 +138,7 @@ def temporal_split(spark: SparkSession, source: Source, test_fraction: float = s
 
 def approx_split_date(spark: SparkSession, source: Source, percents: Sequence[int] = (20, 40, 60, 80)) -> DataFrame:
     """Find the ship dates that cut the lines into periods of equal size, for validation and testing."""
-    return splits.cut_dates(lines_of(open_tables(spark, source)), percents)
+    return splits.cut_dates(loads_of(open_tables(spark, source)), percents)
 
 
 def rated_lines(tables: Tables) -> DataFrame:
