@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from finecast import plans, streaming
 from finecast.errors import ConfigurationError, FinecastError
 from finecast.model.trees import BoostingSettings
-from finecast.plans.runs import build_steps, run_report, run_steps
+from finecast.plans.journal import run_history, run_steps
+from finecast.plans.runs import build_steps, run_report
 from finecast.plans.text_checks import load_scan_rules, scan_step
 from finecast.session import build_session
 from finecast.sources.database import URL_VARIABLE, Database
@@ -65,13 +66,18 @@ def _run(arguments: argparse.Namespace) -> int:
         force_empty=arguments.force_empty,
         only=arguments.only,
     )
-    for outcome in run_steps(workspace, steps, arguments.resume):
-        print(f"{outcome.step}: {outcome.status}")
+    run_steps(workspace, steps, arguments.resume)
     if not arguments.only:
         run_report(workspace).show(vertical=True)
     return 0
 
 
+def _show_history(arguments: argparse.Namespace) -> int:
+    history = run_history(Workspace(build_session(), arguments.output))
+    history.show(history.count(), truncate=False)
+    return 0
+
+
 def _run_job(arguments: argparse.Namespace) -> int:
     job = all_jobs().get(arguments.name)
     if job is None:
@@ -115,6 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
     run.set_defaults(command=_run)
 
+    history = commands.add_parser("history", help="show how far each run in an output folder got")
+    history.add_argument("--output", required=True)
+    history.set_defaults(command=_show_history)
+
     job = commands.add_parser("job", parents=[tables], help="run one job and show the start of its result")
     job.add_argument("name")
     job.add_argument("--output", help="the folder for the job's frames and its whole result")

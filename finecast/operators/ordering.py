@@ -37,22 +37,24 @@ class Slicing:
         self._order_by, self._group_by = order_by, group_by
         self._key = F.struct(*(as_column(each).alias(f"k{i}") for i, each in enumerate([*group_by, *order_by])))
         self._group_hash = F.xxhash64(F.lit(0), *group_by)
+        self._key_type = frame.select(self._key).schema[0].dataType
+        self._cuts_as_json, self._cut_groups = self._draw_cuts(frame)
 
+    def _draw_cuts(self, frame: DataFrame) -> tuple[list[str], list[int]]:
+        """The sort keys of the cuts, ascending, and the hashes of their groups."""
         n_rows = frame.count()
         n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(MAX_CUTS, n_tasks * _CUTS_PER_TASK, n_rows // _MIN_ROWS_PER_SLICE)
-        keys = frame.select(self._key.alias("key"), self._group_hash.alias("group"))
-        self._key_type = keys.schema["key"].dataType
-        self._cuts_as_json, self._cut_groups = [], []
-        if wanted:
-            drawn = keys.sample(wanted * _DRAWS_PER_CUT / n_rows, seed=0)
-            in_sequence = F.sort_array(F.collect_set(F.struct("key", "group")))
-            cuts = F.filter(in_sequence, lambda _, index: index % _DRAWS_PER_CUT == _DRAWS_PER_CUT - 1)
-            self._cuts_as_json, self._cut_groups = (
-                drawn.agg(F.slice(cuts, 1, MAX_CUTS).alias("cuts"))
-                .selectExpr("transform(cuts, cut -> to_json(cut.key))", "cuts.group")
-                .first()
-            )
+        n_cuts = min(MAX_CUTS, n_tasks * _CUTS_PER_TASK, n_rows // _MIN_ROWS_PER_SLICE)
+        if not n_cuts:
+            return [], []
+        drawn = F.sort_array(F.collect_set(F.struct(self._key.alias("key"), self._group_hash.alias("group"))))
+        cuts = F.filter(drawn, lambda _, index: (index + 1) % _DRAWS_PER_CUT == 0)
+        return (
+            frame.sample(n_cuts * _DRAWS_PER_CUT / n_rows, seed=0)
+            .agg(F.slice(cuts, 1, MAX_CUTS).alias("cuts"))
+            .selectExpr("transform(cuts, cut -> to_json(cut.key))", "cuts.group")
+            .first()
+        )
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of cuts at or before it, or null if its group has none.

@@ -61,10 +61,14 @@ class Workspace:
         self.spark = spark
         self.root = Location(spark, str(folder)) if folder else scratch_folder(spark)
 
+    def complete_versions(self, name: str, newest_first: bool = False) -> Iterator[Location]:
+        """The folders of all versions of an output that were written to the end."""
+        folders = (self._version_folder(name, number) for number in sorted(self._versions(name), reverse=newest_first))
+        return (folder for folder in folders if (folder / COMPLETE_MARKER).exists())
+
     def current(self, name: str) -> Location | None:
         """The folder of the newest complete version of an output, if there is one."""
-        folders = (self._version_folder(name, number) for number in reversed(self._versions(name)))
-        return next((folder for folder in folders if (folder / COMPLETE_MARKER).exists()), None)
+        return next(self.complete_versions(name, newest_first=True), None)
 
     def require(self, name: str) -> Location:
         """Like ``current``, but an absent output is an error that names it."""
@@ -139,7 +143,7 @@ class Workspace:
 
     def _versions(self, name: str) -> list[int]:
         matches = map(_VERSION_NAME.fullmatch, (self.root / name).names())
-        return sorted(int(match[1]) for match in matches if match)
+        return [int(match[1]) for match in matches if match]
 
     def _version_folder(self, name: str, number: int) -> Location:
         return self.root / name / f"v{number:06d}"

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from finecast.sources.tables import ParquetTables
+from finecast.errors import ConfigurationError
+from finecast.sources.tables import ParquetTables, Tables
 from finecast.sources.workspace import Frame, Workspace
 from finecast.streaming.keyed_table import KeyedTable
 
@@ -27,6 +28,8 @@ class StreamJob:
     """A named stream. Started again on the same output folder, it goes on where it stopped."""
 
     def __init__(self, spark: SparkSession, name: str, source: str, output: str | None, pace: Pace):
+        if isinstance(source, Tables):
+            raise ConfigurationError("A stream reads the files of a folder; give that as its source")
         self.name = name
         self.tables = ParquetTables(spark, source)
         self.workspace = Workspace(spark, output)

@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,7 +49,10 @@ def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     path = target / f"part-{len(list(target.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    # A running stream must never see half a file.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), hidden)
+    hidden.rename(path)
 
 
 def write_source(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
@@ -109,3 +114,10 @@ def area_under_roc(scored: Iterable[Sequence]) -> float:
 def select_from(source: str, definition: str, columns: str, where: str = "true") -> list[tuple]:
     """Some columns and rows of one of the library's SQL statements."""
     return run_sql(source, f"SELECT {columns} FROM ({sql_definition(definition)}) WHERE {where}")[1]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints: the final adaptive plan if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

@@ -1,6 +1,8 @@
 """The whole run through the command line, the jobs that use its model, and restarts."""
 
+import re
 from collections import defaultdict
+from functools import partial
 from statistics import fmean
 
 import pytest
@@ -8,8 +10,10 @@ import pytest
 from finecast.cli import EXIT_FAILURE, main
 from finecast.errors import DataQualityError
 from finecast.model import metrics
+from finecast.model.trees import BoostingSettings
 from finecast.plans import frames, modelling
-from finecast.plans.runs import full_run, run_steps
+from finecast.plans.journal import run_history, run_steps
+from finecast.plans.runs import full_run
 from finecast.sources.workspace import Frame, Workspace
 from tests.support import assert_rows, select_from, write_source
 
@@ -67,6 +71,13 @@ def test_importances_are_shares_and_agree_with_the_contributions(spark, small_so
     assert top.mean_abs_contribution == pytest.approx(fmean(abs(row[f"shap_{top.feature}"]) for row in contributions))
 
 
+def test_performance_is_measured_even_if_the_gate_is_missed(spark, small_source, empty_source, monkeypatch):
+    monkeypatch.setattr(metrics, "AUC_GATE", 1.0)
+    measured = modelling.model_performance(spark, small_source, settings=BoostingSettings(n_trees=2)).first()
+    assert 0.65 < measured.auc < 1 and not measured.gate_passed
+    assert_rows(modelling.model_performance(spark, empty_source), [(0.0, 0.0, 0.0, 0, 0, False)])
+
+
 def test_without_open_orders_the_saved_frames_keep_their_columns(spark, empty_source, finished_run):
     workspace = Workspace(spark, finished_run)
     columns = workspace.read(frames.ORDER_CONTRIBUTIONS).columns
@@ -88,10 +99,12 @@ def test_a_failed_gate_publishes_nothing(small_source, output, workspace, monkey
     assert not {"published", frames.MODEL_FOLDER, frames.SCORED_ORDERS.name} & set(workspace.root.names())
 
 
-def test_a_step_runs_alone_once_its_inputs_are_saved(small_source, output):
+def test_a_step_runs_alone_once_its_inputs_are_saved(small_source, output, capsys):
     arguments = ["run", "--source", small_source, "--output", output, "--only"]
     assert main([*arguments, "no_such_step"]) == main([*arguments, "harmonize_chargebacks"]) == EXIT_FAILURE
     assert main([*arguments, "extract_source_frames"]) == main([*arguments, "harmonize_chargebacks"]) == 0
+    assert main(["history", "--output", output]) == 0
+    assert re.findall("failed|done", capsys.readouterr().out) == ["failed", "done", "done"]
 
 
 def test_any_job_can_be_listed_run_and_saved(small_source, output, workspace, capsys):
@@ -102,21 +115,30 @@ def test_any_job_can_be_listed_run_and_saved(small_source, output, workspace, ca
     assert main(["job", "no_such_job", "--source", small_source]) == EXIT_FAILURE
 
 
-def test_a_restart_runs_the_failed_step_and_those_after_it(workspace):
-    calls, broken = [], {"second"}
-
-    def step(name):
-        def run():
-            calls.append(name)
-            if name in broken:
-                raise OSError("power cut")
+def test_a_restart_runs_the_failed_step_and_those_after_it(spark, workspace):
+    calls, broken = [], {"b"}
 
-        return run
+    def run(name):
+        calls.append(name)
+        if name in broken:
+            raise OSError("power cut")
+        return spark.range(len(calls))
 
-    steps = {name: step(name) for name in ("first", "second", "third")}
+    steps = {name: partial(run, name) for name in "abc"}
     with pytest.raises(OSError):
-        list(run_steps(workspace, steps))
+        run_steps(workspace, steps)
     broken.clear()
-    assert dict(run_steps(workspace, steps, resume=True)) == {"first": "reused", "second": "done", "third": "done"}
-    assert calls == ["first", "second", "second", "third"]
-    assert set(dict(run_steps(workspace, steps)).values()) == {"done"}
+    run_steps(workspace, steps, resume=True)
+    run_steps(workspace, steps)
+    assert "".join(calls) == "ab" + "bc" + "abc"
+    assert_rows(
+        run_history(workspace).where("attempt < 3"),
+        [
+            (1, "a", "done", 1),
+            (1, "b", "failed", None),
+            (1, "c", "not_run", None),
+            (2, "a", "reused", 1),
+            (2, "b", "done", 3),
+            (2, "c", "done", 4),
+        ],
+    )

@@ -1,6 +1,8 @@
 """Streams give the same result whatever the order of arrival, the batches and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +11,7 @@ from finecast.sources.workspace import Frame
 from finecast.sql_definitions import sql_definition
 from finecast.streaming import keyed_table
 from finecast.streaming.keyed_table import KeyedTable
+from finecast.streaming.monitors import stream_monthly_loss
 from finecast.streaming.runner import Pace
 from finecast.streaming.upserts import stream_remittance_upsert
 from tests.awkward_tables import awkward_tables
@@ -53,6 +56,21 @@ def test_a_batch_that_stops_after_writing_is_replayed_harmlessly(spark, awkward_
     assert_matches_sql(all_jobs()[job](spark, awkward_source, output), awkward_source, sql_definition(job))
 
 
+def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
+    source = write_source(tmp_path / "source", {})
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_monthly_loss, spark, source, output, Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            add_file(tmp_path / "source", "retailer_chargebacks", [("1", "R", "A", "2024-01-09", 10, "damaged")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(running.result(), [("R", "2024-01-01", "logistics_overage", 1, 10, 7)])
+
+
 def test_a_rejected_line_is_quarantined_once_however_often_it_arrives(spark, tmp_path, output, workspace):
     lines = awkward_tables()["remittance_lines"]
     source = write_source(tmp_path / "source", {"remittance_lines": lines})
