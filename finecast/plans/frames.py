@@ -1,11 +1,16 @@
 """Every frame that the batch jobs save in their output folder."""
 
+from finecast.sources.schemas import TABLE_SCHEMAS
 from finecast.sources.workspace import Frame
 
-# Intermediate frames, which later steps read.
-CHARGEBACKS = Frame("chargebacks")
-DEDUCTION_CODES = Frame("deduction_codes")
-HARMONIZED_CHARGEBACKS = Frame("chargebacks_harmonized")
+# Intermediate frames, which later steps read. Where no schema is declared, that of the files is used.
+CHARGEBACKS = Frame("chargebacks", schema=TABLE_SCHEMAS["retailer_chargebacks"] + ", chargeback_date date")
+DEDUCTION_CODES = Frame("deduction_codes", schema=TABLE_SCHEMAS["retailer_deduction_codes"])
+HARMONIZED_CHARGEBACKS = Frame(
+    "chargebacks_harmonized",
+    schema="chargeback_id string, retailer_id string, sku string, chargeback_date date, amount decimal(18,2), "
+    "reason string, root_cause_archetype string",
+)
 HARMONIZED_CODES = Frame("deduction_codes_harmonized")
 TRAINING = Frame("training_features")
 SYNTHETIC_TRAINING = Frame("training_features_synthetic")
@@ -15,7 +20,11 @@ TRAINING_ATTRIBUTIONS = Frame("training_attributions")
 OPEN_ORDER_INPUTS = Frame("open_order_inputs")
 SCORED_ORDERS = Frame("scored_orders")
 ORDER_CONTRIBUTIONS = Frame("order_contributions")
-ROADMAP = Frame("prevention_roadmap")
+ROADMAP = Frame(
+    "prevention_roadmap",
+    schema="root_cause_archetype string, historical_loss decimal(28,2), preventability_fraction double, "
+    "prevention_value decimal(30,4), priority int, fix_description string",
+)
 MODEL_FOLDER = "risk_model"
 
 # Tables that corrections are merged into.
@@ -43,12 +52,7 @@ SUMMARY = Frame(
 )
 
 # What the reports read.
-ROADMAP_CSV = Frame(
-    "published/prevention_roadmap",
-    "csv",
-    "root_cause_archetype string, historical_loss decimal(28,2), preventability_fraction double, "
-    "prevention_value decimal(30,4), priority int, fix_description string",
-)
+ROADMAP_CSV = Frame("published/prevention_roadmap", "csv", ROADMAP.schema)
 BY_ARCHETYPE_CSV = Frame(
     "published/chargebacks_by_archetype",
     "csv",

@@ -20,7 +20,7 @@ class KeyedTable:
     """Rows are appended, and for each key the one that is greatest in ``newest_by`` is in force.
 
     So a batch costs what it changes and not a rewrite of the table, and neither a replayed batch nor
-    a late older row can undo anything. Now and then the superseded rows are compacted away.
+    a late older row can undo anything. The table is rewritten only once half of it is superseded.
     Without ``newest_by``, the row of the latest batch is in force.
     """
 
@@ -33,7 +33,7 @@ class KeyedTable:
         """Add the rows of a micro-batch; has the signature that ``foreachBatch`` calls."""
         self.workspace.append(self.frame, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
         if batch_id and batch_id % COMPACT_EVERY == 0:
-            self.workspace.write(self.frame, self._in_force(self.all_versions()))
+            self._compact_if_worthwhile()
 
     def all_versions(self) -> DataFrame:
         """Every stored row, superseded or not, with the ``batch_id`` that brought it."""
@@ -54,5 +54,11 @@ class KeyedTable:
         if not self.workspace.has(self.frame):
             self.merge(literal_frame(self.workspace.spark, [], schema), 0)
 
+    def _compact_if_worthwhile(self) -> None:
+        stored = self.all_versions()
+        n_rows, n_keys = stored.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*self.keys))).first()
+        if n_rows >= 2 * n_keys:
+            self.workspace.write(self.frame, self._in_force(stored))
+
     def _in_force(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, [*self.newest_by, BATCH_ID])
