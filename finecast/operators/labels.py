@@ -2,8 +2,8 @@
 
 A chargeback names a product, a retailer and a date (``month``), but no shipment. Joining it to every
 line in its window would multiply the rows of a busy pair, so no function here forms those pairs.
-Each side is first reduced to one row per pair and day; windows then run over days, of which even
-the busiest pair has no more than the calendar.
+Instead both sides are sorted into one sequence. Its windows run over slices, or over a pair's
+distinct days, of which even the busiest pair has no more than the calendar.
 """
 
 from pyspark.sql import DataFrame
@@ -20,8 +20,9 @@ WINDOW_DAYS = 90
 
 def last_line_per_day(lines: DataFrame) -> DataFrame:
     """The last shipment line of each pair and day: the only one that a chargeback can be linked to."""
-    ship_day = ("ship_date", *PAIR)
-    return newest_per_key(lines.where(none_null(*ship_day)), ship_day, LINE_KEY)
+    # Null keys link to nothing, but a filter here would be pushed into the scans, and Spark could
+    # then no longer share their shuffles with the other use of the same lines.
+    return newest_per_key(lines, ("ship_date", *PAIR), LINE_KEY)
 
 
 def link_charge_days(charge_days: DataFrame, lines: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -50,30 +51,6 @@ def link_chargebacks(chargebacks: DataFrame, lines: DataFrame, window_days: int
     return splittable_join(chargebacks, links, [*PAIR, "month"], "left")
 
 
-def with_labels(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Add the label ``chargeback``: 1 on each line that some chargeback is linked to, else 0."""
-    labelled = attach_linked_charges(lines, linked_charges(lines, chargebacks, window_days))
-    return labelled.select(*lines.columns, LABEL)
-
-
-def label_within_slices(slicing: Slicing, lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:
-    """The labels of ``with_labels``, for callers that go on to other windows over the lines' own slicing.
-
-    Charge dates are sorted in among a pair's lines, ahead of those of their own day. A line is then
-    linked exactly if the next row is a charge that comes soon enough. Slices begin at lines, so a
-    cut never separates the two.
-    """
-    charge_days = chargebacks.select(*PAIR, F.col("month").alias("ship_date")).dropna().distinct()
-    timeline = lines.unionByName(charge_days.withColumn("_charged", F.col("ship_date")), allowMissingColumns=True)
-    days_to_charge = F.datediff(F.lead("_charged").over(slicing.in_order()), "ship_date")
-    return (
-        slicing.assign(timeline)
-        .withColumn(LABEL, is_true(days_to_charge <= window_days).cast("int"))
-        .where(F.isnull("_charged"))
-        .drop("_charged")
-    )
-
-
 def linked_charges(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """One row per line that chargebacks are linked to: how many, for how much, and from when."""
     charge_days = chargebacks.groupBy(*PAIR, "month").agg(
@@ -101,6 +78,37 @@ def attach_linked_charges(lines: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
+def with_linked_charges(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Add the label and the columns of ``linked_charges``.
+
+    Only later lines can take a chargeback from a line, so the last lines can be labelled without the rest.
+    """
+    return attach_linked_charges(lines, linked_charges(lines, chargebacks, window_days))
+
+
+def with_labels(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Add the label ``chargeback``: 1 on each line that some chargeback is linked to, else 0."""
+    return with_linked_charges(lines, chargebacks, window_days).select(*lines.columns, LABEL)
+
+
+def label_within_slices(slicing: Slicing, lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:
+    """The labels of ``with_labels``, for callers that go on to other windows over the lines' own slicing.
+
+    Charge dates are sorted in among a pair's lines, ahead of those of their own day. A line is then
+    linked exactly if the next row is a charge that comes soon enough. Slices begin at lines, so a
+    cut never separates the two.
+    """
+    charge_days = chargebacks.select(*PAIR, F.col("month").alias("ship_date")).dropna().distinct()
+    timeline = lines.unionByName(charge_days.withColumn("_charged", F.col("ship_date")), allowMissingColumns=True)
+    days_to_charge = F.datediff(F.lead("_charged").over(slicing.in_order()), "ship_date")
+    return (
+        slicing.assign(timeline)
+        .withColumn(LABEL, is_true(days_to_charge <= window_days).cast("int"))
+        .where(F.isnull("_charged"))
+        .drop("_charged")
+    )
+
+
 def with_window_labels(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Label every line that any chargeback of its pair follows within the window.
 

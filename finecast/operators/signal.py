@@ -10,7 +10,6 @@ from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import PROBABILITY_CAP, RULE_FEATURES, rule_multiplier, rule_ppm
 from finecast.functions.windows import rows_so_far
 from finecast.operators.keys import LABEL, PAIR
-from finecast.operators.splits import Split
 from finecast.sources.literals import with_null_row
 from finecast.sources.scratch import materialize
 
@@ -54,9 +53,9 @@ def label_rates(observed: DataFrame) -> DataFrame:
     )
 
 
-def monthly_drift(split: Split, measures: Sequence[str]) -> DataFrame:
-    """Each measure's mean per month shipped, next to its means over the training and the test rows."""
-    sums = split.rows.groupBy(month_start("ship_date").alias("period"), split.name.alias("split")).agg(
+def monthly_drift(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each measure's mean per month shipped, next to its means over both values of ``split``."""
+    sums = rows.groupBy(month_start("ship_date").alias("period"), "split").agg(
         F.count("*").alias("n_rows"), *(F.sum(F.col(name).cast("double")).alias(name) for name in measures)
     )
     measure = Window.partitionBy("feature")

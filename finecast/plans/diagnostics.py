@@ -11,7 +11,8 @@ from finecast.model.catalog import LINE_FEATURES
 from finecast.operators import signal
 from finecast.operators.features import MEAN_FILLED, fill_with_means
 from finecast.operators.join_health import label_yield
-from finecast.operators.keys import LABEL, SHIP_ORDER
+from finecast.operators.keys import LABEL, PAIR, SHIP_ORDER
+from finecast.operators.labels import with_labels, with_linked_charges
 from finecast.operators.product_quality import with_quality_as_of
 from finecast.operators.shipments import shipped_order_lines
 from finecast.operators.splits import Split, split_by_time
@@ -23,16 +24,20 @@ from finecast.sources.tables import Source, Tables, open_tables
 DRIFT_MEASURES = (*MISSING_FLAGS, QUALITY_SCORE, "asn_sent_late", "days_late", "all_labels_scannable", LABEL)
 
 
-def _rule_split(tables: Tables, *extra_columns: str) -> Split:
-    """Labelled lines with the rule's inputs, split by time. This skips the costly prior rate."""
-    lines = materialize(observed_lines_of(tables).select(*SHIP_ORDER, LABEL, *RULE_FEATURES, *extra_columns))
+def unlabelled_split(tables: Tables) -> Split:
+    """Stored lines with their shipping and product data faults, split by time.
+
+    They have no prior rate and no labels, so that a job pays only for labelling the part that it uses.
+    """
+    described = with_quality_as_of(lines_of(tables), tables.history)
+    lines = materialize(described.select(*PAIR, *SHIP_ORDER, *RULE_FEATURES, "all_labels_scannable"))
     return split_by_time(fill_with_means(lines, [QUALITY_SCORE]))
 
 
 def rule_performance(tables: Tables) -> DataFrame:
     """One row: the risk rule's metrics on the test rows, and the sizes of both parts."""
-    split = _rule_split(tables)
-    return split.with_sizes(metrics.rule_metrics(split.test))
+    split = unlabelled_split(tables)
+    return split.with_sizes(metrics.rule_metrics(with_labels(split.test, tables.chargebacks)))
 
 
 def rule_score_metrics(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +47,8 @@ def rule_score_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Show for each alert threshold how many held-out lines it flags and how many dollars it catches."""
-    return signal.sweep_rule_thresholds(_rule_split(open_tables(spark, source), "linked_amount").test)
+    tables = open_tables(spark, source)
+    return signal.sweep_rule_thresholds(with_linked_charges(unlabelled_split(tables).test, tables.chargebacks))
 
 
 def base_rate_calibration(
@@ -77,8 +83,10 @@ def label_rate_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
 
 def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Follow features and label from month to month, to catch predictors that fade before the test period."""
-    split = _rule_split(open_tables(spark, source), "all_labels_scannable")
-    return signal.monthly_drift(split, DRIFT_MEASURES)
+    tables = open_tables(spark, source)
+    split = unlabelled_split(tables)
+    labelled = with_labels(split.rows, tables.chargebacks)
+    return signal.monthly_drift(labelled.withColumn("split", split.name), DRIFT_MEASURES)
 
 
 def pair_chargeback_rates(spark: SparkSession, source: Source) -> DataFrame:

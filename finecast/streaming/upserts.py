@@ -71,7 +71,7 @@ def stream_chargeback_links(
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
         lines = join_shipment_lines(batch.select(*shipments.columns), job.tables.orders, job.tables.order_lines)
-        ship_days.merge(last_line_per_day(lines.select(*PAIR, *SHIP_ORDER)), batch_id)
+        ship_days.merge(last_line_per_day(lines.select(*PAIR, *SHIP_ORDER).dropna()), batch_id)
         charges.merge(batch.select(*chargebacks.columns).dropna(), batch_id)
         links.merge(_new_links(charges.all_versions(), ship_days.all_versions(), batch_id), batch_id)
 

@@ -36,6 +36,13 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_sourc
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(ship_date\)", plan)
 
 
+def test_lines_and_their_labels_share_one_scan_of_the_order_lines(spark, small_source):
+    result = all_jobs()["masked_data_gaps"](spark, small_source)
+    result.collect()
+    final_plan = physical_plan(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan parquet [line_id") == 1
+
+
 def test_label_and_prior_rate_share_one_sort(monkeypatch):
     plans = []
 
