@@ -1,6 +1,7 @@
 """General-purpose expressions: lookups, guarded arithmetic, calendar helpers and seeded draws."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 from operator import add, and_, or_
@@ -84,6 +85,11 @@ def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, digits: int) -
     return F.when(bottom != 0, signed * F.lit(Decimal(1).scaleb(-digits)))
 
 
+def date_literal(day: date | None) -> Column:
+    """A date that was read from the data. Unlike ``lit``, this takes None and years before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: ColumnLike) -> Column:
     """The first day of a date's calendar month."""
     return F.trunc(day, "month")

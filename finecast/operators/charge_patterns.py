@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import dollar_total, month_number, month_start, none_null
+from finecast.functions.basics import DOLLARS, dollar_total, month_number, month_start, none_null
 from finecast.functions.root_causes import ARCHETYPE
 from finecast.functions.windows import in_order
 
@@ -68,16 +68,24 @@ def monthly_spikes(
 
 def amount_quantiles(harmonized: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the amount per retailer and archetype, from one mergeable sketch each."""
-    estimates = F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], _SKETCH_ACCURACY)
+    shares = [percentile / 100 for percentile in percentiles]
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    # The sketch works in doubles, which would round an amount of all nines beyond the decimal's range.
+    estimate = F.col("estimate")
+    as_amount = (
+        F.when(estimate >= F.col("largest"), F.col("largest"))
+        .when(estimate <= F.col("smallest"), F.col("smallest"))
+        .otherwise(estimate.cast(DOLLARS))
+    )
     return (
         harmonized.where(none_null(ARCHETYPE, "amount"))
         .groupBy("retailer_id", ARCHETYPE)
-        .agg(F.count("*").alias("n_amounts"), estimates.alias("estimates"))
-        .select(
-            "*",
-            F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias(
-                "percentile", "amount_estimate"
-            ),
+        .agg(
+            F.count("*").alias("n_amounts"),
+            F.min("amount").alias("smallest"),
+            F.max("amount").alias("largest"),
+            F.percentile_approx(F.col("amount").cast("double"), shares, _SKETCH_ACCURACY).alias("estimates"),
         )
-        .select("retailer_id", ARCHETYPE, "percentile", "n_amounts", "amount_estimate")
+        .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
+        .select("retailer_id", ARCHETYPE, "percentile", "n_amounts", as_amount.alias("amount_estimate"))
     )

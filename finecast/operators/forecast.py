@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import DOLLARS, month_number, none_null, ratio, total
+from finecast.functions.basics import DOLLARS, date_literal, month_number, none_null, ratio, total
 from finecast.functions.product_fields import complete_product_data
 from finecast.functions.risk import BASE_RATE, PROBABILITY_CAP, rule_multiplier, rule_probability
 from finecast.operators.keys import PAIR
@@ -42,7 +42,7 @@ def _track_records(lines: DataFrame, chargebacks: DataFrame, history: DataFrame,
         rule_multiplier(complete_product_data()).alias("shipping_factor"),
     )
     charged = chargebacks.select(*PAIR, month_number("month").alias("charge_month"), "amount")
-    age = month_number(F.lit(last_month)) - F.col("charge_month")
+    age = month_number(date_literal(last_month)) - F.col("charge_month")
 
     def year_from(newest: int) -> Column:
         within = age.between(newest, newest + LOOKBACK_MONTHS - 1)
@@ -92,7 +92,7 @@ def forecast_next_quarter(
     share ``coverage`` of pairs. It is null if the data is too short to try the forecast out.
     """
     records = materialize(_track_records(lines, chargebacks, history, last_month))
-    period_start = F.add_months(F.trunc(F.lit(last_month), "month"), 1)
+    period_start = F.add_months(F.trunc(date_literal(last_month), "month"), 1)
 
     as_of_then = records.withColumn("day", F.add_months(period_start, -HORIZON_MONTHS - 1))
     trial = _with_forecast(with_quality_as_of(as_of_then, history, "day"), records, "earlier")

@@ -7,7 +7,7 @@ many lines the product has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import count_true, month_start, total
+from finecast.functions.basics import count_true, date_literal, month_start, total
 from finecast.functions.product_fields import FIELDS, MISSING_FLAGS, PRESENT_FLAGS, QUALITY_SCORE, missing_flags
 from finecast.functions.windows import in_order, rows_before, rows_so_far
 from finecast.operators.distribution import valid_periods
@@ -106,7 +106,7 @@ def _evidence_days(history: DataFrame, products: DataFrame, distribution_log: Da
     """One row per sku and day on which its data was seen, a store was set up, or a month on sale began."""
     state = F.struct(*(flag.alias(name) for name, flag in missing_flags().items()))
     days_seen = history.select("snapshot_date").union(products.select(F.col("last_updated").cast("date")))
-    today = F.last_day(F.lit(last_regular_month(days_seen, "snapshot_date")))
+    today = F.last_day(date_literal(last_regular_month(days_seen, "snapshot_date")))
 
     periods = valid_periods(distribution_log)
     last_day_on_sale = F.least(F.date_sub("deauthorized_date", 1), today)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finecast.errors import ConfigurationError
+from finecast.functions.basics import date_literal
 from finecast.functions.windows import rows_so_far
 from finecast.operators.keys import LABEL, SHIP_ORDER
 from finecast.operators.ordering import with_position
@@ -67,9 +68,9 @@ def split_by_time(
     is_train, n_before = F.lit(False), 0
     for cut_day, size in rows_per_day:
         if n_before < n_train <= n_before + size:
-            on_cut_day = F.col(day) == cut_day
+            on_cut_day = F.col(day) == date_literal(cut_day)
             leading = _among_first(rows.where(on_cut_day).select(*tie_breakers), n_train - n_before)
-            is_train = (F.col(day) < cut_day) | (on_cut_day & leading)
+            is_train = (F.col(day) < date_literal(cut_day)) | (on_cut_day & leading)
         n_before += size
     return Split(rows, is_train, n_train, n_rows - n_train)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finecast.functions.basics import date_literal
 from finecast.operators import remittances
 from finecast.operators.joins import splittable_join
 from finecast.operators.keys import LINE_KEY, PAIR, SHIP_ORDER
@@ -40,7 +41,7 @@ def _new_links(charges: DataFrame, ship_days: DataFrame, batch_id: int) -> DataF
     """
     is_new = F.col(BATCH_ID) == batch_id
     arrivals = charges.where(is_new).select(*PAIR, "month").union(ship_days.where(is_new).select(*PAIR, "ship_date"))
-    earliest = F.lit(arrivals.agg(F.min("month")).first()[0]).cast("date")
+    earliest = date_literal(arrivals.agg(F.min("month")).first()[0])
     pairs = arrivals.select(*PAIR).distinct()
     open_charges = splittable_join(charges.where(F.col("month") >= earliest), pairs, PAIR, "left_semi")
     candidates = splittable_join(

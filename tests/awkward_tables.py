@@ -101,7 +101,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "retailer_chargebacks": [
             (f"CB-{number}", pick(RETAILERS), pick(SKUS), day(), pick(AMOUNTS), pick(REASONS)) for number in range(200)
         ]
-        + [(f"CB-spike-{number}", "RET-X", "B", "2024-07-09", "5.00", "damaged") for number in range(4)],
+        + [(f"CB-spike-{number}", "RET-X", "B", "2024-07-09", "5.00", "damaged") for number in range(4)]
+        + [("CB-nines", "RET-NINES", "A", "9999-12-31", "9999999999999999.99", "damaged")]
+        + [("CB-typo", "RET-X", "A", "0224-03-01", None, None)],
         "remittance_lines": remittances + remittances[::3],
         "retailer_deductions": deductions + deductions[::4],
         "retailer_deduction_codes": [

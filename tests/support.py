@@ -51,7 +51,8 @@ def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
     path = target / f"part-{len(list(target.iterdir()))}.parquet"
     # A running stream must never see half a file.
     hidden = path.with_name(f".{path.name}")
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), hidden)
+    # Parquet statistics leave out NaN, and DuckDB would trust them over the rows.
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), hidden, write_statistics=False)
     hidden.rename(path)
 
 
