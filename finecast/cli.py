@@ -1,11 +1,14 @@
 """The command line: the whole run, any single job, and the scan of a folder of text."""
 
 import argparse
+import ast
 import importlib
 import inspect
 import logging
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +51,17 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     return Database(spark, schema=arguments.database_schema) if arguments.source == "database" else arguments.source
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """Read NAME=VALUE, where the value is a date, a Python literal, or else plain text."""
+    name, value = text.split("=", 1)
+    if re.fullmatch(r"\d{4}-\d\d-\d\d", value):
+        return name, date.fromisoformat(value)
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
 def _list_jobs(_: argparse.Namespace) -> int:
     for name, job in sorted(all_jobs().items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -82,8 +96,12 @@ def _run_job(arguments: argparse.Namespace) -> int:
     job = all_jobs().get(arguments.name)
     if job is None:
         raise ConfigurationError(f"There is no job '{arguments.name}'; 'finecast jobs' lists them")
+    options, accepted = dict(arguments.set), list(inspect.signature(job).parameters)[2:]
+    if not set(options) <= set(accepted):
+        raise ConfigurationError(f"The settings of {arguments.name} are {accepted}, not {list(options)}")
+    if "output" in accepted:
+        options["output"] = arguments.output
     spark = build_session()
-    options = {"output": arguments.output} if "output" in inspect.signature(job).parameters else {}
     result = job(spark, _source(spark, arguments), **options)
     if arguments.output:
         result = Workspace(spark, arguments.output).write(Frame(f"results/{arguments.name}"), result)
@@ -128,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[tables], help="run one job and show the start of its result")
     job.add_argument("name")
     job.add_argument("--output", help="the folder for the job's frames and its whole result")
+    job.add_argument("--set", nargs="+", type=_setting, default=(), metavar="NAME=VALUE", help="the job's settings")
     job.set_defaults(command=_run_job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)

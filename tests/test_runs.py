@@ -71,6 +71,17 @@ def test_importances_are_shares_and_agree_with_the_contributions(spark, small_so
     assert top.mean_abs_contribution == pytest.approx(fmean(abs(row[f"shap_{top.feature}"]) for row in contributions))
 
 
+def test_a_saved_model_measures_as_it_did_when_it_was_trained(spark, small_source, finished_run):
+    at_training = Workspace(spark, finished_run).read(frames.PERFORMANCE_CSV).collect()
+    assert_rows(modelling.model_performance(spark, small_source, finished_run), at_training)
+
+
+def test_a_job_without_a_saved_model_trains_one_on_the_observed_labels(spark, small_source, output, workspace):
+    modelling.score_open_orders(spark, small_source, output, BoostingSettings(n_trees=2))
+    labels = workspace.read_origin(frames.MODEL_FOLDER).select("shipment_id", "line_id", "chargeback")
+    assert_rows(labels, select_from(small_source, "training_features", "shipment_id, line_id, chargeback"))
+
+
 def test_performance_is_measured_even_if_the_gate_is_missed(spark, small_source, empty_source, monkeypatch):
     monkeypatch.setattr(metrics, "AUC_GATE", 1.0)
     measured = modelling.model_performance(spark, small_source, settings=BoostingSettings(n_trees=2)).first()
@@ -115,6 +126,15 @@ def test_any_job_can_be_listed_run_and_saved(small_source, output, workspace, ca
     assert main(["job", "no_such_job", "--source", small_source]) == EXIT_FAILURE
 
 
+def test_a_job_takes_its_settings_from_the_command_line(small_source, output, workspace):
+    arguments = ["--source", small_source, "--output", output, "--set"]
+    assert main(["job", "history_snapshot_merge", *arguments, "snapshot_date=2031-02-01"]) == 0
+    assert not workspace.read(frames.PRODUCT_HISTORY).where("snapshot_date = '2031-02-01'").isEmpty()
+    assert main(["job", "unmapped_codes_gate", *arguments, "strict=False"]) == 0
+    assert main(["job", "unmapped_codes_gate", *arguments, "strict=True"]) == EXIT_FAILURE
+    assert main(["job", "unmapped_codes_gate", *arguments, "colour=red"]) == EXIT_FAILURE
+
+
 def test_a_restart_runs_the_failed_step_and_those_after_it(spark, workspace):
     calls, broken = [], {"b"}
 
