@@ -101,7 +101,7 @@ def test_the_explainer_runs_where_the_library_is_not_installed(tmp_path):
 def test_bins_are_even_and_keep_rare_values_apart(spark):
     rows = spark.range(3_200).selectExpr("exp(id / 100) AS wide", "if(id = 0, -5, id % 3) AS few", "id < 9 AS flag")
     edges = bin_edges(rows, ["wide", "few", "flag"])
-    bins = np.array([row[0] for row in rows.select(bin_numbers(edges)).collect()])
+    bins = np.array([row[0] for row in rows.select(bin_numbers(edges)).collect()]) - 1
     assert np.bincount(bins[:, 0]) == pytest.approx([100] * 32, abs=3)
     assert np.bincount(bins[:, 1]).tolist() == [1, 1_066, 1_067, 1_066]
     assert np.bincount(bins[:, 2]).tolist() == [3_191, 9]
@@ -132,6 +132,19 @@ def test_a_fit_ignores_the_layout_and_its_first_trees_equal_a_shorter_fit():
     assert_rows(longer.first_trees(2).score(rows), shorter.score(rows).collect())
 
 
+def test_a_flag_that_is_nearly_always_true_can_be_split_on_under_any_seed(spark):
+    # More cells than MLlib looks at to choose its thresholds, a few of them very heavy.
+    rows = spark.range(400_000).selectExpr(
+        "id % 200 != 0 AS scannable",
+        "int(id % 200 = 0) AS chargeback",
+        *(f"pmod(hash(if(id < 60000, id, id % 20), {n}), 32) AS noise_{n}" for n in range(3)),
+    )
+    cells = TrainingCells(rows, rows.drop("chargeback").columns, balanced=False)
+    for seed in range(6):
+        stump = cells.fit_boosted(BoostingSettings(n_trees=1, max_depth=1, seed=seed))
+        assert stump.ensemble.featureImportances[0] == 1
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     workspace = Workspace(spark)
