@@ -94,7 +94,8 @@ class ParquetTables(Tables):
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, with its declared schema."""
         self._require(table)
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        # By default, a file that arrives with a timestamp over a week old would be passed over.
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.

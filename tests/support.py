@@ -42,8 +42,8 @@ def table(name: str, *rows: Sequence) -> DataFrame:
     return frame(TABLE_SCHEMAS[name], *rows)
 
 
-def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one Parquet file to a source table in a folder."""
+def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> Path:
+    """Add one Parquet file to a source table in a folder, and return its path."""
     schema = StructType.fromDDL(TABLE_SCHEMAS[name])
     records = [dict(zip(schema.names, row)) for row in _typed_rows(rows, schema)]
     target = folder / f"{name}.parquet"
@@ -53,7 +53,7 @@ def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
     hidden = path.with_name(f".{path.name}")
     # Parquet statistics leave out NaN, and DuckDB would trust them over the rows.
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), hidden, write_statistics=False)
-    hidden.rename(path)
+    return hidden.rename(path)
 
 
 def write_source(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -71,6 +72,14 @@ def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp
     assert_rows(running.result(), [("R", "2024-01-01", "logistics_overage", 1, 10, 7)])
 
 
+def test_a_late_file_counts_however_old_its_timestamp(spark, tmp_path, output):
+    chargeback = ("R", "A", "2024-01-09", 10, "damaged")
+    source = write_source(tmp_path / "source", {"retailer_chargebacks": [("1", *chargeback)]})
+    stream_monthly_loss(spark, source, output)
+    os.utime(add_file(tmp_path / "source", "retailer_chargebacks", [("2", *chargeback)]), (0, 0))
+    assert stream_monthly_loss(spark, source, output).first().n_chargebacks == 2
+
+
 def test_a_rejected_line_is_quarantined_once_however_often_it_arrives(spark, tmp_path, output, workspace):
     lines = awkward_tables()["remittance_lines"]
     source = write_source(tmp_path / "source", {"remittance_lines": lines})
