@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import DOLLARS, date_literal, month_number, none_null, ratio, total
+from finecast.functions.basics import DOLLAR_TOTAL, date_literal, month_number, none_null, ratio, total
 from finecast.functions.product_fields import complete_product_data
 from finecast.functions.risk import BASE_RATE, PROBABILITY_CAP, rule_multiplier, rule_probability
 from finecast.operators.keys import PAIR
@@ -57,7 +57,7 @@ def _track_records(lines: DataFrame, chargebacks: DataFrame, history: DataFrame,
         .agg(
             year_from(0).alias("current"),
             year_from(HORIZON_MONTHS).alias("earlier"),
-            total(F.when(age < HORIZON_MONTHS, F.col("amount")), DOLLARS).alias("last_quarter_amount"),
+            total(F.when(age < HORIZON_MONTHS, F.col("amount")), DOLLAR_TOTAL).alias("last_quarter_amount"),
         )
     )
 
@@ -109,7 +109,7 @@ def forecast_next_quarter(
         period_start.alias("period_start"),
         (F.col("current.n_lines") * HORIZON_MONTHS / LOOKBACK_MONTHS).alias("expected_lines"),
         "last_quarter_amount",
-        forecast.cast(DOLLARS).alias("forecast_amount"),
-        (forecast * F.when(low > 1, 1.0).otherwise(low)).cast(DOLLARS).alias("low_amount"),
-        (forecast * F.when(high < 1, 1.0).otherwise(high)).cast(DOLLARS).alias("high_amount"),
+        forecast.cast(DOLLAR_TOTAL).alias("forecast_amount"),
+        (forecast * F.when(low > 1, 1.0).otherwise(low)).cast(DOLLAR_TOTAL).alias("low_amount"),
+        (forecast * F.when(high < 1, 1.0).otherwise(high)).cast(DOLLAR_TOTAL).alias("high_amount"),
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finecast.errors import ConfigurationError
 from finecast.functions.basics import DOLLAR_TOTAL, ColumnLike, dollar_total, month_start, none_null, ratio, total
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import PROBABILITY_CAP, RULE_FEATURES, rule_multiplier, rule_ppm
@@ -133,6 +134,8 @@ def calibrate_base_rate(lines: DataFrame, targets_per_mille: Sequence[int]) -> D
     which makes the largest solution the right one. The rule has at most 384 distinct multipliers.
     A null quality score counts as the mean score, as it does in the training frame.
     """
+    if not all(0 <= target <= 1000 * PROBABILITY_CAP for target in targets_per_mille):
+        raise ConfigurationError(f"The rule is capped at {PROBABILITY_CAP} and cannot reach all of {targets_per_mille}")
     profiles = materialize(lines.groupBy(*RULE_FEATURES).count())
     mean_score = ratio(F.sum(F.col(QUALITY_SCORE) * F.col("count")), F.sum("count"))
     filled_score = F.coalesce(QUALITY_SCORE, F.lit(profiles.dropna(subset=QUALITY_SCORE).agg(mean_score).first()[0]))
@@ -141,9 +144,8 @@ def calibrate_base_rate(lines: DataFrame, targets_per_mille: Sequence[int]) -> D
     uncapped = rows_so_far(["target_per_mille"], "multiplier")
     n_rows = F.sum("count").over(target)
     from_capped = (n_rows - F.sum("count").over(uncapped)) * PROBABILITY_CAP
-    solution = (F.col("target_per_mille") / 1000 * n_rows - from_capped) / F.sum(
-        F.col("count") * F.col("multiplier")
-    ).over(uncapped)
+    uncapped_multipliers = F.sum(F.col("count") * F.col("multiplier")).over(uncapped)
+    solution = (F.col("target_per_mille") / 1000 * n_rows - from_capped) / uncapped_multipliers
     probability = F.least(F.col("base_rate") * F.col("multiplier"), F.lit(PROBABILITY_CAP))
     return (
         profiles.groupBy(rule_multiplier({QUALITY_SCORE: filled_score}).alias("multiplier"))

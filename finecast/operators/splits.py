@@ -15,7 +15,7 @@ from finecast.operators.keys import LABEL, SHIP_ORDER
 from finecast.operators.ordering import with_position
 
 TEST_FRACTION = 0.20
-# Up to this position a row is found by keeping the top rows; beyond it, by numbering all in parallel.
+# In a day of up to this many rows the cut is found as a top-k; in a larger one, by numbering in parallel.
 MAX_TOP_ROWS = 20_000
 
 
@@ -69,15 +69,15 @@ def split_by_time(
     for cut_day, size in rows_per_day:
         if n_before < n_train <= n_before + size:
             on_cut_day = F.col(day) == date_literal(cut_day)
-            leading = _among_first(rows.where(on_cut_day).select(*tie_breakers), n_train - n_before)
+            leading = _among_first(rows.where(on_cut_day).select(*tie_breakers), size, n_train - n_before)
             is_train = (F.col(day) < date_literal(cut_day)) | (on_cut_day & leading)
         n_before += size
     return Split(rows, is_train, n_train, n_rows - n_train)
 
 
-def _among_first(keys: DataFrame, count: int) -> Column:
-    """A condition that holds for the first ``count`` of some distinct rows, in the order of their columns."""
-    if count <= MAX_TOP_ROWS:
+def _among_first(keys: DataFrame, n_keys: int, count: int) -> Column:
+    """A condition that holds for the first ``count`` of ``n_keys`` distinct rows, in the order of their columns."""
+    if n_keys <= MAX_TOP_ROWS:
         [last] = keys.orderBy(*keys.columns).offset(count - 1).take(1)
     else:
         [last] = with_position(keys, keys.columns, "_position").where(F.col("_position") == count).collect()

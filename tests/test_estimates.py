@@ -8,6 +8,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from finecast.errors import ConfigurationError
 from finecast.functions.product_fields import MISSING_FLAGS, missing_flags
 from finecast.model.catalog import LINE_FEATURES
 from finecast.operators.forecast import forecast_next_quarter
@@ -75,6 +76,11 @@ def test_calibrated_base_rates_hit_their_targets(spark, source):
         assert (mean, expected_rate) == pytest.approx((target / 1000,) * 2, rel=1e-9)
 
 
+def test_a_prevalence_above_the_cap_is_refused(spark, empty_source):
+    with pytest.raises(ConfigurationError, match="capped"):
+        diagnostics.base_rate_calibration(spark, empty_source, [900])
+
+
 def test_a_mistyped_year_does_not_move_the_end_of_the_data():
     days = frame("day date", *[("2024-01-31",), ("2024-02-10",), (None,)] * 10, ("2204-02-01",))
     assert last_regular_month(days, "day") == date(2024, 2, 1)
