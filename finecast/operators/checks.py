@@ -1,5 +1,6 @@
 """Gates that stop a job before bad rows reach its outputs."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,22 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from finecast.errors import DataQualityError
 
+logger = logging.getLogger(__name__)
+
 
 def numeric_columns(frame: DataFrame) -> list[str]:
     """The names of the numeric and boolean columns, in the frame's order."""
     return [field.name for field in frame.schema if isinstance(field.dataType, (NumericType, BooleanType))]
 
 
+def report_verdict(check: str, passed: bool, details: str, strict: bool) -> None:
+    """Log whether a check passed. If ``strict``, a failure is an error, so that it can stop a scheduled run."""
+    message = f"{check}: {'PASS' if passed else 'FAIL'}, {details}"
+    if strict and not passed:
+        raise DataQualityError(message)
+    logger.log(logging.INFO if passed else logging.WARNING, "%s", message)
+
+
 def require_no_rows(offending: DataFrame, problem: str) -> None:
     """Fail, quoting one of them, if there are any offending rows."""
     for example in offending.take(1):

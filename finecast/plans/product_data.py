@@ -1,10 +1,9 @@
 """Jobs on the quality of product data over time, and on what its gaps have cost."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from finecast.operators import data_gaps, product_history
+from finecast.operators.checks import report_verdict
 from finecast.operators.distribution import stores_on_ship_days
 from finecast.operators.harmonize import harmonize_reasons
 from finecast.operators.product_quality import with_quality_as_of
@@ -12,15 +11,16 @@ from finecast.plans.inputs import lines_of, observed_lines_of
 from finecast.sources.scratch import materialize
 from finecast.sources.tables import Source, open_tables
 
-logger = logging.getLogger(__name__)
 
+def history_audit(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+    """Check per product that its snapshots are unique, consistent, and reach back to its first shipment.
 
-def history_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Check per product that its snapshots are unique, consistent, and reach back to its first shipment."""
+    If ``strict``, any finding is an error.
+    """
     tables = open_tables(spark, source)
     audit = materialize(product_history.audit_history(tables.history, lines_of(tables)))
     n_failed = audit.where("NOT passed").count()
-    logger.info("History audit: %s, %d products have findings", "FAIL" if n_failed else "PASS", n_failed)
+    report_verdict("History audit", n_failed == 0, f"{n_failed} products have findings", strict)
     return audit
 
 

@@ -186,3 +186,5 @@ def test_the_check_of_published_records_passes_only_complete_ones(workspace, exp
     findings = publishing.check_published_step(workspace, approved)
     assert column(findings, "n_incomplete", by="output_name") == {"risk_ledger": 0, "whatif_payload": 2}
     assert "FAIL" in caplog.text
+    with pytest.raises(DataQualityError, match="1 findings"):
+        publishing.check_published_step(workspace, approved, strict=True)
