@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from finecast.functions.basics import all_of, month_number
 from finecast.functions.windows import in_order
+from finecast.sources.scratch import materialize
+
+HOT_KEYS = 8192
 
 _MONTH_SALTS = 12
 
@@ -33,6 +36,28 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     )
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, frequency: str, spread_by: Sequence[str]) -> DataFrame:
+    """Give every row the columns of its key in ``table``, else nulls, without sending a hot key to one task.
+
+    ``table`` holds one narrow row per key, whose ``frequency`` tells how many rows ask for it. The
+    ``HOT_KEYS`` most frequent are broadcast. The rows that these answer are salted with ``spread_by``
+    through the shuffle that serves all other keys. A null key matches a null key.
+    """
+    values = [name for name in table.columns if name != key]
+    entries = materialize(
+        table.select(F.col(key).alias("_key"), F.struct(*values).alias("_cold"), F.lit(0).cast("long").alias("_salt"))
+    )
+    hot = entries.orderBy(F.col("_cold")[frequency].desc(), "_key").limit(HOT_KEYS).selectExpr("_key", "_cold AS _hot")
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(*spread_by))
+    return (
+        rows.join(F.broadcast(hot), same_key, "left")
+        .drop("_key")
+        .join(entries, same_key & (salt == F.col("_salt")), "left")
+        .select(*rows.columns, *(F.coalesce("_hot", "_cold")[name].alias(name) for name in values))
+    )
+
+
 def as_of_join(
     events: DataFrame, states: DataFrame, keys: Sequence[str], event_date: str, state_date: str
 ) -> DataFrame:

@@ -53,6 +53,12 @@ class Location:
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def release_temporary_folder(self) -> None:
+        """Remove the folder now if this application made it with ``create_temporary_folder``; else do nothing."""
+        system, path = self._resolve()
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

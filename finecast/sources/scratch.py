@@ -1,7 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,37 +13,67 @@ from finecast.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Location]] = ContextVar("scratch_folders")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, also made known to MLlib.
 
-    Only a session on a single machine may fall back to a temporary folder: on a cluster the
-    executors could not see it.
+    Only a session on a single machine may do without the setting; it uses its warehouse folder.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="finecast-")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty shared folder that is removed when the application exits."""
+    """A new, empty shared folder. It lasts to the end of the enclosing ``scratch_block``, or of the application."""
     folder = Location(spark, checkpoint_root(spark)) / f"finecast-{uuid.uuid4().hex}"
     folder.create_temporary_folder()
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_block() -> Iterator[None]:
+    """Release the scratch folders that this thread makes inside the block. No frame may read them afterwards."""
+    made: list[Location] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.release_temporary_folder()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into shared storage, so that several passes can read it.
 
     Unlike a cache the copy survives the loss of executors, and each pass reads only its columns.
     """
-    spark = frame.sparkSession
-    path = (scratch_folder(spark) / "rows").uri
+    return _store(frame, scratch_folder(frame.sparkSession))
+
+
+def keeps_only_its_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a frame: its result is materialized, and all its other scratch tables are released."""
+
+    @wraps(build)
+    def building(frame: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(frame.sparkSession)
+        with scratch_block():
+            return _store(build(frame, *arguments, **options), folder)
+
+    return building
+
+
+def _store(frame: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").uri
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -8,7 +8,8 @@ import pytest
 from finecast.errors import ConfigurationError, DataQualityError, MissingInputError
 from finecast.operators.checks import require_unique
 from finecast.plans.training_data import shipment_lines
-from finecast.sources.scratch import checkpoint_root, materialize
+from finecast.sources.files import Location
+from finecast.sources.scratch import checkpoint_root, keeps_only_its_result, materialize
 from finecast.sources.tables import ParquetTables
 from finecast.sources.workspace import Frame
 from tests.support import add_file, assert_rows, frame
@@ -78,6 +79,24 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(Path(name.removeprefix("file:")).is_relative_to(root) for name in materialize(numbers(1)).inputFiles())
 
 
+def test_scratch_tables_are_released_once_the_result_is_stored():
+    files = []
+
+    @keeps_only_its_result
+    def doubled(rows):
+        stored = materialize(rows)
+        files.extend(Path(name.removeprefix("file:")) for name in stored.inputFiles())
+        return stored.selectExpr("2 * n AS n")
+
+    assert_rows(doubled(numbers(1, 2)), [(2,), (4,)])
+    assert files and not any(path.exists() for path in files)
+
+
+def test_only_a_folder_of_our_own_making_is_ever_released(spark, tmp_path):
+    Location(spark, str(tmp_path)).release_temporary_folder()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
