@@ -73,6 +73,5 @@ def _are_disjoint(stars: DataFrame) -> bool:
 
 @keeps_only_its_result
 def _jump(links: DataFrame) -> DataFrame:
-    inner_nodes = _roles(links).where((F.col("n_children") > 0) & (F.col("n_parents") > 0))
-    jumped = lookup_join(links, inner_nodes, "parent", "n_children", ["node"])
+    jumped = lookup_join(links, _roles(links).where(F.col("n_children") > 0), "parent", "n_children", ["node"])
     return jumped.select("node", F.coalesce("grandparent", "parent").alias("parent"))

@@ -120,7 +120,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
 
     rare = scored.select("row", F.inline("rare"))
-    asked_for = rare.groupBy("token").agg(F.count("*").alias("n_rows")).join(model.counts, "token")
+    asked_for = rare.groupBy("token").agg(F.count("*").alias("n_rows")).join(model.counts, "token", "left")
     # The tasks scored every rare token as unseen. This is what the seen ones gain.
     gain = F.col("times") * F.log10(F.col("count") / SMOOTHING + 1)
     gains = (

@@ -81,9 +81,11 @@ def _with_cleaned_text(documents: DataFrame, settings: TemplateSettings) -> Data
 def _lines_to_remove(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each text that loses lines: its row_key and the lines ``removed``, in order."""
     lines = materialize(_parse_lines(documents, settings))
-    narrow = lines.select(*_LINE, "doc_id", "variant")
+    # A frequent variant is its own template. It is listed all the same, so that the lookup knows it as hot.
+    frequent = lines.groupBy("variant").agg(F.count("*").alias("n_lines")).where(f"n_lines >= {settings.min_documents}")
+    templates = _generalize(lines, settings).unionByName(frequent, allowMissingColumns=True)
     templated = materialize(
-        lookup_join(narrow, _generalize(lines, settings), "variant", "n_lines", _LINE).select(
+        lookup_join(lines.select(*_LINE, "doc_id", "variant"), templates, "variant", "n_lines", _LINE).select(
             *_LINE, "doc_id", "constants", F.coalesce("template", "variant").alias("template")
         )
     )

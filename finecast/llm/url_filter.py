@@ -5,7 +5,6 @@ Training and scoring are DataFrame expressions; only the weights, whose number i
 through the application.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
