@@ -33,7 +33,7 @@ _PRIOR_DOCUMENTS = 5
 
 
 class Rule(NamedTuple):
-    """Votes on the ratio of two signals: good inside ``good``, bad outside ``tolerable``, else not at all."""
+    """Votes on a ratio of expressions over the signals: good inside ``good``, bad outside ``tolerable``."""
 
     name: str
     count: str
@@ -43,14 +43,14 @@ class Rule(NamedTuple):
 
     def vote(self) -> Column:
         """The rule's vote. It abstains where the ratio has no denominator."""
-        value = ratio(self.count, self.per)
+        value = ratio(F.expr(self.count), F.expr(self.per))
         return F.when(value.between(*self.good), GOOD).when(~value.between(*self.tolerable), BAD).otherwise(ABSTAIN)
 
 
 RULES = (
     Rule("symbols", "n_symbols", "n_words", good=(0, 0.02), tolerable=(0, 0.1)),
     Rule("symbol_characters", "n_symbols", "word_chars", good=(0, 0.01), tolerable=(0, 0.08)),
-    Rule("letters", "n_letters", "word_chars", good=(0.92, 1), tolerable=(0.86, 1)),
+    Rule("letters", "n_letters", "word_chars", good=(0.92, 1), tolerable=(0.8, 1)),
     Rule("words_without_letters", "n_letterless_words", "n_words", good=(0, 0.05), tolerable=(0, 0.2)),
     Rule("word_length", "word_chars", "n_words", good=(3.5, 7), tolerable=(3, 10)),
     Rule("capitals", "n_capitals", "n_letters", good=(0, 0.15), tolerable=(0, 0.5)),
@@ -58,7 +58,7 @@ RULES = (
     Rule("sentence_ends", "n_sentences", "n_words", good=(0.02, 0.25), tolerable=(0.005, 0.5)),
     Rule("repeated_lines", "n_dup_lines", "n_lines", good=(0, 0.1), tolerable=(0, 0.3)),
     Rule("repeated_phrases", "n_repeat_words", "n_words", good=(0, 0.2), tolerable=(0, 0.4)),
-    Rule("variety", "n_distinct_words", "n_words", good=(0.3, 1), tolerable=(0.1, 1)),
+    Rule("variety", "n_distinct_words", "sqrt(n_words)", good=(4, math.inf), tolerable=(2.5, math.inf)),
 )
 
 
