@@ -14,12 +14,15 @@ HARMONIZED_CHARGEBACKS = Frame(
 HARMONIZED_CODES = Frame("deduction_codes_harmonized")
 TRAINING = Frame("training_features")
 SYNTHETIC_TRAINING = Frame("training_features_synthetic")
+LEAK_FREE_TRAINING = Frame("training_features_leak_free")
 FEATURE_CATALOG = Frame("feature_catalog")
 TRAINING_CONTRIBUTIONS = Frame("training_contributions")
 TRAINING_ATTRIBUTIONS = Frame("training_attributions")
 OPEN_ORDER_INPUTS = Frame("open_order_inputs")
 SCORED_ORDERS = Frame("scored_orders")
 ORDER_CONTRIBUTIONS = Frame("order_contributions")
+CALIBRATED_ORDERS = Frame("calibrated_orders")
+SETUP_GAP_ROADMAP = Frame("prevention_roadmap_with_setup_gaps")
 ROADMAP = Frame(
     "prevention_roadmap",
     schema="root_cause_archetype string, historical_loss decimal(28,2), preventability_fraction double, "
@@ -42,6 +45,7 @@ _LEDGER_FIELDS = (
 )
 LEDGER = Frame("published/risk_ledger", "json", _LEDGER_FIELDS)
 LEDGER_PAGES_FOLDER = "published/risk_ledger_pages"
+APP_BUNDLE_FOLDER = "published/app_bundle"
 PAYLOAD = Frame("published/whatif_payload", "json", f"{_LEDGER_FIELDS}, shap_values map<string,double>")
 SUMMARY = Frame(
     "published/headline_summary",
@@ -64,6 +68,8 @@ PERFORMANCE_CSV = Frame(
     "auc double, precision double, recall double, n_train bigint, n_test bigint, gate_passed boolean",
 )
 
+TOKEN_HITS_CSV = Frame("token_hits", "csv", "line_no int, token string, path string, excerpt string")
+
 # The profile of the sources.
 ROW_COUNTS_CSV = Frame("profile/row_counts", "csv", "subject string, n bigint, ok boolean")
 NULL_RATES_CSV = Frame("profile/null_rates", "csv", "subject string, n bigint, rate double")

@@ -19,6 +19,8 @@ from finecast.errors import MissingInputError
 from finecast.sources.files import Location
 from finecast.sources.scratch import scratch_folder
 
+MODEL, RULE = "model", "rule"
+
 COMPLETE_MARKER = "_COMPLETE"
 _ORIGIN_NOTE = "_BUILT_FROM"
 _VERSION_NAME = re.compile(r"v(\d+)")
@@ -52,15 +54,27 @@ class Frame:
     format: str = "parquet"
     schema: str | StructType | None = None
     lenient: bool = False
+    partition_by: str | None = None
 
 
 class Workspace:
-    """Reads and writes the frames of one folder; a new scratch folder if none is named."""
+    """Reads and writes the frames of one folder; a new scratch folder if none is named.
+
+    Each version's marker names the ``scorer`` on whose behalf it was written.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str | None = None, scorer: str = MODEL):
+        self.spark, self.scorer = spark, scorer
         self.root = Location(spark, str(folder)) if folder else scratch_folder(spark)
 
+    def of_rule(self) -> "Workspace":
+        """The subfolder for what the fixed risk rule scores, so that it never replaces the model's results."""
+        return Workspace(self.spark, (self.root / RULE).uri, RULE)
+
+    def scorer_of(self, frame: Frame) -> str:
+        """On whose behalf the current version of a frame was written."""
+        return (self.require(frame.name) / COMPLETE_MARKER).read_text() or MODEL
+
     def complete_versions(self, name: str, newest_first: bool = False) -> Iterator[Location]:
         """The folders of all versions of an output that were written to the end."""
         folders = (self._version_folder(name, number) for number in sorted(self._versions(name), reverse=newest_first))
@@ -88,7 +102,7 @@ class Workspace:
         yield folder
         if origin:
             (folder / _ORIGIN_NOTE).create_text(origin.lstrip("/"))
-        (folder / COMPLETE_MARKER).create_text("")
+        (folder / COMPLETE_MARKER).create_text(self.scorer)
 
     def has(self, frame: Frame) -> bool:
         """Whether the frame has been written completely at least once."""
@@ -115,7 +129,7 @@ class Workspace:
         ``check`` sees the written rows before anyone else can, and rejects them by raising.
         """
         with self.new_version(frame.name, built_from) as folder:
-            rows.write.save(folder.uri, frame.format, **_WRITE_OPTIONS[frame.format])
+            rows.write.save(folder.uri, frame.format, partitionBy=frame.partition_by, **_WRITE_OPTIONS[frame.format])
             written = self._load(replace(frame, schema=frame.schema or rows.schema), folder)
             if check:
                 check(written)
@@ -131,7 +145,7 @@ class Workspace:
         if folder is None:
             self.write(frame, rows)
         else:
-            rows.write.save(folder.uri, frame.format, "append", **_WRITE_OPTIONS[frame.format])
+            rows.write.save(folder.uri, frame.format, "append", frame.partition_by, **_WRITE_OPTIONS[frame.format])
 
     def read_or_start(self, frame: Frame, initial_rows: DataFrame) -> DataFrame:
         """The current rows of a frame, which is first stored as ``initial_rows`` if it is absent."""

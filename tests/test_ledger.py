@@ -10,7 +10,7 @@ import pytest
 
 from finecast.errors import ConfigurationError, DataQualityError, MissingInputError
 from finecast.operators import ledger, losses, whatif
-from finecast.plans import frames, open_orders, publishing
+from finecast.plans import app_bundle, frames, open_orders, publishing
 from tests.support import assert_rows, column, frame, select_from, table
 
 SCORED = (
@@ -138,6 +138,46 @@ def test_pages_are_json_arrays_in_ledger_order(spark, ready_to_export, output, e
     assert first + second == [json.loads(line) for line in published_lines(ready_to_export, frames.LEDGER)]
 
 
+def bundle_files(workspace):
+    folder = Path(workspace.require(frames.APP_BUNDLE_FOLDER).uri)
+    manifest = json.loads((folder / app_bundle.MANIFEST).read_text())
+    return manifest, {name: [folder / page["path"] for page in pages] for name, pages in manifest["outputs"].items()}
+
+
+def test_the_manifest_leads_to_arrays_of_all_records(ready_to_export, explained):
+    publishing.export_step(ready_to_export)
+    app_bundle.publish_bundle(ready_to_export, ledger.payload_records(explained), page_size=2)
+    manifest, files = bundle_files(ready_to_export)
+    assert (manifest["version"], manifest["scorer"]) == ("v000002", "model")
+    for name, lines in (("risk_ledger", frames.LEDGER), ("whatif_payload", frames.PAYLOAD)):
+        first, second = (json.loads(file.read_text(encoding="utf-8")) for file in files[name])
+        assert [page["n_records"] for page in manifest["outputs"][name]] == [len(first), len(second)] == [2, 1]
+        assert first + second == [json.loads(line) for line in published_lines(ready_to_export, lines)]
+
+
+def test_a_stopped_or_empty_bundle_leaves_the_published_one(workspace, explained, monkeypatch):
+    payload = ledger.payload_records(explained)
+    app_bundle.publish_bundle(workspace, payload)
+    app_bundle.publish_bundle(workspace, payload.limit(0))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(app_bundle, "list_json_pages", lambda *_: 1 / 0)
+        app_bundle.publish_bundle(workspace, payload.limit(1))
+    assert column(app_bundle.read_bundle(workspace), "position", by="line_id") == {3: 1, 2: 2, 1: 3}
+    app_bundle.publish_bundle(workspace, payload.limit(0), force=True)
+    assert app_bundle.read_bundle(workspace).isEmpty()
+
+
+@pytest.mark.parametrize("content", [None, '{"line_id": 1}', '[{"line_id": 1}, {"line_id": 2}]'])
+def test_a_listed_page_that_is_absent_or_altered_is_an_error(workspace, content):
+    pages = [{"path": f"risk_ledger/page={number}/part-0.txt", "n_records": 1} for number in (1, 2)]
+    with workspace.new_version(frames.APP_BUNDLE_FOLDER) as folder:
+        (folder / app_bundle.MANIFEST).create_text(json.dumps({"outputs": {"risk_ledger": pages}}))
+        for page, text in zip(pages, filter(None, ['[{"line_id": 0}]', content])):
+            (folder / page["path"]).create_text(text)
+    with pytest.raises(DataQualityError, match="page=2"):
+        app_bundle.read_bundle(workspace)
+
+
 def test_an_empty_ledger_replaces_a_published_one_only_if_forced(ready_to_export, explained):
     publishing.export_step(ready_to_export)
     open_orders.save_scores(ready_to_export, explained.limit(0))
