@@ -39,9 +39,9 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, frequency: str, spread_by: Sequence[str]) -> DataFrame:
     """Give every row the columns of its key in ``table``, else nulls, without sending a hot key to one task.
 
-    ``table`` holds one narrow row per key, whose ``frequency`` tells how many rows ask for it. The
-    ``HOT_KEYS`` most frequent are broadcast. The rows that these answer are salted with ``spread_by``
-    through the shuffle that serves all other keys. A null key matches a null key.
+    ``table`` holds one narrow row per key, whose ``frequency`` tells how many rows ask for it, and must
+    list every key that can be hot. The ``HOT_KEYS`` most frequent are broadcast. The rows that these answer
+    are salted with ``spread_by`` through the shuffle that serves all other keys. Null matches null.
     """
     values = [name for name in table.columns if name != key]
     entries = materialize(

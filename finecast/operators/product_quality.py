@@ -41,8 +41,13 @@ def present_fields(products: DataFrame, *kept: str) -> DataFrame:
 
 def with_current_quality(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add today's missing flags and score. A sku that the product master lacks misses everything."""
+    return with_quality_from(rows, present_fields(products))
+
+
+def with_quality_from(rows: DataFrame, present: DataFrame) -> DataFrame:
+    """Like ``with_current_quality``, from ``present_fields`` that have been worked out already."""
     return (
-        splittable_join(rows, present_fields(products), ["sku"], "left")
+        splittable_join(rows, present, ["sku"], "left")
         .withColumns({**missing_flags(), QUALITY_SCORE: count_true(PRESENT_FLAGS).cast("double")})
         .drop(*PRESENT_FLAGS)
     )

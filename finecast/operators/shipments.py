@@ -60,14 +60,24 @@ def shipped_order_lines(shipments: DataFrame, orders: DataFrame, order_lines: Da
     return splittable_join(order_lines, loads, ["order_id"])
 
 
+def open_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The orders that no shipment names, dated or not."""
+    return orders.join(shipments.select("order_id").distinct(), "order_id", "left_anti")
+
+
 def open_order_lines(orders: DataFrame, order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The lines of orders that no shipment names, dated or not, taken to be compliant so far."""
-    open_orders = orders.join(shipments.select("order_id").distinct(), "order_id", "left_anti")
-    return splittable_join(order_lines, open_orders, ["order_id"]).select(
+    """The lines of the open orders."""
+    return unshipped_lines(open_orders(orders, shipments), order_lines)
+
+
+def unshipped_lines(unshipped_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The lines of some orders that have not shipped, taken to be compliant so far."""
+    return splittable_join(order_lines, unshipped_orders, ["order_id"]).select(
         "line_id",
         "order_id",
         "retailer_id",
         "sku",
+        F.col("units_ordered").alias("order_units"),
         F.col("po_date").alias("order_date"),
         F.col("line_total").alias("order_value"),
         *(F.lit(value).alias(name) for name, value in UNSHIPPED_COMPLIANCE.items()),

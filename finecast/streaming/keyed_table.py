@@ -31,10 +31,25 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch; has the signature that ``foreachBatch`` calls."""
+        if self.frame.partition_by:
+            rows = rows.hint("rebalance", self.frame.partition_by)
         self.workspace.append(self.frame, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
         if batch_id and batch_id % COMPACT_EVERY == 0:
             self._compact_if_worthwhile()
 
+    def accumulate(self, additions: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's sums to those in force. A key that the batch has reached before a stop is passed over."""
+        if self.workspace.has(self.frame):
+            key, sums = F.struct(*self.keys), additions.drop(*self.keys).columns
+            stored = self._in_force(self.all_versions()).select(key.alias("_key"), F.struct("*").alias("_stored"))
+            additions = (
+                additions.join(stored, key == F.col("_key"), "left")
+                .where(~F.col("_stored")[BATCH_ID].eqNullSafe(batch_id))
+                .withColumns({name: F.col(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in sums})
+                .drop("_key", "_stored")
+            )
+        self.merge(additions, batch_id)
+
     def all_versions(self) -> DataFrame:
         """Every stored row, superseded or not, with the ``batch_id`` that brought it."""
         return self.workspace.read(self.frame)
@@ -44,10 +59,12 @@ class KeyedTable:
         return self._in_force(self.all_versions()).drop(BATCH_ID)
 
     def without_known_keys(self, rows: DataFrame) -> DataFrame:
-        """Those of some rows whose key the table does not hold yet."""
+        """Those of some rows whose key the table does not hold yet. Files outside their range of keys are skipped."""
         if not self.workspace.has(self.frame):
             return rows
-        return rows.join(self.all_versions(), list(self.keys), "left_anti")
+        key = F.col(self.keys[0])
+        within_range = self.all_versions().where(key.between(*rows.agg(F.min(key), F.max(key)).first()))
+        return rows.join(within_range, list(self.keys), "left_anti")
 
     def create_if_absent(self, schema: str | StructType) -> None:
         """Start the table empty if no batch has come, so that it can always be read."""

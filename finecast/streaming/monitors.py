@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import any_of
+from finecast.functions.basics import any_of, ratio
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE, missing_flags
 from finecast.functions.root_causes import ARCHETYPE, UNMAPPED
 from finecast.operators.harmonize import harmonize_reasons
 from finecast.operators.losses import monthly_losses
-from finecast.operators.product_quality import with_current_quality
+from finecast.operators.product_quality import present_fields, with_quality_from
 from finecast.operators.rule_scoring import risk_alerts, with_rule_scores
-from finecast.operators.shipments import dated_shipments, open_order_lines
+from finecast.operators.shipments import open_orders, unshipped_lines, with_compliance
+from finecast.sources.scratch import materialize, scratch_block
 from finecast.streaming.runner import Pace, StreamJob
 
 
@@ -43,27 +44,49 @@ def stream_product_quality(
 def stream_shipping_compliance(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count late notices, bad labels and days late per retailer and week as shipments arrive."""
+    """Count late notices, bad labels and days late per retailer and week as shipments arrive.
+
+    A batch is reduced to one row per order and pair of dates before it meets the orders, so that an
+    order with very many shipments burdens no single task.
+    """
     job = StreamJob(spark, "shipping_compliance", source, output, pace)
-    weekly = (
-        dated_shipments(job.stream("retailer_shipments"), job.tables.orders)
-        .groupBy("retailer_id", F.trunc("ship_date", "week").alias("week_start"))
-        .agg(
-            F.count("*").alias("n_shipments"),
-            F.count_if("asn_sent_late").alias("n_late_asn"),
-            F.count_if(~F.col("all_labels_scannable")).alias("n_bad_labels"),
-            F.avg("days_late").alias("mean_days_late"),
+    weeks = job.table("table", ["retailer_id", "week_start"])
+    counts = {
+        "n_shipments": F.count("*"),
+        "n_late_asn": F.count_if("asn_sent_late"),
+        "n_bad_labels": F.count_if(~F.col("all_labels_scannable")),
+    }
+
+    def weekly_sums(shipments: DataFrame) -> DataFrame:
+        loads = (
+            shipments.where(F.isnotnull("ship_date"))
+            .groupBy("order_id", F.trunc("ship_date", "week").alias("week_start"), "delivery_date")
+            .agg(*(count.alias(name) for name, count in counts.items()))
         )
-    )
-    return job.keep_current(weekly, ["retailer_id", "week_start"])
+        days_late = F.sum(F.col("days_late") * F.col("n_shipments")).alias("days_late")
+        sums = (F.sum(name).alias(name) for name in counts)
+        return with_compliance(orders.join(loads)).groupBy(*weeks.keys).agg(*sums, days_late)
+
+    with scratch_block():
+        orders = job.fixed_side(job.tables.orders.drop("po_date"), "order_id")
+        writer = job.stream("retailer_shipments").writeStream
+        job.run(writer.foreachBatch(lambda batch, batch_id: weeks.accumulate(weekly_sums(batch), batch_id)))
+        weeks.create_if_absent(weekly_sums(job.tables.shipments.limit(0)).schema)
+    return weeks.read().withColumn("mean_days_late", ratio("days_late", "n_shipments")).drop("days_late")
 
 
 def stream_order_alerts(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Raise one alert for each risky open order line as it arrives, while there is time to fix its data."""
+    """Raise one alert for each risky open order line as it arrives, while there is time to fix its data.
+
+    Which orders are open, and which fields each product has, is worked out once per start.
+    """
     job = StreamJob(spark, "order_alerts", source, output, pace)
-    open_lines = open_order_lines(job.tables.orders, job.stream("retailer_order_lines"), job.tables.shipments)
-    alerts = risk_alerts(with_rule_scores(with_current_quality(open_lines, job.tables.products)))
-    # The file sink logs the files of each batch, which makes every alert appear exactly once.
     table = (job.folder / "table").uri
-    job.run(alerts.writeStream.format("parquet").option("path", table))
+    with scratch_block():
+        unshipped = materialize(open_orders(job.tables.orders, job.tables.shipments))
+        present = materialize(present_fields(job.tables.products))
+        open_lines = unshipped_lines(unshipped, job.stream("retailer_order_lines"))
+        alerts = risk_alerts(with_rule_scores(with_quality_from(open_lines, present)))
+        # The file sink logs the files of each batch, which makes every alert appear exactly once.
+        job.run(alerts.writeStream.format("parquet").option("path", table))
     return spark.read.schema(alerts.schema).parquet(table)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from finecast.errors import ConfigurationError
 from finecast.sources.tables import ParquetTables, Tables
 from finecast.sources.workspace import Frame, Workspace
+from finecast.streaming.bucketed_table import BucketedTable
 from finecast.streaming.keyed_table import KeyedTable
 
 
@@ -40,9 +41,13 @@ class StreamJob:
         """A source table as a stream."""
         return self.tables.stream(table, self._pace.files_per_batch)
 
-    def table(self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
-        """One of the job's stored tables."""
-        return KeyedTable(self.workspace, Frame(f"streams/{self.name}/{name}"), keys, newest_by)
+    def table(self, name: str, keys: Sequence[str], newest_by: Sequence[str] = (), **layout) -> KeyedTable:
+        """One of the job's stored tables; ``layout`` holds further settings of its ``Frame``."""
+        return KeyedTable(self.workspace, Frame(f"streams/{self.name}/{name}", **layout), keys, newest_by)
+
+    def fixed_side(self, rows: DataFrame, key: str) -> BucketedTable:
+        """Prepare, once per start, the rows that every batch is joined to."""
+        return BucketedTable(rows, key, int(self.workspace.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def run(self, writer: DataStreamWriter) -> None:
         """Run the stream until it ends, saving its progress."""

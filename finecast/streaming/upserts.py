@@ -1,18 +1,28 @@
 """Streams in which a later arrival revises an earlier result."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import date_literal
+from finecast.functions.basics import month_number
 from finecast.operators import remittances
 from finecast.operators.joins import splittable_join
 from finecast.operators.keys import LINE_KEY, PAIR, SHIP_ORDER
 from finecast.operators.labels import WINDOW_DAYS, last_line_per_day, link_chargebacks
 from finecast.operators.ordering import newest_per_key
-from finecast.operators.shipments import join_shipment_lines
+from finecast.sources.scratch import scratch_block
+from finecast.sources.tables import Tables
 from finecast.streaming.keyed_table import BATCH_ID
 from finecast.streaming.runner import Pace, StreamJob
 
+# The stored sides of the links are partitioned by month.
+_MONTH = "month_number"
+_MONTHS_OF_A_WINDOW = WINDOW_DAYS // 28 + 1
+_STORED = f"sku string, retailer_id string, {BATCH_ID} bigint, {_MONTH} int"
+_CHARGES = f"chargeback_id string, month date, {_STORED}"
+_SHIP_DAYS = f"ship_date date, shipment_id string, line_id bigint, {_STORED}"
+
 
 def stream_remittance_upsert(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
@@ -33,20 +43,24 @@ def stream_remittance_upsert(
     return penalties.read().drop("sent_at")
 
 
-def _new_links(charges: DataFrame, ship_days: DataFrame, batch_id: int) -> DataFrame:
+def _in_months(rows: DataFrame, months: Iterable[int], reaching: Iterable[int] = (), direction: int = 1) -> DataFrame:
+    """The stored rows of some months, and of those that a window can reach from others, forwards or backwards."""
+    reached = (month + direction * step for month in reaching for step in range(_MONTHS_OF_A_WINDOW + 1))
+    return rows.where(F.col(_MONTH).isin(sorted({*months, *reached}))).drop(_MONTH)
+
+
+def _new_links(charges: DataFrame, ship_days: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
     """The best links that involve a chargeback or a ship day of this batch.
 
-    Only the batch's pairs are looked at, and only from its earliest date on, so that a batch skips
-    the stored files of older times.
+    Only the batch's pairs are looked at, and only in the months that its own dates can reach. So a late
+    row adds a few old months to what is read, and not all those in between.
     """
+    charged, shipped = batch.agg(*(F.collect_set(month_number(day)) for day in ("month", "ship_date"))).first()
     is_new = F.col(BATCH_ID) == batch_id
-    arrivals = charges.where(is_new).select(*PAIR, "month").union(ship_days.where(is_new).select(*PAIR, "ship_date"))
-    earliest = date_literal(arrivals.agg(F.min("month")).first()[0])
-    pairs = arrivals.select(*PAIR).distinct()
-    open_charges = splittable_join(charges.where(F.col("month") >= earliest), pairs, PAIR, "left_semi")
-    candidates = splittable_join(
-        ship_days.where(F.col("ship_date") >= F.date_sub(earliest, WINDOW_DAYS)), pairs, PAIR, "left_semi"
-    )
+    arrivals = _in_months(charges, charged).unionByName(_in_months(ship_days, shipped), allowMissingColumns=True)
+    pairs = arrivals.where(is_new).select(*PAIR).distinct()
+    open_charges = splittable_join(_in_months(charges, charged, shipped), pairs, PAIR, "left_semi")
+    candidates = splittable_join(_in_months(ship_days, shipped, charged, -1), pairs, PAIR, "left_semi")
     return (
         link_chargebacks(open_charges, candidates.withColumnRenamed(BATCH_ID, "line_batch_id"))
         .where(F.isnotnull("line_id") & (is_new | (F.col("line_batch_id") == batch_id)))
@@ -54,6 +68,12 @@ def _new_links(charges: DataFrame, ship_days: DataFrame, batch_id: int) -> DataF
     )
 
 
+def _last_line_per_order_and_pair(tables: Tables) -> DataFrame:
+    """The only order lines that a chargeback can ever be linked to."""
+    last_lines = tables.order_lines.groupBy("order_id", "sku").agg(F.max("line_id").alias("line_id"))
+    return splittable_join(last_lines, tables.orders.select("order_id", "retailer_id"), ["order_id"]).dropna()
+
+
 def stream_chargeback_links(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -64,18 +84,20 @@ def stream_chargeback_links(
     A link can only ever move to a later line, so the greatest stored link is the right one.
     """
     job = StreamJob(spark, "chargeback_links", source, output, pace)
-    charges = job.table("charges", ["chargeback_id"])
-    ship_days = job.table("ship_days", [*PAIR, "ship_date"], newest_by=LINE_KEY)
+    charges = job.table("charges", ["chargeback_id"], schema=_CHARGES, partition_by=_MONTH)
+    ship_days = job.table("ship_days", [*PAIR, "ship_date"], LINE_KEY, schema=_SHIP_DAYS, partition_by=_MONTH)
     links = job.table("table", ["chargeback_id"], newest_by=SHIP_ORDER)
     chargebacks = job.stream("retailer_chargebacks").select("chargeback_id", *PAIR, "month")
-    shipments = job.stream("retailer_shipments")
+    shipments = job.stream("retailer_shipments").select("shipment_id", "order_id", "ship_date")
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = join_shipment_lines(batch.select(*shipments.columns), job.tables.orders, job.tables.order_lines)
-        ship_days.merge(last_line_per_day(lines.select(*PAIR, *SHIP_ORDER).dropna()), batch_id)
-        charges.merge(batch.select(*chargebacks.columns).dropna(), batch_id)
-        links.merge(_new_links(charges.all_versions(), ship_days.all_versions(), batch_id), batch_id)
+        lines = order_pairs.join(batch.select(*shipments.columns).dropna()).select(*PAIR, *SHIP_ORDER)
+        ship_days.merge(last_line_per_day(lines).withColumn(_MONTH, month_number("ship_date")), batch_id)
+        charges.merge(batch.select(*chargebacks.columns).dropna().withColumn(_MONTH, month_number("month")), batch_id)
+        links.merge(_new_links(charges.all_versions(), ship_days.all_versions(), batch, batch_id), batch_id)
 
-    job.run(chargebacks.unionByName(shipments, allowMissingColumns=True).writeStream.foreachBatch(link_batch))
+    with scratch_block():
+        order_pairs = job.fixed_side(_last_line_per_order_and_pair(job.tables), "order_id")
+        job.run(chargebacks.unionByName(shipments, allowMissingColumns=True).writeStream.foreachBatch(link_batch))
     links.create_if_absent("chargeback_id string, shipment_id string, line_id bigint, ship_date date")
     return links.read()

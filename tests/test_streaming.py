@@ -2,8 +2,10 @@
 
 import os
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,12 +13,13 @@ from finecast.cli import all_jobs
 from finecast.sources.workspace import Frame
 from finecast.sql_definitions import sql_definition
 from finecast.streaming import keyed_table
+from finecast.streaming.bucketed_table import BucketedTable
 from finecast.streaming.keyed_table import KeyedTable
 from finecast.streaming.monitors import stream_monthly_loss
-from finecast.streaming.runner import Pace
-from finecast.streaming.upserts import stream_remittance_upsert
+from finecast.streaming.runner import Pace, StreamJob
+from finecast.streaming.upserts import stream_chargeback_links, stream_remittance_upsert
 from tests.awkward_tables import awkward_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, frame, select_from, write_source
+from tests.support import add_file, assert_matches_sql, assert_rows, frame, physical_plan, select_from, write_source
 
 STREAMED_TABLES = {
     "stream_monthly_loss": ["retailer_chargebacks"],
@@ -43,7 +46,7 @@ def test_shuffled_arrivals_over_a_restart(spark, tmp_path, output, job, streamed
     assert_matches_sql(run(spark, source, output, Pace(files_per_batch=1)), source, sql_definition(job))
 
 
-@pytest.mark.parametrize("job", ["stream_monthly_loss", "stream_remittance_upsert", "stream_chargeback_links"])
+@pytest.mark.parametrize("job", sorted(STREAMED_TABLES.keys() - {"stream_order_alerts"}))
 def test_a_batch_that_stops_after_writing_is_replayed_harmlessly(spark, awkward_source, output, monkeypatch, job):
     merge = KeyedTable.merge
 
@@ -57,6 +60,53 @@ def test_a_batch_that_stops_after_writing_is_replayed_harmlessly(spark, awkward_
     assert_matches_sql(all_jobs()[job](spark, awkward_source, output), awkward_source, sql_definition(job))
 
 
+@pytest.mark.parametrize("job", ["stream_shipping_compliance", "stream_order_alerts", "stream_chargeback_links"])
+def test_batches_never_read_the_fixed_source_tables(spark, tmp_path, awkward_source, monkeypatch, job):
+    tables, run = awkward_tables(), StreamJob.run
+    source = write_source(tmp_path, tables | {name: tables[name][::2] for name in STREAMED_TABLES[job]})
+    for name in STREAMED_TABLES[job]:
+        add_file(tmp_path, name, tables[name][1::2])
+
+    def spoil_fixed_tables_and_run(stream, writer):
+        for name in tables.keys() - STREAMED_TABLES[job]:
+            (tmp_path / f"{name}.parquet" / "part-0.parquet").write_text("deliberately corrupted")
+        run(stream, writer)
+
+    monkeypatch.setattr(StreamJob, "run", spoil_fixed_tables_and_run)
+    result = all_jobs()[job](spark, source, pace=Pace(files_per_batch=1))
+    assert_matches_sql(result, awkward_source, sql_definition(job))
+
+
+def test_a_late_row_does_not_make_a_batch_read_the_months_in_between(spark, tmp_path, output, workspace):
+    shipments = [(f"S{year}", "O", f"{year}-01-31", None, None, None, None) for year in (2021, 2022, 2023)]
+    orders = {"retailer_orders": [("O", "R", None, None)], "retailer_order_lines": [(1, "O", "A", None, None)]}
+    source = write_source(tmp_path / "source", {**orders, "retailer_shipments": shipments})
+    stream_chargeback_links(spark, source, output)
+    _, in_between, _ = sorted(Path(workspace.require("streams/chargeback_links/ship_days").uri).glob("*/part-*"))
+    in_between.write_text("deliberately corrupted")
+
+    charges = [(f"C{year}", "R", "A", f"{year}-05-01", 1, None) for year in (2021, 2023)]
+    add_file(tmp_path / "source", "retailer_chargebacks", charges)
+    links = stream_chargeback_links(spark, source, output)
+    assert_rows(links, [("C2021", "S2021", 1, "2021-01-31"), ("C2023", "S2023", 1, "2023-01-31")])
+
+
+def test_the_shipments_of_a_hot_order_reach_the_join_as_one_row(spark, tmp_path, monkeypatch):
+    shipments = [(f"S{number}", "O", "2024-01-02", "2024-01-05", None, True, None) for number in range(5_000)]
+    orders = [("O", "R", "2024-01-03", None)]
+    source = write_source(tmp_path, {"retailer_orders": orders, "retailer_shipments": shipments})
+    join, sizes = BucketedTable.join, []
+    monkeypatch.setattr(BucketedTable, "join", lambda table, rows: sizes.append(rows.count()) or join(table, rows))
+    assert_rows(all_jobs()["stream_shipping_compliance"](spark, source), [("R", "2024-01-01", 5_000, 5_000, 0, 2.0)])
+    assert max(sizes) == 1
+
+
+def test_a_batch_reads_only_its_buckets_of_a_fixed_side(spark):
+    joined = BucketedTable(spark.range(100).selectExpr("id", "id * 2 AS twice"), "id", 8).join(spark.range(7, 8))
+    assert_rows(joined, [(7, 14)])
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", physical_plan(joined))
+
+
 def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
     source = write_source(tmp_path / "source", {})
     with ThreadPoolExecutor() as pool:
