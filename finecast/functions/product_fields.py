@@ -37,6 +37,11 @@ def missing_flags() -> dict[str, Column]:
     return {f"{field}_missing": ~is_true(f"{field}_present") for field in FIELDS}
 
 
+def missing_field_list() -> Column:
+    """The fields that a row's flags call missing, joined by commas."""
+    return F.concat_ws(",", *(F.when(F.col(flag), field) for field, flag in zip(FIELDS, MISSING_FLAGS)))
+
+
 def complete_product_data() -> dict[str, Column]:
     """The flags and the score of a product that misses nothing."""
     return {flag: F.lit(False) for flag in MISSING_FLAGS} | {QUALITY_SCORE: F.lit(float(len(FIELDS)))}

@@ -78,6 +78,12 @@ def rule_probability() -> Column:
     return rule_ppm() / float(_MILLION)
 
 
+def unbalanced(probability: ColumnLike, rate: float) -> Column:
+    """A probability learned with both classes weighing the same, as it is where ``rate`` of the rows are positive."""
+    value = as_column(probability)
+    return value * rate / (value * rate + (1 - value) * (1 - rate))
+
+
 def at_least_zero(value: ColumnLike) -> Column:
     """A value with negatives raised to 0; null stays null."""
     return F.when(as_column(value) < 0, 0).otherwise(as_column(value))

@@ -13,7 +13,9 @@ from finecast.errors import DataQualityError
 from finecast.functions.explanations import RETAILER_PREFIX, feature_words
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.operators.keys import PRIOR_RATE, UNKNOWN_RETAILER
+from finecast.operators.ordering import with_position
 from finecast.sources.literals import literal_frame
+from finecast.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -29,8 +31,9 @@ LINE_FEATURES = (
     "ship_quarter",
     PRIOR_RATE,
 )
-# Every retailer becomes a column. More than this many means that the ids are not what they should be.
-MAX_RETAILERS = 5_000
+
+_NOT_IN_NAMES = "[^A-Za-z0-9]"
+_COLLISION = "Retailers %s share the indicator name %s; their columns are numbered"
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class FeatureCatalog:
         # Spark does not tell column names apart by case.
         taken = {"retailer_id", "retailer_feature"}
         for retailer_id in self.retailer_ids:
-            name = column = RETAILER_PREFIX + re.sub("[^A-Za-z0-9]", "_", retailer_id)
+            name = column = RETAILER_PREFIX + re.sub(_NOT_IN_NAMES, "_", retailer_id)
             while column.lower() in taken:
                 column += f"_{len(self.features) + 1}"
             taken.add(column.lower())
@@ -59,13 +62,20 @@ class FeatureCatalog:
 
     @classmethod
     def discover(cls, lines: DataFrame) -> "FeatureCatalog":
-        """The catalog for the retailers that occur in a frame. Colliding names are reported."""
-        retailers = lines.select("retailer_id").dropna().distinct().take(MAX_RETAILERS + 1)
-        if len(retailers) > MAX_RETAILERS:
-            raise DataQualityError(f"More than {MAX_RETAILERS} distinct retailers cannot each have a column")
-        catalog = cls(row.retailer_id for row in retailers)
-        for name, retailer_ids in catalog.collisions().items():
-            logger.warning("Retailers %s share the indicator name %s; their columns are numbered", retailer_ids, name)
+        """The catalog for the retailers that occur in a frame, or that a saved catalog lists.
+
+        Each retailer becomes a column of the plan, so all their ids are collected.
+        """
+        return cls.checked(row.retailer_id for row in lines.select("retailer_id").dropna().distinct().collect())
+
+    @classmethod
+    def checked(cls, retailer_ids: Iterable[str], max_retailers: int | None = None) -> "FeatureCatalog":
+        """The catalog for some retailers. Colliding names are reported, and more than ``max_retailers`` refused."""
+        catalog = cls(retailer_ids)
+        if max_retailers is not None and len(catalog.retailer_ids) > max_retailers:
+            raise DataQualityError(f"{len(catalog.retailer_ids)} retailers exceed the limit of {max_retailers}")
+        for name, sharing in catalog.collisions().items():
+            logger.warning(_COLLISION, sharing, name)
         return catalog
 
     @property
@@ -117,3 +127,21 @@ class FeatureCatalog:
         )
         schema = "position int, feature string, label string, cause string, retailer_id string"
         return literal_frame(spark, rows, schema)
+
+
+def catalog_frame(lines: DataFrame) -> DataFrame:
+    """What ``FeatureCatalog.to_frame`` gives for the retailers of a frame, for any number of them."""
+    retailers = materialize(lines.select("retailer_id").dropna().distinct())
+    suffix = F.regexp_replace("retailer_id", _NOT_IN_NAMES, "_")
+    label_start, cause = feature_words(RETAILER_PREFIX)
+    indicators = with_position(retailers, ["retailer_id"], "position").select(
+        (F.col("position") + len(LINE_FEATURES)).cast("int").alias("position"),
+        F.concat(F.lit(RETAILER_PREFIX), suffix).alias("feature"),
+        F.concat(F.lit(label_start), suffix).alias("label"),
+        F.lit(cause).alias("cause"),
+        "retailer_id",
+    )
+    claims = indicators.groupBy(F.lower("feature")).agg(F.sort_array(F.collect_list("retailer_id")).alias("sharing"))
+    for name, sharing in claims.where(F.size("sharing") > 1).toLocalIterator():
+        logger.warning(_COLLISION, sharing, name)
+    return FeatureCatalog([]).to_frame(lines.sparkSession).unionByName(indicators)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -37,12 +37,13 @@ def require_unique(frame: DataFrame, keys: Sequence[str], name: str) -> None:
     require_no_rows(repeated, f"{name} holds a value of {', '.join(keys)} more than once")
 
 
-def require_filled(frame: DataFrame) -> None:
-    """Fail, naming the columns, if a numeric or boolean column holds a null."""
-    null_counts = frame.agg(*(F.count_if(F.isnull(name)).alias(name) for name in numeric_columns(frame))).first()
-    unfilled = {name: count for name, count in null_counts.asDict().items() if count}
-    if unfilled:
+def require_filled(frame: DataFrame, *figures: Column) -> tuple:
+    """Fail, naming the columns, if a numeric or boolean column holds a null. Further aggregates share the pass."""
+    null_counts = F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in numeric_columns(frame)))
+    found = frame.agg(null_counts, *figures).first()
+    if unfilled := {name: count for name, count in found[0].asDict().items() if count}:
         raise DataQualityError(f"Features are still null after filling: {unfilled}")
+    return found[1:]
 
 
 def require_one_to_one(left: DataFrame, right: DataFrame, key: str, names: tuple[str, str]) -> None:

@@ -4,17 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import any_of, dollar_total, month_start, ratio, total
-from finecast.functions.product_fields import FIELDS, MISSING_FLAGS
+from finecast.functions.product_fields import FIELDS, MISSING_FLAGS, missing_field_list
 from finecast.functions.root_causes import ARCHETYPE, CHARGEBACK_ARCHETYPES
 from finecast.operators.keys import LINE_KEY, PAIR, SHIP_ORDER
-from finecast.operators.labels import link_charge_days
+from finecast.operators.labels import link_charge_days, link_chargebacks
 from finecast.operators.product_quality import with_current_quality, with_quality_as_of
 from finecast.sources.literals import with_null_row
 
+_SETUP_GAP = "item_setup_gap"
 # Distinct-count sketches of 2^14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
+def attribute_setup_gaps(harmonized: DataFrame, lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Blame the product's setup for each chargeback whose linked line shipped with a field missing.
+
+    No reason code reveals that cause. The archetype of the code moves to ``coded_archetype``, and
+    ``missing_fields`` lists the gaps; it is null without a link. Only linked lines look up their history.
+    """
+    linked = with_quality_as_of(link_chargebacks(harmonized, lines.select(*PAIR, *SHIP_ORDER)), history)
+    missing = F.when(F.isnotnull("ship_date"), missing_field_list())
+    cause = F.when(missing != "", _SETUP_GAP).otherwise(F.col(ARCHETYPE))
+    return linked.withColumns({"coded_archetype": F.col(ARCHETYPE), "missing_fields": missing, ARCHETYPE: cause})
+
+
 def gaps_then_and_now(observed: DataFrame, products: DataFrame) -> DataFrame:
     """Lines and linked chargebacks per field, by whether it was missing when shipped and is missing today."""
     then_flags = {flag: f"then_{flag}" for flag in MISSING_FLAGS}

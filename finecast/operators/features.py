@@ -1,6 +1,7 @@
 """The labelled frames that models are trained on, and the inputs of orders that are to be scored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,19 @@ from pyspark.sql import functions as F
 from finecast.functions.basics import month_start, none_null, ratio, uniform_draw
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import rule_probability
+from finecast.functions.windows import rows_before
 from finecast.operators.joins import splittable_join
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, PRIOR_RATE, SHIP_ORDER, UNKNOWN_RETAILER
-from finecast.operators.labels import WINDOW_DAYS, attach_linked_charges, label_within_slices, linked_charges
+from finecast.operators.labels import (
+    WINDOW_DAYS,
+    attach_linked_charges,
+    label_within_slices,
+    linked_charges,
+    with_labels,
+)
 from finecast.operators.ordering import Slicing
 from finecast.operators.product_quality import with_quality_as_of
+from finecast.operators.splits import split_by_time
 from finecast.sources.scratch import materialize
 
 TRAINING_COLUMNS = (
@@ -47,12 +56,32 @@ def with_season(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"ship_month": F.month("ship_date"), "ship_quarter": F.quarter("ship_date")})
 
 
-def _with_running_rate(slicing: Slicing, labelled: DataFrame, pair: Sequence[str]) -> DataFrame:
+def _with_preceding_rate(slicing: Slicing, labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
+    """The prior rate where the pair is known and has preceding lines, else null."""
     counted = slicing.running_totals(labelled, {"_lines": F.lit(1), "_positives": F.col(LABEL)})
     preceding = ratio(F.col("_positives") - F.col(LABEL), F.col("_lines") - 1)
-    overall = F.lit(counted.agg(F.avg(LABEL)).first()[0])
-    rate = F.when(none_null(*pair), F.coalesce(preceding, overall))
-    return counted.withColumn(PRIOR_RATE, rate).drop("_lines", "_positives")
+    return counted.withColumn(PRIOR_RATE, F.when(none_null(*pair), preceding)).drop("_lines", "_positives")
+
+
+def _with_earlier_days_rate(labelled: DataFrame) -> DataFrame:
+    """Like ``_with_preceding_rate``, but no line sees another of its own day."""
+    earlier = rows_before(PAIR, "ship_date")
+    days = (
+        labelled.groupBy(*PAIR, "ship_date")
+        .agg(F.count("*").alias("n_lines"), F.sum(LABEL).alias("n_positive"))
+        .withColumn(PRIOR_RATE, ratio(F.sum("n_positive").over(earlier), F.sum("n_lines").over(earlier)))
+        .drop("n_lines", "n_positive")
+    )
+    return materialize(splittable_join(labelled, days, [*PAIR, "ship_date"], "left"))
+
+
+def _with_first_rate(rated: DataFrame, mean_label: float | None, pair: Sequence[str] = PAIR) -> DataFrame:
+    return rated.withColumn(PRIOR_RATE, F.when(none_null(*pair), F.coalesce(PRIOR_RATE, F.lit(mean_label))))
+
+
+def _with_label_and_preceding_rate(lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:
+    slicing = Slicing(lines, SHIP_ORDER, PAIR)
+    return _with_preceding_rate(slicing, label_within_slices(slicing, lines, chargebacks, window_days))
 
 
 def with_prior_rate(labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
@@ -61,13 +90,33 @@ def with_prior_rate(labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFram
     A pair's first line takes the mean label of all lines, and a line with a null key gets null.
     """
     slicing = Slicing(labelled, SHIP_ORDER, pair)
-    return _with_running_rate(slicing, slicing.assign(labelled), pair)
+    rated = _with_preceding_rate(slicing, slicing.assign(labelled), pair)
+    return _with_first_rate(rated, rated.agg(F.avg(LABEL)).first()[0], pair)
 
 
 def with_label_and_prior_rate(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Do to stored lines what ``with_labels`` and ``with_prior_rate`` do, with one shuffle for both."""
-    slicing = Slicing(lines, SHIP_ORDER, PAIR)
-    return _with_running_rate(slicing, label_within_slices(slicing, lines, chargebacks, window_days), PAIR)
+    rated = _with_label_and_preceding_rate(lines, chargebacks, window_days)
+    return _with_first_rate(rated, rated.agg(F.avg(LABEL)).first()[0])
+
+
+def _number(name: str) -> Column:
+    return F.nanvl(F.col(name).cast("double"), F.lit(None))
+
+
+def _mean(value: Column) -> Column:
+    """Clamping keeps a constant column constant, which rounding in the sum would not."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
+def column_means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The mean of each column's values that are neither null nor NaN."""
+    return frame.agg(*(_mean(_number(name)).alias(name) for name in columns)).first().asDict()
+
+
+def fill_numbers(frame: DataFrame, defaults: Mapping[str, float | None]) -> DataFrame:
+    """Turn some columns into doubles, with a default for null and NaN."""
+    return frame.withColumns({name: F.coalesce(_number(name), F.lit(value)) for name, value in defaults.items()})
 
 
 def fill_with_means(frame: DataFrame, columns: Sequence[str], learn_from: Column | None = None) -> DataFrame:
@@ -75,13 +124,7 @@ def fill_with_means(frame: DataFrame, columns: Sequence[str], learn_from: Column
 
     ``learn_from`` restricts the rows that the means come from, for instance to the training split.
     """
-    values = {name: F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in columns}
-    # Clamping keeps a constant column constant, which rounding in the sum would not.
-    clamped_means = (F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)) for value in values.values())
-    means = (frame if learn_from is None else frame.where(learn_from)).agg(*clamped_means).first()
-    return frame.withColumns(
-        {name: F.coalesce(value, F.lit(mean)) for (name, value), mean in zip(values.items(), means)}
-    )
+    return fill_numbers(frame, column_means(frame if learn_from is None else frame.where(learn_from), columns))
 
 
 def stored_training_inputs(lines: DataFrame) -> DataFrame:
@@ -89,17 +132,54 @@ def stored_training_inputs(lines: DataFrame) -> DataFrame:
     return materialize(lines.select(*(name for name in TRAINING_COLUMNS if name in lines.columns)))
 
 
-def complete_features(rated: DataFrame) -> DataFrame:
-    """Turn lines with product data, label and prior rate into training rows, without nulls."""
-    return with_season(fill_with_means(rated, MEAN_FILLED)).select(*TRAINING_COLUMNS)
+class TrainingFrame(NamedTuple):
+    """Training rows without indicators, and the retailers that occur in them."""
+
+    rows: DataFrame
+    retailer_ids: list[str]
+
+
+def complete_features(rated: DataFrame, learn_from: Column | None = None) -> TrainingFrame:
+    """Turn stored lines with product data, label and preceding rate into training rows, without nulls.
+
+    One pass yields all that this needs. With ``learn_from`` every mean is that of those rows, or 0 of none.
+    """
+    learned = F.lit(True) if learn_from is None else learn_from
+    is_first = none_null(*PAIR) & F.isnull(PRIOR_RATE)
+    means = rated.agg(
+        *(_mean(F.when(learned, _number(name))).alias(name) for name in (*MEAN_FILLED, LABEL)),
+        F.avg(F.when(learned & none_null(*PAIR), is_first.cast("int"))).alias("first_share"),
+        F.collect_set("retailer_id").alias("retailer_ids"),
+    ).first()
+    filling = {name: means[name] if learn_from is None else means[name] or 0.0 for name in (*MEAN_FILLED, LABEL)}
+    mean_label = filling.pop(LABEL)
+    if means.first_share:
+        # The first line of each pair takes the mean label, and counts in the mean rate with that.
+        later_rate = filling[PRIOR_RATE] or 0.0
+        filling[PRIOR_RATE] = later_rate + means.first_share * (mean_label - later_rate)
+    rows = with_season(fill_numbers(_with_first_rate(rated, mean_label), filling))
+    return TrainingFrame(rows.select(*TRAINING_COLUMNS), means.retailer_ids)
 
 
 def build_training_features(
-    lines: DataFrame, chargebacks: DataFrame, history: DataFrame, window_days: int = WINDOW_DAYS
-) -> DataFrame:
-    """The training frame: one labelled row per shipment line, described as of its ship date."""
+    lines: DataFrame,
+    chargebacks: DataFrame,
+    history: DataFrame,
+    window_days: int = WINDOW_DAYS,
+    strict_dates: bool = False,
+    train_means: bool = False,
+) -> TrainingFrame:
+    """The training frame: one labelled row per shipment line, described as of its ship date.
+
+    Two options close small leaks. With ``strict_dates`` the prior rate sees only earlier days, and not
+    the earlier lines of its own. With ``train_means`` no mean that fills a gap sees the test period.
+    """
     described = stored_training_inputs(with_quality_as_of(lines, history))
-    return complete_features(with_label_and_prior_rate(described, chargebacks, window_days))
+    if strict_dates:
+        rated = _with_earlier_days_rate(materialize(with_labels(described, chargebacks, window_days)))
+    else:
+        rated = _with_label_and_preceding_rate(described, chargebacks, window_days)
+    return complete_features(rated, split_by_time(described).is_train if train_means else None)
 
 
 def with_synthetic_labels(training: DataFrame, seed: int = LABEL_SEED) -> DataFrame:

@@ -1,7 +1,8 @@
 """Forecasting the chargeback dollars of the next three months for each product and retailer.
 
-Most pairs are charged too seldom for their own past to say much. So the forecast is the risk that a
-pair is expected to ship, times the dollars that a unit of risk costs it:
+Most pairs are charged too seldom for their own past to say much. So the total of all pairs is forecast
+first, from its season and trend. It is shared by the risk that each pair is expected to ship, times
+the dollars that a unit of risk costs it:
 
 * Risk is the risk rule's probability summed over lines. The pair is assumed to go on shipping as
   often and as punctually as in the past year, but with its product data as it is now.
@@ -12,6 +13,8 @@ was then charged, among pairs whose forecasts were of similar size.
 """
 
 from datetime import date
+from itertools import count, takewhile
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +35,31 @@ _CREDIBLE_RISK = 5.0
 _LARGEST_SIZE_CLASS = 10
 
 
-def _track_records(lines: DataFrame, chargebacks: DataFrame, history: DataFrame, last_month: date) -> DataFrame:
-    """Per pair, the year up to ``last_month`` ("current"), the year up to a quarter before, and that quarter."""
+def next_quarter_total(monthly: list[float]) -> float:
+    """The dollars expected in the three months after some monthly totals, which come newest first.
+
+    The coming year is the last one, grown by the mean yearly trend. Its first three months get the
+    share that those calendar months had in the past years. Without a whole year the monthly mean goes on.
+    """
+    years = [monthly[start : start + 12] for start in range(0, len(monthly) - 11, 12)]
+    if not years or min(map(sum, years)) <= 0:
+        return max(HORIZON_MONTHS * fmean(monthly[:12] or [0]), 0)
+    trend = (sum(years[0]) / sum(years[-1])) ** (1 / max(len(years) - 1, 1))
+    season = fmean(sum(year[-HORIZON_MONTHS:]) / sum(year) for year in years)
+    return max(sum(years[0]) * trend * season, 0)
+
+
+def _monthly_totals(chargebacks: DataFrame, last_month: date) -> list[float]:
+    """The dollars of each month, from ``last_month`` back to the first month without a charge."""
+    age = month_number(date_literal(last_month)) - month_number("month")
+    totals = dict(chargebacks.where(none_null(*PAIR)).groupBy(age).agg(total("amount", "double")).collect())
+    return [totals[age] for age in takewhile(totals.__contains__, count())]
+
+
+def _track_records(
+    lines: DataFrame, chargebacks: DataFrame, history: DataFrame, last_month: date, lookback_months: int
+) -> DataFrame:
+    """Per pair, the lookback up to ``last_month`` ("current"), that up to a quarter before, and that quarter."""
     # Lines are charged in the month after they ship, so that is the month they count in.
     shipped = with_quality_as_of(lines, history).select(
         *PAIR,
@@ -44,38 +70,36 @@ def _track_records(lines: DataFrame, chargebacks: DataFrame, history: DataFrame,
     charged = chargebacks.select(*PAIR, month_number("month").alias("charge_month"), "amount")
     age = month_number(date_literal(last_month)) - F.col("charge_month")
 
-    def year_from(newest: int) -> Column:
-        within = age.between(newest, newest + LOOKBACK_MONTHS - 1)
+    def lookback_from(newest: int) -> Column:
+        within = age.between(newest, newest + lookback_months - 1)
         values = {name: F.when(within, F.col(name)) for name in ("risk", "shipping_factor", "amount")}
         sums = (total(value, "double").alias(name) for name, value in values.items())
         return F.struct(F.count(values["risk"]).alias("n_lines"), *sums)
 
     return (
         shipped.unionByName(charged, allowMissingColumns=True)
-        .where(none_null(*PAIR) & age.between(0, LOOKBACK_MONTHS + HORIZON_MONTHS - 1))
+        .where(none_null(*PAIR) & age.between(0, lookback_months + HORIZON_MONTHS - 1))
         .groupBy(*PAIR)
         .agg(
-            year_from(0).alias("current"),
-            year_from(HORIZON_MONTHS).alias("earlier"),
+            lookback_from(0).alias("current"),
+            lookback_from(HORIZON_MONTHS).alias("earlier"),
             total(F.when(age < HORIZON_MONTHS, F.col("amount")), DOLLAR_TOTAL).alias("last_quarter_amount"),
         )
     )
 
 
-def _with_forecast(pairs_with_quality: DataFrame, records: DataFrame, year: str) -> DataFrame:
-    """Add ``forecast`` and its ``size_class`` to the pairs that shipped in the given year."""
-    n_lines, risk, amount = (F.col(f"{year}.{name}") for name in ("n_lines", "risk", "amount"))
+def _with_forecast(pairs_with_quality: DataFrame, records: DataFrame, period: str, dollars: float) -> DataFrame:
+    """Share ``dollars`` as ``forecast`` among the pairs that shipped in a period, and add its ``size_class``."""
+    n_lines, risk, amount = (F.col(f"{period}.{name}") for name in ("n_lines", "risk", "amount"))
     common_cost = records.agg(ratio(F.sum(amount), F.sum(risk), 0)).first()[0]
     cost = F.greatest((amount + _CREDIBLE_RISK * common_cost) / (risk + _CREDIBLE_RISK), F.lit(0.0))
 
     data_factor = rule_multiplier({name: F.lit(value) for name, value in UNSHIPPED_COMPLIANCE.items()})
-    yearly_risk = F.least(F.col(f"{year}.shipping_factor") * data_factor * BASE_RATE, n_lines * PROBABILITY_CAP)
+    coming_risk = F.least(F.col(f"{period}.shipping_factor") * data_factor * BASE_RATE, n_lines * PROBABILITY_CAP)
+    weighed = materialize(pairs_with_quality.where(n_lines > 0).withColumn("weight", coming_risk * cost))
+    per_weight = weighed.agg(ratio(F.lit(dollars), F.sum("weight"), 0)).first()[0]
     size_class = F.least(F.floor(F.log2(F.col("forecast") + 1)), F.lit(_LARGEST_SIZE_CLASS))
-    return (
-        pairs_with_quality.where(n_lines > 0)
-        .withColumn("forecast", yearly_risk * cost * HORIZON_MONTHS / LOOKBACK_MONTHS)
-        .withColumn("size_class", size_class)
-    )
+    return weighed.withColumn("forecast", F.col("weight") * per_weight).withColumn("size_class", size_class)
 
 
 def forecast_next_quarter(
@@ -84,30 +108,38 @@ def forecast_next_quarter(
     history: DataFrame,
     products: DataFrame,
     last_month: date,
+    lookback_months: int = LOOKBACK_MONTHS,
     coverage: float = 0.8,
 ) -> DataFrame:
-    """Expected dollars in the three months after ``last_month``, for each pair that shipped in the past year.
+    """Expected dollars in the three months after ``last_month``, for each pair that shipped in the lookback.
 
-    The band from ``low_amount`` to ``high_amount`` is meant to hold the outcome for at least the
-    share ``coverage`` of pairs. It is null if the data is too short to try the forecast out.
+    The band from ``low_amount`` to ``high_amount`` is meant to hold the outcome for the share ``coverage``
+    of pairs, or for more where more than that are charged nothing. It is null if the data is too short to
+    try the forecast out.
     """
-    records = materialize(_track_records(lines, chargebacks, history, last_month))
+    records = materialize(_track_records(lines, chargebacks, history, last_month, lookback_months))
     period_start = F.add_months(F.trunc(date_literal(last_month), "month"), 1)
+    # Some of the total will fall on pairs that have not shipped yet, as it did in the last quarter.
+    on_known_pairs = F.sum(F.when(F.col("earlier.n_lines") > 0, F.abs("last_quarter_amount")))
+    known_share = records.agg(ratio(on_known_pairs, F.sum(F.abs("last_quarter_amount")), 1)).first()[0]
+    monthly = _monthly_totals(chargebacks, last_month)
+    dollars_now, dollars_then = (known_share * next_quarter_total(monthly[age:]) for age in (0, HORIZON_MONTHS))
 
     as_of_then = records.withColumn("day", F.add_months(period_start, -HORIZON_MONTHS - 1))
-    trial = _with_forecast(with_quality_as_of(as_of_then, history, "day"), records, "earlier")
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    outcome_ratios = F.percentile_approx(ratio("last_quarter_amount", "forecast"), tails)
+    trial = _with_forecast(with_quality_as_of(as_of_then, history, "day"), records, "earlier", dollars_then)
+    levels = [(1 - coverage) / 2, coverage, (1 + coverage) / 2]
+    outcome_ratios = F.percentile_approx(ratio("last_quarter_amount", "forecast"), levels)
     by_class = dict(trial.rollup("size_class").agg(outcome_ratios).collect())
-    bands = [by_class.get(size) or by_class.get(None) or [None, None] for size in range(_LARGEST_SIZE_CLASS + 1)]
+    bands = [by_class.get(size) or by_class.get(None) or [None] * 3 for size in range(_LARGEST_SIZE_CLASS + 1)]
 
     band = F.lit(bands).cast("array<array<double>>")[F.col("size_class").cast("int")]
-    low, high = band[0], band[1]
+    # Hardly any outcome falls below a band that starts at nothing, so all its misses may lie above it.
+    low, high = band[0], F.when(band[0] == 0, band[1]).otherwise(band[2])
     forecast = F.col("forecast")
-    return _with_forecast(with_current_quality(records, products), records, "current").select(
+    return _with_forecast(with_current_quality(records, products), records, "current", dollars_now).select(
         *PAIR,
         period_start.alias("period_start"),
-        (F.col("current.n_lines") * HORIZON_MONTHS / LOOKBACK_MONTHS).alias("expected_lines"),
+        (F.col("current.n_lines") * HORIZON_MONTHS / lookback_months).alias("expected_lines"),
         "last_quarter_amount",
         forecast.cast(DOLLAR_TOTAL).alias("forecast_amount"),
         (forecast * F.when(low > 1, 1.0).otherwise(low)).cast(DOLLAR_TOTAL).alias("low_amount"),

@@ -1,18 +1,31 @@
 """Where in time the data ends."""
 
+import logging
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import month_start
 
-# A month with less than this share of the usual number of rows is taken for stray dates.
-_LEAST_SHARE_OF_USUAL = 0.25
+logger = logging.getLogger(__name__)
 
 
-def last_regular_month(rows: DataFrame, day: str) -> date | None:
-    """The first day of the latest month with a fair number of rows, so that a mistyped year is not "now"."""
-    months = rows.where(F.isnotnull(day)).groupBy(month_start(day).alias("month")).count()
-    usual = months.agg(F.median("count")).scalar()
-    return months.where(F.col("count") >= usual * _LEAST_SHARE_OF_USUAL).agg(F.max("month")).first()[0]
+def last_month_of(rows: DataFrame, day: str, name: str, as_of: date | None = None) -> date | None:
+    """The first day of the month at which a job takes the data to end. Rows after it are reported.
+
+    Unless ``as_of`` names that month, it ends the longest unbroken run of months that have rows, however
+    few. So a month that has only just begun counts, and a mistyped year does not.
+    """
+    sizes = dict(rows.where(F.isnotnull(day)).groupBy(month_start(day)).count().collect())
+    last = as_of.replace(day=1) if as_of else _end_of_longest_run(sorted(sizes))
+    if n_later := sum(size for month, size in sizes.items() if month > last):
+        logger.warning("%d %s are dated after the month of %s, where the data is taken to end", n_later, name, last)
+    return last
+
+
+def _end_of_longest_run(months: list[date]) -> date | None:
+    by_run = groupby(enumerate(months), key=lambda each: 12 * each[1].year + each[1].month - each[0])
+    runs = ([month for _, month in run] for _, run in by_run)
+    return max(runs, key=lambda run: (len(run), run[-1]), default=[None])[-1]

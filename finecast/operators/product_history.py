@@ -4,6 +4,8 @@ Every window here runs over one product's distinct days, so the calendar bounds
 many lines the product has.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from finecast.functions.basics import count_true, date_literal, month_start, tot
 from finecast.functions.product_fields import FIELDS, MISSING_FLAGS, PRESENT_FLAGS, QUALITY_SCORE, missing_flags
 from finecast.functions.windows import in_order, rows_before, rows_so_far
 from finecast.operators.distribution import valid_periods
-from finecast.operators.periods import last_regular_month
+from finecast.operators.periods import last_month_of
 from finecast.operators.product_quality import present_fields
 
 
@@ -102,11 +104,13 @@ def gap_episodes(history: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _evidence_days(history: DataFrame, products: DataFrame, distribution_log: DataFrame) -> DataFrame:
+def _evidence_days(
+    history: DataFrame, products: DataFrame, distribution_log: DataFrame, as_of: date | None
+) -> DataFrame:
     """One row per sku and day on which its data was seen, a store was set up, or a month on sale began."""
     state = F.struct(*(flag.alias(name) for name, flag in missing_flags().items()))
     days_seen = history.select("snapshot_date").union(products.select(F.col("last_updated").cast("date")))
-    today = F.last_day(date_literal(last_regular_month(days_seen, "snapshot_date")))
+    today = F.last_day(date_literal(last_month_of(days_seen, "snapshot_date", "snapshots and edits", as_of)))
 
     periods = valid_periods(distribution_log)
     last_day_on_sale = F.least(F.date_sub("deauthorized_date", 1), today)
@@ -128,7 +132,9 @@ def _evidence_days(history: DataFrame, products: DataFrame, distribution_log: Da
     return days.groupBy("sku", "day").agg(*(F.max(name).alias(name) for name in days.drop("sku", "day").columns))
 
 
-def infer_missing_months(history: DataFrame, products: DataFrame, distribution_log: DataFrame) -> DataFrame:
+def infer_missing_months(
+    history: DataFrame, products: DataFrame, distribution_log: DataFrame, as_of: date | None = None
+) -> DataFrame:
     """The likely state of a product's data in each month that it was on sale but has no snapshot.
 
     Store authorizations say when the product was on sale. Its data was seen at each snapshot, and at
@@ -142,12 +148,13 @@ def infer_missing_months(history: DataFrame, products: DataFrame, distribution_l
     * ``nearest``: they differ and nothing dates the change.
 
     ``evidence_days`` is the distance to the state that was taken; the larger, the less certain.
+    The months end with that of ``as_of``; by default, with the one in which snapshots and edits end.
     """
     state = F.coalesce("snapshot", "master")
     seen = F.when(state.isNotNull(), F.struct("day", state.alias("state"), F.isnull("snapshot").alias("is_edit")))
     past, future = rows_so_far(["sku"], "day"), rows_so_far(["sku"], F.desc("day"))
     months = (
-        _evidence_days(history, products, distribution_log)
+        _evidence_days(history, products, distribution_log, as_of)
         .withColumns(
             {
                 "earlier": F.last(seen, ignorenulls=True).over(past),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from finecast.functions.basics import count_true, dollar_total, total
 from finecast.functions.explanations import CONTRIBUTION_PREFIX, attribution_sentence, main_factor
-from finecast.functions.product_fields import FIELDS, MISSING_FLAGS, QUALITY_SCORE
+from finecast.functions.product_fields import FIELDS, QUALITY_SCORE, missing_field_list
 from finecast.functions.risk import (
     EXACT_EXPOSURE,
     FLAG_FACTORS,
@@ -58,7 +58,6 @@ def with_rule_explanations(scored: DataFrame) -> DataFrame:
 
 def risk_alerts(scored: DataFrame) -> DataFrame:
     """The lines of the two upper tiers, each with the list of fields that its product misses."""
-    missing = (F.when(F.col(flag), field) for field, flag in zip(FIELDS, MISSING_FLAGS))
     return scored.where(F.col("risk_tier") != "LOW").select(
         "line_id",
         "order_id",
@@ -67,7 +66,7 @@ def risk_alerts(scored: DataFrame) -> DataFrame:
         PROBABILITY,
         "dollar_exposure",
         "risk_tier",
-        F.concat_ws(",", *missing).alias("missing_fields"),
+        missing_field_list().alias("missing_fields"),
     )
 
 

@@ -10,10 +10,12 @@ from finecast.functions.basics import DOLLAR_TOTAL, ColumnLike, dollar_total, mo
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import PROBABILITY_CAP, RULE_FEATURES, rule_multiplier, rule_ppm
 from finecast.functions.windows import rows_so_far
-from finecast.operators.keys import LABEL, PAIR
+from finecast.operators.keys import LABEL, LINE_KEY, PAIR
 from finecast.sources.literals import with_null_row
 from finecast.sources.scratch import materialize
 
+_ROUNDING_NOISE = 1e-9
+
 
 def long_form(rows: DataFrame, ids: Sequence[ColumnLike], features: Sequence[str]) -> DataFrame:
     """One row per input row and ``feature``, with its ``value`` as a double; true is 1."""
@@ -21,17 +23,42 @@ def long_form(rows: DataFrame, ids: Sequence[ColumnLike], features: Sequence[str
     return rows.unpivot(list(ids), numeric, "feature", "value")
 
 
+def _correlation_with_label(value: str) -> Column:
+    both_vary = (F.min(value) < F.max(value)) & (F.min(LABEL) < F.max(LABEL))
+    pearson = ratio(F.covar_pop(value, LABEL), F.stddev_pop(value) * F.stddev_pop(LABEL))
+    return F.when(both_vary, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)))
+
+
+def feature_changes(before: DataFrame, after: DataFrame, features: Sequence[str], by: str) -> DataFrame:
+    """How far each feature differs between two versions of the same lines, per value of a column of the first."""
+
+    def values(name: str) -> Column:
+        return F.array(*(F.col(feature).cast("double") for feature in features)).alias(name)
+
+    change = F.abs(F.col("after") - F.col("before"))
+    return (
+        before.select(*LINE_KEY, by, LABEL, values("before"), F.lit(list(features)).alias("feature"))
+        .join(after.select(*LINE_KEY, values("after")), list(LINE_KEY))
+        .select(by, LABEL, F.inline(F.arrays_zip("feature", "before", "after")))
+        .groupBy("feature", by)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(change > _ROUNDING_NOISE).alias("n_changed"),
+            F.avg(change).alias("mean_abs_change"),
+            *(_correlation_with_label(version).alias(f"correlation_{version}") for version in ("before", "after")),
+        )
+    )
+
+
 def label_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's mean and its Pearson correlation with the label, null if either is constant."""
-    both_vary = (F.min("value") < F.max("value")) & (F.min(LABEL) < F.max(LABEL))
-    pearson = ratio(F.covar_pop("value", LABEL), F.stddev_pop("value") * F.stddev_pop(LABEL))
     return (
         long_form(with_null_row(rows), [LABEL], features)
         .groupBy("feature")
         .agg(
             F.count(LABEL).alias("n_rows"),
             F.avg("value").alias("mean_value"),
-            F.when(both_vary, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),
+            _correlation_with_label("value").alias("correlation"),
         )
     )
 

@@ -1,9 +1,10 @@
 """Dividing labelled rows into an earlier part to learn from and a later part to test on."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +20,41 @@ TEST_FRACTION = 0.20
 MAX_TOP_ROWS = 20_000
 
 
+class Cut(NamedTuple):
+    """Where the training rows end, in plain values that can be saved with a model."""
+
+    day: str | None  # null if there are no training rows
+    last_keys: Mapping[str, str | int]  # of the last training row of that day
+    n_train: int
+    n_test: int
+
+
 @dataclass(frozen=True)
 class Split:
-    """A frame, the condition that marks its training rows, and the sizes of both parts."""
+    """A frame, and the cut that divides it into training and test rows."""
 
     rows: DataFrame
-    is_train: Column
-    n_train: int
-    n_test: int
+    cut: Cut
+    day: str = "ship_date"
+
+    @property
+    def n_train(self) -> int:
+        """The number of earlier rows."""
+        return self.cut.n_train
+
+    @property
+    def n_test(self) -> int:
+        """The number of later rows."""
+        return self.cut.n_test
+
+    @property
+    def is_train(self) -> Column:
+        """The condition that marks the training rows."""
+        if self.cut.day is None:
+            return F.lit(False)
+        day, cut_day, keys = F.col(self.day), F.lit(self.cut.day).cast("date"), self.cut.last_keys
+        bound = (F.lit(value).cast(self.rows.schema[name].dataType).alias(name) for name, value in keys.items())
+        return (day < cut_day) | ((day == cut_day) & (F.struct(*keys) <= F.struct(*bound)))
 
     @property
     def train(self) -> DataFrame:
@@ -65,24 +93,23 @@ def split_by_time(
     n_rows = sum(size for _, size in rows_per_day)
     n_train = math.floor(n_rows * (1 - Fraction(str(test_fraction))))
 
-    is_train, n_before = F.lit(False), 0
+    n_before = 0
     for cut_day, size in rows_per_day:
         if n_before < n_train <= n_before + size:
-            on_cut_day = F.col(day) == date_literal(cut_day)
-            leading = _among_first(rows.where(on_cut_day).select(*tie_breakers), size, n_train - n_before)
-            is_train = (F.col(day) < date_literal(cut_day)) | (on_cut_day & leading)
+            keys = rows.where(F.col(day) == date_literal(cut_day)).select(*tie_breakers)
+            last_keys = _nth_row(keys, size, n_train - n_before)
+            return Split(rows, Cut(cut_day.isoformat(), last_keys, n_train, n_rows - n_train), day)
         n_before += size
-    return Split(rows, is_train, n_train, n_rows - n_train)
+    return Split(rows, Cut(None, {}, 0, n_rows), day)
 
 
-def _among_first(keys: DataFrame, n_keys: int, count: int) -> Column:
-    """A condition that holds for the first ``count`` of ``n_keys`` distinct rows, in the order of their columns."""
+def _nth_row(keys: DataFrame, n_keys: int, count: int) -> dict:
+    """Row number ``count`` of ``n_keys`` distinct rows, in the order of their columns."""
     if n_keys <= MAX_TOP_ROWS:
         [last] = keys.orderBy(*keys.columns).offset(count - 1).take(1)
     else:
         [last] = with_position(keys, keys.columns, "_position").where(F.col("_position") == count).collect()
-    bound = F.struct(*(F.lit(last[field.name]).cast(field.dataType).alias(field.name) for field in keys.schema))
-    return F.struct(*keys.columns) <= bound
+    return {name: last[name] for name in keys.columns}
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:

@@ -1,5 +1,7 @@
 """Jobs on the quality of product data over time, and on what its gaps have cost."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finecast.operators import data_gaps, product_history
@@ -54,7 +56,7 @@ def stores_authorized_at_shipment(spark: SparkSession, source: Source) -> DataFr
     return stores_on_ship_days(lines_of(tables), tables.distribution_log)
 
 
-def history_reconstruction_from_logs(spark: SparkSession, source: Source) -> DataFrame:
-    """Infer a product's data quality for the months in which it was on sale but has no snapshot."""
+def history_reconstruction_from_logs(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
+    """Infer a product's data quality for the months, up to ``as_of``, in which it was on sale but has no snapshot."""
     tables = open_tables(spark, source)
-    return product_history.infer_missing_months(tables.history, tables.products, tables.distribution_log)
+    return product_history.infer_missing_months(tables.history, tables.products, tables.distribution_log, as_of)

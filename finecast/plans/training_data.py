@@ -2,49 +2,58 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finecast.concurrency import side_by_side
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import rule_probability
-from finecast.model.catalog import FeatureCatalog
-from finecast.operators import features, labels, splits
+from finecast.model.catalog import FeatureCatalog, catalog_frame
+from finecast.operators import edi_exceptions, features, labels, splits
 from finecast.operators.checks import require_filled
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, PRIOR_RATE, SHIP_ORDER
 from finecast.operators.product_quality import with_quality_as_of
+from finecast.operators.signal import feature_changes
 from finecast.plans import frames
 from finecast.plans.inputs import lines_of, loads_of
-from finecast.sources.scratch import materialize
+from finecast.sources.scratch import materialize, scratch_block
 from finecast.sources.tables import Source, Tables, open_tables
-from finecast.sources.workspace import Workspace
+from finecast.sources.workspace import Frame, Workspace
 
 logger = logging.getLogger(__name__)
 
 
 def training_rows(tables: Tables) -> DataFrame:
     """The source's training rows, in scratch space and without retailer indicators."""
-    return features.build_training_features(lines_of(tables), tables.chargebacks, tables.history)
+    return features.build_training_features(lines_of(tables), tables.chargebacks, tables.history).rows
 
 
-def features_step(tables: Tables, workspace: Workspace) -> DataFrame:
-    """Build and save the training frame, with one indicator column per retailer."""
-    rows = training_rows(tables)
-    saved = workspace.write(frames.TRAINING, FeatureCatalog.discover(rows).with_indicators(rows), require_filled)
-    _report_labels("Training frame", saved)
+def features_step(
+    tables: Tables, workspace: Workspace, frame: Frame = frames.TRAINING, max_retailers: int | None = None, **options
+) -> DataFrame:
+    """Build and save a training frame, with one indicator column per retailer, and the catalog of its features.
+
+    The ``options`` are those of ``build_training_features``.
+    """
+    with scratch_block():
+        built = features.build_training_features(lines_of(tables), tables.chargebacks, tables.history, **options)
+        catalog = FeatureCatalog.checked(built.retailer_ids, max_retailers)
+        saved = workspace.write(frame, catalog.with_indicators(built.rows), partial(_check_rows, "Training frame"))
+    workspace.write(frames.FEATURE_CATALOG, catalog.to_frame(workspace.spark).coalesce(1))
     return saved
 
 
 def synthetic_step(workspace: Workspace, seed: int = features.LABEL_SEED) -> DataFrame:
     """Save a copy of the training frame whose labels are drawn from the risk rule."""
-    synthetic = features.with_synthetic_labels(workspace.read(frames.TRAINING), seed)
-    saved = workspace.write(frames.SYNTHETIC_TRAINING, synthetic)
-    _report_labels("Synthetic training frame", saved)
-    return saved
+    with scratch_block():
+        synthetic = features.with_synthetic_labels(workspace.read(frames.TRAINING), seed)
+        return workspace.write(frames.SYNTHETIC_TRAINING, synthetic, partial(_check_rows, "Synthetic training frame"))
 
 
-def _report_labels(name: str, rows: DataFrame) -> None:
-    n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+def _check_rows(name: str, rows: DataFrame) -> None:
+    n_rows, n_positive = require_filled(rows, F.count("*"), F.count_if(F.col(LABEL) == 1))
     logger.info("%s: %d rows, %d positive (%.2f%%)", name, n_rows, n_positive, 100 * n_positive / max(n_rows, 1))
 
 
@@ -105,12 +114,50 @@ def prior_rate_known_at_shipment(spark: SparkSession, source: Source) -> DataFra
     return rated.select(*LINE_KEY, "n_prior", "n_known", "known_rate")
 
 
-def training_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Build and save the labelled training frame, each line with the product data of its ship date."""
-    saved = features_step(open_tables(spark, source), Workspace(spark, output))
+def edi_exception_features(
+    spark: SparkSession, source: Source, window_days: int = edi_exceptions.WINDOW_DAYS
+) -> DataFrame:
+    """Count for each line the document errors that its retailer had lately reported, and those still unrepaired."""
+    tables = open_tables(spark, source)
+    lines = lines_of(tables).select(*PAIR, *SHIP_ORDER)
+    described = edi_exceptions.with_recent_exceptions(lines, tables.edi_exceptions, tables.change_log, window_days)
+    return described.select(*LINE_KEY, *edi_exceptions.COUNTS, "days_since_exception")
+
+
+def training_features(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    strict_dates: bool = False,
+    train_means: bool = False,
+    max_retailers: int | None = None,
+) -> DataFrame:
+    """Build and save the labelled training frame, each line with the product data of its ship date.
+
+    With ``strict_dates`` a prior rate sees no label of its own day, and with ``train_means`` gaps are
+    filled from the training period alone. More retailers than ``max_retailers``, if given, are an error.
+    """
+    options = {"strict_dates": strict_dates, "train_means": train_means, "max_retailers": max_retailers}
+    saved = features_step(open_tables(spark, source), Workspace(spark, output), **options)
     return saved.select(*features.TRAINING_COLUMNS)
 
 
+def leak_free_step(tables: Tables, workspace: Workspace) -> DataFrame:
+    """Save a second training frame, in which no feature sees a label of its own day or a mean of the test period."""
+    return features_step(tables, workspace, frames.LEAK_FREE_TRAINING, strict_dates=True, train_means=True)
+
+
+def feature_leakage_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Save the leak-free training frame, and measure how far each feature of the usual one differs from it."""
+    tables = open_tables(spark, source)
+    split, rebuilt = side_by_side(
+        spark,
+        lambda: splits.split_by_time(training_rows(tables)),
+        lambda: leak_free_step(tables, Workspace(spark, output)),
+    )
+    return feature_changes(split.rows.withColumn("split", split.name), rebuilt, features.MEAN_FILLED, by="split")
+
+
 def synthetic_training_labels(
     spark: SparkSession, source: Source, output: str | None = None, seed: int = features.LABEL_SEED
 ) -> DataFrame:
@@ -123,8 +170,7 @@ def synthetic_training_labels(
 
 def model_feature_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Fix and save the model's ordered features, with the words that explain each."""
-    catalog = FeatureCatalog.discover(loads_of(open_tables(spark, source)))
-    return Workspace(spark, output).write(frames.FEATURE_CATALOG, catalog.to_frame(spark).coalesce(1))
+    return Workspace(spark, output).write(frames.FEATURE_CATALOG, catalog_frame(loads_of(open_tables(spark, source))))
 
 
 def temporal_split(spark: SparkSession, source: Source, test_fraction: float = splits.TEST_FRACTION) -> DataFrame:

@@ -30,5 +30,11 @@ TABLE_SCHEMAS = {
         "case_dims_present boolean, case_weight_present boolean, data_quality_score int"
     ),
     "distribution_log": "sku string, store_id string, authorized_date date, deauthorized_date date",
+    "product_change_log": (
+        "change_id bigint, sku string, changed_at timestamp_ntz, field string, old_value string, new_value string"
+    ),
+    "edi_exceptions": (
+        "exception_id bigint, retailer_id string, sku string, raised_at timestamp_ntz, error_code string, field string"
+    ),
     "documents": "doc_id bigint, text string, source string",
 }

@@ -13,6 +13,7 @@ class Tables(ABC):
     """A place that holds the source tables. A table is opened only when it is asked for."""
 
     spark: SparkSession
+    identity: str  # tells this source from others, and holds no secret
 
     @abstractmethod
     def read(self, table: str) -> DataFrame:
@@ -77,6 +78,16 @@ class Tables(ABC):
         """One row per period in which a store may sell a product."""
         return self.read("distribution_log")
 
+    @property
+    def change_log(self) -> DataFrame:
+        """One row per logged edit of one field of a product."""
+        return self.read("product_change_log")
+
+    @property
+    def edi_exceptions(self) -> DataFrame:
+        """One row per error that a retailer reported in the supplier's electronic documents."""
+        return self.read("edi_exceptions")
+
 
 class ParquetTables(Tables):
     """A folder with one ``<table>.parquet`` file or folder of files per table."""
@@ -84,6 +95,7 @@ class ParquetTables(Tables):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, str(folder))
+        self.identity = self.folder.qualified()
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._require(table).uri)

@@ -15,6 +15,8 @@ REASONS = [
     *("Damaged", "damaged ", "", None, "spoilage", "Pallet short, ASN late", "overweight", "éUPCé", "aſn"),
 ]
 AMOUNTS = ["100.00", "100.00", "0.01", "0.00", "-35.55", "1250.05", "987654.32", None]
+FIELDS = ["gtin14", "gtin14", "gtin14", "upc", "GTIN14", None]
+ERROR_CODES = ["VALUE_MISSING", "VALUE_MISSING", "VALUE_MISMATCH", "ASN_REJECTED", "value_missing", "", None]
 FIRST_DAY = date(2023, 12, 1)
 
 # Deliberately corrupted remittance lines, and some valid ones.
@@ -64,6 +66,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         offset = 15 * chance.randrange(16) + pick([0, 0, 0, 1])
         return None if nullable and chance.random() < 0.07 else FIRST_DAY + timedelta(offset)
 
+    def moment() -> str | None:
+        return (when := day()) and f"{when}T{pick(['00:00', '12:00', '23:59:59.999999'])}"
+
+    def with_repeats(rows: list[tuple]) -> list[tuple]:
+        return rows + rows[::7]
+
     def flag() -> bool | None:
         return pick([True, True, True, False, False, None])
 
@@ -117,5 +125,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "product_master_history": history + history[::5],
         "distribution_log": periods + periods[::6],
+        "product_change_log": with_repeats(
+            [(number, pick(SKUS), moment(), pick(FIELDS), None, pick(["1", "", None])) for number in range(80)]
+        ),
+        "edi_exceptions": with_repeats(
+            [(number, pick(RETAILERS), pick(SKUS), moment(), pick(ERROR_CODES), pick(FIELDS)) for number in range(300)]
+        ),
         "documents": DOCUMENTS,
     }

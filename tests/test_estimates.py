@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from statistics import fmean
 
 import pytest
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from finecast.errors import ConfigurationError
 from finecast.functions.product_fields import MISSING_FLAGS, missing_flags
 from finecast.model.catalog import LINE_FEATURES
-from finecast.operators.forecast import forecast_next_quarter
-from finecast.operators.periods import last_regular_month
+from finecast.operators.forecast import forecast_next_quarter, next_quarter_total
+from finecast.operators.periods import last_month_of
 from finecast.operators.product_history import infer_missing_months
 from finecast.operators.product_quality import with_current_quality, with_quality_as_of
 from finecast.plans import diagnostics, experiments, penalties, product_data
@@ -81,9 +81,13 @@ def test_a_prevalence_above_the_cap_is_refused(spark, empty_source):
         diagnostics.base_rate_calibration(spark, empty_source, [900])
 
 
-def test_a_mistyped_year_does_not_move_the_end_of_the_data():
-    days = frame("day date", *[("2024-01-31",), ("2024-02-10",), (None,)] * 10, ("2204-02-01",))
-    assert last_regular_month(days, "day") == date(2024, 2, 1)
+def test_a_sparse_last_month_counts_but_a_mistyped_year_does_not(caplog):
+    days = frame("day date", *[("2024-01-31",), ("2024-02-10",), (None,)] * 100, ("2024-03-09",), ("2204-02-01",))
+    assert last_month_of(days, "day", "rows") == date(2024, 3, 1)
+    assert "1 rows are dated after the month of 2024-03-01" in caplog.text
+    assert last_month_of(days, "day", "rows", as_of=date(2024, 1, 15)) == date(2024, 1, 1)
+    assert "102 rows are dated after" in caplog.text
+    assert last_month_of(days.limit(0), "day", "rows") is None
 
 
 def test_each_kind_of_evidence_decides_a_missing_month():
@@ -131,30 +135,38 @@ def test_hidden_snapshots_are_inferred_better_than_by_todays_data(spark, medium_
     assert fmean(hits(inferred)) > max(0.9, fmean(hits(by_today)) + 0.1)
 
 
-def test_the_forecast_beats_repeating_the_past_and_its_band_holds(spark, medium_source):
-    tables, last_month = open_tables(spark, medium_source), date(2024, 12, 1)
+def test_the_total_follows_season_and_trend():
+    oldest_year = [10.0] * 9 + [30.0] * 3
+    assert next_quarter_total([growth * month for growth in (4, 2, 1) for month in oldest_year]) == pytest.approx(720)
+    assert (next_quarter_total([10.0, 20.0]), next_quarter_total([-5.0] * 30), next_quarter_total([])) == (45, 0, 0)
+
+
+@pytest.mark.parametrize("quarter", [date(2024, 10, 1), date(2025, 1, 1), date(2025, 4, 1)], ids=str)
+def test_the_forecast_beats_repeating_the_past_and_its_band_holds(spark, medium_source, quarter):
+    tables, last_month = open_tables(spark, medium_source), (quarter - timedelta(1)).replace(day=1)
     then = with_quality_as_of(tables.products.select("sku", F.lit(last_month).alias("day")), tables.history, "day")
     filled = {"gtin14": "gtin14", "upc": "upc", "case_weight_lbs": "case_weight"}
     filled |= dict.fromkeys(("case_length_in", "case_width_in", "case_height_in"), "case_dims")
     forecast = forecast_next_quarter(
         lines_of(tables).where(F.col("ship_date") < last_month),
-        tables.chargebacks.where("month < '2025-01-01'"),
+        tables.chargebacks.where(F.col("month") < quarter),
         tables.history.where(F.col("snapshot_date") <= last_month),
         then.withColumns({name: F.when(~F.col(f"{field}_missing"), 1.0) for name, field in filled.items()}),
         last_month,
     )
-    charged = tables.chargebacks.where("month BETWEEN '2025-01-01' AND '2025-03-31'")
+    charged = tables.chargebacks.where(F.trunc("month", "quarter") == quarter)
     actuals = charged.groupBy("sku", "retailer_id").agg(F.sum("amount").alias("actual"))
     rows = forecast.join(actuals, ["sku", "retailer_id"], "left").fillna(0, "actual").collect()
 
     def squared_error(name):
         return fmean((row[name] - row.actual) ** 2 for row in rows)
 
-    assert {row.period_start for row in rows} == {date(2025, 1, 1)}
+    assert {row.period_start for row in rows} == {quarter}
     assert squared_error("forecast_amount") < squared_error("last_quarter_amount")
-    assert fmean(row.forecast_amount for row in rows) == pytest.approx(fmean(row.actual for row in rows), rel=0.25)
+    assert fmean(row.forecast_amount for row in rows) == pytest.approx(fmean(row.actual for row in rows), rel=0.2)
     assert fmean(row.low_amount <= row.actual <= row.high_amount for row in rows) >= 0.8
-    assert fmean(row.low_amount <= row.actual <= row.high_amount for row in rows if row.forecast_amount > 50) >= 0.75
+    sizeable = [row for row in rows if row.forecast_amount > 50]
+    assert 0.75 <= fmean(row.low_amount <= row.actual <= row.high_amount for row in sizeable) <= 0.9
 
 
 def test_awkward_rows_give_one_sound_row_per_key(spark, awkward_source):

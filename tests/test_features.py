@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from finecast.errors import DataQualityError, MissingInputError
-from finecast.model.catalog import LINE_FEATURES, FeatureCatalog
+from finecast.model.catalog import LINE_FEATURES, FeatureCatalog, catalog_frame
 from finecast.operators import features
 from finecast.operators.labels import with_labels
 from finecast.operators.product_quality import with_current_quality
 from finecast.operators.shipments import with_compliance
 from finecast.plans import frames, training_data
+from finecast.sources.files import Location
 from finecast.sources.workspace import Workspace
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, column, frame, select_from, table, write_source
@@ -44,7 +45,7 @@ def test_a_small_frame_by_hand():
         ("A", "2024-04-01", True, True, True, True, 4),
         ("B", "2024-01-01", True, True, True, True, 4),
     )
-    built = features.build_training_features(shipped, charges("2024-02-01"), history)
+    built = features.build_training_features(shipped, charges("2024-02-01"), history).rows
     assert_rows(
         built.select("line_id", "chargeback", "gtin14_missing", "data_quality_score", "sku_prior_chargeback_rate"),
         [
@@ -150,3 +151,39 @@ def test_model_inputs_are_ordered_numbers_with_zeros_for_what_is_absent():
         {"id": 1, "days_late": 3.0, "retailer_B": 1.0},
         {"id": 2},
     ]
+
+
+@pytest.mark.parametrize(
+    "options, rates, filled_units",
+    [
+        ({}, [0.2, 0.0, 0.5, 1 / 3, 0.25], 3.0),
+        ({"strict_dates": True}, [0.2, 0.2, 0.5, 0.5, 0.25], 3.0),
+        ({"train_means": True}, [0.25, 0.0, 0.5, 1 / 3, 0.25], 1.0),
+    ],
+)
+def test_each_leak_is_closed_by_its_own_option(options, rates, filled_units):
+    days = ["2024-01-15", "2024-01-15", "2024-03-01", "2024-03-01", "2024-04-01"]
+    units = F.expr("CASE line_id WHEN 3 THEN NULL WHEN 4 THEN 9D ELSE 1D END")
+    shipped = lines(*((n, "R1", "A", day) for n, day in enumerate(days))).withColumn("units_ordered", units)
+    built = features.build_training_features(shipped, charges("2024-02-01"), table("product_master_history"), **options)
+    rows = sorted(built.rows.collect())
+    assert [row.sku_prior_chargeback_rate for row in rows] == pytest.approx(rates)
+    assert rows[3].units_ordered == filled_units
+
+
+def test_the_training_step_saves_its_catalog_and_releases_its_scratch_tables(spark, small_source, output, monkeypatch):
+    made, create = [], Location.create_temporary_folder
+    monkeypatch.setattr(Location, "create_temporary_folder", lambda folder: made.append(folder) or create(folder))
+    training_data.training_features(spark, small_source, output)
+    assert made and not any(folder.exists() for folder in made)
+    saved = Workspace(spark, output).read(frames.FEATURE_CATALOG)
+    assert_rows(saved, select_from(small_source, "model_feature_catalog", "*"))
+
+
+def test_the_catalog_takes_any_number_of_retailers_unless_a_limit_is_set(spark):
+    retailers = spark.range(5_001).selectExpr("concat('R-', id) AS retailer_id")
+    catalog = FeatureCatalog.discover(retailers)
+    assert len(catalog.indicators) == 5_001
+    assert_rows(catalog_frame(retailers), catalog.to_frame(spark).collect())
+    with pytest.raises(DataQualityError, match="5001 retailers"):
+        FeatureCatalog.checked(catalog.retailer_ids, max_retailers=5_000)

@@ -107,6 +107,14 @@ def test_bins_are_even_and_keep_rare_values_apart(spark):
     assert np.bincount(bins[:, 2]).tolist() == [3_191, 9]
 
 
+@pytest.mark.parametrize("max_bins", [8, 32, 200])
+def test_a_frequent_value_does_not_use_up_the_bins(spark, max_bins):
+    rows = spark.range(20_000).selectExpr("if(id % 10 = 0, exp(id / 1000), 1e4) AS value")
+    bins = np.array([row[0] for row in rows.select(bin_numbers(bin_edges(rows, ["value"], max_bins))).collect()])
+    *others, largest = sorted(np.bincount(bins[:, 0] - 1))
+    assert len(others) + 1 == max_bins and largest < 18_005 and max(others) < 2 * 2_000 / len(others)
+
+
 def test_metrics_equal_a_count_of_all_pairs():
     chance = random.Random(4)
     rows = [(score / 400, int(chance.random() < score / 500)) for score in chance.choices(range(400), k=1_500)]
