@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from finecast import plans, streaming
 from finecast.errors import ConfigurationError, FinecastError
 from finecast.model.trees import BoostingSettings
+from finecast.operators.token_scan import ScanRules
+from finecast.plans import frames
 from finecast.plans.journal import run_history, run_steps
-from finecast.plans.runs import build_steps, run_report
+from finecast.plans.runs import build_steps, run_inputs, run_report
 from finecast.plans.text_checks import load_scan_rules, scan_step
 from finecast.session import build_session
 from finecast.sources.database import URL_VARIABLE, Database
@@ -71,16 +73,18 @@ def _list_jobs(_: argparse.Namespace) -> int:
 def _run(arguments: argparse.Namespace) -> int:
     spark = build_session()
     workspace = Workspace(spark, arguments.output)
+    tables = open_tables(spark, _source(spark, arguments))
+    settings = BoostingSettings(arguments.trees, arguments.depth, arguments.learning_rate, max_bins=arguments.bins)
     steps = build_steps(
-        open_tables(spark, _source(spark, arguments)),
+        tables,
         workspace,
         extract=arguments.extract,
         synthetic_labels=arguments.synthetic_labels,
-        settings=BoostingSettings(arguments.trees, arguments.depth, arguments.learning_rate),
+        settings=settings,
         force_empty=arguments.force_empty,
         only=arguments.only,
     )
-    run_steps(workspace, steps, arguments.resume)
+    run_steps(workspace, steps, arguments.resume, run_inputs(tables, arguments.synthetic_labels, settings))
     if not arguments.only:
         run_report(workspace).show(vertical=True)
     return 0
@@ -111,9 +115,15 @@ def _run_job(arguments: argparse.Namespace) -> int:
 
 def _scan(arguments: argparse.Namespace) -> int:
     spark = build_session()
-    rules = load_scan_rules(spark, arguments.tokens, arguments.allowlist, skipped_file_names=arguments.skip_files)
-    hits = scan_step(read_text_files(spark, arguments.folder, rules.max_bytes), rules)
-    hits.show(truncate=False)
+    skipped = {"skipped_file_names": arguments.skip_files, "skipped_folders": arguments.skip_folders}
+    rules = load_scan_rules(spark, arguments.tokens, arguments.allowlist, **skipped)
+    texts = read_text_files(spark, arguments.folder, rules.max_bytes, rules.skipped_folders)
+    hits = scan_step(texts, rules).orderBy("path", "line_no", "token")
+    if arguments.output:
+        Workspace(spark, arguments.output).write(frames.TOKEN_HITS_CSV, hits)
+    else:
+        for hit in hits.toLocalIterator():
+            print(f"{hit.path}:{hit.line_no}: {hit.token}: {hit.excerpt}")
     return 0 if hits.isEmpty() else EXIT_FINDINGS
 
 
@@ -137,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trees", type=int, default=BoostingSettings.n_trees)
     run.add_argument("--depth", type=int, default=BoostingSettings.max_depth)
     run.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
+    run.add_argument("--bins", type=int, default=BoostingSettings.max_bins, help="the most bins per feature")
     run.set_defaults(command=_run)
 
     history = commands.add_parser("history", help="show how far each run in an output folder got")
@@ -156,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     scan.add_argument("--tokens", required=True, help="a text file with one retired token per line")
     scan.add_argument("--allowlist", help="a text file of patterns to skip and of 'TOKEN @ pattern' entries")
     scan.add_argument("--skip-files", nargs="+", default=(), metavar="PATTERN", help="file names not to scan")
+    scan.add_argument(
+        "--skip-folders", nargs="*", default=ScanRules.skipped_folders, metavar="NAME", help="default: %(default)s"
+    )
+    scan.add_argument("--output", help="a folder in which to save the hits as CSV, instead of printing them")
     scan.set_defaults(command=_scan)
     return parser
 

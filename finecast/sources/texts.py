@@ -1,10 +1,18 @@
 """Plain text as a source: trees of files, and short lists of settings."""
 
+from collections.abc import Collection, Iterator
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finecast.errors import MissingInputError
 from finecast.sources.files import Location
+from finecast.sources.literals import literal_frame
+from finecast.sources.scratch import materialize
 
 
 def read_list(spark: SparkSession, path: str, required: bool = True) -> list[str]:
@@ -18,14 +26,42 @@ def read_list(spark: SparkSession, path: str, required: bool = True) -> list[str
     return [entry for entry in entries if entry and not entry.startswith("#")]
 
 
-def read_text_files(spark: SparkSession, folder: str, max_bytes: int) -> DataFrame:
+def read_text_files(
+    spark: SparkSession, folder: str, max_bytes: int, skipped_folders: Collection[str] = ()
+) -> DataFrame:
     """The ``text`` of each UTF-8 file under a folder, with its ``path`` relative to that folder.
 
-    Larger files are not opened and binary ones are left out. Like every Spark file source, this
-    passes over names that begin with a dot or an underscore.
+    Larger files are not opened, binary ones are left out, and ``skipped_folders`` are not entered.
+    Spark's own file sources hide every name that begins with a dot or an underscore, so here tasks list
+    the tree, one level at a time, and read the files.
     """
     root = Location(spark, str(folder))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.uri)
-    return files.where((F.col("length") <= max_bytes) & F.is_valid_utf8("content")).select(
-        F.substr("path", F.lit(len(root.qualified()) + 2)).alias("path"), F.col("content").cast("string").alias("text")
-    )
+    if not root.exists():
+        raise MissingInputError(f"The folder {folder} is absent")
+    uri, n_tasks = quote(root.qualified(), safe="/:@"), spark.sparkContext.defaultParallelism
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = fs.FileSystem.from_uri(uri)
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                {"path": f"{parent}/{entry.base_name}", "is_file": entry.is_file}
+                for entry in system.get_file_info(fs.FileSelector(top + parent))
+                if (entry.is_file and entry.size <= max_bytes)
+                or (entry.type == fs.FileType.Directory and entry.base_name not in skipped_folders)
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = fs.FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with system.open_input_file(top + path) as file:
+                yield pa.record_batch({"path": [path[1:]], "content": [file.read()]})
+
+    folders, levels = literal_frame(spark, [("",)], "path string"), []
+    while not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(list_entries, "path string, is_file boolean")))
+        folders = levels[-1].where("NOT is_file").repartition(n_tasks, "path")
+    files = reduce(DataFrame.union, levels).where("is_file").repartition(n_tasks, "path")
+    contents = files.mapInArrow(read_files, "path string, content binary")
+    return contents.where(F.is_valid_utf8("content")).select("path", F.col("content").cast("string").alias("text"))

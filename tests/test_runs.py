@@ -7,17 +7,19 @@ from statistics import fmean
 
 import pytest
 
-from finecast.cli import EXIT_FAILURE, main
-from finecast.errors import DataQualityError
+from finecast.cli import EXIT_FAILURE, all_jobs, main
+from finecast.errors import ConfigurationError, DataQualityError
 from finecast.model import metrics
 from finecast.model.trees import BoostingSettings
 from finecast.plans import frames, modelling
 from finecast.plans.journal import run_history, run_steps
-from finecast.plans.runs import full_run
+from finecast.plans.publishing import export_step
+from finecast.plans.runs import full_run, run_report
 from finecast.sources.workspace import Frame, Workspace
-from tests.support import assert_rows, select_from, write_source
+from tests.support import assert_rows, column, run_sql, select_from, write_source
 
 FEW_TREES = ["--trees", "3", "--depth", "4", "--learning-rate", "0.3"]
+SAME_TREES = BoostingSettings(n_trees=3, max_depth=4, learning_rate=0.3)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def finished_run(small_source, tmp_path_factory):
 
 
 def test_the_report_of_a_resumed_run_agrees_with_the_source(spark, small_source, finished_run, caplog):
-    report = full_run(spark, small_source, finished_run, resume=True).first()
+    report = full_run(spark, small_source, finished_run, resume=True, settings=SAME_TREES).first()
     assert caplog.text.count("was finished before") == 8
     expected = [
         *select_from(small_source, "harmonize_chargebacks", "count(*), count(*) - count(root_cause_archetype)")[0],
@@ -40,6 +42,45 @@ def test_the_report_of_a_resumed_run_agrees_with_the_source(spark, small_source,
     assert report.model_auc >= 0.65 and report.total_exposure > 0
 
 
+def test_a_run_is_not_resumed_with_another_source_or_other_settings(spark, small_source, medium_source, finished_run):
+    with pytest.raises(ConfigurationError, match="source was"):
+        full_run(spark, medium_source, finished_run, resume=True, settings=SAME_TREES)
+    with pytest.raises(ConfigurationError, match="n_trees was 3 and is now 300"):
+        full_run(spark, small_source, finished_run, resume=True)
+
+
+def test_the_rule_leaves_the_results_of_a_run_alone(spark, small_source, finished_run):
+    workspace = Workspace(spark, finished_run)
+    before = run_report(workspace).collect()
+    for job in ("whatif_payload", "headline_summary", "risk_ledger", "export_deliverables"):
+        all_jobs()[job](spark, small_source, finished_run)
+    totals = column(export_step(workspace), "control_total", by="output_name")
+    assert run_report(workspace).collect() == before
+    assert totals["risk_ledger"] == totals["whatif_payload"] == before[0].total_exposure
+    with pytest.raises(DataQualityError, match="cannot be published"):
+        export_step(Workspace(spark, workspace.of_rule().root.uri))
+
+
+def test_calibration_uses_the_real_inputs_and_lowers_the_exposure(spark, small_source, finished_run):
+    workspace = Workspace(spark, finished_run)
+    scores_before = workspace.require(frames.SCORED_ORDERS.name)
+    rows = modelling.calibrated_exposure(spark, small_source, finished_run).collect()
+    assert workspace.require(frames.SCORED_ORDERS.name) == scores_before
+
+    means = select_from(small_source, "training_features", "avg(units_ordered), avg(ship_month), avg(ship_quarter)")[0]
+    own = "line_id, nullif(units_ordered, 'NaN'), month(po_date), quarter(po_date)"
+    _, inputs = run_sql(small_source, f"SELECT {own} FROM retailer_order_lines JOIN retailer_orders USING (order_id)")
+    inputs = {line: [mean if value is None else value for value, mean in zip(rest, means)] for line, *rest in inputs}
+    assert len(rows) == workspace.read(frames.SCORED_ORDERS).count()
+    for row in rows:
+        assert [row.units_ordered, row.ship_month, row.ship_quarter] == pytest.approx(inputs[row.line_id])
+        odds = row.model_probability / (1 - row.model_probability) * row.train_rate / (1 - row.train_rate)
+        assert row.calibrated_probability == pytest.approx(odds / (1 + odds))
+        assert row.calibrated_probability < row.model_probability
+        assert f" {row.calibrated_probability:.0%} probability" in row.attribution
+    assert 0.7 <= rows[0].test_mean / rows[0].test_rate <= 1.3
+
+
 def test_open_lines_are_scored_alike_per_pair_and_saved_in_ledger_order(spark, small_source, finished_run):
     scored = modelling.score_open_orders(spark, small_source, finished_run)
     rows = scored.orderBy("_metadata.file_name", "_metadata.row_index").collect()

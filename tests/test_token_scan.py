@@ -4,6 +4,7 @@ import pytest
 
 from finecast.cli import EXIT_FAILURE, EXIT_FINDINGS, main
 from finecast.operators.token_scan import ScanRules, find_tokens
+from finecast.plans import frames
 from finecast.plans.text_checks import load_scan_rules
 from finecast.sources.texts import read_text_files
 from tests.support import assert_rows
@@ -58,3 +59,19 @@ def test_the_exit_code_tells_clean_dirty_and_misconfigured_apart(site, tmp_path,
         (tmp_path / "tokens").write_text(tokens)
     assert main(["scan", str(site), "--tokens", str(tmp_path / "tokens")]) == code
     assert message in caplog.text
+
+
+def test_no_name_hides_a_file_and_every_hit_is_delivered(tmp_path, capsys, output, workspace):
+    names = ["_site/index.html", "_config.yml", "pkg/__init__.py", ".github/x.md", "a%20b/[c]#?.txt"]
+    for name in (*names, ".git/log", ".venv/lib.py"):
+        path = tmp_path / "100% site" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("$680K\n" * 6)
+    (tmp_path / "tokens").write_text("$680K")
+    arguments = ["scan", str(tmp_path / "100% site"), "--tokens", str(tmp_path / "tokens")]
+    assert main([*arguments, "--skip-folders", ".git", ".venv"]) == EXIT_FINDINGS
+    hits = [f"{name}:{line}: $680K: $680K" for name in sorted(names) for line in range(1, 7)]
+    assert capsys.readouterr().out.splitlines() == hits
+    assert main([*arguments, "--output", output]) == EXIT_FINDINGS
+    saved = workspace.read(frames.TOKEN_HITS_CSV)
+    assert_rows(saved.select("path"), [(name,) for name in (*names, ".venv/lib.py")] * 6)
