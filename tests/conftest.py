@@ -35,14 +35,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}", pytrace=False)
+    return str(Path(folder) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_source():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_source():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
