@@ -90,13 +90,13 @@ def label_refresh(spark: SparkSession, source: Source, output: str | None = None
 
 
 def history_snapshot_merge(
-    spark: SparkSession, source: Source, output: str | None = None, snapshot_date: date = date(2025, 8, 1)
+    spark: SparkSession, source: Source, output: str | None = None, snapshot_date: date | None = None
 ) -> DataFrame:
-    """Add today's product data quality to the stored history as the snapshot of ``snapshot_date``."""
+    """Add today's product data quality to the stored history as the snapshot of ``snapshot_date``, or of today."""
     tables, workspace = open_tables(spark, source), Workspace(spark, output)
     stored = workspace.read_or_start(frames.PRODUCT_HISTORY, tables.history)
     return workspace.write(
         frames.PRODUCT_HISTORY,
-        merge_snapshot(stored, tables.products, snapshot_date),
+        merge_snapshot(stored, tables.products, snapshot_date or date.today()),
         check=lambda merged: require_unique(merged, SNAPSHOT_KEY, "The merged history"),
     )

@@ -23,7 +23,7 @@ def _ledger(spark: SparkSession, source: Source) -> DataFrame:
 def ledger_filtered_view(
     spark: SparkSession,
     source: Source,
-    retailer: str = "RET-BRINDLEMART",
+    retailer: str = "",
     tiers: Collection[str] = ("HIGH", "MEDIUM"),
 ) -> DataFrame:
     """Give one retailer's risky open lines as a work queue, largest exposure first.
