@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import all_of, month_number
+from finecast.functions.basics import all_of, month_number, total
 from finecast.functions.windows import in_order
 from finecast.sources.scratch import materialize
 
@@ -40,14 +40,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, frequency: str, spr
     """Give every row the columns of its key in ``table``, else nulls, without sending a hot key to one task.
 
     ``table`` holds one narrow row per key, whose ``frequency`` tells how many rows ask for it, and must
-    list every key that can be hot. The ``HOT_KEYS`` most frequent are broadcast. The rows that these answer
-    are salted with ``spread_by`` through the shuffle that serves all other keys. Null matches null.
+    list every key that can be hot. A key is hot if it has more than one part in ``HOT_KEYS`` of all rows, so
+    there are fewer such keys than that, and they are broadcast. The rows that they answer are salted with
+    ``spread_by`` through the shuffle that serves all other keys. Null matches null.
     """
     values = [name for name in table.columns if name != key]
     entries = materialize(
         table.select(F.col(key).alias("_key"), F.struct(*values).alias("_cold"), F.lit(0).cast("long").alias("_salt"))
     )
-    hot = entries.orderBy(F.col("_cold")[frequency].desc(), "_key").limit(HOT_KEYS).selectExpr("_key", "_cold AS _hot")
+    asked = F.col("_cold")[frequency]
+    hot = entries.where(asked * HOT_KEYS > entries.agg(total(asked)).first()[0]).selectExpr("_key", "_cold AS _hot")
     same_key = F.col(key).eqNullSafe(F.col("_key"))
     salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(*spread_by))
     return (
