@@ -35,24 +35,29 @@ _CREDIBLE_RISK = 5.0
 _LARGEST_SIZE_CLASS = 10
 
 
-def next_quarter_total(monthly: list[float]) -> float:
-    """The dollars expected in the three months after some monthly totals, which come newest first.
+def next_quarter_total(monthly: list[tuple[int, float]]) -> float:
+    """The dollars expected in the three months after some months' (chargebacks, dollars), which come newest first.
 
-    The coming year is the last one, grown by the mean yearly trend. Its first three months get the
-    share that those calendar months had in the past years. Without a whole year the monthly mean goes on.
+    Season and trend are read from the numbers of chargebacks, which a few large amounts cannot sway. The
+    coming year is the last one, grown by the mean yearly trend. Its first three months get the share that
+    those calendar months had in the past years and in one imagined year without any season.
     """
-    years = [monthly[start : start + 12] for start in range(0, len(monthly) - 11, 12)]
-    if not years or min(map(sum, years)) <= 0:
-        return max(HORIZON_MONTHS * fmean(monthly[:12] or [0]), 0)
+    counts = [n_chargebacks for n_chargebacks, _ in monthly]
+    mean_amount = max(sum(dollars for _, dollars in monthly), 0) / max(sum(counts), 1)
+    years = [counts[start : start + 12] for start in range(0, len(counts) - 11, 12)]
+    if not years:
+        return HORIZON_MONTHS * fmean(counts or [0]) * mean_amount
     trend = (sum(years[0]) / sum(years[-1])) ** (1 / max(len(years) - 1, 1))
-    season = fmean(sum(year[-HORIZON_MONTHS:]) / sum(year) for year in years)
-    return max(sum(years[0]) * trend * season, 0)
+    without_season = [trend ** (-age / 12) for age in range(12)]
+    season = fmean(sum(year[-HORIZON_MONTHS:]) / sum(year) for year in (*years, without_season))
+    return sum(years[0]) * trend * season * mean_amount
 
 
-def _monthly_totals(chargebacks: DataFrame, last_month: date) -> list[float]:
-    """The dollars of each month, from ``last_month`` back to the first month without a charge."""
+def _monthly_totals(chargebacks: DataFrame, last_month: date) -> list[tuple[int, float]]:
+    """The chargebacks and dollars of each month, from ``last_month`` back to the first month without any."""
     age = month_number(date_literal(last_month)) - month_number("month")
-    totals = dict(chargebacks.where(none_null(*PAIR)).groupBy(age).agg(total("amount", "double")).collect())
+    figures = F.struct(F.count("*"), total("amount", "double"))
+    totals = dict(chargebacks.where(none_null(*PAIR)).groupBy(age).agg(figures).collect())
     return [totals[age] for age in takewhile(totals.__contains__, count())]
 
 
@@ -84,6 +89,7 @@ def _track_records(
             lookback_from(0).alias("current"),
             lookback_from(HORIZON_MONTHS).alias("earlier"),
             total(F.when(age < HORIZON_MONTHS, F.col("amount")), DOLLAR_TOTAL).alias("last_quarter_amount"),
+            F.count(F.when(age < HORIZON_MONTHS, F.col("amount"))).alias("last_quarter_charges"),
         )
     )
 
@@ -120,8 +126,8 @@ def forecast_next_quarter(
     records = materialize(_track_records(lines, chargebacks, history, last_month, lookback_months))
     period_start = F.add_months(F.trunc(date_literal(last_month), "month"), 1)
     # Some of the total will fall on pairs that have not shipped yet, as it did in the last quarter.
-    on_known_pairs = F.sum(F.when(F.col("earlier.n_lines") > 0, F.abs("last_quarter_amount")))
-    known_share = records.agg(ratio(on_known_pairs, F.sum(F.abs("last_quarter_amount")), 1)).first()[0]
+    on_known_pairs = F.sum(F.when(F.col("earlier.n_lines") > 0, F.col("last_quarter_charges")))
+    known_share = records.agg(ratio(on_known_pairs, F.sum("last_quarter_charges"), 1)).first()[0]
     monthly = _monthly_totals(chargebacks, last_month)
     dollars_now, dollars_then = (known_share * next_quarter_total(monthly[age:]) for age in (0, HORIZON_MONTHS))
 

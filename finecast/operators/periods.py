@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +11,22 @@ from finecast.functions.basics import month_start
 logger = logging.getLogger(__name__)
 
 
-def last_month_of(rows: DataFrame, day: str, name: str, as_of: date | None = None) -> date | None:
+def last_month_of(rows: DataFrame, day: str, name: str, as_of: date | None = None, max_step: int = 1) -> date | None:
     """The first day of the month at which a job takes the data to end. Rows after it are reported.
 
-    Unless ``as_of`` names that month, it ends the longest unbroken run of months that have rows, however
-    few. So a month that has only just begun counts, and a mistyped year does not.
+    Unless ``as_of`` names that month, it ends the longest run of months that have rows, however few, and
+    lie at most ``max_step`` apart. So a month that has only just begun counts, and a mistyped century does not.
     """
     sizes = dict(rows.where(F.isnotnull(day)).groupBy(month_start(day)).count().collect())
-    last = as_of.replace(day=1) if as_of else _end_of_longest_run(sorted(sizes))
+    last = as_of.replace(day=1) if as_of else _end_of_longest_run(sorted(sizes), max_step)
     if n_later := sum(size for month, size in sizes.items() if month > last):
         logger.warning("%d %s are dated after the month of %s, where the data is taken to end", n_later, name, last)
     return last
 
 
-def _end_of_longest_run(months: list[date]) -> date | None:
-    by_run = groupby(enumerate(months), key=lambda each: 12 * each[1].year + each[1].month - each[0])
-    runs = ([month for _, month in run] for _, run in by_run)
-    return max(runs, key=lambda run: (len(run), run[-1]), default=[None])[-1]
+def _end_of_longest_run(months: list[date], max_step: int) -> date | None:
+    lengths, previous = {}, None
+    for month in months:
+        goes_on = previous and 12 * (month.year - previous.year) + month.month - previous.month <= max_step
+        lengths[month], previous = lengths[previous] + 1 if goes_on else 1, month
+    return max(reversed(months), key=lengths.get, default=None)

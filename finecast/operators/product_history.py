@@ -110,7 +110,8 @@ def _evidence_days(
     """One row per sku and day on which its data was seen, a store was set up, or a month on sale began."""
     state = F.struct(*(flag.alias(name) for name, flag in missing_flags().items()))
     days_seen = history.select("snapshot_date").union(products.select(F.col("last_updated").cast("date")))
-    today = F.last_day(date_literal(last_month_of(days_seen, "snapshot_date", "snapshots and edits", as_of)))
+    last_month = last_month_of(days_seen, "snapshot_date", "snapshots and edits", as_of, max_step=12)
+    today = F.last_day(date_literal(last_month))
 
     periods = valid_periods(distribution_log)
     last_day_on_sale = F.least(F.date_sub("deauthorized_date", 1), today)

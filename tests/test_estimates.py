@@ -136,9 +136,12 @@ def test_hidden_snapshots_are_inferred_better_than_by_todays_data(spark, medium_
 
 
 def test_the_total_follows_season_and_trend():
-    oldest_year = [10.0] * 9 + [30.0] * 3
-    assert next_quarter_total([growth * month for growth in (4, 2, 1) for month in oldest_year]) == pytest.approx(720)
-    assert (next_quarter_total([10.0, 20.0]), next_quarter_total([-5.0] * 30), next_quarter_total([])) == (45, 0, 0)
+    # Half of a year's 180 chargebacks fall in the coming quarter, and a quarter of those of the imagined year.
+    seasonal_year = [(10, 20.0)] * 9 + [(30, 60.0)] * 3
+    assert next_quarter_total(seasonal_year * 3) == pytest.approx(180 * 2 * (3 * 0.5 + 0.25) / 4)
+    doubling = [(2**month, 2.0**month) for month in reversed(range(24))]
+    assert next_quarter_total(doubling) == pytest.approx(2**24 + 2**25 + 2**26)
+    assert [next_quarter_total(months) for months in ([(1, 10.0), (3, 20.0)], [(1, -5.0)] * 30, [])] == [45, 0, 0]
 
 
 @pytest.mark.parametrize("quarter", [date(2024, 10, 1), date(2025, 1, 1), date(2025, 4, 1)], ids=str)
