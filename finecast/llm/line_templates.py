@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finecast.llm.corpus import indexes, row_key, words_of
+from finecast.llm.corpus import indexes, let, row_key, words_of
 from finecast.operators.joins import lookup_join
 from finecast.sources.scratch import keeps_only_its_result, materialize
 
@@ -189,5 +189,4 @@ def _template_text(line: Column, constants: Column, settings: TemplateSettings)
 
         return F.array_join(F.transform(tokens, token_or_wildcard), " ")
 
-    # Passing the tokens through a one-element array has them worked out once.
-    return F.transform(F.array(_masked_tokens(line)), spell)[0]
+    return let(_masked_tokens(line), spell)

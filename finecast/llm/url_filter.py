@@ -1,17 +1,19 @@
 """Judging URLs: by the longest rule that fits, and where none does, by a logistic regression.
 
-The regression sees hashed character n-grams of host and path, taken over their UTF-8 bytes.
-Training and scoring are DataFrame expressions; only the weights, whose number is fixed, pass
-through the application.
+The regression sees hashed character n-grams of host and path. Training and scoring are DataFrame
+expressions; only the weights, whose number is fixed, pass through the application.
 """
 
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import total
-from finecast.llm.corpus import doubles, host_of, indexes, lower_ascii, or_empty, path_of
+from finecast.llm.corpus import doubles, host_of, indexes, let, lower_ascii, or_empty, path_of
+from finecast.llm.quasi_newton import minimize
 from finecast.sources.scratch import materialize, scratch_block
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,7 +28,7 @@ class RegressionSettings(NamedTuple):
     buckets: int = 1 << 15
     ngrams: tuple[int, ...] = (3, 4, 5)
     penalty: float = 0.02  # on the squared weights
-    iterations: int = 25
+    max_passes: int = 20
     max_examples: int = 50_000  # of more labelled URLs, this many are drawn by a hash
 
 
@@ -38,7 +40,7 @@ class UrlModel(NamedTuple):
 
 
 def train_url_model(labelled: DataFrame, settings: RegressionSettings = RegressionSettings()) -> UrlModel:
-    """Fit the regression to ``labelled`` (url, blocked boolean) by accelerated gradient descent.
+    """Fit the regression to ``labelled`` (url, blocked boolean) with one Spark job per gradient.
 
     At most ``settings.max_examples`` rows are learned from. Rows with a null are passed over, and
     repeated rows count once. Without any example every URL gets a probability of 0.5 and is allowed.
@@ -50,19 +52,11 @@ def train_url_model(labelled: DataFrame, settings: RegressionSettings = Regressi
         .orderBy(F.xxhash64("url"), "url", "blocked")
         .limit(settings.max_examples)
     )
-    weights, ahead = [0.0] * (settings.buckets + 1), [0.0] * (settings.buckets + 1)
     with scratch_block():
         # The examples are few and bounded, so one task adds up a gradient faster than a shuffle would.
         examples = materialize(_with_features(_with_parts(drawn), settings)).coalesce(1)
-        # No second derivative exceeds this, which gives each weight a step that cannot overshoot.
-        curvature = _sum_per_weight(examples, (F.sqrt(F.size("features")) + 1) / 4, settings)
-        for iteration in range(settings.iterations):
-            errors = _probability(UrlModel(ahead, settings)) - F.col("blocked")
-            for bucket, gradient in _sum_per_weight(examples, errors, settings).items():
-                step = (gradient + settings.penalty * ahead[bucket]) / (curvature[bucket] + settings.penalty)
-                earlier, weights[bucket] = weights[bucket], ahead[bucket] - step
-                ahead[bucket] = weights[bucket] + iteration / (iteration + 3) * (weights[bucket] - earlier)
-    return UrlModel(weights, settings)
+        weights = minimize(partial(_loss_and_gradient, examples, settings), settings.buckets + 1, settings.max_passes)
+    return UrlModel(weights.tolist(), settings)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: DataFrame, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
@@ -78,7 +72,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: DataFrame, max_broadcas
     blocked = F.coalesce(F.col("best.blocks"), F.col("block_probability") > 0.5)
     return (
         _with_features(ruled, model.settings)
-        .withColumn("block_probability", _probability(model))
+        .withColumn("block_probability", _probability(_log_odds(model.weights)))
         .withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
         .select("page_id", "host", "path", "best.rule", "verdict", "block_probability")
     )
@@ -93,13 +87,14 @@ def _with_features(urls: DataFrame, settings: RegressionSettings) -> DataFrame:
 
     def buckets(part: str, length: int) -> Column:
         def bucket(start: Column) -> Column:
-            return F.pmod(F.hash(F.lit(part), F.substring(part, start + 1, length)), F.lit(settings.buckets))
+            ngram = (F.col(part)[start + offset] for offset in range(length))
+            return F.pmod(F.hash(F.lit(part), *ngram), F.lit(settings.buckets))
 
-        return F.transform(indexes(F.length(part) - (length - 1)), bucket)
+        return F.transform(indexes(F.size(part) - (length - 1)), bucket)
 
-    parts = {"host_bytes": F.concat(F.lit("."), "host", F.lit(".")), "path_bytes": lower_ascii("path")}
+    parts = {"host_chars": F.concat(F.lit("."), "host", F.lit(".")), "path_chars": lower_ascii("path")}
     return (
-        urls.withColumns({name: part.cast("binary") for name, part in parts.items()})
+        urls.withColumns({name: F.split(part, "") for name, part in parts.items()})
         .withColumn("features", F.concat(*(buckets(part, length) for part in parts for length in settings.ngrams)))
         .drop(*parts)
     )
@@ -110,22 +105,34 @@ def _feature_value() -> Column:
     return 1 / F.sqrt(F.greatest(F.size("features"), F.lit(1)))
 
 
-def _probability(model: UrlModel) -> Column:
-    weights = doubles(model.weights)
-    summed = F.aggregate("features", F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-    return 1 / (1 + F.exp(-(summed * _feature_value() + model.weights[-1])))
+def _log_odds(weights: list[float]) -> Column:
+    def summed(table: Column) -> Column:
+        return F.aggregate("features", F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
 
+    return let(doubles(weights), summed) * _feature_value() + weights[-1]
 
-def _sum_per_weight(examples: DataFrame, amount: Column, settings: RegressionSettings) -> dict[int, float]:
-    """For each weight in use, the sum over the examples of an amount times the value of the weight's feature."""
-    value = F.when(F.col("bucket") == settings.buckets, 1.0).otherwise(F.col("value"))
-    return dict(
-        examples.select("features", amount.alias("amount"), _feature_value().alias("value"))
-        .select("amount", "value", F.explode(F.array_append("features", settings.buckets)).alias("bucket"))
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _loss_and_gradient(
+    examples: DataFrame, settings: RegressionSettings, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The penalised log loss and its gradient. The intercept and the loss are summed as two further buckets."""
+    log_odds, blocked, bucket = F.col("log_odds"), F.col("blocked"), F.col("bucket")
+    loss = F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(log_odds, F.lit(0.0)) - blocked * log_odds
+    value = F.when(bucket < settings.buckets, F.col("value")).otherwise(1.0)
+    totals = (
+        examples.withColumns({"log_odds": _log_odds(weights.tolist()), "value": _feature_value()})
+        .withColumn("bucket", F.explode(F.concat("features", F.lit([settings.buckets, settings.buckets + 1]))))
         .groupBy("bucket")
-        .agg(F.sum(F.col("amount") * value))
-        .collect()
+        .agg(F.sum(F.when(bucket > settings.buckets, loss).otherwise((_probability(log_odds) - blocked) * value)))
     )
+    sums = np.zeros(settings.buckets + 2)
+    for number, amount in totals.collect():
+        sums[number] = amount
+    return sums[-1] + settings.penalty * (weights @ weights) / 2, sums[:-1] + settings.penalty * weights
 
 
 def _with_best_rule(urls: DataFrame, rules: DataFrame, max_broadcast_bytes: int) -> DataFrame:

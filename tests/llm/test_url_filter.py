@@ -65,7 +65,7 @@ def test_unseen_urls_are_judged_by_host_and_path(model):
 
 
 def test_training_reaches_the_optimum_that_newtons_method_finds():
-    settings = RegressionSettings(buckets=64, ngrams=(3,), penalty=1.0, iterations=30)
+    settings = RegressionSettings(buckets=64, ngrams=(3,), penalty=1.0)
     labelled = frame(LABELLED, *labelled_urls(range(40)))
     rows = url_filter._with_features(url_filter._with_parts(labelled), settings).collect()
     x = np.array([[*np.bincount(row.features, minlength=64) / len(row.features) ** 0.5, 1] for row in rows])
@@ -73,7 +73,7 @@ def test_training_reaches_the_optimum_that_newtons_method_finds():
     for _ in range(20):
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + np.eye(65), x.T @ (p - y) + weights)
-    assert train_url_model(labelled, settings).weights == pytest.approx(weights, abs=0.02)
+    assert train_url_model(labelled, settings).weights == pytest.approx(weights.tolist(), abs=0.02)
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0], ids=["broadcast", "salted"])
@@ -91,5 +91,5 @@ def test_long_urls_repeated_rows_and_empty_tables(model, rules):
     long_url = (None, "https://a.example/" + "é" * 200_000 + "/casino" * 100_000)
     assert_rows(judge_urls(frame(PAGES, long_url, long_url), model, rules).select("verdict"), [("block",)] * 2)
     assert judge_urls(frame(PAGES), model, rules).isEmpty()
-    untrained = train_url_model(frame(LABELLED), RegressionSettings(iterations=1))
+    untrained = train_url_model(frame(LABELLED))
     assert judge_urls(frame(PAGES, (1, "https://casino.example/")), untrained, rules).first()[-2:] == ("allow", 0.5)
