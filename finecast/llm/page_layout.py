@@ -10,7 +10,7 @@ from html import unescape
 from typing import NamedTuple
 
 # What a branch's own markup says about it.
-PLAIN, ARTICLE, HEADLINE, CHROME = range(4)
+PLAIN, PARAGRAPH, ARTICLE, HEADLINE, CHROME = range(5)
 
 # Kinds of HTML elements.
 _RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "iframe"}
@@ -37,7 +37,7 @@ _CHROME_WORDS = {
     *("ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments"),
     *("complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "masthead", "menu", "modal", "nav"),
     *("navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "share"),
-    *("sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"),
+    *("sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "commentlist", "discussion"),
 }
 _MAX_DEPTH = 512  # as in browsers, deeper elements are laid out beside each other; no text is lost
 
@@ -165,6 +165,8 @@ def _role(tag: str, names: list[str], in_article: bool) -> int:
         return ARTICLE
     if is_named_chrome or (tag in _CHROME and not (tag == "header" and in_article)):
         return CHROME
+    if tag not in _LAYOUT:
+        return PARAGRAPH
     return HEADLINE if tag == "h1" else PLAIN
 
 

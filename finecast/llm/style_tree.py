@@ -12,7 +12,7 @@ markup itself calls a branch a menu, an advert or the like.
 
 import hashlib
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from finecast.llm.corpus import host_of, or_empty, row_key
-from finecast.llm.page_layout import ARTICLE, CHROME, HEADLINE, Layout, read_layout, sibling_keys
+from finecast.llm.page_layout import ARTICLE, CHROME, HEADLINE, PARAGRAPH, Layout, read_layout, sibling_keys
 from finecast.operators.joins import lookup_join
 from finecast.sources.scratch import keeps_only_its_result, materialize
 
@@ -111,6 +111,7 @@ class _Placed(NamedTuple):
     """A branch of a page, with what the tree knows about its node."""
 
     number: int
+    node: int
     parent: int
     role: int
     is_named: bool
@@ -196,8 +197,8 @@ def _prune(tree: list[_Placed], settings: ExtractionSettings) -> list[int]:
     """The branches of a page whose text is no noise.
 
     The core is the branch whose text tells most, on this page and on the site's others. The main branch
-    is the article that holds the core, or else the core. Every branch must come near the core in
-    importance, and one outside the main branch also in how much it tells.
+    is the article that holds the core, or else the nearest container. Every branch must come near the core
+    in importance, and one outside the main branch also in how much it usually tells.
     """
     trust = _trust_in_markup(tree)
     importance = [
@@ -211,8 +212,12 @@ def _prune(tree: list[_Placed], settings: ExtractionSettings) -> list[int]:
         return []
     core = max(candidates, key=lambda i: information[i] * (_ARTICLE_WEIGHT if article[i] else 1))
     main = article[core] or tree[core]
-    in_main = _inherited(tree, lambda branch, above: above or branch is main, False)
+    while main.role in (PARAGRAPH, HEADLINE):
+        main = tree[main.parent]
+    in_main = _inherited(tree, lambda branch, above: above or branch.node == main.node, False)
     composite = _composite_importance(tree, importance, trust)
+    n_alike = Counter(branch.node for branch in tree)
+    enough = settings.min_information * importance[core] * tree[core].mean_chars
 
     def is_content(branch: _Placed) -> bool:
         i, least = branch.number, settings.min_importance * importance[core]
@@ -220,7 +225,7 @@ def _prune(tree: list[_Placed], settings: ExtractionSettings) -> list[int]:
             return branch.role in (ARTICLE, HEADLINE) or max(importance[i], composite[i]) >= least
         if min(importance[i], composite[i]) < least:
             return False
-        tells_enough = information[i] >= settings.min_information * information[core]
+        tells_enough = importance[i] * branch.mean_chars / n_alike[branch.node] >= enough
         if main.role == ARTICLE:
             return branch.role == HEADLINE or bool(tells_enough and article[i] and article[i].parent == main.parent)
         # Bare siblings may be the paragraphs of one text, unless enough pages show that this one is always slight.

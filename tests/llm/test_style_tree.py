@@ -57,6 +57,17 @@ def test_cells_of_a_layout_table_are_told_apart_by_their_place():
     assert texts_of(*pages) == [prose(seed, 25) for seed in range(3)]
 
 
+def test_named_paragraphs_and_sections_stay_together_and_unnamed_comments_go():
+    def page(seed, n_words):
+        blocks = [prose(seed, n_words, line_words=1000), f"Short {prose(seed + 10, 1)}", prose(seed + 20, 2)]
+        first, second, third = (f"<p class=t>{block}</p>" for block in blocks)
+        comments = "".join(f"<div class=r>{prose(100 * seed + n + 50, 30)}</div>" for n in range(4))
+        return blocks, f"<div class=s>{first}{second}</div><div class=s>{third}</div><div class=u>{comments}</div>"
+
+    wanted, pages = zip(*(page(seed, n_words) for seed, n_words in enumerate((400, 300, 500, 40))))
+    assert texts_of(*(("http://a.example/", each) for each in pages)) == list(map("\n".join, wanted))
+
+
 def test_importances_are_entropies_over_the_pages():
     branches = frame(
         "node long, style long, texts array<struct<value: long, chars: long>>",
