@@ -7,14 +7,14 @@ cannot veto it. Everything here is a DataFrame expression.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import ratio
-from finecast.llm.corpus import doubles, indexes, or_empty, words_of
+from finecast.llm.corpus import doubles, indexes, let, or_empty, words_of
 from finecast.sources.scratch import materialize, scratch_block
 
 ABSTAIN, GOOD, BAD = 0, 1, 2
@@ -153,14 +153,14 @@ def text_signals(documents: DataFrame) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
     def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count("skeleton", F.lit(pattern))
 
     counts = {
         "n_words": F.size(words),
         "word_chars": F.col("word_chars"),
         "n_symbols": occurrences("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("phrases")),
+        "n_repeat_words": _words_in_repeats(words, F.col("windows")),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_letters": F.col("word_chars") - occurrences(r"[\P{IsAlphabetic}&&\S]"),
@@ -169,23 +169,41 @@ def text_signals(documents: DataFrame) -> DataFrame:
         "n_exclamations": occurrences("!"),
         "n_sentences": occurrences(r"[.!?](?!\S)"),
     }
-    # Sorted, equal 3-word windows are neighbours.
-    phrases = F.transform(
-        indexes(F.size(words) - 2),
-        lambda i: F.struct(F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("phrase"), i.alias("start")),
-    )
+
+    def hash_and_start(i: Column) -> Column:
+        return F.coalesce(F.shiftleft(F.hash(words[i], words[i + 1], words[i + 2]).cast("long"), 32) + i, F.lit(0))
+
+    derived = {
+        "word_chars": F.length(F.concat_ws("", words)),
+        # Runs of plain lower-case words are most of a text, and no pattern above tells them from one letter.
+        "skeleton": F.regexp_replace(text, "[a-z][a-z ]*[a-z]", "a"),
+        # Plain numbers sort many times faster than phrases.
+        "windows": F.sort_array(F.transform(indexes(F.size(words) - 2), hash_and_start)),
+    }
     return (
         documents.select("doc_id", or_empty("text").alias("text"))
         .withColumns({"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))})
-        .withColumns({"phrases": F.sort_array(phrases), "word_chars": F.length(F.concat_ws("", words))})
+        .withColumns(derived)
         .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
-def _words_in_repeats(sorted_phrases: Column) -> Column:
-    def is_repeated(each: Column, i: Column) -> Column:
-        before, after = (F.get(sorted_phrases, i + step)["phrase"] for step in (-1, 1))
-        return (each["phrase"] == before) | (each["phrase"] == after)
+def _words_in_repeats(words: Column, windows: Column) -> Column:
+    """Count the words of repeated 3-word windows. Those whose hash repeats are compared by their words."""
+
+    def spell(window: Column) -> Column:
+        i = window.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("phrase"), i.alias("start"))
 
-    starts = F.filter(sorted_phrases, is_repeated)["start"]
+    suspects = F.sort_array(F.transform(_repeated(windows, lambda window: F.shiftright(window, 32)), spell))
+    starts = let(suspects, lambda phrases: _repeated(phrases, lambda each: each["phrase"])["start"])
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+
+
+def _repeated(ascending: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their key with a neighbour."""
+
+    def is_repeated(each: Column, i: Column) -> Column:
+        return (key(each) == key(F.get(ascending, i - 1))) | (key(each) == key(F.get(ascending, i + 1)))
+
+    return F.filter(ascending, is_repeated)
