@@ -1,6 +1,6 @@
 """Adding up one array of fixed size from each of many tasks, such as their gradients.
 
-The arrays travel through a shuffle in blocks, so that no task and no driver holds more than one of them.
+The arrays travel through a shuffle in blocks, so that no process ever holds more than one of them.
 """
 
 from collections.abc import Iterator
