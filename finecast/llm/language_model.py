@@ -29,6 +29,7 @@ END = b""  # the token that closes every text; no word is empty
 SMOOTHING = 0.5
 
 _ENDING_BYTES = 2
+_LEVELS_PER_DOUBLING = 8
 _TOKENS_PER_STEP = 1 << 15
 _SCORES_SCHEMA = (
     "n_tokens long, n_known long, log_counts double, log_rest double, rare array<struct<token: binary, times: long>>"
@@ -216,7 +217,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    top = counts.orderBy(F.desc("count"), "token").limit(limit).toArrow()
+    """The top of the counts. A coarse histogram rules out the rest first, or every partition would send its own top."""
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    lowest, n_above = 0, 0
+    for lowest, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (n_above := n_above + size) >= limit:
+            break
+    top = counts.where(level >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
     return top.cast(pa.schema({"token": pa.binary(), "count": pa.int64()}))
 
 
