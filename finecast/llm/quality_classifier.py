@@ -169,9 +169,8 @@ def _train_round(examples: DataFrame, n_shards: int, model: QualityModel, round_
         flat = np.concatenate([*(array.ravel() for array in local[:3]), [1.0]])
         return pa.Table.from_batches([as_blocks(flat * shard.num_rows)])
 
-    shards = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
-    improved = shards.repartitionById(n_shards, F.col("shard").cast("int")).groupBy("shard")
-    sums = sum_blocks(improved.applyInArrow(improve, BLOCKS_SCHEMA))
+    shards = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int"))
+    sums = sum_blocks(shards.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(improve, BLOCKS_SCHEMA))
     start.unpersist()
     parts = np.split((sums[:-1] / sums[-1]).astype(np.float32), np.cumsum([array.size for array in model[:2]]))
     return QualityModel(*(part.reshape(array.shape) for part, array in zip(parts, model)), settings)
