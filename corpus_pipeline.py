@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from finecast.llm.corpus import read_table
 from finecast.llm.decontamination import drop_contaminated
-from finecast.llm.line_templates import remove_recurring_lines
+from finecast.llm.line_templates import TemplateSettings, remove_recurring_lines
 from finecast.llm.near_duplicates import drop_near_duplicates
 from finecast.llm.quality_classifier import keep_quality
 from finecast.llm.queries import quality_model, standard_mix
@@ -24,8 +24,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, drop the documents that had no others, and bring ``n_chars`` up to date."""
-    cleaned = remove_recurring_lines(docs)
+    """Remove recurring lines, drop the documents that had no others, and bring ``n_chars`` up to date.
+
+    Here a passage needs as many documents as any other line. Most passages in just two or three belong
+    to near copies, and cutting them out would leave scraps that the next stage could not recognise.
+    """
+    settings = TemplateSettings()
+    cleaned = remove_recurring_lines(docs, settings._replace(min_passage_documents=settings.min_documents))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

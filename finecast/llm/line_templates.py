@@ -28,6 +28,8 @@ class TemplateSettings(NamedTuple):
     """When lines share a template, and when a template recurs."""
 
     min_documents: int = 5
+    passage_tokens: int = 50  # a line of more tokens is a passage, which no two documents share by chance
+    min_passage_documents: int = 2
     leading_tokens: int = 2
     max_fields: int = 12  # the further tokens of a longer line are spread evenly over this many fields
     min_similarity: float = 0.6  # the share of its fields that a line must have in common with its template
@@ -85,16 +87,18 @@ def _lines_to_remove(documents: DataFrame, settings: TemplateSettings) -> DataFr
     frequent = lines.groupBy("variant").agg(F.count("*").alias("n_lines")).where(f"n_lines >= {settings.min_documents}")
     templates = _generalize(lines, settings).unionByName(frequent, allowMissingColumns=True)
     templated = materialize(
-        lookup_join(lines.select(*_LINE, "doc_id", "variant"), templates, "variant", "n_lines", _LINE).select(
-            *_LINE, "doc_id", "constants", F.coalesce("template", "variant").alias("template")
+        lookup_join(lines.drop("leaf", "fields"), templates, "variant", "n_lines", _LINE).select(
+            *_LINE, "doc_id", "is_passage", "constants", F.coalesce("template", "variant").alias("template")
         )
     )
+    needed = F.when(F.col("is_passage"), settings.min_passage_documents).otherwise(settings.min_documents)
     recurring = (
-        templated.select("template", "doc_id")
+        templated.select("template", "is_passage", "doc_id")
         .distinct()
-        .groupBy("template")
+        .groupBy("template", "is_passage")
         .agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n_documents") >= settings.min_documents)
+        .where(F.col("n_documents") >= needed)
+        .drop("is_passage")
     )
     spared = F.lit(settings.keep_first) & F.isnotnull("doc_id") & (F.col("doc_id") == F.col("first_id"))
     return (
@@ -128,6 +132,7 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
             "doc_id",
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading)).alias("leaf"),
             F.xxhash64(tokens).alias("variant"),
+            (F.size(tokens) > settings.passage_tokens).alias("is_passage"),
             F.slice(F.array(*fields), 1, n_fields).alias("fields"),
         )
     )

@@ -35,7 +35,8 @@ def cleaned_in_memory(texts: dict[int, str], settings: TemplateSettings) -> dict
         holders[template(leaf, fields)].add(doc_id)
     for doc_id, line, leaf, fields in lines:
         ids = holders[template(leaf, fields)]
-        if leaf == (0,) or len(ids) < settings.min_documents or doc_id == min(ids):
+        needed = settings.min_passage_documents if leaf[0] > settings.passage_tokens else settings.min_documents
+        if leaf == (0,) or len(ids) < needed or doc_id == min(ids):
             kept[doc_id].append(line)
     return {doc_id: "\n".join(kept[doc_id]) for doc_id in texts}
 
@@ -61,6 +62,12 @@ def test_lines_that_share_only_their_start_or_their_shape_stay():
     assert_rows(remove_recurring_lines(documents(texts)), enumerate(texts))
 
 
+def test_a_passage_recurs_in_two_documents_and_a_shorter_line_does_not():
+    passage, shorter, own = (prose(seed, n_words, line_words=100) for seed, n_words in enumerate([51, 50, 60]))
+    texts = [f"{passage}\n{shorter}", f"Intro\n{passage}\n{shorter}", f"{own}\n{own}"]
+    assert_rows(remove_recurring_lines(documents(texts)), enumerate([texts[0], f"Intro\n{shorter}", texts[2]]))
+
+
 def test_long_lines_are_compared_to_their_end():
     line, other_end = prose(1, 40_000, line_words=10**6), range(20_000, 40_000)
     texts = [*(edited(line, [39_000], name) for name in NAMES), edited(line, other_end)]
