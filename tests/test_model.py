@@ -184,6 +184,14 @@ def test_contributions_add_up_to_the_log_odds_and_name_the_planted_cause(trained
         assert f" {row.chargeback_probability:.0%} probability" in row.attribution
 
 
+def test_explaining_each_cell_once_equals_explaining_every_row(trained):
+    model, rows = RiskModel.load(trained.require(frames.MODEL_FOLDER)), training_frame()
+    by_cell, by_row = model.explain_by_cell(rows, ["line_id"]), model.explain(rows)
+    assert by_cell.dtypes == by_row.dtypes
+    assert_rows(by_cell, by_row.collect())
+    assert model.explain_by_cell(rows.limit(0), ["line_id"]).isEmpty()
+
+
 def test_the_planted_cause_is_by_far_the_most_important(trained):
     model = RiskModel.load(trained.require(frames.MODEL_FOLDER))
     importances = column(model.rank_features(trained.read(frames.TRAINING_CONTRIBUTIONS)), "importance", "feature")
