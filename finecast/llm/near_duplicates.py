@@ -23,7 +23,7 @@ from finecast.llm import tokens
 from finecast.llm.components import connected_components
 from finecast.llm.jaccard import confirm_links
 from finecast.llm.minhash import CirculantMinHash, set_digest, shingle_sets
-from finecast.operators.joins import lookup_join
+from finecast.operators.joins import lookup_join, splittable_join
 from finecast.sources.scratch import keeps_only_its_result, materialize
 
 _SIGNED_SCHEMA = "doc_id long, n_shingles long, digest binary, buckets array<long>"
@@ -55,22 +55,21 @@ def near_duplicate_components(
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(texts.mapInArrow(_signer(settings), _SIGNED_SCHEMA))
-    linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
-    nodes = materialize(
-        signed.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"))
-    )
+    nodes = materialize(signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")))
+    ties = materialize(_ties_within_documents(signed, nodes))
     members = _shared_buckets(signed, nodes, settings)
     candidates = texts.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node")
-    sets = materialize(candidates.select("node", _shingles(settings).alias("shingles")))
+    shingled = materialize(candidates.distinct().select("node", _shingles(settings).alias("shingles")))
+    sets = shingled.where(F.size("shingles") > 0)
 
     def confirm(groups: DataFrame) -> DataFrame:
         return confirm_links(materialize(groups), sets, settings.min_percent, settings.block_weight)
 
-    stars = connected_components(confirm(_followers_and_leaders(members)))
-    stars = connected_components(stars.union(confirm(_unsettled(members, stars, sets, settings))))
+    stars = connected_components(ties.union(confirm(_followers_and_leaders(members))))
+    stars = connected_components(stars.union(confirm(_unsettled(members, stars, sets, ties, settings))))
 
     components = nodes.join(stars, "node", "left")
-    component_id = F.when(linkable, F.coalesce("parent", "node")).otherwise(F.col("doc_id"))
+    component_id = F.when(F.isnotnull("doc_id"), F.coalesce("parent", "node"))
     return lookup_join(signed.drop("buckets"), components, "digest", "n_copies", ["doc_id"]).select(
         "doc_id",
         "n_shingles",
@@ -115,6 +114,14 @@ def _shingles(settings: NearDuplicateSettings) -> Column:
     return shingles("text")
 
 
+def _ties_within_documents(signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (node, parent) from each id that has several different sets to the nodes of those sets."""
+    version = F.xxhash64("digest")
+    varied = signed.groupBy("doc_id").agg((F.min(version) < F.max(version)).alias("varies")).where("varies")
+    versions = signed.select("doc_id", "digest").distinct().join(varied, "doc_id", "left_semi")
+    return splittable_join(versions, nodes, ["digest"]).selectExpr("doc_id AS node", "node AS parent")
+
+
 @keeps_only_its_result
 def _shared_buckets(signed: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The (bucket, node, n_shingles, n_copies) of every bucket with more than one node."""
@@ -124,6 +131,7 @@ def _shared_buckets(signed: DataFrame, nodes: DataFrame, settings: NearDuplicate
         signed.where(can_differ)
         .withColumnRenamed("doc_id", "node")
         .join(nodes, ["node", "digest"])
+        .distinct()
         .select(F.explode("buckets").alias("bucket"), "node", "n_shingles", "n_copies")
     )
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n_nodes")).where(F.col("n_nodes") > 1)
@@ -151,7 +159,9 @@ def _followers_and_leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, stars: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _unsettled(
+    members: DataFrame, stars: DataFrame, sets: DataFrame, ties: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
     """The nodes of the buckets that span several components, grouped by each bucket's largest component.
 
     All are targets, and those outside that component are probes. The buckets of one family of texts
@@ -175,7 +185,9 @@ def _unsettled(members: DataFrame, stars: DataFrame, sets: DataFrame, settings:
         .select("group", "node", "n_shingles", (F.col("component") != F.col("group")).alias("is_probe"))
         .distinct()
     )
-    alone = _too_original(sets.join(grouped, "node", "left_semi"), settings.min_percent)
+    original = _too_original(sets.join(grouped, "node", "left_semi"), settings.min_percent)
+    # That proof holds only for a node with one set.
+    alone = original.join(ties, "node", "left_anti")
     return grouped.join(alone, "node", "left_anti").withColumn("is_target", F.lit(True))
 
 

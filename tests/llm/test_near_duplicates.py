@@ -77,6 +77,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns():
     assert_rows(kept, rows.collect()[: len(staying)])
 
 
+def test_any_text_of_a_repeated_id_links_the_whole_document():
+    copied, other, passage = prose(1, 100), prose(2, 100), prose(3, 100)
+    joined = [(1, copied), (2, copied), (2, other), (2, None), (3, other)]
+    # These share buckets and all have an empty text, and neither makes them similar.
+    apart = [(n, text) for n in range(10, 14) for text in ("", f"{passage} {prose(n, 20)}")]
+    found = near_duplicate_components(frame(DOCUMENTS, *joined, *apart, *[(20, prose(4, 100))] * 50))
+    wanted = [*((n, 1) for n, _ in joined), *((n, n) for n, _ in apart), *[(20, 20)] * 50]
+    assert_rows(found.select("doc_id", "component_id"), wanted)
+
+
 def test_a_row_without_an_id_and_an_empty_table():
     assert_rows(near_duplicate_components(frame(DOCUMENTS, (None, "a b"))), [(None, 1, None, False)])
     assert near_duplicate_components(documents([])).isEmpty()
