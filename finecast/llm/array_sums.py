@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 BLOCKS_SCHEMA = "block int, numbers binary"
 
@@ -21,7 +21,22 @@ def as_blocks(array: np.ndarray) -> pa.RecordBatch:
 
 def sum_blocks(blocks: DataFrame) -> np.ndarray:
     """The sum of all the arrays whose blocks a frame holds; empty if it holds none."""
-    sums = blocks.repartition("block").mapInArrow(_add_up, BLOCKS_SCHEMA).collect()
+    return _joined(_summed(blocks).collect())
+
+
+def sum_large_blocks(blocks: DataFrame) -> np.ndarray:
+    """Like ``sum_blocks``, but the shuffles behind the sum are released at once, so that they do not pile up."""
+    summed = _summed(blocks).rdd
+    sums = summed.collect()
+    summed.cleanShuffleDependencies(blocking=True)
+    return _joined(sums)
+
+
+def _summed(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("block").mapInArrow(_add_up, BLOCKS_SCHEMA)
+
+
+def _joined(sums: list[Row]) -> np.ndarray:
     return np.frombuffer(b"".join(row.numbers for row in sorted(sums)), np.float32)
 
 

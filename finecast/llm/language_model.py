@@ -1,39 +1,41 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-    P(token | history) = P(class | history) * P(slot | class, history) * P(token | slot)
+    P(token | history) = P(class | history) * P(subclass | class, history) * ... * P(token | subclass, history)
 
-Each of the most frequent tokens has a slot of its own. All others share slots by their endings, and
-within a slot go by their smoothed counts. The first two factors are softmaxes over hashed n-gram and
-skip features of the history, on top of the unigram model, to which they reduce when all weights are 0.
+Tokens are ranked by their slots, which group them by their endings, and then by their counts. A class is a range
+of ranks, and is divided again and again until every training token stands alone. Each factor is a softmax over
+hashed n-gram and skip features of the whole words before the token, and the slot of the last one, on top of the
+unigram model, to which it reduces when all weights are 0.
 
-The counts of the tokens grow with the corpus and stay a distributed table. Only what has a fixed size
-is broadcast: the weights, and the counts of the most frequent tokens.
+The counts and ranks of the tokens grow with the corpus and stay a distributed table, in which the rare ones
+are looked up. What is broadcast is the weights, the most frequent tokens, and how many tokens have each count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finecast.llm import tokens
-from finecast.llm.array_sums import BLOCKS_SCHEMA, as_blocks, sum_blocks
+from finecast.llm.array_sums import BLOCKS_SCHEMA, as_blocks, sum_large_blocks
 from finecast.operators.joins import lookup_join
-from finecast.sources.scratch import keeps_only_its_result, materialize
+from finecast.sources.scratch import keeps_only_its_result, materialize, scratch_block
 
 END = b""  # the token that closes every text; no word is empty
 SMOOTHING = 0.5
 
 _ENDING_BYTES = 2
 _LEVELS_PER_DOUBLING = 8
-_TOKENS_PER_STEP = 1 << 15
-_SCORES_SCHEMA = (
-    "n_tokens long, n_known long, log_counts double, log_rest double, rare array<struct<token: binary, times: long>>"
-)
+_LISTED_LEVELS = 3  # classes, slots and bands of counts; below these, ranges are divided evenly
+_PLACE_BITS = 33  # monotonically_increasing_id keeps the partition above this many bits
+_TOKENS_PER_STEP = 1 << 13
+_RARE_SCHEMA = "rare array<struct<token: binary, history: binary>>"
+_SCORES_SCHEMA = f"n_tokens long, n_known long, log_counts double, score double, {_RARE_SCHEMA}"
 
 
 class LanguageModelSettings(NamedTuple):
@@ -41,8 +43,8 @@ class LanguageModelSettings(NamedTuple):
 
     # Each feature lists how far back its tokens lie: the bigram, the trigram and two skips.
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    classes: int = 16  # and as many slots in each class
-    table_rows: int = 1 << 16
+    classes: int = 16  # and as many parts of each class, of each part, and so on
+    table_rows: int = 1 << 18
     rounds: int = 4  # each learns from its own share of the texts; together they see every text once
     learning_rate: float = 0.7
     damping: float = 3.0  # keeps the weights of rare features small
@@ -50,26 +52,60 @@ class LanguageModelSettings(NamedTuple):
 
 
 class Slots(NamedTuple):
-    """Which slot a token has, and how many training tokens each slot stands for."""
+    """The first grouping of the tokens. Half of the slots of each class are shared."""
 
     owners: pa.Array  # the tokens that have a slot of their own, most frequent first
-    masses: np.ndarray  # the sum of the smoothed counts in each slot, room for unseen tokens included
+    classes: int
+
+    @property
+    def is_shared(self) -> np.ndarray:
+        """For each slot, whether tokens get it by their endings."""
+        return np.arange(self.classes**2).reshape(self.classes, -1).T.ravel() >= self.classes**2 // 2
 
     def of(self, vocabulary: pa.Array) -> np.ndarray:
-        """The slot of each token. The upper half of the slots is shared."""
-        n_shared = len(self.masses) - len(self.masses) // 2
-        endings = tokens.hash_words(pc.binary_slice(vocabulary, -_ENDING_BYTES)) % np.uint64(n_shared)
+        """The slot of each token. Slots are dealt to the classes in turn, so each has frequent and rare tokens."""
+        n_own = self.classes**2 // 2
+        endings = tokens.hash_words(pc.binary_slice(vocabulary, -_ENDING_BYTES)) % np.uint64(self.classes**2 - n_own)
         own = pc.index_in(vocabulary, self.owners).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, len(self.masses) // 2 + endings.astype(np.intp))
+        members, classes = np.divmod(np.where(own >= 0, own, n_own + endings.astype(np.intp)), self.classes)
+        return classes * self.classes + members
+
+
+class Classes(NamedTuple):
+    """The ranges of ranks that make the classes, and how many training tokens any range stands for."""
+
+    slots: Slots
+    bounds: np.ndarray  # band i has the ranks from bounds[i] up to bounds[i + 1]
+    steps: np.ndarray  # the ranks at which the slot or the count changes
+    masses: np.ndarray  # the sum of the smoothed counts before each step
+
+    def unseen_ranks(self, vocabulary: pa.Array) -> np.ndarray:
+        """The ranks for tokens that training has not seen: the last rank of each shared slot is kept for them."""
+        return self.bounds[(self.slots.of(vocabulary) + 1) * self.slots.classes] - 1
+
+    def divide(self, low: np.ndarray, high: np.ndarray, level: int) -> np.ndarray:
+        """For each of some ranges of one level, the edges of its parts."""
+        n_parts = self.slots.classes
+        if level < _LISTED_LEVELS:
+            bounds = self.bounds[:: n_parts ** (_LISTED_LEVELS - 1 - level)]
+            numbers = np.searchsorted(bounds[::n_parts], low, side="right") - 1
+            return bounds[numbers[:, None] * n_parts + np.arange(n_parts + 1)]
+        return low[:, None] + (high - low)[:, None] * np.arange(n_parts + 1) // n_parts
+
+    def logits(self, edges: np.ndarray) -> np.ndarray:
+        """For each row of ascending ranks, the log of the unigram model's share between each two of them."""
+        masses = np.diff(np.interp(edges, self.steps, self.masses))
+        with np.errstate(divide="ignore"):
+            return np.log((masses / masses.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
 class LanguageModel(NamedTuple):
-    """The counts of all training tokens, and the weights of the two softmaxes."""
+    """The counts of all training tokens, and the weights of the softmaxes."""
 
-    counts: DataFrame  # token (binary), count
+    counts: DataFrame  # token (binary), count, slot, rank
     n_tokens: int
     n_distinct: int
-    slots: Slots
+    classes: Classes
     weights: np.ndarray
     settings: LanguageModelSettings
 
@@ -82,19 +118,25 @@ def train_language_model(texts: DataFrame, settings: LanguageModelSettings = Lan
     likelihood on their texts; the gradients are summed in a shuffle, and each weight moves by its
     gradient over the curvature that it has met so far.
     """
-    texts = texts.select("text")
-    counted = texts.mapInArrow(_count_tokens, "token binary, count long")
+    counted = texts.select("text").mapInArrow(_count_tokens, "token binary, count long")
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
-    slots, n_tokens, n_distinct = _measure_slots(counts, settings)
+    slots = Slots(_most_frequent(counts, settings.classes**2 // 2)["token"].combine_chunks(), settings.classes)
+    counts = _with_ranks(counts, slots)
+    classes, n_tokens, n_distinct = _measure_classes(counts, slots)
+    frequent = _most_frequent(counts, settings.broadcast_tokens)
+    texts = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(settings.rounds)).alias("share"))
 
     weights = np.zeros((settings.table_rows, settings.classes), np.float32)
     curvature = np.full_like(weights, settings.damping)
-    for share in range(settings.rounds):
-        in_round = F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == share
-        observed, expected = _feature_counts(texts.where(in_round), slots, weights, settings)
-        curvature += (observed + expected) / 2
-        weights = weights + settings.learning_rate * (observed - expected) / curvature
-    return LanguageModel(counts, n_tokens, n_distinct, slots, weights, settings)
+    with scratch_block():
+        rare = _rank_rare_tokens(texts, counts, frequent, slots, settings)
+        for share in range(settings.rounds):
+            in_share = F.col("share") == share
+            softmax = _FactoredSoftmax(classes, weights, settings)
+            observed, expected = _feature_counts(texts.where(in_share), rare.where(in_share), frequent, softmax)
+            curvature += (observed + expected) / 2
+            weights = weights + settings.learning_rate * (observed - expected) / curvature
+    return LanguageModel(counts, n_tokens, n_distinct, classes, weights, settings)
 
 
 @keeps_only_its_result
@@ -106,15 +148,17 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     has the end as its only token. Each row is scored by itself, whatever its id.
     """
     frequent = _most_frequent(model.counts, model.settings.broadcast_tokens)
-    shipped = documents.sparkSession.sparkContext.broadcast((tuple(model.slots), model.weights, frequent))
-    settings = model.settings
+    softmax = _FactoredSoftmax(model.classes, model.weights, model.settings)
+    shipped = documents.sparkSession.sparkContext.broadcast((softmax, frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, weights, known = shipped.value
-        softmax = _FactoredSoftmax(Slots(*slots), weights, settings)
-        for batch in batches:
-            for piece in tokens.pieces(batch["text"]):
-                yield _score_piece(batch[piece], softmax, known)
+        return (_score_piece(rows, *shipped.value) for rows in _pieces(batches))
+
+    @F.arrow_udf("double")
+    def score_token(words: pa.Array, ranks: pa.Array, histories: pa.Array) -> pa.Array:
+        predictor = shipped.value[0]
+        ranks = pc.coalesce(ranks, pa.array(predictor.classes.unseen_ranks(words))).to_numpy()
+        return pa.array(predictor.scores(ranks, _unpack(histories, predictor.settings)))
 
     texts = documents.select("doc_id", "text")
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES_SCHEMA)])
@@ -122,24 +166,27 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     rare = scored.select("row", F.inline("rare"))
     asked_for = rare.groupBy("token").agg(F.count("*").alias("n_rows")).join(model.counts, "token", "left")
-    # The tasks scored every rare token as unseen. This is what the seen ones gain.
-    gain = F.col("times") * F.log10(F.col("count") / SMOOTHING + 1)
-    gains = (
+    # The tasks left out every rare token. This is what those add.
+    rest = (
         lookup_join(rare, asked_for, "token", "n_rows", ["row"])
-        .where(F.isnotnull("count"))
+        .select("row", "count", score_token("token", "rank", "history").alias("score"))
         .groupBy("row")
-        .agg(F.sum("times").alias("n_rare_known"), F.sum(gain).alias("gain"))
+        .agg(
+            F.count("count").alias("n_rare_known"),
+            F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
+            F.sum("score").alias("rare_score"),
+        )
     )
-    log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
+    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
     log_total = float(np.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1)))
     return (
-        scored.join(gains, "row", "left")
+        scored.join(rest, "row", "left")
         .select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_rest")).alias("score"),
+            (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
         )
         .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     )
@@ -160,62 +207,132 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     )
 
 
-def _tokenize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
-    return (_tokenize(batch["text"][piece]) for batch in batches for piece in tokens.pieces(batch["text"]))
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[piece] for batch in batches for piece in tokens.pieces(batch["text"]))
+
+
+class _Occurrences(NamedTuple):
+    """The frequent tokens of some texts, one text after the other, and for each text a list of its rare ones."""
+
+    known: pa.Table  # count, rank
+    histories: np.ndarray  # token x the hashes of the words before it, nearest first
+    bounds: np.ndarray
+    rare: pa.ListArray
+
+
+def _depth(settings: LanguageModelSettings) -> int:
+    return max(map(max, settings.features))
+
+
+def _occurrences(texts: pa.Array, frequent: pa.Table, slots: Slots, settings: LanguageModelSettings) -> _Occurrences:
+    vocabulary, codes, bounds = _tokenize(texts)
+    entries = pc.index_in(vocabulary, frequent["token"]).fill_null(-1).to_numpy()[codes]
+    # The remainder of a word's hash tells its slot, or is 0 for a start mark.
+    modulus = settings.classes**2 + 1
+    quotients = (tokens.hash_words(vocabulary) % np.uint64(2**32 // modulus)).astype(np.int64)
+    hashes, places = (quotients * modulus + slots.of(vocabulary) + 1).astype(np.uint32)[codes], tokens.places(bounds)
+    # Every text is preceded by start marks, so that no history reaches into another text.
+    before = [np.where(places >= back, np.roll(hashes, back), 0) for back in range(1, _depth(settings) + 1)]
+    histories, is_rare = np.column_stack(before), entries < 0
+    rare = pa.StructArray.from_arrays(
+        [vocabulary.take(codes[is_rare]), _pack(histories[is_rare])], ["token", "history"]
+    )
+    rare_bounds = tokens.bounds_of(is_rare)[bounds]
+    known = frequent.select(["count", "rank"]).take(entries[~is_rare])
+    return _Occurrences(known, histories[~is_rare], bounds - rare_bounds, pa.ListArray.from_arrays(rare_bounds, rare))
+
+
+def _pack(histories: np.ndarray) -> pa.Array:
+    packed = pa.binary(histories.shape[1] * histories.itemsize)
+    return pa.Array.from_buffers(packed, len(histories), [None, pa.py_buffer(histories.tobytes())]).cast(pa.binary())
+
+
+def _unpack(histories: pa.Array, settings: LanguageModelSettings) -> np.ndarray:
+    return tokens.spelling(histories)[1].view(np.uint32).reshape(-1, _depth(settings))
 
 
 class _Prediction(NamedTuple):
-    """One of the two softmaxes for a run of tokens."""
+    """One of the softmaxes for some of the tokens."""
 
-    run: slice
-    rows: list[np.ndarray]  # for each feature, the row of weights that each token's history hashes to
+    places: np.ndarray
+    rows: np.ndarray  # for each feature, the row of weights that each token's history hashes to
     probabilities: np.ndarray  # token x outcome
     outcomes: np.ndarray
 
 
 class _FactoredSoftmax:
-    """Predicts the class of each token, and its slot within that class, from the slots of the tokens before it."""
-
-    def __init__(self, slots: Slots, weights: np.ndarray, settings: LanguageModelSettings):
-        self.slots, self.weights, self.settings = slots, weights, settings
-        # Slot s lies in class s % classes, so that every class has frequent and rare tokens.
-        masses = slots.masses.reshape(settings.classes, settings.classes).T
-        with np.errstate(divide="ignore"):
-            self.class_logits = np.log(masses.sum(axis=1, keepdims=True).T / masses.sum()).astype(np.float32)
-            self.slot_logits = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    def predict(self, slots: np.ndarray, bounds: np.ndarray) -> Iterator[_Prediction]:
-        """Both predictions for every token, in runs whose working arrays stay small."""
-        depth = max(map(max, self.settings.features))
-        # Every text is preceded by start marks, so that no history reaches into another text.
-        marked = np.insert(slots, np.repeat(bounds[:-1], depth), len(self.slots.masses))
-        places = np.flatnonzero(marked < len(self.slots.masses))
-        n_rows = np.uint64(len(self.weights) - self.settings.classes)
-        for start in range(0, len(slots), _TOKENS_PER_STEP):
-            run = slice(start, start + _TOKENS_PER_STEP)
-            histories = [
-                tokens.mix(*(marked[places[run] - back] for back in feature), number)
-                for number, feature in enumerate(self.settings.features)
-            ]
-            firsts = [(history % n_rows).astype(np.intp) for history in histories]
-            members, classes = np.divmod(slots[run], self.settings.classes)
-            # A history owns the row that it hashes to, for the class, and the next ones, for each class's slots.
-            yield self._softmax(run, firsts, self.class_logits.repeat(len(classes), axis=0), classes)
-            yield self._softmax(run, [row + 1 + classes for row in firsts], self.slot_logits.take(classes, 0), members)
-
-    def _softmax(self, run: slice, rows: list[np.ndarray], logits: np.ndarray, outcomes: np.ndarray) -> _Prediction:
+    """Predicts the class of each token, then ever smaller parts of it down to the token, from the words before it."""
+
+    def __init__(self, classes: Classes, weights: np.ndarray, settings: LanguageModelSettings):
+        self.classes, self.weights, self.settings = classes, weights, settings
+
+    def predict(self, ranks: np.ndarray, histories: np.ndarray) -> Iterator[_Prediction]:
+        """All predictions for every token, in runs whose working arrays stay small."""
+        n_parts = self.settings.classes
+        for start in range(0, len(ranks), _TOKENS_PER_STEP):
+            # In order of rank, the tokens of one range lie side by side at every level.
+            places = start + np.argsort(ranks[start : start + _TOKENS_PER_STEP])
+            before = histories[places].T
+            features = [[before[back - 1] for back in feature] for feature in self.settings.features]
+            # The slot of the last word tells something even where that word is new.
+            features.append([before[0] % (n_parts**2 + 1)])
+            keys = np.array([tokens.mix(*words, number) for number, words in enumerate(features)])
+            low, high, level = self.classes.bounds[:1], self.classes.bounds[-1:], 0
+            while len(places):
+                edges = self.classes.divide(low, high, level)
+                lows, highs = edges[:, :-1].ravel(), edges[:, 1:].ravel()
+                chosen = np.searchsorted(highs, ranks[places], side="right")
+                ranges, parts = np.divmod(chosen, n_parts)
+                salts = tokens.mix(low, level) | np.uint64(1)
+                yield self._softmax(places, keys * salts[ranges], self.classes.logits(edges).take(ranges, 0), parts)
+                goes_on = (highs - lows)[chosen] > 1
+                places, keys, chosen = places[goes_on], keys.compress(goes_on, axis=1), chosen[goes_on]
+                chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+                low, high, level = lows[chosen], highs[chosen], level + 1
+
+    def scores(self, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
+        """The log10 probability of every token."""
+        likelihoods = np.ones(len(ranks))
+        for places, _, probabilities, outcomes in self.predict(ranks, histories):
+            likelihoods[places] *= probabilities[np.arange(len(outcomes)), outcomes]
+        return np.log10(likelihoods)
+
+    def _softmax(self, places: np.ndarray, keys: np.ndarray, logits: np.ndarray, parts: np.ndarray) -> _Prediction:
+        half = np.uint64(32)
+        rows = ((keys >> half) * np.uint64(len(self.weights)) >> half).astype(np.intp)
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
         np.exp(logits, out=logits)
         logits /= np.einsum("ij->i", logits)[:, None]
-        return _Prediction(run, rows, logits, outcomes)
+        return _Prediction(places, rows, logits, parts)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for text in _tokenize_all(batches):
+    for rows in _pieces(batches):
+        text = _tokenize(rows["text"])
         yield pa.record_batch({"token": text.vocabulary, "count": np.bincount(text.codes)})
 
 
+@keeps_only_its_result
+def _with_ranks(counts: DataFrame, slots: Slots) -> DataFrame:
+    """Give every token its slot and its rank. Sorted partitions number their own rows, and are then lined up."""
+
+    @F.arrow_udf("int")
+    def slot_of(vocabulary: pa.Array) -> pa.Array:
+        return pa.array(slots.of(vocabulary), pa.int32())
+
+    def sums_before(sizes: np.ndarray) -> Column:
+        return F.from_json(F.lit(str(tokens.bounds_of(sizes).tolist())), "array<long>")
+
+    ordered = counts.withColumn("slot", slot_of("token")).orderBy("slot", F.desc("count"), "token")
+    ordered = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    partition = F.shiftright("id", _PLACE_BITS).cast("int")
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    first = sums_before(np.array([sizes.get(number, 0) for number in range(max(sizes, default=0))]))[partition]
+    rank = first + F.col("id") % (1 << _PLACE_BITS) + sums_before(slots.is_shared)[F.col("slot")]
+    return ordered.select("token", "count", "slot", rank.alias("rank"))
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """The top of the counts. A coarse histogram rules out the rest first, or every partition would send its own top."""
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
@@ -223,69 +340,91 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     for lowest, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
         if (n_above := n_above + size) >= limit:
             break
-    top = counts.where(level >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
-    return top.cast(pa.schema({"token": pa.binary(), "count": pa.int64()}))
+    return counts.where(level >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow().combine_chunks()
 
 
-def _measure_slots(counts: DataFrame, settings: LanguageModelSettings) -> tuple[Slots, int, int]:
-    """The slots with their masses, the number of training tokens and the number of distinct ones."""
-    n_slots = settings.classes**2
-    unseen = SMOOTHING * (np.arange(n_slots) >= n_slots // 2)
-    slots = Slots(_most_frequent(counts, n_slots // 2)["token"].combine_chunks(), unseen)
+def _measure_classes(counts: DataFrame, slots: Slots) -> tuple[Classes, int, int]:
+    """The slots cut into bands of about equal mass, the number of training tokens and the number of distinct ones."""
+    # A slot of N tokens has fewer than sqrt(2 N) different counts.
+    seen = np.column_stack(counts.groupBy("slot", "count").agg(F.count("*")).toArrow().columns).astype(np.int64)
+    histogram = np.vstack([seen, [(slot, 0, 1) for slot in np.flatnonzero(slots.is_shared)]])
+    in_slot, values, sizes = histogram[np.lexsort((-histogram[:, 1], histogram[:, 0]))].T
+    steps, masses = tokens.bounds_of(sizes).astype(float), np.append(0.0, np.cumsum(sizes * (values + SMOOTHING)))
+    firsts = np.searchsorted(in_slot, np.arange(slots.classes**2 + 1))
+    edges = [steps[firsts[:-1]]]
+    for n_left in range(slots.classes, 1, -1):
+        taken = np.interp(edges[-1], steps, masses)
+        edges.append(np.ceil(np.interp(taken + (masses[firsts[1:]] - taken) / n_left, masses, steps)))
+    bounds = np.append(np.column_stack(edges), steps[-1]).astype(np.int64)
+    return Classes(slots, bounds, steps, masses), int(values @ sizes), int(seen[:, 2].sum())
 
-    @F.arrow_udf("long")
-    def slot_of(vocabulary: pa.Array) -> pa.Array:
-        return pa.array(slots.of(vocabulary))
 
-    sizes = np.zeros((n_slots, 2), np.int64)
-    for slot, *size in counts.groupBy(slot_of("token")).agg(F.sum("count"), F.count("*")).collect():
-        sizes[slot] = size
-    return Slots(slots.owners, unseen + sizes @ [1, SMOOTHING]), *sizes.sum(axis=0).tolist()
+@keeps_only_its_result
+def _rank_rare_tokens(
+    texts: DataFrame, counts: DataFrame, frequent: pa.Table, slots: Slots, settings: LanguageModelSettings
+) -> DataFrame:
+    """The share, rank and history of each occurrence of a token that is not broadcast, and so cannot be a hot key."""
+    shipped = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _pieces(batches):
+            found = _occurrences(rows["text"], shipped.value, slots, settings)
+            yield pa.record_batch({"share": rows["share"], "rare": found.rare})
 
+    rare = texts.mapInArrow(find, f"share long, {_RARE_SCHEMA}").select("share", F.inline("rare"))
+    return rare.join(counts, "token").select("share", "rank", "history")
 
-def _feature_counts(texts: DataFrame, slots: Slots, weights: np.ndarray, settings: LanguageModelSettings) -> np.ndarray:
+
+def _feature_counts(texts: DataFrame, rare: DataFrame, frequent: pa.Table, softmax: _FactoredSoftmax) -> np.ndarray:
     """How often each weight's feature and outcome meet in the texts, and how often the model expects them to."""
-    shipped = texts.sparkSession.sparkContext.broadcast((tuple(slots), weights))
-    shape = (2, settings.classes, settings.table_rows)
+    shipped = texts.sparkSession.sparkContext.broadcast((softmax, frequent))
+    settings, slots, shape = softmax.settings, softmax.classes.slots, (2, *softmax.weights.shape)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            ranked = batch.filter(batch["rank"].is_valid())
+            yield ranked["rank"].to_numpy(), _unpack(ranked["history"], settings)
+            for rows in _pieces([batch.filter(batch["rank"].is_null())]):
+                found = _occurrences(rows["text"], shipped.value[1], slots, settings)
+                yield found.known["rank"].to_numpy(), found.histories
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmax = _FactoredSoftmax(Slots(*shipped.value[0]), shipped.value[1], settings)
         observed, expected = sums = np.zeros(shape)
-        for text in _tokenize_all(batches):
-            for prediction in softmax.predict(softmax.slots.of(text.vocabulary)[text.codes], text.bounds):
-                for rows in prediction.rows:
-                    np.add.at(observed.reshape(-1), prediction.outcomes * settings.table_rows + rows, 1.0)
-                for outcome, probabilities in enumerate(prediction.probabilities.T.astype(np.float64, order="C")):
-                    for rows in prediction.rows:
-                        np.add.at(expected[outcome], rows, probabilities)
+        for ranks, histories in read(batches):
+            for prediction in shipped.value[0].predict(ranks, histories):
+                np.add.at(observed.reshape(-1), (prediction.rows * settings.classes + prediction.outcomes).ravel(), 1.0)
+                _add_to_rows(expected, prediction.rows, prediction.probabilities.astype(np.float64))
         if observed.any():
             yield as_blocks(sums.ravel())
 
-    sums = sum_blocks(texts.mapInArrow(count, BLOCKS_SCHEMA))
+    # Every task sends a whole table of sums, so there is only one for each core.
+    work = texts.unionByName(rare, allowMissingColumns=True)
+    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
+    sums = sum_large_blocks(work.coalesce(n_tasks).mapInArrow(count, BLOCKS_SCHEMA))
     shipped.unpersist()
-    return (sums.reshape(shape) if sums.size else np.zeros(shape, np.float32)).transpose(0, 2, 1)
+    return sums.reshape(shape) if sums.size else np.zeros(shape, np.float32)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each token's values to its row of every feature. As complex numbers, they are added two at a time."""
+    if table.shape[1] % 2 == 0:
+        table, values = table.view(np.complex128), values.view(np.complex128)
+    width = table.shape[1]
+    columns = np.tile(np.arange(width), len(values))
+    for feature_rows in rows:
+        np.add.at(table.reshape(-1), (feature_rows * width).repeat(width) + columns, values.ravel())
 
 
 def _score_piece(rows: pa.RecordBatch, softmax: _FactoredSoftmax, frequent: pa.Table) -> pa.RecordBatch:
     """Score texts as far as the broadcast counts allow, and list the rare tokens that remain to be looked up."""
-    vocabulary, codes, bounds = _tokenize(rows["text"])
-    counts = frequent["count"].take(pc.index_in(vocabulary, frequent["token"])).fill_null(0).to_numpy()
-    slots = softmax.slots.of(vocabulary)[codes]
-    rest = 1 / softmax.slots.masses[slots]
-    for run, _, probabilities, outcomes in softmax.predict(slots, bounds):
-        rest[run] *= probabilities[np.arange(len(outcomes)), outcomes]
-
-    is_rare = (counts == 0)[codes]
-    pairs, times = np.unique(tokens.owners(bounds)[is_rare] * len(vocabulary) + codes[is_rare], return_counts=True)
-    in_text, rare_codes = np.divmod(pairs, len(vocabulary))
-    rare = pa.StructArray.from_arrays([vocabulary.take(rare_codes), times], ["token", "times"])
+    known, histories, bounds, rare = _occurrences(rows["text"], frequent, softmax.classes.slots, softmax.settings)
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"],
-            "n_tokens": np.diff(bounds),
-            "n_known": tokens.sum_runs((~is_rare).astype(np.int64), bounds),
-            "log_counts": tokens.sum_runs(np.log10(counts + SMOOTHING)[codes], bounds),
-            "log_rest": tokens.sum_runs(np.log10(rest), bounds),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(in_text, np.arange(len(bounds))), rare),
+            "n_tokens": np.diff(bounds) + rare.value_lengths().to_numpy(),
+            "n_known": np.diff(bounds),
+            "log_counts": tokens.sum_runs(np.log10(known["count"].to_numpy() + SMOOTHING), bounds),
+            "score": tokens.sum_runs(softmax.scores(known["rank"].to_numpy(), histories), bounds),
+            "rare": rare,
         }
     )

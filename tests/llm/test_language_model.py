@@ -66,6 +66,16 @@ def test_word_order_and_skipped_words_matter(model):
     assert scored[0].score > scored[1].score + 0.5 > scored[2].score + 1
 
 
+@pytest.mark.parametrize("broadcast_tokens", [5, 1000])
+def test_rare_words_of_one_ending_are_told_apart_as_history_and_as_outcome(broadcast_tokens):
+    # Made-up pairs of words, all rarer than the 200 others and all with the same last letters.
+    common = " ".join(f"common{number}" for number in range(200))
+    texts = [f"{pair}{' ' * copy}" for pair in ("lemon melon", "baron wagon") for copy in range(20)] + [common] * 30
+    trained = train_language_model(documents(texts), LanguageModelSettings(broadcast_tokens=broadcast_tokens))
+    scored = by_id(score_texts(documents(["lemon melon", "baron melon", "lemon wagon"]), trained))
+    assert scored[0].score > max(scored[1].score, scored[2].score) + 0.5
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one():
     trained = train_language_model(documents(["", "a", "b", "a b", " ", " a", " b", "a  b"] * 200), SMALL)
     texts = longest = [""]
