@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finecast.llm.corpus import indexes, let, row_key, words_of
+from finecast.llm.corpus import indexes, row_key, words_of
 from finecast.operators.joins import lookup_join
 from finecast.sources.scratch import keeps_only_its_result, materialize
 
@@ -30,8 +30,7 @@ class TemplateSettings(NamedTuple):
     min_documents: int = 5
     passage_tokens: int = 50  # a line of more tokens is a passage, which no two documents share by chance
     min_passage_documents: int = 2
-    leading_tokens: int = 2
-    max_fields: int = 12  # the further tokens of a longer line are spread evenly over this many fields
+    leading_tokens: int = 2  # each further token is a field
     min_similarity: float = 0.6  # the share of its fields that a line must have in common with its template
     keep_first: bool = True  # whether the document with the smallest id keeps the line, so that no text is lost
 
@@ -112,16 +111,6 @@ def _lines_to_remove(documents: DataFrame, settings: TemplateSettings) -> DataFr
 def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Each line that has a token, as hashes: of its leaf, of all its tokens (its variant) and of each field."""
     tokens, leading = F.col("tokens"), settings.leading_tokens
-    n_further = F.greatest(F.size(tokens) - leading, F.lit(0))
-    n_fields = F.least(n_further, F.lit(settings.max_fields))
-
-    def field_start(field: int) -> Column:
-        return F.ceil(field * n_further.cast("long") / F.greatest(n_fields, F.lit(1))).cast("int")
-
-    fields = (
-        F.hash(F.slice(tokens, leading + 1 + field_start(field), field_start(field + 1) - field_start(field)))
-        for field in range(settings.max_fields)
-    )
     return (
         documents.select(row_key("doc_id", "text"), "doc_id", "text")
         .select("row_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
@@ -133,7 +122,7 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading)).alias("leaf"),
             F.xxhash64(tokens).alias("variant"),
             (F.size(tokens) > settings.passage_tokens).alias("is_passage"),
-            F.slice(F.array(*fields), 1, n_fields).alias("fields"),
+            F.transform(F.slice(tokens, leading + 1, F.size(tokens)), lambda token: F.hash(token)).alias("fields"),
         )
     )
 
@@ -146,7 +135,7 @@ def _masked_tokens(line: Column) -> Column:
 
 
 def _generalize(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The variants that have variable fields, each with its n_lines, its template and its constant fields as bits.
+    """The variants that have variable fields, each with its n_lines, its template and which fields are constant.
 
     A field is constant if as many lines of the leaf share its value as a template needs documents.
     """
@@ -157,41 +146,37 @@ def _generalize(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
         .where(is_frequent & F.col("is_mixed"))
     )
     variants = materialize(
-        lookup_join(
-            lines.groupBy("leaf", "variant", "fields").agg(F.count("*").alias("n_lines")),
-            mixed_leaves,
-            "leaf",
-            "support",
-            ["variant"],
-        ).where("is_mixed")
+        lookup_join(lines, mixed_leaves, "leaf", "support", _LINE)
+        .where("is_mixed")
+        .groupBy("leaf", "variant", "fields")
+        .agg(F.count("*").alias("n_lines"))
     )
     values = variants.select(
         "leaf", "variant", "n_lines", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("field", "hash")
     ).select("variant", "n_lines", "n_fields", "field", F.xxhash64("leaf", "field", "hash").alias("value"))
     constants = values.groupBy("value").agg(F.sum("n_lines").alias("support")).where(is_frequent)
-    n_constants = F.bit_count("constants")
+    n_constants = F.size("constants")
     return (
         lookup_join(values, constants, "value", "support", ["variant"])
         .where(F.isnotnull("support"))
         .groupBy("variant", "n_lines", "n_fields")
-        .agg(F.bit_xor("value").alias("template"), F.bit_or(F.expr("shiftleft(1L, field)")).alias("constants"))
+        .agg(F.bit_xor("value").alias("template"), F.collect_list("field").alias("constants"))
         .where((n_constants >= settings.min_similarity * F.col("n_fields")) & (n_constants < F.col("n_fields")))
-        .drop("n_fields")
+        .select("variant", "n_lines", "template", _as_flags(F.col("constants"), F.col("n_fields")).alias("constants"))
     )
 
 
-def _template_text(line: Column, constants: Column, settings: TemplateSettings) -> Column:
-    """A line with a wildcard for every token of its variable fields; ``constants`` is null if it has none."""
+def _as_flags(numbers: Column, count: Column) -> Column:
+    """For each number below ``count``, whether it is among ``numbers``. Sorting spares a search for each."""
+    listed = F.transform(numbers, lambda number: 2 * number + 1)
+    others = F.transform(F.array_except(indexes(count), numbers), lambda number: 2 * number)
+    return F.transform(F.sort_array(F.concat(listed, others)), lambda marked: marked % 2 == 1)
 
-    def spell(tokens: Column) -> Column:
-        n_further = F.size(tokens) - settings.leading_tokens
-        n_fields = F.least(n_further, F.lit(settings.max_fields)).cast("long")
 
-        def token_or_wildcard(token: Column, i: Column) -> Column:
-            field = F.floor((i - settings.leading_tokens) * n_fields / n_further).cast("int")
-            stays = F.when(constants.isNull() | (i < settings.leading_tokens), True)
-            return F.when(stays.otherwise(F.getbit(constants, field) == 1), token).otherwise(WILDCARD)
+def _template_text(line: Column, constants: Column, settings: TemplateSettings) -> Column:
+    """A line with a wildcard for every token of its variable fields; ``constants`` is null if it has none."""
 
-        return F.array_join(F.transform(tokens, token_or_wildcard), " ")
+    def token_or_wildcard(token: Column, i: Column) -> Column:
+        return F.when(~F.get(constants, i - settings.leading_tokens), WILDCARD).otherwise(token)
 
-    return let(_masked_tokens(line), spell)
+    return F.array_join(F.transform(_masked_tokens(line), token_or_wildcard), " ")

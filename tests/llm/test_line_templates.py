@@ -17,11 +17,7 @@ def cleaned_in_memory(texts: dict[int, str], settings: TemplateSettings) -> dict
         words = re.findall(r"\S+", line, re.ASCII)
         masked = ["<*>" if re.search("[0-9@]|://", word) else word for word in words]
         tokens = words if set(masked) == {"<*>"} else masked
-        further = tokens[settings.leading_tokens :]
-        fields = defaultdict(tuple)
-        for place, token in enumerate(further):
-            fields[place * min(len(further), settings.max_fields) // len(further)] += (token,)
-        return (len(tokens), *tokens[: settings.leading_tokens]), tuple(fields.items())
+        return (len(tokens), *tokens[: settings.leading_tokens]), tuple(enumerate(tokens[settings.leading_tokens :]))
 
     lines = [(doc_id, line, *parse(line)) for doc_id, text in texts.items() for line in text.split("\n")]
     support = Counter((leaf, field) for _, _, leaf, fields in lines for field in fields)
@@ -74,6 +70,12 @@ def test_long_lines_are_compared_to_their_end():
     assert sorted(by_id(remove_recurring_lines(documents(texts)))) == [0, 5]
 
 
+def test_scattered_variable_words_leave_their_neighbours_constant():
+    line, scattered = prose(1, 50, line_words=100), range(3, 50, 4)
+    report = by_id(line_report(documents(edited(line, scattered, name) for name in NAMES)))
+    assert [report[n].removed for n in range(5)] == [[]] + [[(0, 5, edited(line, scattered, "<*>"))]] * 4
+
+
 def test_odd_rows_and_extra_columns_pass_unchanged():
     copies, without_id = [(20, "Only a footer")] * 6, [(None, "Only a footer")] * 6
     rows = with_clashing_columns(frame(DOCUMENTS, *enumerate(ODD_TEXTS), *copies, *without_id))
