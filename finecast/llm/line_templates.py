@@ -9,7 +9,7 @@ task. Everything here is a DataFrame expression.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finecast.llm.corpus import indexes, row_key, words_of
@@ -28,7 +28,7 @@ class TemplateSettings(NamedTuple):
     """When lines share a template, and when a template recurs."""
 
     min_documents: int = 5
-    passage_tokens: int = 50  # a line of more tokens is a passage, which no two documents share by chance
+    passage_tokens: int = 50  # more, in one line or in a run of shorter ones, are not shared by chance
     min_passage_documents: int = 2
     leading_tokens: int = 2  # each further token is a field
     min_similarity: float = 0.6  # the share of its fields that a line must have in common with its template
@@ -82,46 +82,105 @@ def _with_cleaned_text(documents: DataFrame, settings: TemplateSettings) -> Data
 def _lines_to_remove(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each text that loses lines: its row_key and the lines ``removed``, in order."""
     lines = materialize(_parse_lines(documents, settings))
-    # A frequent variant is its own template. It is listed all the same, so that the lookup knows it as hot.
+    # Every frequent variant is listed, even if it is its own template, so that the lookup knows it as hot.
     frequent = lines.groupBy("variant").agg(F.count("*").alias("n_lines")).where(f"n_lines >= {settings.min_documents}")
-    templates = _generalize(lines, settings).unionByName(frequent, allowMissingColumns=True)
+    templates = _generalize(lines, settings).join(frequent, ["variant", "n_lines"], "full")
     templated = materialize(
         lookup_join(lines.drop("leaf", "fields"), templates, "variant", "n_lines", _LINE).select(
-            *_LINE, "doc_id", "is_passage", "constants", F.coalesce("template", "variant").alias("template")
+            *_LINE, "doc_id", "place", "n_tokens", "constants", F.coalesce("template", "variant").alias("template")
         )
     )
-    needed = F.when(F.col("is_passage"), settings.min_passage_documents).otherwise(settings.min_documents)
-    recurring = (
-        templated.select("template", "is_passage", "doc_id")
-        .distinct()
-        .groupBy("template", "is_passage")
-        .agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n_documents") >= needed)
-        .drop("is_passage")
+    holders = _holders(templated, "template", min(settings.min_documents, settings.min_passage_documents))
+    shared = materialize(
+        lookup_join(templated, holders, "template", "n_documents", _LINE).where(F.isnotnull("n_documents"))
+    ).withColumn("line", F.struct("line_number", "n_documents", "constants"))
+    runs = materialize(_runs(shared, settings))
+    in_runs = (
+        lookup_join(runs, _holders(runs, "run", settings.min_passage_documents), "run", "n_documents", ["row_key"])
+        .where(F.isnotnull("n_documents"))
+        .select("row_key", "doc_id", "first_id", F.explode("lines").alias("line"))
     )
     spared = F.lit(settings.keep_first) & F.isnotnull("doc_id") & (F.col("doc_id") == F.col("first_id"))
     return (
-        lookup_join(templated, recurring, "template", "n_documents", _LINE)
-        .where(F.isnotnull("n_documents") & ~spared)
+        shared.where(F.col("n_documents") >= _needed(settings))
+        .select(*in_runs.columns)
+        .union(in_runs)
+        .where(~spared)
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("line_number", "n_documents", "constants"))).alias("removed"))
+        .agg(F.sort_array(F.collect_set("line")).alias("removed"))
+    )
+
+
+def _is_passage(settings: TemplateSettings) -> Column:
+    return F.col("n_tokens") > settings.passage_tokens
+
+
+def _needed(settings: TemplateSettings) -> Column:
+    """In how many documents the template of a line recurs."""
+    return F.when(_is_passage(settings), settings.min_passage_documents).otherwise(settings.min_documents)
+
+
+def _holders(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
+    """The keys that enough documents have, each with its n_documents and their first_id."""
+    return (
+        rows.select(key, "doc_id")
+        .distinct()
+        .groupBy(key)
+        .agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id"))
+        .where(F.col("n_documents") >= min_documents)
+    )
+
+
+def _runs(shared: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The shortest passages of consecutive shared lines from and up to each line: a hash (run) and their lines.
+
+    These cover any longer passage that two texts share. Blank lines are skipped. A line that is a passage
+    by itself is part of the hash, but adds no tokens, so it does not take a lone short neighbour with it.
+    """
+    in_text, in_stretch = Window.partitionBy("row_key"), Window.partitionBy("row_key", "stretch")
+    is_passage, so_far = _is_passage(settings), in_text.orderBy("place")
+    short_lines = (
+        shared.select("row_key", "doc_id", "place", "n_tokens", "template", "line")
+        .distinct()
+        .withColumns(
+            {
+                "stretch": F.col("place") - F.row_number().over(so_far),
+                "end": F.sum(F.when(is_passage, 0).otherwise(F.col("n_tokens"))).over(so_far),
+                "passed": F.bit_xor(F.when(is_passage, F.col("template")).otherwise(0)).over(so_far),
+            }
+        )
+        .where(~is_passage)
+        .withColumn("start", F.col("end") - F.col("n_tokens"))
+    )
+    members, run = F.collect_list(F.struct("start", "end", "template", "passed", "line")), F.col("members")
+    onwards = members.over(in_stretch.orderBy("start").rangeBetween(0, settings.passage_tokens))
+    backwards = members.over(in_stretch.orderBy("end").rangeBetween(-settings.passage_tokens, 0))
+    hashes = F.transform(run, lambda line: F.xxhash64(line["template"], line["passed"].bitwiseXOR(run[0]["passed"])))
+    return (
+        short_lines.select("row_key", "doc_id", F.array(onwards, backwards).alias("both"))
+        .select("row_key", "doc_id", F.explode("both").alias("members"))
+        .where(F.element_at(run, -1)["end"] - run[0]["start"] > settings.passage_tokens)
+        .select("row_key", "doc_id", F.xxhash64(hashes).alias("run"), run["line"].alias("lines"))
     )
 
 
 def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each line that has a token, as hashes: of its leaf, of all its tokens (its variant) and of each field."""
+    """Each line that has a token, its place among those, and hashes of its leaf, its tokens (variant) and fields."""
     tokens, leading = F.col("tokens"), settings.leading_tokens
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_number"), line.alias("line")))
+    filled = F.filter(numbered, lambda each: each["line"].rlike(r"\S"))
     return (
         documents.select(row_key("doc_id", "text"), "doc_id", "text")
-        .select("row_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .select("row_key", "doc_id", F.posexplode(filled).alias("place", "numbered"))
+        .select("row_key", "doc_id", "place", "numbered.*")
         .withColumn("tokens", _masked_tokens(F.col("line")))
         .select(
             *_LINE,
             "doc_id",
+            "place",
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading)).alias("leaf"),
             F.xxhash64(tokens).alias("variant"),
-            (F.size(tokens) > settings.passage_tokens).alias("is_passage"),
+            F.size(tokens).alias("n_tokens"),
             F.transform(F.slice(tokens, leading + 1, F.size(tokens)), lambda token: F.hash(token)).alias("fields"),
         )
     )
@@ -134,35 +193,50 @@ def _masked_tokens(line: Column) -> Column:
     return words_of(F.when(line.rlike(_VARIABLE_MARK) & has_plain_token, masked).otherwise(line))
 
 
+@keeps_only_its_result
 def _generalize(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The variants that have variable fields, each with its n_lines, its template and which fields are constant.
 
-    A field is constant if as many lines of the leaf share its value as a template needs documents.
+    A field is constant if as many lines of the leaf share its value as a template needs documents. Copies of a
+    passage that are changed in different places have different constants. So the least variant with a value
+    leads it, and a passage takes for its template the variant that leads enough of its fields.
     """
-    is_frequent = F.col("support") >= settings.min_documents
+    is_frequent = F.col("support") >= _needed(settings)
     mixed_leaves = (
-        lines.groupBy("leaf")
+        lines.groupBy("leaf", "n_tokens")
         .agg(F.count("*").alias("support"), (F.min("variant") < F.max("variant")).alias("is_mixed"))
         .where(is_frequent & F.col("is_mixed"))
     )
     variants = materialize(
-        lookup_join(lines, mixed_leaves, "leaf", "support", _LINE)
+        lookup_join(lines, mixed_leaves.drop("n_tokens"), "leaf", "support", _LINE)
         .where("is_mixed")
-        .groupBy("leaf", "variant", "fields")
+        .groupBy("leaf", "variant", "n_tokens", "fields")
         .agg(F.count("*").alias("n_lines"))
     )
-    values = variants.select(
-        "leaf", "variant", "n_lines", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("field", "hash")
-    ).select("variant", "n_lines", "n_fields", "field", F.xxhash64("leaf", "field", "hash").alias("value"))
-    constants = values.groupBy("value").agg(F.sum("n_lines").alias("support")).where(is_frequent)
-    n_constants = F.size("constants")
+    variant = ("variant", "n_lines", "n_tokens")
+    values = variants.select("leaf", *variant, F.posexplode("fields").alias("field", "hash")).select(
+        *variant, "field", F.xxhash64("leaf", "field", "hash").alias("value")
+    )
+    constants = (
+        values.groupBy("value", "n_tokens")
+        .agg(F.sum("n_lines").alias("support"), F.min("variant").alias("leader"))
+        .where(is_frequent)
+        .select("value", "support", F.when(_is_passage(settings), F.col("leader")).alias("leader"))
+    )
+    n_fields, n_constants = F.col("n_tokens") - settings.leading_tokens, F.size("constants")
+    enough = settings.min_similarity * n_fields
+    own = F.struct(F.bit_xor("template").alias("template"), F.flatten(F.collect_list("constants")).alias("constants"))
+    led = F.min(F.when(_is_passage(settings) & (n_constants >= enough), F.expr("(leader AS template, constants)")))
     return (
         lookup_join(values, constants, "value", "support", ["variant"])
         .where(F.isnotnull("support"))
-        .groupBy("variant", "n_lines", "n_fields")
+        .groupBy(*variant, "leader")
         .agg(F.bit_xor("value").alias("template"), F.collect_list("field").alias("constants"))
-        .where((n_constants >= settings.min_similarity * F.col("n_fields")) & (n_constants < F.col("n_fields")))
-        .select("variant", "n_lines", "template", _as_flags(F.col("constants"), F.col("n_fields")).alias("constants"))
+        .groupBy(*variant)
+        .agg(F.coalesce(led, own).alias("found"))
+        .select(*variant, "found.*")
+        .where((n_constants >= enough) & (n_constants < n_fields))
+        .select("variant", "n_lines", "template", _as_flags(F.col("constants"), n_fields).alias("constants"))
     )
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import takewhile
 
 from finecast.llm import queries
 from finecast.llm.corpus import read_table
@@ -21,18 +22,48 @@ def cleaned_in_memory(texts: dict[int, str], settings: TemplateSettings) -> dict
 
     lines = [(doc_id, line, *parse(line)) for doc_id, text in texts.items() for line in text.split("\n")]
     support = Counter((leaf, field) for _, _, leaf, fields in lines for field in fields)
+    spelled = frame("tokens array<string>", *(([*line[2][1:], *dict(line[3]).values()],) for line in lines))
+    variants = {line[2:]: row[0] for line, row in zip(lines, spelled.selectExpr("xxhash64(tokens)").collect())}
+    leaders = {}
+    for _, _, leaf, fields in sorted(lines, key=lambda line: variants[line[2:]]):
+        for field in fields:
+            leaders.setdefault((leaf, field), fields)
+
+    def needed(leaf):
+        return settings.min_passage_documents if leaf[0] > settings.passage_tokens else settings.min_documents
 
     def template(leaf, fields):
-        constants = tuple(field for field in fields if support[leaf, field] >= settings.min_documents)
+        constants = tuple(field for field in fields if support[leaf, field] >= needed(leaf))
+        for leader, n_led in Counter(leaders[leaf, field] for field in constants).items():
+            if leaf[0] > settings.passage_tokens and n_led >= settings.min_similarity * len(fields):
+                return leaf, leader
         return leaf, constants if len(constants) >= settings.min_similarity * len(fields) else fields
 
-    holders, kept = defaultdict(set), defaultdict(list)
-    for doc_id, _, leaf, fields in lines:
-        holders[template(leaf, fields)].add(doc_id)
-    for doc_id, line, leaf, fields in lines:
-        ids = holders[template(leaf, fields)]
-        needed = settings.min_passage_documents if leaf[0] > settings.passage_tokens else settings.min_documents
-        if leaf == (0,) or len(ids) < needed or doc_id == min(ids):
+    templates = [template(leaf, fields) for _, _, leaf, fields in lines]
+    holders, filled, kept = defaultdict(set), defaultdict(list), defaultdict(list)
+    for number, (doc_id, _, leaf, _) in enumerate(lines):
+        holders[templates[number]].add(doc_id)
+        if leaf != (0,):
+            filled[doc_id].append(number)
+
+    runs = defaultdict(list)
+    for doc_id, numbers in filled.items():
+        for start in range(len(numbers)):
+            run, short = (), []
+            for number in takewhile(lambda number: len(holders[templates[number]]) > 1, numbers[start:]):
+                run = hash((run, templates[number]))
+                if lines[number][2][0] <= settings.passage_tokens:
+                    short = [*short, number]
+                if sum(lines[each][2][0] for each in short) > settings.passage_tokens:
+                    runs[run].append((doc_id, short))
+    in_runs = set()
+    for copies in runs.values():
+        if len(ids := {doc_id for doc_id, _ in copies}) >= settings.min_passage_documents:
+            in_runs.update(*(short for doc_id, short in copies if doc_id != min(ids)))
+
+    for number, (doc_id, line, leaf, _) in enumerate(lines):
+        ids = holders[templates[number]]
+        if number not in in_runs and (leaf == (0,) or len(ids) < needed(leaf) or doc_id == min(ids)):
             kept[doc_id].append(line)
     return {doc_id: "\n".join(kept[doc_id]) for doc_id in texts}
 
@@ -64,6 +95,21 @@ def test_a_passage_recurs_in_two_documents_and_a_shorter_line_does_not():
     assert_rows(remove_recurring_lines(documents(texts)), enumerate([texts[0], f"Intro\n{shorter}", texts[2]]))
 
 
+def test_a_passage_with_changed_words_recurs_in_two_to_four_documents():
+    pair, trio, four = (prose(seed, 60, line_words=100) for seed in range(3))
+    texts = [pair, edited(pair, [30]), trio, trio, edited(trio, [9]), *(edited(four, [10 + n]) for n in range(4))]
+    report = by_id(line_report(documents(texts)))
+    assert sorted(doc_id for doc_id, row in report.items() if row.text) == [0, 2, 5]
+    assert report[1].removed == [(0, 2, edited(pair, [30], "<*>"))]
+
+
+def test_a_passage_of_shorter_lines_recurs_in_two_documents_if_they_follow_each_other():
+    first, second, last = prose(1, 30), prose(2, 21), prose(3, 5)
+    texts = [f"{first}\n{second}\n{last}", f"Intro\n{first}\n\n{second}\n{last}\nEnd"]
+    texts += [f"{first}\nAside\n{second}\n{last}", f"{second}\n{first}"]
+    assert_rows(remove_recurring_lines(documents(texts)), enumerate([texts[0], "Intro\n\nEnd", *texts[2:]]))
+
+
 def test_long_lines_are_compared_to_their_end():
     line, other_end = prose(1, 40_000, line_words=10**6), range(20_000, 40_000)
     texts = [*(edited(line, [39_000], name) for name in NAMES), edited(line, other_end)]
