@@ -15,7 +15,7 @@ from finecast.llm.near_duplicates import drop_near_duplicates
 from finecast.llm.quality_classifier import keep_quality
 from finecast.llm.queries import quality_model, standard_mix
 from finecast.session import build_session
-from finecast.sources.scratch import keeps_only_its_result
+from finecast.sources.scratch import keeps_only_its_result, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,17 +26,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, drop the documents that had no others, and bring ``n_chars`` up to date.
 
-    Here a passage needs as many documents as any other line. Most passages in just two or three belong
-    to near copies, and cutting them out would leave scraps that the next stage could not recognise.
+    Passages in just two to four documents wait for the end of the next stage. Most of them belong to
+    near copies, and cutting them out now would leave scraps that it could not recognise.
     """
     settings = TemplateSettings()
-    cleaned = remove_recurring_lines(docs, settings._replace(min_passage_documents=settings.min_documents))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    return _without_recurring_lines(docs, settings._replace(min_passage_documents=settings.min_documents))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates, then cut what those still share."""
+    return _without_recurring_lines(materialize(drop_near_duplicates(docs)), TemplateSettings())
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _without_recurring_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
+    cleaned = remove_recurring_lines(docs, settings)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+
+
 @keeps_only_its_result
 def _run_stage(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, docs, sf_dir)
