@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 from finecast.functions.basics import month_start, none_null, ratio, uniform_draw
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import rule_probability
-from finecast.functions.windows import rows_before
 from finecast.operators.joins import splittable_join
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, PRIOR_RATE, SHIP_ORDER, UNKNOWN_RETAILER
-from finecast.operators.labels import (
-    WINDOW_DAYS,
-    attach_linked_charges,
-    label_within_slices,
-    linked_charges,
-    with_labels,
-)
+from finecast.operators.labels import WINDOW_DAYS, attach_linked_charges, label_within_slices, linked_charges
 from finecast.operators.ordering import Slicing
-from finecast.operators.product_quality import with_quality_as_of
+from finecast.operators.product_quality import quality_within_slices, with_quality_as_of
 from finecast.operators.splits import split_by_time
 from finecast.sources.scratch import materialize
 
@@ -45,6 +38,8 @@ TRAINING_COLUMNS = (
 MEAN_FILLED = ("units_ordered", QUALITY_SCORE, PRIOR_RATE)
 LABEL_SEED = 42
 
+_EARLIER_DAYS_RATE = "_earlier_days_rate"
+
 
 def observed_lines(lines: DataFrame, chargebacks: DataFrame, history: DataFrame) -> DataFrame:
     """Shipment lines with the product data of their day, their label and their linked chargebacks."""
@@ -56,34 +51,29 @@ def with_season(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"ship_month": F.month("ship_date"), "ship_quarter": F.quarter("ship_date")})
 
 
-def _with_preceding_rate(slicing: Slicing, labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
-    """The prior rate where the pair is known and has preceding lines, else null."""
-    counted = slicing.running_totals(labelled, {"_lines": F.lit(1), "_positives": F.col(LABEL)})
-    preceding = ratio(F.col("_positives") - F.col(LABEL), F.col("_lines") - 1)
-    return counted.withColumn(PRIOR_RATE, F.when(none_null(*pair), preceding)).drop("_lines", "_positives")
+def _with_preceding_rate(
+    slicing: Slicing, labelled: DataFrame, pair: Sequence[str] = PAIR, by_day_too: bool = False
+) -> DataFrame:
+    """The prior rate where the pair is known and has preceding lines, else null.
+
+    ``by_day_too`` adds a second rate, in which no line sees another of its own day.
+    """
 
+    def rate_without(positives: Column, lines: Column) -> Column:
+        return F.when(none_null(*pair), ratio(F.col("_positives") - positives, F.col("_lines") - lines))
 
-def _with_earlier_days_rate(labelled: DataFrame) -> DataFrame:
-    """Like ``_with_preceding_rate``, but no line sees another of its own day."""
-    earlier = rows_before(PAIR, "ship_date")
-    days = (
-        labelled.groupBy(*PAIR, "ship_date")
-        .agg(F.count("*").alias("n_lines"), F.sum(LABEL).alias("n_positive"))
-        .withColumn(PRIOR_RATE, ratio(F.sum("n_positive").over(earlier), F.sum("n_lines").over(earlier)))
-        .drop("n_lines", "n_positive")
-    )
-    return materialize(splittable_join(labelled, days, [*PAIR, "ship_date"], "left"))
+    rates, daily = {PRIOR_RATE: rate_without(F.col(LABEL), F.lit(1))}, {}
+    if by_day_too:
+        daily = {"_day_lines": F.lit(1), "_day_positives": F.col(LABEL)}
+        rates[_EARLIER_DAYS_RATE] = rate_without(F.col("_day_positives"), F.col("_day_lines"))
+    counted = slicing.running_totals(labelled, {"_lines": F.lit(1), "_positives": F.col(LABEL)}, daily)
+    return counted.withColumns(rates).drop("_lines", "_positives", *daily)
 
 
 def _with_first_rate(rated: DataFrame, mean_label: float | None, pair: Sequence[str] = PAIR) -> DataFrame:
     return rated.withColumn(PRIOR_RATE, F.when(none_null(*pair), F.coalesce(PRIOR_RATE, F.lit(mean_label))))
 
 
-def _with_label_and_preceding_rate(lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:
-    slicing = Slicing(lines, SHIP_ORDER, PAIR)
-    return _with_preceding_rate(slicing, label_within_slices(slicing, lines, chargebacks, window_days))
-
-
 def with_prior_rate(labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
     """Add to stored lines the mean label of the pair's preceding lines, so that no line sees its own.
 
@@ -96,7 +86,8 @@ def with_prior_rate(labelled: DataFrame, pair: Sequence[str] = PAIR) -> DataFram
 
 def with_label_and_prior_rate(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Do to stored lines what ``with_labels`` and ``with_prior_rate`` do, with one shuffle for both."""
-    rated = _with_label_and_preceding_rate(lines, chargebacks, window_days)
+    slicing = Slicing(lines, SHIP_ORDER, PAIR)
+    rated = _with_preceding_rate(slicing, label_within_slices(slicing, lines, chargebacks, window_days))
     return _with_first_rate(rated, rated.agg(F.avg(LABEL)).first()[0])
 
 
@@ -139,10 +130,11 @@ class TrainingFrame(NamedTuple):
     retailer_ids: list[str]
 
 
-def complete_features(rated: DataFrame, learn_from: Column | None = None) -> TrainingFrame:
+def complete_features(rated: DataFrame, learn_from: Column | None = None, kept: Sequence[str] = ()) -> TrainingFrame:
     """Turn stored lines with product data, label and preceding rate into training rows, without nulls.
 
     One pass yields all that this needs. With ``learn_from`` every mean is that of those rows, or 0 of none.
+    Any ``kept`` columns follow those of the frame.
     """
     learned = F.lit(True) if learn_from is None else learn_from
     is_first = none_null(*PAIR) & F.isnull(PRIOR_RATE)
@@ -158,7 +150,7 @@ def complete_features(rated: DataFrame, learn_from: Column | None = None) -> Tra
         later_rate = filling[PRIOR_RATE] or 0.0
         filling[PRIOR_RATE] = later_rate + means.first_share * (mean_label - later_rate)
     rows = with_season(fill_numbers(_with_first_rate(rated, mean_label), filling))
-    return TrainingFrame(rows.select(*TRAINING_COLUMNS), means.retailer_ids)
+    return TrainingFrame(rows.select(*TRAINING_COLUMNS, *kept), means.retailer_ids)
 
 
 def build_training_features(
@@ -168,18 +160,29 @@ def build_training_features(
     window_days: int = WINDOW_DAYS,
     strict_dates: bool = False,
     train_means: bool = False,
+    usual_as: str | None = None,
 ) -> TrainingFrame:
     """The training frame: one labelled row per shipment line, described as of its ship date.
 
     Two options close small leaks. With ``strict_dates`` the prior rate sees only earlier days, and not
     the earlier lines of its own. With ``train_means`` no mean that fills a gap sees the test period.
+    ``usual_as`` names a further column, a struct of what the ``MEAN_FILLED`` features are without both options.
     """
-    described = stored_training_inputs(with_quality_as_of(lines, history))
+    stored = stored_training_inputs(lines)
+    slicing = Slicing(stored, SHIP_ORDER, PAIR)
+    described = quality_within_slices(slicing, label_within_slices(slicing, stored, chargebacks, window_days), history)
+    rated, kept = _with_preceding_rate(slicing, described, by_day_too=strict_dates), []
+    if usual_as:
+        rated, kept = _with_filled_copy(rated, usual_as), [usual_as]
     if strict_dates:
-        rated = _with_earlier_days_rate(materialize(with_labels(described, chargebacks, window_days)))
-    else:
-        rated = _with_label_and_preceding_rate(described, chargebacks, window_days)
-    return complete_features(rated, split_by_time(described).is_train if train_means else None)
+        rated = rated.withColumn(PRIOR_RATE, F.col(_EARLIER_DAYS_RATE))
+    return complete_features(rated, split_by_time(stored).is_train if train_means else None, kept)
+
+
+def _with_filled_copy(rated: DataFrame, name: str) -> DataFrame:
+    """Add a struct of the ``MEAN_FILLED`` features as ``complete_features`` fills them; the columns keep their gaps."""
+    filled = complete_features(rated.withColumn("_unfilled", F.struct("*")), kept=["_unfilled"]).rows
+    return filled.select("_unfilled.*", F.struct(*MEAN_FILLED).alias(name))
 
 
 def with_synthetic_labels(training: DataFrame, seed: int = LABEL_SEED) -> DataFrame:

@@ -26,14 +26,16 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
     Spark splits a skewed join only if both inputs come straight from a shuffle, which is not so
     after an aggregate or another join on the same keys. Joining on a hash of the keys as well gives
-    both sides a shuffle of their own, and gives the sort a cheap leading column.
+    both sides a shuffle of their own. A hash does not compress, so it is no column of the rows.
     """
-    key_hash = F.xxhash64(*keys)
-    return (
-        left.withColumn("_key_hash", key_hash)
-        .join(right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
-        .drop("_key_hash")
+    others = [f"_right_{key}" for key in keys]
+    same_keys = all_of(F.col(key) == F.col(other) for key, other in zip(keys, others))
+    joined = left.select(*keys, *left.drop(*keys).columns).join(
+        right.withColumnsRenamed(dict(zip(keys, others))), same_keys & (F.xxhash64(*keys) == F.xxhash64(*others)), how
     )
+    if how.startswith(("right", "full", "outer")):
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in zip(keys, others)})
+    return joined.drop(*others)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, frequency: str, spread_by: Sequence[str]) -> DataFrame:
@@ -70,20 +72,21 @@ def as_of_join(
     force (twelve at most), so a hot key is spread over tasks and each event meets only a few states.
     """
     since, until, day = F.col(state_date), F.col("_until"), F.col(event_date)
+    state_keys = [f"_state_{key}" for key in keys]
     first_month = month_number(since)
     last_month = F.least(month_number(F.date_sub(until, 1)), first_month + (_MONTH_SALTS - 1))
     spans = (
         states.withColumn("_until", F.lead(since).over(in_order(keys, since)))
         .withColumn("_month", F.explode(F.sequence(first_month, last_month)))
-        .withColumn("_salted_key", F.xxhash64(*keys, F.pmod("_month", F.lit(_MONTH_SALTS))))
-        .withColumnsRenamed({key: f"_state_{key}" for key in keys})
+        .withColumn("_month", F.pmod("_month", F.lit(_MONTH_SALTS)))
+        .withColumnsRenamed(dict(zip(keys, state_keys)))
     )
     in_force = (
-        (F.xxhash64(*keys, F.pmod(month_number(day), F.lit(_MONTH_SALTS))) == F.col("_salted_key"))
-        & all_of(F.col(key) == F.col(f"_state_{key}") for key in keys)
+        (F.xxhash64(*keys, F.pmod(month_number(day), F.lit(_MONTH_SALTS))) == F.xxhash64(*state_keys, "_month"))
+        & all_of(F.col(key) == F.col(state_key) for key, state_key in zip(keys, state_keys))
         & (since <= day)
         & (until.isNull() | (day < until))
     )
     # States compress so well that their file size would pass for broadcastable long after they are not.
     joined = events.join(spans.hint("merge"), in_force, "left")
-    return joined.drop("_until", "_month", "_salted_key", *(f"_state_{key}" for key in keys))
+    return joined.drop("_until", "_month", *state_keys)

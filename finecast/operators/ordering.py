@@ -23,7 +23,8 @@ from finecast.sources.scratch import materialize
 SLICE = "_slice"
 MAX_CUTS = 16_384
 
-_GROUP_HASH = "_group_hash"
+_UNCUT = -1
+_SORT_PREFIX = "_sort_prefix"
 _CUTS_PER_TASK = 4
 _MIN_ROWS_PER_SLICE = 50
 # Drawing many rows and cutting at every so-many-th makes the slices far more even than cutting at each.
@@ -31,78 +32,113 @@ _DRAWS_PER_CUT = 16
 
 
 class Slicing:
-    """At most ``MAX_CUTS`` rows of a frame, each of which begins a new slice of its group."""
+    """At most ``MAX_CUTS`` rows of a frame, each of which begins a new slice.
+
+    Rows are dealt to tasks by their slice and their lead, which is the first of the group columns.
+    """
 
     def __init__(self, frame: DataFrame, order_by: Sequence[ColumnLike], group_by: Sequence[str] = ()):
-        self._order_by, self._group_by = order_by, group_by
+        self._order_by, self._group_by, self._lead = order_by, group_by, group_by[:1]
         self._key = F.struct(*(as_column(each).alias(f"k{i}") for i, each in enumerate([*group_by, *order_by])))
-        self._group_hash = F.xxhash64(F.lit(0), *group_by)
         self._key_type = frame.select(self._key).schema[0].dataType
-        self._cuts_as_json, self._cut_groups = self._draw_cuts(frame)
+        lead_hash = f"xxhash64(0{''.join(f', `{name}`' for name in self._lead)})"
+        self._cuts_as_json, cut_leads = self._draw_cuts(frame, F.expr(lead_hash))
+        self._is_cut = F.expr(f"{lead_hash} IN ({', '.join(map(str, set(cut_leads))) or 'NULL'})")
 
-    def _draw_cuts(self, frame: DataFrame) -> tuple[list[str], list[int]]:
-        """The sort keys of the cuts, ascending, and the hashes of their groups."""
+    def _draw_cuts(self, frame: DataFrame, lead_hash: Column) -> tuple[list[str], list[int]]:
+        """The sort keys of the cuts, ascending, and the hashes of their leads."""
         n_rows = frame.count()
         n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_cuts = min(MAX_CUTS, n_tasks * _CUTS_PER_TASK, n_rows // _MIN_ROWS_PER_SLICE)
         if not n_cuts:
             return [], []
-        drawn = F.sort_array(F.collect_set(F.struct(self._key.alias("key"), self._group_hash.alias("group"))))
+        drawn = F.sort_array(F.collect_set(F.struct(self._key.alias("key"), lead_hash.alias("lead"))))
         cuts = F.filter(drawn, lambda _, index: (index + 1) % _DRAWS_PER_CUT == 0)
         return (
             frame.sample(n_cuts * _DRAWS_PER_CUT / n_rows, seed=0)
             .agg(F.slice(cuts, 1, MAX_CUTS).alias("cuts"))
-            .selectExpr("transform(cuts, cut -> to_json(cut.key))", "cuts.group")
+            .selectExpr("transform(cuts, cut -> to_json(cut.key))", "cuts.lead")
             .first()
         )
 
+    def _keys(self, cuts_as_json: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts_as_json)}]"), ArrayType(self._key_type))
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: the number of cuts at or before it, or null if its group has none.
+        """Add each row's slice, the number of cuts at or before it or -1 if its lead has none, and deal them out.
 
         The rows may be of another frame. The binary search finds one bit of the number in each
         projection, because Spark compiles projections but would interpret a loop.
         """
-        group_is_cut = F.expr(f"{_GROUP_HASH} IN ({', '.join(map(str, set(self._cut_groups))) or 'NULL'})")
-        rows = rows.withColumn(_GROUP_HASH, self._group_hash).withColumns(
-            {SLICE: F.when(group_is_cut, 0), "_key": F.when(group_is_cut, self._key)}
-        )
-        for bit in reversed(range(len(self._cut_groups).bit_length())):
-            midpoints = ",".join(self._cuts_as_json[2**bit - 1 :: 2 ** (bit + 1)])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self._key_type)), F.col(SLICE))
+        rows = rows.withColumn(SLICE, F.when(self._is_cut, 0)).withColumn("_key", F.when(F.isnotnull(SLICE), self._key))
+        for bit in reversed(range(len(self._cuts_as_json).bit_length())):
+            midpoint = F.get(self._keys(self._cuts_as_json[2**bit - 1 :: 2 ** (bit + 1)]), F.col(SLICE))
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_true(midpoint <= F.col("_key")).cast("int"))
-        return rows.drop("_key")
+        dealt = rows.drop("_key").withColumn(SLICE, F.coalesce(SLICE, F.lit(_UNCUT))).repartition(*self._lead, SLICE)
+        # A hash is cheap to sort by but does not compress, so it is added after the shuffle.
+        return dealt.withColumn(_SORT_PREFIX, F.xxhash64(*self._lead, SLICE))
 
-    def in_order(self) -> WindowSpec:
-        """The assigned rows of each slice in order. All windows of one slicing share a shuffle and a sort."""
-        return in_order([_GROUP_HASH, SLICE, *self._group_by], *self._order_by)
+    def look_up(self, assigned: DataFrame, table: DataFrame) -> DataFrame:
+        """Give assigned rows the columns of their lead's one row in ``table``, else nulls, without moving them.
 
-    def running_totals(self, assigned: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+        The table's row is copied to each slice of its lead, which adds at most one row per cut.
+        """
+        [lead] = self._lead
+        own = F.struct(F.col(lead).alias("k0"))
+        cuts = F.transform(self._keys(self._cuts_as_json), lambda cut: F.struct(cut["k0"].alias("k0")))
+        first, last = F.size(F.filter(cuts, lambda cut: cut < own)), F.size(F.filter(cuts, lambda cut: cut <= own))
+        slices = F.when(self._is_cut, F.sequence(first, last)).otherwise(F.array(F.lit(_UNCUT)))
+        return assigned.join(table.withColumn(SLICE, F.explode(slices)).hint("shuffle_hash"), [lead, SLICE], "left")
+
+    def in_order(self, n_tied: int = 0) -> WindowSpec:
+        """The assigned rows of each slice and group in order. All windows of one slicing share a shuffle and a sort.
+
+        With ``n_tied``, a window holds only rows that are equal in so many of the first order columns.
+        """
+        return in_order([_SORT_PREFIX, SLICE, *self._group_by, *self._order_by[:n_tied]], *self._order_by[n_tied:])
+
+    def running_totals(
+        self, assigned: DataFrame, totals: Mapping[str, Column], restarting: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """Add, under each name in ``totals``, the group's sum of a non-null value up to and including each row.
 
-        The sums within slices are stored, so the result is cheap to read again. Only a group that is cut
-        has sums to carry from slice to slice, which makes at most two rows per cut. That bound does not
-        depend on the data, and allows them to be broadcast.
+        The ``restarting`` totals begin anew with each value of the first order column. The sums within
+        slices are stored, so the result is cheap to read again.
         """
-        so_far = self.in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {name: F.sum(value).over(so_far) for name, value in totals.items()}
-        stored = materialize(assigned.withColumns(sums).drop(_GROUP_HASH))
-
-        part = F.struct(SLICE, *self._group_by)
-        earlier_slices = rows_before(self._group_by, SLICE)
-        carried = (
-            stored.where(F.isnotnull(SLICE))
-            .groupBy(SLICE, *self._group_by)
-            .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-            .select(
-                part.alias("_part"),
-                F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in totals)).alias("_carried"),
-            )
-        )
-        return (
-            stored.join(F.broadcast(as_literal_frame(carried)), part == F.col("_part"), "left")
-            .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in totals})
-            .drop(SLICE, "_part", "_carried")
-        )
+        levels = [totals, restarting] if restarting else [totals]
+        sums = {
+            name: F.sum(value).over(self.in_order(n_tied).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            for n_tied, level in enumerate(levels)
+            for name, value in level.items()
+        }
+        summed = stored = materialize(assigned.withColumns(sums).drop(_SORT_PREFIX))
+        for n_tied, level in enumerate(levels):
+            summed = _with_earlier_slices(summed, stored, [*self._group_by, *self._order_by[:n_tied]], level)
+        return summed.drop(SLICE)
+
+
+def _with_earlier_slices(
+    rows: DataFrame, stored: DataFrame, group_by: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add to each running total the group's sum over its earlier slices in ``stored``.
+
+    Only a group that is cut has sums to carry from slice to slice, which makes at most one row per cut.
+    That bound does not depend on the data, and allows them to be broadcast.
+    """
+    part, earlier_slices = F.struct(SLICE, *group_by), rows_before(group_by, SLICE)
+    sums = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in totals))
+    carried = (
+        stored.where(F.col(SLICE) != _UNCUT)
+        .groupBy(SLICE, *group_by)
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .select(part.alias("_part"), F.when(F.count("*").over(earlier_slices) > 0, sums).alias("_carried"))
+        .where(F.isnotnull("_carried"))
+    )
+    return (
+        rows.join(F.broadcast(as_literal_frame(carried)), part == F.col("_part"), "left")
+        .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in totals})
+        .drop("_part", "_carried")
+    )
 
 
 def running_totals(

@@ -13,7 +13,9 @@ from finecast.functions.product_fields import (
     field_is_present,
     missing_flags,
 )
+from finecast.functions.windows import in_order
 from finecast.operators.joins import as_of_join, splittable_join
+from finecast.operators.ordering import Slicing
 
 SNAPSHOT_KEY = ("sku", "snapshot_date")
 
@@ -29,10 +31,29 @@ def with_quality_as_of(rows: DataFrame, history: DataFrame, day: str = "ship_dat
     Today's product data would hide every gap that has since been repaired. Without a snapshot all
     fields count as missing and the score is null.
     """
-    joined = as_of_join(rows, distinct_snapshots(history), ["sku"], day, "snapshot_date")
+    joined = as_of_join(rows, distinct_snapshots(history.repartition("sku")), ["sku"], day, "snapshot_date")
     return joined.withColumns(missing_flags()).drop(*PRESENT_FLAGS)
 
 
+def quality_within_slices(slicing: Slicing, lines: DataFrame, history: DataFrame) -> DataFrame:
+    """The flags and score of ``with_quality_as_of``, for lines that a slicing by sku has assigned already.
+
+    The lines stay in their tasks. Each sku's changes come to them as one array, which the calendar bounds.
+    """
+    state = F.struct(*PRESENT_FLAGS, QUALITY_SCORE)
+    changes = (
+        history.dropna(subset=SNAPSHOT_KEY)
+        .repartition("sku")
+        .withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(in_order(["sku"], "snapshot_date"))))
+        .where(~F.col("_unchanged"))
+        .groupBy("sku")
+        .agg(F.sort_array(F.collect_list(F.struct("snapshot_date", state.alias("state"))), asc=False).alias("_changes"))
+    )
+    in_force = F.get(F.filter("_changes", lambda change: change["snapshot_date"] <= F.col("ship_date")), 0)
+    described = slicing.look_up(lines, changes).withColumn("_state", in_force["state"])
+    return described.select(*lines.columns, "_state.*").withColumns(missing_flags()).drop(*PRESENT_FLAGS)
+
+
 def present_fields(products: DataFrame, *kept: str) -> DataFrame:
     """Which fields each row of the product master has, next to its sku and any ``kept`` columns."""
     flags = (field_is_present(products, field).alias(f"{field}_present") for field in FIELDS)

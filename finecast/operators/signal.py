@@ -10,7 +10,7 @@ from finecast.functions.basics import DOLLAR_TOTAL, ColumnLike, dollar_total, mo
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import PROBABILITY_CAP, RULE_FEATURES, rule_multiplier, rule_ppm
 from finecast.functions.windows import rows_so_far
-from finecast.operators.keys import LABEL, LINE_KEY, PAIR
+from finecast.operators.keys import LABEL, PAIR
 from finecast.sources.literals import with_null_row
 from finecast.sources.scratch import materialize
 
@@ -29,16 +29,15 @@ def _correlation_with_label(value: str) -> Column:
     return F.when(both_vary, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)))
 
 
-def feature_changes(before: DataFrame, after: DataFrame, features: Sequence[str], by: str) -> DataFrame:
-    """How far each feature differs between two versions of the same lines, per value of a column of the first."""
+def feature_changes(rows: DataFrame, before: str, features: Sequence[str], by: str) -> DataFrame:
+    """How far each feature differs from its earlier version in the struct ``before``, per value of a column."""
 
-    def values(name: str) -> Column:
-        return F.array(*(F.col(feature).cast("double") for feature in features)).alias(name)
+    def values(name: str, prefix: str = "") -> Column:
+        return F.array(*(F.col(prefix + feature).cast("double") for feature in features)).alias(name)
 
     change = F.abs(F.col("after") - F.col("before"))
     return (
-        before.select(*LINE_KEY, by, LABEL, values("before"), F.lit(list(features)).alias("feature"))
-        .join(after.select(*LINE_KEY, values("after")), list(LINE_KEY))
+        rows.select(by, LABEL, values("before", f"{before}."), values("after"), F.lit(list(features)).alias("feature"))
         .select(by, LABEL, F.inline(F.arrays_zip("feature", "before", "after")))
         .groupBy("feature", by)
         .agg(

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finecast.concurrency import side_by_side
 from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import rule_probability
 from finecast.model.catalog import FeatureCatalog, catalog_frame
@@ -24,6 +23,8 @@ from finecast.sources.workspace import Frame, Workspace
 
 logger = logging.getLogger(__name__)
 
+_LEAK_FREE = {"strict_dates": True, "train_means": True}
+
 
 def training_rows(tables: Tables) -> DataFrame:
     """The source's training rows, in scratch space and without retailer indicators."""
@@ -39,8 +40,15 @@ def features_step(
     """
     with scratch_block():
         built = features.build_training_features(lines_of(tables), tables.chargebacks, tables.history, **options)
-        catalog = FeatureCatalog.checked(built.retailer_ids, max_retailers)
-        saved = workspace.write(frame, catalog.with_indicators(built.rows), partial(_check_rows, "Training frame"))
+        return _save_training_frame(workspace, frame, built, max_retailers)
+
+
+def _save_training_frame(
+    workspace: Workspace, frame: Frame, built: features.TrainingFrame, max_retailers: int | None = None
+) -> DataFrame:
+    catalog = FeatureCatalog.checked(built.retailer_ids, max_retailers)
+    rows = catalog.with_indicators(built.rows.select(*features.TRAINING_COLUMNS))
+    saved = workspace.write(frame, rows, partial(_check_rows, "Training frame"))
     workspace.write(frames.FEATURE_CATALOG, catalog.to_frame(workspace.spark).coalesce(1))
     return saved
 
@@ -144,18 +152,17 @@ def training_features(
 
 def leak_free_step(tables: Tables, workspace: Workspace) -> DataFrame:
     """Save a second training frame, in which no feature sees a label of its own day or a mean of the test period."""
-    return features_step(tables, workspace, frames.LEAK_FREE_TRAINING, strict_dates=True, train_means=True)
+    return features_step(tables, workspace, frames.LEAK_FREE_TRAINING, **_LEAK_FREE)
 
 
 def feature_leakage_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Save the leak-free training frame, and measure how far each feature of the usual one differs from it."""
     tables = open_tables(spark, source)
-    split, rebuilt = side_by_side(
-        spark,
-        lambda: splits.split_by_time(training_rows(tables)),
-        lambda: leak_free_step(tables, Workspace(spark, output)),
-    )
-    return feature_changes(split.rows.withColumn("split", split.name), rebuilt, features.MEAN_FILLED, by="split")
+    inputs = (lines_of(tables), tables.chargebacks, tables.history)
+    rebuilt = features.build_training_features(*inputs, usual_as="usual", **_LEAK_FREE)
+    _save_training_frame(Workspace(spark, output), frames.LEAK_FREE_TRAINING, rebuilt)
+    split = splits.split_by_time(rebuilt.rows)
+    return feature_changes(split.rows.withColumn("split", split.name), "usual", features.MEAN_FILLED, by="split")
 
 
 def synthetic_training_labels(

@@ -12,6 +12,8 @@ from finecast.errors import ConfigurationError
 from finecast.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Identifiers make up most of what is stored, and the default codec barely shrinks their digits.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _made_in_block: ContextVar[list[Location]] = ContextVar("scratch_folders")
 
@@ -75,5 +77,5 @@ def keeps_only_its_result(build: Callable[..., DataFrame]) -> Callable[..., Data
 
 def _store(frame: DataFrame, folder: Location) -> DataFrame:
     path = (folder / "rows").uri
-    frame.write.parquet(path)
+    frame.write.options(**PARQUET_OPTIONS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

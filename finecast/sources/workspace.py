@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from finecast.concurrency import side_by_side
 from finecast.errors import MissingInputError
 from finecast.sources.files import Location
-from finecast.sources.scratch import scratch_folder
+from finecast.sources.scratch import PARQUET_OPTIONS, scratch_folder
 
 MODEL, RULE = "model", "rule"
 
@@ -26,7 +26,7 @@ _ORIGIN_NOTE = "_BUILT_FROM"
 _VERSION_NAME = re.compile(r"v(\d+)")
 
 _WRITE_OPTIONS = {
-    "parquet": {},
+    "parquet": PARQUET_OPTIONS,
     "csv": {
         "header": "true",
         "escape": '"',
