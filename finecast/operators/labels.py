@@ -6,7 +6,7 @@ Instead both sides are sorted into one sequence. Its windows run over slices, or
 distinct days, of which even the busiest pair has no more than the calendar.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import DOLLAR_TOTAL, dollar_total, is_true, none_null, ratio
@@ -87,8 +87,12 @@ def with_linked_charges(lines: DataFrame, chargebacks: DataFrame, window_days: i
 
 
 def with_labels(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Add the label ``chargeback``: 1 on each line that some chargeback is linked to, else 0."""
-    return with_linked_charges(lines, chargebacks, window_days).select(*lines.columns, LABEL)
+    """Add to stored lines the label ``chargeback``: 1 on each line that some chargeback is linked to, else 0."""
+    slicing = Slicing(lines, SHIP_ORDER, PAIR)
+    copies = slicing.in_order().rangeBetween(Window.currentRow, Window.currentRow)
+    label = F.when(none_null(*LINE_KEY), F.max(LABEL).over(copies)).otherwise(0)
+    labelled = label_within_slices(slicing, lines, chargebacks, window_days)
+    return labelled.withColumn(LABEL, label).select(*lines.columns, LABEL)
 
 
 def label_within_slices(slicing: Slicing, lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:

@@ -78,7 +78,7 @@ def label_refresh(spark: SparkSession, source: Source, output: str | None = None
     """Correct the stored training labels after corrections, and return the lines whose label flipped."""
     tables, workspace = open_tables(spark, source), Workspace(spark, output)
     if not workspace.has(frames.LABELS):
-        lines = lines_of(tables).select(*LINE_KEY, "retailer_id", "sku", "ship_date")
+        lines = materialize(lines_of(tables).select(*LINE_KEY, "retailer_id", "sku", "ship_date"))
         labelled = with_labels(lines, _chargeback_table(tables, workspace))
         workspace.write(frames.LABELS, labelled, built_from=frames.CHARGEBACK_TABLE)
 

@@ -183,7 +183,8 @@ def model_feature_catalog(spark: SparkSession, source: Source, output: str | Non
 def temporal_split(spark: SparkSession, source: Source, test_fraction: float = splits.TEST_FRACTION) -> DataFrame:
     """Divide the lines into earlier training and later test rows, and weight the training classes equally."""
     tables = open_tables(spark, source)
-    labelled = labels.with_labels(lines_of(tables).select(*PAIR, *LINE_KEY, "ship_date"), tables.chargebacks)
+    lines = materialize(lines_of(tables).select(*PAIR, *LINE_KEY, "ship_date"))
+    labelled = labels.with_labels(lines, tables.chargebacks)
     split = splits.split_by_time(materialize(labelled), test_fraction)
     weight = splits.balanced_weight(splits.class_sizes(split.train))
     return split.rows.drop(*PAIR).withColumns({"split": split.name, "sample_weight": F.when(split.is_train, weight)})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finecast.functions.product_fields import MISSING_FLAGS
-from finecast.operators import features
+from finecast.operators import features, labels
 from finecast.operators.joins import splittable_join
 from finecast.operators.keys import PRIOR_RATE
 from finecast.operators.product_quality import with_quality_as_of
@@ -68,3 +68,10 @@ def test_strict_rates_and_product_data_are_exact_where_slices_cut_a_hot_day(line
 
 def test_a_splittable_join_ships_no_hash(lines, history):
     assert not re.search(r"xxhash64\(.*\) AS ", physical_plan(splittable_join(lines, history, ["sku"])))
+
+
+def test_labels_take_one_shuffle_of_the_lines_and_equal_their_links(lines, chargebacks):
+    repeated = lines.union(lines.where("line_id % 3 = 0"))
+    labelled, linked = labels.with_labels(repeated, chargebacks), labels.with_linked_charges(repeated, chargebacks)
+    assert "Join" not in physical_plan(labelled)
+    assert_rows(labelled, linked.select(*labelled.columns).collect())
