@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finecast.functions.basics import all_of, month_number, total
+from finecast.functions.basics import all_of, is_true, month_number, total
 from finecast.functions.windows import in_order
 from finecast.sources.scratch import materialize
 
 HOT_KEYS = 8192
 
+_BITMAP_WORDS = 1 << 19
 _MONTH_SALTS = 12
 
 
@@ -38,6 +39,21 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*others)
 
 
+def sift(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among those of ``few``, and the rest, whose keys are not. No row is shuffled.
+
+    Each of the few keys sets one bit in a broadcast bitmap of bounded size. The fuller that is, the more
+    rows without a match come along in the first part, so an exact join has to follow.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_match = is_true(F.col("_bits").bitwiseAND(bit) != 0)
+    return marked.where(may_match).select(*rows.columns), marked.where(~may_match).select(*rows.columns)
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, frequency: str, spread_by: Sequence[str]) -> DataFrame:
     """Give every row the columns of its key in ``table``, else nulls, without sending a hot key to one task.
 

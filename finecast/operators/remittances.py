@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import DOLLARS
-from finecast.operators.joins import splittable_join
+from finecast.operators.joins import sift, splittable_join
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR
 from finecast.operators.labels import with_labels
+from finecast.sources.scratch import materialize
 
 RECORD_FIELDS = ("chargeback_id", "retailer_id", "sku", "chargeback_date", "amount", "reason")
 # Among the records of one chargeback, the one that is greatest in these columns is in force.
@@ -108,21 +109,23 @@ def label_changes(labelled: DataFrame, before: DataFrame, after: DataFrame) -> D
     """
     charge_day = (*PAIR, "month")
     sides = before.select(*charge_day, F.lit(0).alias("side")).union(after.select(*charge_day, F.lit(1)))
-    touched_pairs = (
+    touched_pairs = materialize(
         sides.groupBy(*charge_day)
         .agg((F.min("side") == F.max("side")).alias("on_one_side"))
         .where("on_one_side")
         .select(*PAIR)
     )
-    old = labelled.withColumnRenamed(LABEL, "old_label")
-    touched = splittable_join(old, touched_pairs, PAIR, "left_semi").select(*old.columns)
+    old, _ = sift(labelled.withColumnRenamed(LABEL, "old_label"), touched_pairs, PAIR)
+    touched = materialize(splittable_join(old, touched_pairs, PAIR, "left_semi").select(*old.columns))
     return with_labels(touched, after).withColumnRenamed(LABEL, "new_label").where("old_label != new_label")
 
 
 def apply_label_changes(labelled: DataFrame, changes: DataFrame) -> DataFrame:
     """Labelled lines with the new label wherever ``label_changes`` found one."""
+    candidates, unchanged = sift(labelled, changes, LINE_KEY)
     return (
-        labelled.join(changes.select(*LINE_KEY, "new_label"), list(LINE_KEY), "left")
+        candidates.join(changes.select(*LINE_KEY, "new_label"), list(LINE_KEY), "left")
         .withColumn(LABEL, F.coalesce("new_label", LABEL))
         .select(*labelled.columns)
+        .unionByName(unchanged)
     )

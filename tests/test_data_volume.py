@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finecast.functions.product_fields import MISSING_FLAGS
-from finecast.operators import features, labels
-from finecast.operators.joins import splittable_join
+from finecast.operators import features, joins, labels
 from finecast.operators.keys import PRIOR_RATE
 from finecast.operators.product_quality import with_quality_as_of
 from finecast.operators.shipments import with_compliance
@@ -67,7 +66,7 @@ def test_strict_rates_and_product_data_are_exact_where_slices_cut_a_hot_day(line
 
 
 def test_a_splittable_join_ships_no_hash(lines, history):
-    assert not re.search(r"xxhash64\(.*\) AS ", physical_plan(splittable_join(lines, history, ["sku"])))
+    assert not re.search(r"xxhash64\(.*\) AS ", physical_plan(joins.splittable_join(lines, history, ["sku"])))
 
 
 def test_labels_take_one_shuffle_of_the_lines_and_equal_their_links(lines, chargebacks):
@@ -75,3 +74,11 @@ def test_labels_take_one_shuffle_of_the_lines_and_equal_their_links(lines, charg
     labelled, linked = labels.with_labels(repeated, chargebacks), labels.with_linked_charges(repeated, chargebacks)
     assert "Join" not in physical_plan(labelled)
     assert_rows(labelled, linked.select(*labelled.columns).collect())
+
+
+@pytest.mark.parametrize("n_words, most", [(1, 3_000), (joins._BITMAP_WORDS, 31)])
+def test_sifting_loses_no_row_and_no_match_however_full_the_bitmap(lines, monkeypatch, n_words, most):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", n_words)
+    candidates, rest = joins.sift(lines, lines.where("line_id % 100 = 0"), ["shipment_id", "line_id"])
+    assert_rows(candidates.union(rest), lines.collect())
+    assert rest.where("line_id % 100 = 0").isEmpty() and candidates.count() <= most
