@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finecast.functions.basics import total
 from finecast.llm.corpus import indexes, row_key, words_of
-from finecast.operators.joins import lookup_join
+from finecast.operators.joins import HOT_KEYS, lookup_join
 from finecast.sources.scratch import keeps_only_its_result, materialize
 
 WILDCARD = "<*>"
@@ -22,6 +23,9 @@ WILDCARD = "<*>"
 _VARIABLE_MARK = "[0-9@]|://"
 _VARIABLE_TOKEN = rf"(?<!\S)\S*?(?:{_VARIABLE_MARK})\S*"
 _LINE = ("row_key", "line_number")
+_VARIANT = ("variant", "leaf", "n_lines", "n_tokens")
+# A leaf with no more tokens than this is never too much for one task.
+_SMALL_LEAF_TOKENS = 1 << 15
 
 
 class TemplateSettings(NamedTuple):
@@ -200,41 +204,60 @@ def _generalize(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     A field is constant if as many lines of the leaf share its value as a template needs documents. Copies of a
     passage that are changed in different places have different constants. So the least variant with a value
     leads it, and a passage takes for its template the variant that leads enough of its fields.
+
+    A leaf goes to one task, which compares its fields without a further shuffle. Only a crowded leaf, with more
+    than one part in ``HOT_KEYS`` of all tokens, is spread by field; there are few enough of those to broadcast.
     """
     is_frequent = F.col("support") >= _needed(settings)
-    mixed_leaves = (
-        lines.groupBy("leaf", "n_tokens")
-        .agg(F.count("*").alias("support"), (F.min("variant") < F.max("variant")).alias("is_mixed"))
-        .where(is_frequent & F.col("is_mixed"))
-    )
-    variants = materialize(
-        lookup_join(lines, mixed_leaves.drop("n_tokens"), "leaf", "support", _LINE)
-        .where("is_mixed")
-        .groupBy("leaf", "variant", "n_tokens", "fields")
-        .agg(F.count("*").alias("n_lines"))
-    )
-    variant = ("variant", "n_lines", "n_tokens")
-    values = variants.select("leaf", *variant, F.posexplode("fields").alias("field", "hash")).select(
-        *variant, "field", F.xxhash64("leaf", "field", "hash").alias("value")
-    )
-    constants = (
-        values.groupBy("value", "n_tokens")
-        .agg(F.sum("n_lines").alias("support"), F.min("variant").alias("leader"))
-        .where(is_frequent)
-        .select("value", "support", F.when(_is_passage(settings), F.col("leader")).alias("leader"))
+    is_mixed = is_frequent & (F.col("least") < F.col("greatest"))
+    of_leaf = {"support": F.count("*"), "least": F.min("variant"), "greatest": F.max("variant")}
+    of_value = {"support": F.sum("n_lines"), "leader": F.min("variant")}
+    max_tokens = max(_SMALL_LEAF_TOKENS, lines.agg(total("n_tokens")).first()[0] // HOT_KEYS)
+    crowded = materialize(
+        _per_group(lines, ["leaf", "n_tokens"], of_leaf).where(F.col("support") * F.col("n_tokens") > max_tokens)
     )
+
+    gathered = lines.join(F.broadcast(crowded), "leaf", "left_anti").repartition("leaf")
+    gathered = _values(_variants(_over_group(gathered, ["leaf"], of_leaf).where(is_mixed)))
+    gathered = _over_group(gathered, ["value", "leaf"], of_value)
+
+    spread = _values(materialize(_variants(lines.join(F.broadcast(crowded.where(is_mixed)), "leaf", "left_semi"))))
+    constants = _per_group(spread, ["value", "n_tokens"], of_value).where(is_frequent).drop("n_tokens")
+    spread = lookup_join(spread, constants, "value", "support", ["variant"])
+    return _templates(gathered.where(is_frequent), settings).union(_templates(spread.where(is_frequent), settings))
+
+
+def _per_group(rows: DataFrame, keys: list[str], figures: dict[str, Column]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _over_group(rows: DataFrame, keys: list[str], figures: dict[str, Column]) -> DataFrame:
+    return rows.withColumns({name: figure.over(Window.partitionBy(*keys)) for name, figure in figures.items()})
+
+
+def _variants(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("leaf", "variant", "n_tokens", "fields").agg(F.count("*").alias("n_lines"))
+
+
+def _values(variants: DataFrame) -> DataFrame:
+    """A row for each field of each variant, with a hash of its leaf, its place and its token (value)."""
+    fields = variants.select(*_VARIANT, F.posexplode("fields").alias("field", "hash"))
+    return fields.select(*_VARIANT, "field", F.xxhash64("leaf", "field", "hash").alias("value"))
+
+
+def _templates(constant_fields: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The rows of ``_generalize``, from the constant fields of the variants and the leader of each."""
     n_fields, n_constants = F.col("n_tokens") - settings.leading_tokens, F.size("constants")
     enough = settings.min_similarity * n_fields
     own = F.struct(F.bit_xor("template").alias("template"), F.flatten(F.collect_list("constants")).alias("constants"))
     led = F.min(F.when(_is_passage(settings) & (n_constants >= enough), F.expr("(leader AS template, constants)")))
     return (
-        lookup_join(values, constants, "value", "support", ["variant"])
-        .where(F.isnotnull("support"))
-        .groupBy(*variant, "leader")
+        constant_fields.withColumn("leader", F.when(_is_passage(settings), F.col("leader")))
+        .groupBy(*_VARIANT, "leader")
         .agg(F.bit_xor("value").alias("template"), F.collect_list("field").alias("constants"))
-        .groupBy(*variant)
+        .groupBy(*_VARIANT)
         .agg(F.coalesce(led, own).alias("found"))
-        .select(*variant, "found.*")
+        .select(*_VARIANT, "found.*")
         .where((n_constants >= enough) & (n_constants < n_fields))
         .select("variant", "n_lines", "template", _as_flags(F.col("constants"), n_fields).alias("constants"))
     )

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import takewhile
 
-from finecast.llm import queries
+from finecast.llm import line_templates, queries
 from finecast.llm.corpus import read_table
 from finecast.llm.line_templates import TemplateSettings, line_report, remove_recurring_lines
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
@@ -139,3 +139,21 @@ def test_rows_with_null_or_equal_ids_lose_their_own_lines():
 
 def test_an_empty_table():
     assert line_report(documents([])).isEmpty()
+
+
+def test_crowded_leaves_lose_the_same_lines_and_only_their_fields_are_shuffled(monkeypatch):
+    # Made-up bylines in one leaf, and a passage in two versions in a heavier one.
+    passage = " ".join(a + b for a in "abcdefgh" for b in "abcdefgh")
+    texts = documents([*(f"Posted in the daily news by {name}" for name in NAMES), f"{passage} x", f"{passage} y"])
+    shuffled, join = [], line_templates.lookup_join
+
+    def counting_join(rows, table, key, *rest):
+        if key == "value":
+            shuffled.append(rows.count())
+        return join(rows, table, key, *rest)
+
+    monkeypatch.setattr(line_templates, "lookup_join", counting_join)
+    gathered = line_report(texts).collect()
+    monkeypatch.setattr(line_templates, "_SMALL_LEAF_TOKENS", 100)
+    assert_rows(line_report(texts), gathered)
+    assert sum(len(row.removed) for row in gathered) == 5 and shuffled == [0, 2 * 63]
