@@ -11,7 +11,7 @@ from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import rule_probability
 from finecast.operators.joins import splittable_join
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, PRIOR_RATE, SHIP_ORDER, UNKNOWN_RETAILER
-from finecast.operators.labels import WINDOW_DAYS, attach_linked_charges, label_within_slices, linked_charges
+from finecast.operators.labels import WINDOW_DAYS, label_within_slices, link_within_slices
 from finecast.operators.ordering import Slicing
 from finecast.operators.product_quality import quality_within_slices, with_quality_as_of
 from finecast.operators.splits import split_by_time
@@ -43,7 +43,11 @@ _EARLIER_DAYS_RATE = "_earlier_days_rate"
 
 def observed_lines(lines: DataFrame, chargebacks: DataFrame, history: DataFrame) -> DataFrame:
     """Shipment lines with the product data of their day, their label and their linked chargebacks."""
-    return attach_linked_charges(with_quality_as_of(lines, history), linked_charges(lines, chargebacks))
+    stored = materialize(lines)
+    slicing = Slicing(stored, SHIP_ORDER, PAIR)
+    described = quality_within_slices(slicing, link_within_slices(slicing, stored, chargebacks, WINDOW_DAYS), history)
+    charges = ("n_chargebacks", "linked_amount", "first_charged", LABEL)
+    return described.select(*lines.columns, QUALITY_SCORE, *MISSING_FLAGS, *charges)
 
 
 def with_season(lines: DataFrame) -> DataFrame:

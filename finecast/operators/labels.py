@@ -51,13 +51,16 @@ def link_chargebacks(chargebacks: DataFrame, lines: DataFrame, window_days: int
     return splittable_join(chargebacks, links, [*PAIR, "month"], "left")
 
 
-def linked_charges(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """One row per line that chargebacks are linked to: how many, for how much, and from when."""
-    charge_days = chargebacks.groupBy(*PAIR, "month").agg(
+def _charge_days(chargebacks: DataFrame) -> DataFrame:
+    return chargebacks.groupBy(*PAIR, "month").agg(
         F.count("*").alias("n_chargebacks"), dollar_total("amount").alias("amount")
     )
+
+
+def linked_charges(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """One row per line that chargebacks are linked to: how many, for how much, and from when."""
     return (
-        link_charge_days(charge_days, lines.select(*PAIR, *SHIP_ORDER), window_days)
+        link_charge_days(_charge_days(chargebacks), lines.select(*PAIR, *SHIP_ORDER), window_days)
         .groupBy(*LINE_KEY)
         .agg(
             F.sum("n_chargebacks").alias("n_chargebacks"),
@@ -69,7 +72,11 @@ def linked_charges(lines: DataFrame, chargebacks: DataFrame, window_days: int =
 
 def attach_linked_charges(lines: DataFrame, charges: DataFrame) -> DataFrame:
     """Join ``linked_charges`` back to the lines, with zeros for the others, and add the label."""
-    return lines.join(charges, list(LINE_KEY), "left").withColumns(
+    return _with_label_and_zeros(lines.join(charges, list(LINE_KEY), "left"))
+
+
+def _with_label_and_zeros(linked: DataFrame) -> DataFrame:
+    return linked.withColumns(
         {
             LABEL: F.col("n_chargebacks").isNotNull().cast("int"),
             "n_chargebacks": F.coalesce("n_chargebacks", F.lit(0)),
@@ -113,6 +120,31 @@ def label_within_slices(slicing: Slicing, lines: DataFrame, chargebacks: DataFra
     )
 
 
+def link_within_slices(slicing: Slicing, lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:
+    """The columns of ``with_linked_charges`` from one shuffle of the lines, sorted as in ``label_within_slices``.
+
+    A line and the charges up to the next line form a run, and the line gets those that come soon enough.
+    """
+    charge = F.struct("n_chargebacks", "amount", "month").alias("_charge")
+    charge_days = _charge_days(chargebacks.dropna(subset=[*PAIR, "month"]))
+    charges = charge_days.select(*PAIR, F.col("month").alias("ship_date"), charge)
+    shipped, so_far = F.when(F.isnull("_charge"), F.col("ship_date")), slicing.in_order()
+    in_time = F.datediff("ship_date", F.max(shipped).over(so_far)) <= window_days
+    run = slicing.equal_in("_run")
+    linked = {
+        "n_chargebacks": F.sum("_linked.n_chargebacks").over(run),
+        "linked_amount": F.sum("_linked.amount").over(run).cast(DOLLAR_TOTAL),
+        "first_charged": F.min("_linked.month").over(run),
+    }
+    return _with_label_and_zeros(
+        slicing.assign(lines.unionByName(charges, allowMissingColumns=True))
+        .withColumns({"_run": F.count(shipped).over(so_far), "_linked": F.when(in_time, F.col("_charge"))})
+        .withColumns({name: F.when(none_null(*LINE_KEY), value) for name, value in linked.items()})
+        .where(F.isnull("_charge"))
+        .drop("_charge", "_linked", "_run")
+    )
+
+
 def with_window_labels(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Label every line that any chargeback of its pair follows within the window.
 

@@ -97,6 +97,10 @@ class Slicing:
         """
         return in_order([_SORT_PREFIX, SLICE, *self._group_by, *self._order_by[:n_tied]], *self._order_by[n_tied:])
 
+    def equal_in(self, name: str) -> WindowSpec:
+        """The assigned rows of each slice and group that agree in one more column. It needs a sort, but no shuffle."""
+        return Window.partitionBy(_SORT_PREFIX, SLICE, *self._group_by, name)
+
     def running_totals(
         self, assigned: DataFrame, totals: Mapping[str, Column], restarting: Mapping[str, Column] | None = None
     ) -> DataFrame:

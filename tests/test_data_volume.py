@@ -82,3 +82,11 @@ def test_sifting_loses_no_row_and_no_match_however_full_the_bitmap(lines, monkey
     candidates, rest = joins.sift(lines, lines.where("line_id % 100 = 0"), ["shipment_id", "line_id"])
     assert_rows(candidates.union(rest), lines.collect())
     assert rest.where("line_id % 100 = 0").isEmpty() and candidates.count() <= most
+
+
+def test_observed_lines_equal_their_links_without_a_join_back(lines, chargebacks, history):
+    repeated = lines.union(lines.where("line_id % 3 = 0"))
+    observed = features.observed_lines(repeated, chargebacks, history)
+    plain = with_quality_as_of(labels.with_linked_charges(repeated, chargebacks), history)
+    assert physical_plan(observed).count("Join") == 1
+    assert_rows(observed, plain.select(*observed.columns).collect())
