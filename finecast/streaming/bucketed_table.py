@@ -10,12 +10,16 @@ _BUCKET = "bucket"
 
 
 class BucketedTable:
-    """Rows in scratch space, partitioned by a hash of their key and sorted by the key within each file."""
+    """Rows in scratch space, partitioned by a hash of their key and sorted by the key within each file.
 
-    def __init__(self, rows: DataFrame, key: str, n_buckets: int):
+    The buckets are the partitions of a ``splittable_join`` on the key. Rows that are ``gathered`` already, because
+    they come straight from such a join, are written without another shuffle.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, n_buckets: int, gathered: bool = False):
         self._key, self._n_buckets = key, n_buckets
         bucketed = rows.withColumn(_BUCKET, self._bucket())
-        arranged = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key)
+        arranged = (bucketed if gathered else bucketed.hint("rebalance", _BUCKET)).sortWithinPartitions(_BUCKET, key)
         self._rows = Workspace(rows.sparkSession).write(Frame("fixed", partition_by=_BUCKET), arranged)
 
     def join(self, batch: DataFrame) -> DataFrame:
@@ -26,4 +30,4 @@ class BucketedTable:
         return splittable_join(batch, within_reach.drop(_BUCKET), [self._key])
 
     def _bucket(self) -> Column:
-        return F.pmod(F.hash(self._key), F.lit(self._n_buckets))
+        return F.pmod(F.hash(self._key, F.xxhash64(self._key)), F.lit(self._n_buckets))

@@ -45,9 +45,9 @@ class StreamJob:
         """One of the job's stored tables; ``layout`` holds further settings of its ``Frame``."""
         return KeyedTable(self.workspace, Frame(f"streams/{self.name}/{name}", **layout), keys, newest_by)
 
-    def fixed_side(self, rows: DataFrame, key: str) -> BucketedTable:
+    def fixed_side(self, rows: DataFrame, key: str, gathered: bool = False) -> BucketedTable:
         """Prepare, once per start, the rows that every batch is joined to."""
-        return BucketedTable(rows, key, int(self.workspace.spark.conf.get("spark.sql.shuffle.partitions")))
+        return BucketedTable(rows, key, int(self.workspace.spark.conf.get("spark.sql.shuffle.partitions")), gathered)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Run the stream until it ends, saving its progress."""

@@ -49,6 +49,14 @@ def _in_months(rows: DataFrame, months: Iterable[int], reaching: Iterable[int] =
     return rows.where(F.col(_MONTH).isin(sorted({*months, *reached}))).drop(_MONTH)
 
 
+def _within_reach(ship_days: DataFrame, charges: DataFrame) -> DataFrame:
+    """The ship days of those pairs and months that the window of some chargeback touches."""
+    months = F.sequence(month_number(F.date_sub("month", WINDOW_DAYS)), month_number(F.date_sub("month", 1)))
+    reached = charges.select(*PAIR, F.explode(months).alias(_MONTH))
+    dated = ship_days.withColumn(_MONTH, month_number("ship_date"))
+    return splittable_join(dated, reached, [*PAIR, _MONTH], "left_semi").drop(_MONTH)
+
+
 def _new_links(charges: DataFrame, ship_days: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
     """The best links that involve a chargeback or a ship day of this batch.
 
@@ -60,7 +68,7 @@ def _new_links(charges: DataFrame, ship_days: DataFrame, batch: DataFrame, batch
     arrivals = _in_months(charges, charged).unionByName(_in_months(ship_days, shipped), allowMissingColumns=True)
     pairs = arrivals.where(is_new).select(*PAIR).distinct()
     open_charges = splittable_join(_in_months(charges, charged, shipped), pairs, PAIR, "left_semi")
-    candidates = splittable_join(_in_months(ship_days, shipped, charged, -1), pairs, PAIR, "left_semi")
+    candidates = _within_reach(_in_months(ship_days, shipped, charged, -1), open_charges)
     return (
         link_chargebacks(open_charges, candidates.withColumnRenamed(BATCH_ID, "line_batch_id"))
         .where(F.isnotnull("line_id") & (is_new | (F.col("line_batch_id") == batch_id)))
@@ -68,10 +76,10 @@ def _new_links(charges: DataFrame, ship_days: DataFrame, batch: DataFrame, batch
     )
 
 
-def _last_line_per_order_and_pair(tables: Tables) -> DataFrame:
-    """The only order lines that a chargeback can ever be linked to."""
-    last_lines = tables.order_lines.groupBy("order_id", "sku").agg(F.max("line_id").alias("line_id"))
-    return splittable_join(last_lines, tables.orders.select("order_id", "retailer_id"), ["order_id"]).dropna()
+def _order_lines_with_pairs(tables: Tables) -> DataFrame:
+    """The order lines that a chargeback can be linked to. The last of a pair is picked per day, in each batch."""
+    lines, orders = tables.order_lines.select("order_id", "sku", "line_id"), tables.orders.hint("merge")
+    return splittable_join(lines, orders.select("order_id", "retailer_id"), ["order_id"]).dropna()
 
 
 def stream_chargeback_links(
@@ -97,7 +105,7 @@ def stream_chargeback_links(
         links.merge(_new_links(charges.all_versions(), ship_days.all_versions(), batch, batch_id), batch_id)
 
     with scratch_block():
-        order_pairs = job.fixed_side(_last_line_per_order_and_pair(job.tables), "order_id")
+        order_pairs = job.fixed_side(_order_lines_with_pairs(job.tables), "order_id", gathered=True)
         job.run(chargebacks.unionByName(shipments, allowMissingColumns=True).writeStream.foreachBatch(link_batch))
     links.create_if_absent("chargeback_id string, shipment_id string, line_id bigint, ship_date date")
     return links.read()

@@ -12,7 +12,7 @@ import pytest
 from finecast.cli import all_jobs
 from finecast.sources.workspace import Frame
 from finecast.sql_definitions import sql_definition
-from finecast.streaming import keyed_table
+from finecast.streaming import keyed_table, upserts
 from finecast.streaming.bucketed_table import BucketedTable
 from finecast.streaming.keyed_table import KeyedTable
 from finecast.streaming.monitors import stream_monthly_loss
@@ -107,6 +107,13 @@ def test_a_batch_reads_only_its_buckets_of_a_fixed_side(spark):
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", physical_plan(joined))
 
 
+def test_only_ship_days_in_the_months_of_a_window_are_linked():
+    pair = "sku string, retailer_id string"
+    days = [("A", "R", day) for day in ("2023-12-31", "2024-01-31", "2024-04-29", "2024-05-01")]
+    ship_days = frame(f"{pair}, ship_date date", *days, ("B", "R", "2024-04-01"))
+    assert_rows(upserts._within_reach(ship_days, frame(f"{pair}, month date", ("A", "R", "2024-04-30"))), days[1:3])
+
+
 def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
     source = write_source(tmp_path / "source", {})
     with ThreadPoolExecutor() as pool:
