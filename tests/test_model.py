@@ -17,7 +17,7 @@ from finecast.model import shapley
 from finecast.model.binning import bin_edges, bin_numbers
 from finecast.model.catalog import LINE_FEATURES
 from finecast.model.metrics import classification_metrics
-from finecast.model.risk_model import RiskModel
+from finecast.model.risk_model import CELL_ROWS, RiskModel
 from finecast.model.trees import BoostingSettings, TrainingCells
 from finecast.plans import frames
 from finecast.plans.modelling import train_step
@@ -198,6 +198,13 @@ def test_the_planted_cause_is_by_far_the_most_important(trained):
     assert importances["gtin14_missing"] > 0.8 and importances["upc_missing"] == 0
 
 
+def test_ranking_features_by_weighted_cells_equals_ranking_them_by_rows(trained):
+    model, rows = RiskModel.load(trained.require(frames.MODEL_FOLDER)), training_frame()
+    cells = model.explain_cells(rows)
+    assert cells.count() <= 2 * 3 * 3 * 3
+    assert_rows(model.rank_features(cells, CELL_ROWS), model.rank_features(model.explain(rows)).collect())
+
+
 def test_a_reloaded_model_gives_the_same_probabilities(trained):
     rescored = RiskModel.load(trained.require(frames.MODEL_FOLDER)).score(training_frame())
     saved = trained.read(frames.TRAINING_ATTRIBUTIONS)
