@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 
 BLOCKS_SCHEMA = "block int, numbers binary"
@@ -24,12 +25,20 @@ def sum_blocks(blocks: DataFrame) -> np.ndarray:
     return _joined(_summed(blocks).collect())
 
 
-def sum_large_blocks(blocks: DataFrame) -> np.ndarray:
-    """Like ``sum_blocks``, but the shuffles behind the sum are released at once, so that they do not pile up."""
-    summed = _summed(blocks).rdd
-    sums = summed.collect()
-    summed.cleanShuffleDependencies(blocking=True)
-    return _joined(sums)
+def sum_large_blocks(blocks: DataFrame, size: int) -> np.ndarray:
+    """Like ``sum_blocks`` for arrays of a known size; zeros if the frame holds none.
+
+    The sum comes to the driver one partition at a time and is put straight into place, so it is never held
+    twice. The shuffles behind it are released at once, so that they do not pile up.
+    """
+    total = np.zeros(size, np.float32)
+    places = np.array_split(total, _N_BLOCKS)
+    summed = _summed(blocks).rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    summed.count()
+    for block, numbers in summed.toLocalIterator():
+        places[block][:] = np.frombuffer(numbers, np.float32)
+    summed.unpersist().cleanShuffleDependencies(blocking=True)
+    return total
 
 
 def _summed(blocks: DataFrame) -> DataFrame:

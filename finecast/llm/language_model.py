@@ -34,6 +34,7 @@ _LEVELS_PER_DOUBLING = 8
 _LISTED_LEVELS = 3  # classes, slots and bands of counts; below these, ranges are divided evenly
 _PLACE_BITS = 33  # monotonically_increasing_id keeps the partition above this many bits
 _TOKENS_PER_STEP = 1 << 13
+_ROWS_PER_MOVE = 1 << 12
 _RARE_SCHEMA = "rare array<struct<token: binary, history: binary>>"
 _SCORES_SCHEMA = f"n_tokens long, n_known long, log_counts double, score double, {_RARE_SCHEMA}"
 
@@ -133,12 +134,21 @@ def train_language_model(texts: DataFrame, settings: LanguageModelSettings = Lan
         for share in range(settings.rounds):
             in_share = F.col("share") == share
             softmax = _FactoredSoftmax(classes, weights, settings)
-            observed, expected = _feature_counts(texts.where(in_share), rare.where(in_share), frequent, softmax)
-            curvature += (observed + expected) / 2
-            weights = weights + settings.learning_rate * (observed - expected) / curvature
+            sums = _feature_counts(texts.where(in_share), rare.where(in_share), frequent, softmax)
+            _move_weights(weights, curvature, sums, settings.learning_rate)
+            del sums
     return LanguageModel(counts, n_tokens, n_distinct, classes, weights, settings)
 
 
+def _move_weights(weights: np.ndarray, curvature: np.ndarray, sums: np.ndarray, learning_rate: float) -> None:
+    """Take one step in place, a few rows at a time, so that no working copy of a whole table is made."""
+    for start in range(0, len(weights), _ROWS_PER_MOVE):
+        rows = slice(start, start + _ROWS_PER_MOVE)
+        observed, expected = sums[:, rows]
+        curvature[rows] += (observed + expected) / 2
+        weights[rows] += learning_rate * (observed - expected) / curvature[rows]
+
+
 @keeps_only_its_result
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row of ``documents`` (doc_id, text), how likely its whole text is.
@@ -400,9 +410,9 @@ def _feature_counts(texts: DataFrame, rare: DataFrame, frequent: pa.Table, softm
     # Every task sends a whole table of sums, so there is only one for each core.
     work = texts.unionByName(rare, allowMissingColumns=True)
     n_tasks = texts.sparkSession.sparkContext.defaultParallelism
-    sums = sum_large_blocks(work.coalesce(n_tasks).mapInArrow(count, BLOCKS_SCHEMA))
-    shipped.unpersist()
-    return sums.reshape(shape) if sums.size else np.zeros(shape, np.float32)
+    sums = sum_large_blocks(work.coalesce(n_tasks).mapInArrow(count, BLOCKS_SCHEMA), 2 * softmax.weights.size)
+    shipped.destroy()
+    return sums.reshape(shape)
 
 
 def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from finecast.llm import tokens
-from finecast.llm.array_sums import BLOCKS_SCHEMA, as_blocks, sum_blocks
+from finecast.llm.array_sums import BLOCKS_SCHEMA, as_blocks, sum_blocks, sum_large_blocks
 from finecast.llm.minhash import shingle_sets
 from finecast.llm.page_layout import read_layout
 
@@ -52,3 +53,17 @@ def test_kernels_run_where_the_library_is_not_installed(tmp_path):
     task = cloudpickle.dumps(lambda: (list(shingle_sets(pa.array(["a b"]), 5)), read_layout("<p>a")))
     worker = "import pickle, sys; pickle.load(sys.stdin.buffer)(); assert 'finecast' not in sys.modules"
     subprocess.run([sys.executable, "-c", worker], input=task, cwd=tmp_path, check=True)
+
+
+def test_a_large_sum_is_never_held_twice_on_the_driver(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    size = 2_000_003
+    blocks = spark.range(0, 2, 1, 2).mapInArrow(lambda rows: (as_blocks(np.arange(size)) for _ in rows), BLOCKS_SCHEMA)
+    tracemalloc.start()
+    try:
+        total = sum_large_blocks(blocks, size)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(total, 2 * np.arange(size)) and peak < 2 * total.nbytes
+    assert not sum_large_blocks(blocks.limit(0), size).any()
