@@ -46,3 +46,8 @@ def test_the_settings_search_validates_on_cells(spark, source, n_scored):
     results = experiments.model_settings_search(spark, source, depths=(1,), tree_counts=(1, 2))
     assert_rows(results, [(1, 1, 640, 160, 1.0, True), (1, 2, 640, 160, 1.0, False)])
     assert n_scored == [2, 2]
+
+
+def test_the_baseline_is_measured_on_cells(spark, source, n_scored):
+    assert_rows(experiments.baseline_signal_check(spark, source, n_trees=20), [(1_000, 250, 1.0, 1.0, "signal")])
+    assert n_scored == [2]
