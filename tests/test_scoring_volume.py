@@ -5,10 +5,13 @@ from datetime import date, timedelta
 import pytest
 
 from finecast.model.metrics import classification_metrics
-from finecast.model.trees import TreeModel
+from finecast.model.trees import BoostingSettings, TrainingCells, TreeModel
 from finecast.plans import experiments
+from finecast.sources import scratch
 from tests.support import assert_rows, frame, write_source
 
+STUMPS = BoostingSettings(n_trees=2, max_depth=1)
+
 
 @pytest.fixture(scope="module")
 def source(spark, tmp_path_factory):
@@ -51,3 +54,17 @@ def test_the_settings_search_validates_on_cells(spark, source, n_scored):
 def test_the_baseline_is_measured_on_cells(spark, source, n_scored):
     assert_rows(experiments.baseline_signal_check(spark, source, n_trees=20), [(1_000, 250, 1.0, 1.0, "signal")])
     assert n_scored == [2]
+
+
+def test_the_label_designs_release_their_rows_before_any_fit(spark, source, monkeypatch):
+    folders, n_kept, store, fit = [], [], scratch._store, TrainingCells.fit_boosted
+
+    def count_and_fit(cells, settings):
+        n_kept.append(sum(folder.exists() for folder in list(folders)))
+        return fit(cells, settings)
+
+    monkeypatch.setattr(scratch, "_store", lambda rows, to: folders.append(to) or store(rows, to))
+    monkeypatch.setattr(TrainingCells, "fit_boosted", count_and_fit)
+    results = experiments.label_design_comparison(spark, source, STUMPS)
+    assert_rows(results.drop("design", "n_test_positive"), [(800, 200, 1.0, True)] * 3)
+    assert min(n_kept) == 0
