@@ -6,7 +6,7 @@ import pytest
 
 from finecast.model.metrics import classification_metrics
 from finecast.model.trees import BoostingSettings, TrainingCells, TreeModel
-from finecast.plans import experiments
+from finecast.plans import experiments, modelling
 from finecast.sources import scratch
 from tests.support import assert_rows, frame, write_source
 
@@ -68,3 +68,16 @@ def test_the_label_designs_release_their_rows_before_any_fit(spark, source, monk
     results = experiments.label_design_comparison(spark, source, STUMPS)
     assert_rows(results.drop("design", "n_test_positive"), [(800, 200, 1.0, True)] * 3)
     assert min(n_kept) == 0
+
+
+@pytest.fixture(scope="module")
+def model_folder(spark, source, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    modelling.feature_importance(spark, source, folder, STUMPS)
+    return folder
+
+
+def test_calibration_scores_cells_of_test_rows_and_of_open_lines(spark, source, model_folder, n_scored):
+    lines = modelling.calibrated_exposure(spark, source, model_folder)
+    assert_rows(lines.select("line_id", "train_rate", "test_rate"), [(n, 0.25, 0.25) for n in range(1_000, 1_200)])
+    assert n_scored == [2, 1]
