@@ -192,6 +192,15 @@ def test_explaining_each_cell_once_equals_explaining_every_row(trained):
     assert model.explain_by_cell(rows.limit(0), ["line_id"]).isEmpty()
 
 
+def test_scoring_variants_by_cell_equals_scoring_every_changed_row(trained):
+    model, rows = RiskModel.load(trained.require(frames.MODEL_FOLDER)), training_frame()
+    variants = {"flipped": {"gtin14_missing": ~F.col("gtin14_missing")}, "unchanged": {}}
+    scored = model.score_variants(rows, ["line_id"], variants)
+    assert_rows(scored.drop(*variants), rows.collect())
+    for name, inputs in variants.items():
+        assert column(scored, name, "line_id") == column(model.score(rows.withColumns(inputs), name), name, "line_id")
+
+
 def test_the_planted_cause_is_by_far_the_most_important(trained):
     model = RiskModel.load(trained.require(frames.MODEL_FOLDER))
     importances = column(model.rank_features(trained.read(frames.TRAINING_CONTRIBUTIONS)), "importance", "feature")

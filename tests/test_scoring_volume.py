@@ -81,3 +81,9 @@ def test_calibration_scores_cells_of_test_rows_and_of_open_lines(spark, source,
     lines = modelling.calibrated_exposure(spark, source, model_folder)
     assert_rows(lines.select("line_id", "train_rate", "test_rate"), [(n, 0.25, 0.25) for n in range(1_000, 1_200)])
     assert n_scored == [2, 1]
+
+
+def test_open_lines_are_rescored_by_cell(spark, source, model_folder, n_scored):
+    lines = modelling.model_fix_rescoring(spark, source, model_folder)
+    assert_rows(lines.select("line_id", "n_missing", "savings"), [(n, 4, 0.0) for n in range(1_000, 1_200)])
+    assert n_scored == [1, 1]
