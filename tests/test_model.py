@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from finecast.errors import ModelGateError
 from finecast.model import shapley
-from finecast.model.binning import bin_edges, bin_numbers
+from finecast.model.binning import bin_edges, bin_numbers, cell_bins, cell_key
 from finecast.model.catalog import LINE_FEATURES
 from finecast.model.metrics import classification_metrics
 from finecast.model.risk_model import CELL_ROWS, RiskModel
@@ -115,6 +115,15 @@ def test_a_frequent_value_does_not_use_up_the_bins(spark, max_bins):
     assert len(others) + 1 == max_bins and largest < 18_005 and max(others) < 2 * 2_000 / len(others)
 
 
+@pytest.mark.parametrize("n_columns, key_type", [(8, "bigint"), (40, "array<bigint>")])
+def test_the_key_of_a_cell_is_compact_and_holds_all_its_bins(spark, n_columns, key_type):
+    values = (f"nullif(pmod(hash(id, {n}), 20), 3) AS c{n}" for n in range(n_columns))
+    edges = {f"c{n}": [cut + 0.5 for cut in range([18, 1, 0, 5][n % 4])] for n in range(n_columns)}
+    keyed = spark.range(300).selectExpr(*values).withColumn("key", cell_key(edges))
+    assert dict(keyed.dtypes)["key"] == key_type
+    assert all(read == plain for read, plain in keyed.select(cell_bins(edges, "key"), bin_numbers(edges)).collect())
+
+
 def test_metrics_equal_a_count_of_all_pairs():
     chance = random.Random(4)
     rows = [(score / 400, int(chance.random() < score / 500)) for score in chance.choices(range(400), k=1_500)]
