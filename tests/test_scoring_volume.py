@@ -87,3 +87,11 @@ def test_open_lines_are_rescored_by_cell(spark, source, model_folder, n_scored):
     lines = modelling.model_fix_rescoring(spark, source, model_folder)
     assert_rows(lines.select("line_id", "n_missing", "savings"), [(n, 4, 0.0) for n in range(1_000, 1_200)])
     assert n_scored == [1, 1]
+
+
+def test_signal_recovery_relabels_only_the_columns_that_it_needs(spark, source, monkeypatch):
+    stored, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, to: stored.append(set(rows.columns)) or store(rows, to))
+    assert experiments.synthetic_signal_recovery(spark, source, STUMPS).count() == 200
+    *_, relabelled = (columns for columns in stored if "line_id" in columns)
+    assert not relabelled & {"order_id", "ship_month", "ship_quarter"}
