@@ -13,6 +13,7 @@ from finecast.operators.joins import splittable_join
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, PRIOR_RATE, SHIP_ORDER, UNKNOWN_RETAILER
 from finecast.operators.labels import WINDOW_DAYS, label_within_slices, link_within_slices
 from finecast.operators.ordering import Slicing
+from finecast.operators.packing import pack_flags, unpack_flags
 from finecast.operators.product_quality import quality_within_slices, with_quality_as_of
 from finecast.operators.splits import split_by_time
 from finecast.sources.scratch import materialize
@@ -197,11 +198,15 @@ def with_synthetic_labels(training: DataFrame, seed: int = LABEL_SEED) -> DataFr
     drawn = training.withColumns(
         {
             LABEL: (uniform_draw("label", seed, *LINE_KEY) < rule_probability()).cast("int"),
-            "_retailer": F.coalesce("retailer_id", F.lit(UNKNOWN_RETAILER)),
+            "retailer_id": F.coalesce("retailer_id", F.lit(UNKNOWN_RETAILER)),
+            "_has_retailer": F.isnotnull("retailer_id"),
         }
     )
-    rated = with_prior_rate(drawn, ("sku", "_retailer")).drop("_retailer")
-    return fill_with_means(rated, [PRIOR_RATE])
+    flags = [name for name, data_type in drawn.dtypes if data_type == "boolean"]
+    rated = fill_with_means(with_prior_rate(pack_flags(drawn.drop(PRIOR_RATE), flags)), [PRIOR_RATE])
+    own_retailer = F.when(F.col("_has_retailer"), F.col("retailer_id"))
+    columns = dict.fromkeys([*training.columns, LABEL, PRIOR_RATE])
+    return unpack_flags(rated, flags).withColumn("retailer_id", own_retailer).select(*columns)
 
 
 def pair_rates(training: DataFrame) -> DataFrame:

@@ -90,3 +90,14 @@ def test_observed_lines_equal_their_links_without_a_join_back(lines, chargebacks
     plain = with_quality_as_of(labels.with_linked_charges(repeated, chargebacks), history)
     assert physical_plan(observed).count("Join") == 1
     assert_rows(observed, plain.select(*observed.columns).collect())
+
+
+def test_relabelling_moves_neither_the_old_rate_nor_a_column_per_flag(lines, chargebacks, history, monkeypatch):
+    extras = {f"extra_{n}": F.expr(f"boolean(nullif(pmod(hash(line_id, {n}), 3), 2))") for n in range(30)}
+    training = features.build_training_features(lines, chargebacks, history).rows.withColumns(extras)
+    moved, store = {}, scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, to: moved.update(rows.dtypes) or store(rows, to))
+    drawn = features.with_synthetic_labels(training)
+    assert PRIOR_RATE not in moved and "boolean" not in moved.values()
+    assert drawn.dtypes == training.dtypes
+    assert_rows(drawn.drop("chargeback", PRIOR_RATE), training.drop("chargeback", PRIOR_RATE).collect())
