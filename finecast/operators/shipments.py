@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import column_or_null
-from finecast.operators.joins import splittable_join
+from finecast.operators.joins import sift, splittable_join
 
 # What a compliance flag is taken to be when it is null or its column is absent.
 COMPLIANCE_DEFAULTS = {"asn_sent": False, "asn_sent_late": False, "all_labels_scannable": True}
@@ -66,8 +66,10 @@ def open_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def open_order_lines(orders: DataFrame, order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The lines of the open orders."""
-    return unshipped_lines(open_orders(orders, shipments), order_lines)
+    """The lines of the open orders. Most lines have shipped, and are sifted out before the join shuffles them."""
+    unshipped = open_orders(orders, shipments)
+    candidates, _ = sift(order_lines, unshipped, ["order_id"])
+    return unshipped_lines(unshipped, candidates)
 
 
 def unshipped_lines(unshipped_orders: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finecast.functions.product_fields import MISSING_FLAGS
-from finecast.operators import features, joins, labels
+from finecast.operators import features, joins, labels, shipments
 from finecast.operators.keys import PRIOR_RATE
 from finecast.operators.product_quality import with_quality_as_of
 from finecast.operators.shipments import with_compliance
@@ -101,3 +101,14 @@ def test_relabelling_moves_neither_the_old_rate_nor_a_column_per_flag(lines, cha
     assert PRIOR_RATE not in moved and "boolean" not in moved.values()
     assert drawn.dtypes == training.dtypes
     assert_rows(drawn.drop("chargeback", PRIOR_RATE), training.drop("chargeback", PRIOR_RATE).collect())
+
+
+def test_only_the_lines_of_open_orders_reach_their_join(monkeypatch):
+    orders = table("retailer_orders", *((str(n), "R", None, None) for n in range(100)))
+    order_lines = table("retailer_order_lines", *((n, str(n // 3) if n else None, "A", 1.0, 1) for n in range(330)))
+    shipped = frame("order_id string", (None,), *((str(n),) for n in range(98)))
+    sizes, join = [], joins.splittable_join
+    monkeypatch.setattr(shipments, "splittable_join", lambda left, *on: sizes.append(left.count()) or join(left, *on))
+    open_lines = shipments.open_order_lines(orders, order_lines, shipped)
+    assert_rows(open_lines.select("line_id"), [(n,) for n in range(294, 300)])
+    assert sizes == [6]
