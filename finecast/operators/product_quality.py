@@ -25,6 +25,18 @@ def distinct_snapshots(history: DataFrame) -> DataFrame:
     return history.select(*SNAPSHOT_KEY, *PRESENT_FLAGS, QUALITY_SCORE).distinct()
 
 
+def changed_snapshots(history: DataFrame) -> DataFrame:
+    """Each sku's first snapshot and those that differ from the one before. They give the same quality on every day."""
+    state = F.struct(*PRESENT_FLAGS, QUALITY_SCORE)
+    return (
+        history.dropna(subset=SNAPSHOT_KEY)
+        .repartition("sku")
+        .withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(in_order(["sku"], "snapshot_date"))))
+        .where(~F.col("_unchanged"))
+        .drop("_unchanged")
+    )
+
+
 def with_quality_as_of(rows: DataFrame, history: DataFrame, day: str = "ship_date") -> DataFrame:
     """Add the missing flags, score and ``snapshot_date`` of the sku's latest snapshot up to ``day``.
 
@@ -42,10 +54,7 @@ def quality_within_slices(slicing: Slicing, lines: DataFrame, history: DataFrame
     """
     state = F.struct(*PRESENT_FLAGS, QUALITY_SCORE)
     changes = (
-        history.dropna(subset=SNAPSHOT_KEY)
-        .repartition("sku")
-        .withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(in_order(["sku"], "snapshot_date"))))
-        .where(~F.col("_unchanged"))
+        changed_snapshots(history)
         .groupBy("sku")
         .agg(F.sort_array(F.collect_list(F.struct("snapshot_date", state.alias("state"))), asc=False).alias("_changes"))
     )

@@ -13,7 +13,7 @@ from finecast.operators.features import MEAN_FILLED, fill_with_means
 from finecast.operators.join_health import label_yield
 from finecast.operators.keys import LABEL, PAIR, SHIP_ORDER
 from finecast.operators.labels import with_labels, with_linked_charges
-from finecast.operators.product_quality import with_quality_as_of
+from finecast.operators.product_quality import changed_snapshots, with_quality_as_of
 from finecast.operators.shipments import shipped_order_lines
 from finecast.operators.splits import Split, split_by_time
 from finecast.plans.inputs import lines_of, observed_lines_of
@@ -29,7 +29,7 @@ def unlabelled_split(tables: Tables) -> Split:
 
     They have no prior rate and no labels, so that a job pays only for labelling the part that it uses.
     """
-    described = with_quality_as_of(lines_of(tables), tables.history)
+    described = with_quality_as_of(lines_of(tables), changed_snapshots(tables.history))
     lines = materialize(described.select(*PAIR, *SHIP_ORDER, *RULE_FEATURES, "all_labels_scannable"))
     return split_by_time(fill_with_means(lines, [QUALITY_SCORE]))
 

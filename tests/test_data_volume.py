@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from finecast.functions.product_fields import MISSING_FLAGS
 from finecast.operators import features, joins, labels, shipments
 from finecast.operators.keys import PRIOR_RATE
-from finecast.operators.product_quality import with_quality_as_of
+from finecast.operators.product_quality import changed_snapshots, with_quality_as_of
 from finecast.operators.shipments import with_compliance
 from finecast.plans import training_data
 from finecast.sources import scratch
@@ -112,3 +112,10 @@ def test_only_the_lines_of_open_orders_reach_their_join(monkeypatch):
     open_lines = shipments.open_order_lines(orders, order_lines, shipped)
     assert_rows(open_lines.select("line_id"), [(n,) for n in range(294, 300)])
     assert sizes == [6]
+
+
+def test_the_changed_snapshots_alone_give_every_line_its_quality(lines, history):
+    changes = changed_snapshots(history)
+    by_changes, by_all = (with_quality_as_of(lines, each).drop("snapshot_date") for each in (changes, history))
+    assert_rows(by_changes, by_all.collect())
+    assert changes.count() < 0.7 * history.count()
