@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 BLOCKS_SCHEMA = "block int, numbers binary"
 
 _N_BLOCKS = 1024
+_FLOAT_BYTES = _LENGTH_BYTES = 4
 
 
 def as_blocks(array: np.ndarray) -> pa.RecordBatch:
@@ -36,7 +37,7 @@ def sum_large_blocks(blocks: DataFrame, size: int) -> np.ndarray:
     summed = _summed(blocks).rdd.persist(StorageLevel.MEMORY_AND_DISK)
     summed.count()
     for block, numbers in summed.toLocalIterator():
-        places[block][:] = np.frombuffer(numbers, np.float32)
+        places[block][:] = _unpacked(numbers)
     summed.unpersist().cleanShuffleDependencies(blocking=True)
     return total
 
@@ -46,17 +47,28 @@ def _summed(blocks: DataFrame) -> DataFrame:
 
 
 def _joined(sums: list[Row]) -> np.ndarray:
-    return np.frombuffer(b"".join(row.numbers for row in sorted(sums)), np.float32)
+    return np.concatenate([np.zeros(0, np.float32), *(_unpacked(row.numbers) for row in sorted(sums))])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, numbers in zip(batch["block"].to_pylist(), batch["numbers"]):
-            sums[block] = sums.get(block, 0) + np.frombuffer(numbers.as_py(), np.float32).astype(np.float64)
+            sums[block] = sums.get(block, 0) + _unpacked(numbers.as_py()).astype(np.float64)
     yield _rows(sums)
 
 
 def _rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    numbers = [block.astype(np.float32).tobytes() for block in blocks.values()]
+    numbers = [_packed(block) for block in blocks.values()]
     return pa.record_batch({"block": pa.array(list(blocks), pa.int32()), "numbers": pa.array(numbers, pa.binary())})
+
+
+def _packed(block: np.ndarray) -> bytes:
+    """The numbers compressed without loss: all their first bytes, then all second ones, and so on."""
+    planes = block.astype(np.float32).view(np.uint8).reshape(-1, _FLOAT_BYTES).T.tobytes()
+    return len(planes).to_bytes(_LENGTH_BYTES) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(numbers: bytes) -> np.ndarray:
+    planes = pa.decompress(numbers[_LENGTH_BYTES:], int.from_bytes(numbers[:_LENGTH_BYTES]), "zstd", asbytes=True)
+    return np.column_stack(np.frombuffer(planes, np.uint8).reshape(_FLOAT_BYTES, -1)).ravel().view(np.float32)

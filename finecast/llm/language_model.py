@@ -33,7 +33,7 @@ _ENDING_BYTES = 2
 _LEVELS_PER_DOUBLING = 8
 _LISTED_LEVELS = 3  # classes, slots and bands of counts; below these, ranges are divided evenly
 _PLACE_BITS = 33  # monotonically_increasing_id keeps the partition above this many bits
-_TOKENS_PER_STEP = 1 << 13
+_TOKENS_PER_STEP = 1 << 15
 _ROWS_PER_MOVE = 1 << 12
 _RARE_SCHEMA = "rare array<struct<token: binary, history: binary>>"
 _SCORES_SCHEMA = f"n_tokens long, n_known long, log_counts double, score double, {_RARE_SCHEMA}"
@@ -420,9 +420,11 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Non
     if table.shape[1] % 2 == 0:
         table, values = table.view(np.complex128), values.view(np.complex128)
     width = table.shape[1]
-    columns = np.tile(np.arange(width), len(values))
-    for feature_rows in rows:
-        np.add.at(table.reshape(-1), (feature_rows * width).repeat(width) + columns, values.ravel())
+    columns = np.tile(np.arange(width), min(len(values), _ROWS_PER_MOVE))
+    for start in range(0, len(values), _ROWS_PER_MOVE):
+        some = values[start : start + _ROWS_PER_MOVE].ravel()
+        for feature_rows in rows[:, start : start + _ROWS_PER_MOVE]:
+            np.add.at(table.reshape(-1), (feature_rows * width).repeat(width) + columns[: len(some)], some)
 
 
 def _score_piece(rows: pa.RecordBatch, softmax: _FactoredSoftmax, frequent: pa.Table) -> pa.RecordBatch:

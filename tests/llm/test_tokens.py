@@ -67,3 +67,12 @@ def test_a_large_sum_is_never_held_twice_on_the_driver(spark, configure):
         tracemalloc.stop()
     assert np.array_equal(total, 2 * np.arange(size)) and peak < 2 * total.nbytes
     assert not sum_large_blocks(blocks.limit(0), size).any()
+
+
+def test_counts_travel_in_under_a_byte_each_and_nothing_is_lost(spark):
+    chance = np.random.default_rng(0)
+    counts = chance.poisson(0.5, 2_000_000)
+    assert as_blocks(counts).nbytes < len(counts)
+    for array in (counts, chance.normal(size=7).astype(np.float32)):
+        blocks = spark.createDataFrame(pa.Table.from_batches([as_blocks(array)]), BLOCKS_SCHEMA)
+        assert np.array_equal(sum_blocks(blocks), array)
