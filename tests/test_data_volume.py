@@ -12,7 +12,7 @@ from finecast.operators import features, joins, labels, shipments
 from finecast.operators.keys import PRIOR_RATE
 from finecast.operators.product_quality import changed_snapshots, with_quality_as_of
 from finecast.operators.shipments import with_compliance
-from finecast.plans import training_data
+from finecast.plans import diagnostics, training_data
 from finecast.sources import scratch
 from tests.support import assert_rows, frame, physical_plan, table
 
@@ -119,3 +119,11 @@ def test_the_changed_snapshots_alone_give_every_line_its_quality(lines, history)
     by_changes, by_all = (with_quality_as_of(lines, each).drop("snapshot_date") for each in (changes, history))
     assert_rows(by_changes, by_all.collect())
     assert changes.count() < 0.7 * history.count()
+
+
+@pytest.mark.parametrize("job", [diagnostics.feature_label_correlations, diagnostics.approx_feature_auc])
+def test_the_feature_screens_leave_the_order_id_behind_at_the_join(spark, awkward_source, monkeypatch, job):
+    stored, store = set(), scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, to: stored.update(rows.columns) or store(rows, to))
+    assert job(spark, awkward_source).count() == 13
+    assert "line_id" in stored and "order_id" not in stored
