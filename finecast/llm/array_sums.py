@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 
 BLOCKS_SCHEMA = "block int, numbers binary"
@@ -34,11 +33,11 @@ def sum_large_blocks(blocks: DataFrame, size: int) -> np.ndarray:
     """
     total = np.zeros(size, np.float32)
     places = np.array_split(total, _N_BLOCKS)
-    summed = _summed(blocks).rdd.persist(StorageLevel.MEMORY_AND_DISK)
-    summed.count()
+    # The second shuffle has all sums made at once. Counting a cached RDD would start a second pool of Python workers.
+    summed = _summed(blocks).repartition("block").rdd
     for block, numbers in summed.toLocalIterator():
         places[block][:] = _unpacked(numbers)
-    summed.unpersist().cleanShuffleDependencies(blocking=True)
+    summed.cleanShuffleDependencies(blocking=True)
     return total
 
 

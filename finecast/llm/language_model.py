@@ -11,13 +11,15 @@ The counts and ranks of the tokens grow with the corpus and stay a distributed t
 are looked up. What is broadcast is the weights, the most frequent tokens, and how many tokens have each count.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +36,10 @@ _LEVELS_PER_DOUBLING = 8
 _LISTED_LEVELS = 3  # classes, slots and bands of counts; below these, ranges are divided evenly
 _PLACE_BITS = 33  # monotonically_increasing_id keeps the partition above this many bits
 _TOKENS_PER_STEP = 1 << 15
+_TOKENS_PER_SOFTMAX = 1 << 11  # their rows of weights stay in the processor's cache
 _ROWS_PER_MOVE = 1 << 12
+_ROW_ALIGNMENT = 128
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RARE_SCHEMA = "rare array<struct<token: binary, history: binary>>"
 _SCORES_SCHEMA = f"n_tokens long, n_known long, log_counts double, score double, {_RARE_SCHEMA}"
 
@@ -120,7 +125,8 @@ def train_language_model(texts: DataFrame, settings: LanguageModelSettings = Lan
     gradient over the curvature that it has met so far.
     """
     counted = texts.select("text").mapInArrow(_count_tokens, "token binary, count long")
-    counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
+    with _small_batches(texts.sparkSession):
+        counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     slots = Slots(_most_frequent(counts, settings.classes**2 // 2)["token"].combine_chunks(), settings.classes)
     counts = _with_ranks(counts, slots)
     classes, n_tokens, n_distinct = _measure_classes(counts, slots)
@@ -129,7 +135,7 @@ def train_language_model(texts: DataFrame, settings: LanguageModelSettings = Lan
 
     weights = np.zeros((settings.table_rows, settings.classes), np.float32)
     curvature = np.full_like(weights, settings.damping)
-    with scratch_block():
+    with scratch_block(), _small_batches(texts.sparkSession):
         rare = _rank_rare_tokens(texts, counts, frequent, slots, settings)
         for share in range(settings.rounds):
             in_share = F.col("share") == share
@@ -140,6 +146,20 @@ def train_language_model(texts: DataFrame, settings: LanguageModelSettings = Lan
     return LanguageModel(counts, n_tokens, n_distinct, classes, weights, settings)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the block's jobs send their texts to Python a piece at a time. Both sides hold several copies of a batch."""
+    earlier = spark.conf.get(_BATCH_BYTES_SETTING, None)
+    spark.conf.set(_BATCH_BYTES_SETTING, tokens.PIECE_BYTES)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+        else:
+            spark.conf.set(_BATCH_BYTES_SETTING, earlier)
+
+
 def _move_weights(weights: np.ndarray, curvature: np.ndarray, sums: np.ndarray, learning_rate: float) -> None:
     """Take one step in place, a few rows at a time, so that no working copy of a whole table is made."""
     for start in range(0, len(weights), _ROWS_PER_MOVE):
@@ -172,7 +192,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = documents.select("doc_id", "text")
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES_SCHEMA)])
-    scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    with _small_batches(documents.sparkSession):
+        scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
 
     rare = scored.select("row", F.inline("rare"))
     asked_for = rare.groupBy("token").agg(F.count("*").alias("n_rows")).join(model.counts, "token", "left")
@@ -270,19 +291,30 @@ class _Prediction(NamedTuple):
     outcomes: np.ndarray
 
 
+def _aligned_zeros(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """A table whose rows straddle no more cache lines than they must, since they are fetched at random."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    space = np.zeros(size + _ROW_ALIGNMENT, np.uint8)
+    return space[-space.ctypes.data % _ROW_ALIGNMENT :][:size].view(dtype).reshape(shape)
+
+
 class _FactoredSoftmax:
     """Predicts the class of each token, then ever smaller parts of it down to the token, from the words before it."""
 
     def __init__(self, classes: Classes, weights: np.ndarray, settings: LanguageModelSettings):
         self.classes, self.weights, self.settings = classes, weights, settings
 
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, weights=_aligned_zeros(state["weights"].shape, np.float32))
+        self.weights[:] = state["weights"]
+
     def predict(self, ranks: np.ndarray, histories: np.ndarray) -> Iterator[_Prediction]:
         """All predictions for every token, in runs whose working arrays stay small."""
         n_parts = self.settings.classes
         for start in range(0, len(ranks), _TOKENS_PER_STEP):
             # In order of rank, the tokens of one range lie side by side at every level.
             places = start + np.argsort(ranks[start : start + _TOKENS_PER_STEP])
-            before = histories[places].T
+            before = histories.take(places, axis=0).T
             features = [[before[back - 1] for back in feature] for feature in self.settings.features]
             # The slot of the last word tells something even where that word is new.
             features.append([before[0] % (n_parts**2 + 1)])
@@ -293,10 +325,13 @@ class _FactoredSoftmax:
                 lows, highs = edges[:, :-1].ravel(), edges[:, 1:].ravel()
                 chosen = np.searchsorted(highs, ranks[places], side="right")
                 ranges, parts = np.divmod(chosen, n_parts)
-                salts = tokens.mix(low, level) | np.uint64(1)
-                yield self._softmax(places, keys * salts[ranges], self.classes.logits(edges).take(ranges, 0), parts)
+                salts, logits = (tokens.mix(low, level) | np.uint64(1))[ranges], self.classes.logits(edges)
+                for first in range(0, len(places), _TOKENS_PER_SOFTMAX):
+                    run = slice(first, first + _TOKENS_PER_SOFTMAX)
+                    yield self._softmax(places[run], keys[:, run] * salts[run], logits.take(ranges[run], 0), parts[run])
                 goes_on = (highs - lows)[chosen] > 1
-                places, keys, chosen = places[goes_on], keys.compress(goes_on, axis=1), chosen[goes_on]
+                if not goes_on.all():
+                    places, keys, chosen = places[goes_on], keys.compress(goes_on, axis=1), chosen[goes_on]
                 chosen = chosen[np.diff(chosen, prepend=-1) > 0]
                 low, high, level = lows[chosen], highs[chosen], level + 1
 
@@ -309,7 +344,7 @@ class _FactoredSoftmax:
 
     def _softmax(self, places: np.ndarray, keys: np.ndarray, logits: np.ndarray, parts: np.ndarray) -> _Prediction:
         half = np.uint64(32)
-        rows = ((keys >> half) * np.uint64(len(self.weights)) >> half).astype(np.intp)
+        rows = ((keys >> half) * np.uint64(len(self.weights)) >> half).view(np.int64)
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
         np.exp(logits, out=logits)
@@ -388,43 +423,49 @@ def _rank_rare_tokens(
 def _feature_counts(texts: DataFrame, rare: DataFrame, frequent: pa.Table, softmax: _FactoredSoftmax) -> np.ndarray:
     """How often each weight's feature and outcome meet in the texts, and how often the model expects them to."""
     shipped = texts.sparkSession.sparkContext.broadcast((softmax, frequent))
-    settings, slots, shape = softmax.settings, softmax.classes.slots, (2, *softmax.weights.shape)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            ranked = batch.filter(batch["rank"].is_valid())
-            yield ranked["rank"].to_numpy(), _unpack(ranked["history"], settings)
-            for rows in _pieces([batch.filter(batch["rank"].is_null())]):
-                found = _occurrences(rows["text"], shipped.value[1], slots, settings)
-                yield found.known["rank"].to_numpy(), found.histories
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        observed, expected = sums = np.zeros(shape)
-        for ranks, histories in read(batches):
-            for prediction in shipped.value[0].predict(ranks, histories):
-                np.add.at(observed.reshape(-1), (prediction.rows * settings.classes + prediction.outcomes).ravel(), 1.0)
-                _add_to_rows(expected, prediction.rows, prediction.probabilities.astype(np.float64))
-        if observed.any():
-            yield as_blocks(sums.ravel())
+        return _count_features(batches, *shipped.value)
 
     # Every task sends a whole table of sums, so there is only one for each core.
     work = texts.unionByName(rare, allowMissingColumns=True)
     n_tasks = texts.sparkSession.sparkContext.defaultParallelism
     sums = sum_large_blocks(work.coalesce(n_tasks).mapInArrow(count, BLOCKS_SCHEMA), 2 * softmax.weights.size)
     shipped.destroy()
-    return sums.reshape(shape)
+    return sums.reshape(2, *softmax.weights.shape)
+
+
+def _count_features(
+    batches: Iterator[pa.RecordBatch], softmax: _FactoredSoftmax, frequent: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """One task's part of the ``_feature_counts``, from rows that hold either a text or a ranked rare token."""
+    settings = softmax.settings
+
+    def read() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in _pieces(batches):
+            yield rows["rank"].drop_null().to_numpy(), _unpack(rows["history"].drop_null(), settings)
+            if rows["rank"].null_count:
+                texts = rows["text"].filter(rows["rank"].is_null())
+                found = _occurrences(texts, frequent, softmax.classes.slots, settings)
+                yield found.known["rank"].to_numpy(), found.histories
+
+    observed, expected = sums = _aligned_zeros((2, *softmax.weights.shape), np.float64)
+    for ranks, histories in read():
+        for prediction in softmax.predict(ranks, histories):
+            np.add.at(observed.reshape(-1), (prediction.rows * settings.classes + prediction.outcomes).ravel(), 1.0)
+            _add_to_rows(expected, prediction.rows, prediction.probabilities)
+    if observed.any():
+        yield as_blocks(sums.ravel())
 
 
 def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each token's values to its row of every feature. As complex numbers, they are added two at a time."""
     if table.shape[1] % 2 == 0:
-        table, values = table.view(np.complex128), values.view(np.complex128)
-    width = table.shape[1]
-    columns = np.tile(np.arange(width), min(len(values), _ROWS_PER_MOVE))
-    for start in range(0, len(values), _ROWS_PER_MOVE):
-        some = values[start : start + _ROWS_PER_MOVE].ravel()
-        for feature_rows in rows[:, start : start + _ROWS_PER_MOVE]:
-            np.add.at(table.reshape(-1), (feature_rows * width).repeat(width) + columns[: len(some)], some)
+        table, values = table.view(np.complex128), values.view(np.complex64)
+    cells, columns = table.reshape(-1), np.ascontiguousarray(values.T, table.dtype)
+    for starts in rows * table.shape[1]:
+        for offset, column in enumerate(columns):
+            np.add.at(cells[offset:], starts, column)
 
 
 def _score_piece(rows: pa.RecordBatch, softmax: _FactoredSoftmax, frequent: pa.Table) -> pa.RecordBatch:

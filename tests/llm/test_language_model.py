@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from finecast.llm import queries
+from finecast.llm import queries, tokens
 from finecast.llm.corpus import read_table
 from finecast.llm.language_model import LanguageModelSettings, score_texts, train_language_model
 from finecast.llm.query_sql import UNIGRAM_SCORES_SQL
@@ -101,3 +101,22 @@ def test_empty_tables(model):
     assert score_texts(documents([]), model).isEmpty()
     [row] = score_texts(documents(["a b"]), train_language_model(documents([]), SMALL)).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0)) and -math.inf < row.score < 0
+
+
+def test_no_task_is_handed_more_than_a_piece_of_text_at_once(spark, monkeypatch):
+    corpus = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 200) AS text")
+    piece_bytes, map_in_arrow, settings = 20_000, type(corpus).mapInArrow, spark.conf.getAll
+
+    def watched(batches):
+        for batch in batches:
+            assert "text" not in batch.schema.names or batch["text"].nbytes < 2 * piece_bytes
+            yield batch
+
+    def watch_and_map(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(watched(batches)), schema)
+
+    monkeypatch.setattr(tokens, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(type(corpus), "mapInArrow", watch_and_map)
+    scored = score_texts(corpus, train_language_model(corpus, SMALL))
+    assert_rows(scored.groupBy("n_tokens", "n_known").count(), [(201, 201, 400)])
+    assert spark.conf.getAll == settings
