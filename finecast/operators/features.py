@@ -176,8 +176,11 @@ def build_training_features(
     """
     stored = stored_training_inputs(lines)
     slicing = Slicing(stored, SHIP_ORDER, PAIR)
-    described = quality_within_slices(slicing, label_within_slices(slicing, stored, chargebacks, window_days), history)
-    rated, kept = _with_preceding_rate(slicing, described, by_day_too=strict_dates), []
+    flags = [name for name, data_type in stored.dtypes if data_type == "boolean" and name not in MISSING_FLAGS]
+    labelled = label_within_slices(slicing, pack_flags(stored, flags), chargebacks, window_days)
+    described = quality_within_slices(slicing, labelled, history)
+    rated = _with_preceding_rate(slicing, described, by_day_too=strict_dates)
+    rated, kept = unpack_flags(rated, flags), []
     if usual_as:
         rated, kept = _with_filled_copy(rated, usual_as), [usual_as]
     if strict_dates:

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from finecast.functions.basics import ColumnLike, as_column, is_true
 from finecast.functions.windows import in_order, rows_before
+from finecast.operators.packing import in_compact_order, in_order_of
 from finecast.sources.literals import as_literal_frame
 from finecast.sources.scratch import materialize
 
@@ -74,7 +75,8 @@ class Slicing:
         for bit in reversed(range(len(self._cuts_as_json).bit_length())):
             midpoint = F.get(self._keys(self._cuts_as_json[2**bit - 1 :: 2 ** (bit + 1)]), F.col(SLICE))
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_true(midpoint <= F.col("_key")).cast("int"))
-        dealt = rows.drop("_key").withColumn(SLICE, F.coalesce(SLICE, F.lit(_UNCUT))).repartition(*self._lead, SLICE)
+        rows = rows.drop("_key").withColumn(SLICE, F.coalesce(SLICE, F.lit(_UNCUT)))
+        dealt = in_order_of(in_compact_order(rows, self._group_by).repartition(*self._lead, SLICE), rows.columns)
         # A hash is cheap to sort by but does not compress, so it is added after the shuffle.
         return dealt.withColumn(_SORT_PREFIX, F.xxhash64(*self._lead, SLICE))
 

@@ -1,4 +1,4 @@
-"""Carrying many flags through a shuffle or a sort, where each column takes eight bytes of every row."""
+"""Carrying rows through a shuffle or a sort in few bytes, where each column takes eight bytes of every row."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A flag takes two bits, since it may be null.
 _FLAGS_PER_WORD = 31
+_PLACE_OF_TYPE = {"string": 1, "boolean": 2, "double": 3, "int": 4, "bigint": 5}
 
 
 def _words(flags: Sequence[str]) -> dict[str, Sequence[str]]:
@@ -32,3 +33,19 @@ def unpack_flags(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
         for place, name in enumerate(names)
     }
     return rows.withColumns(restored).drop(*words)
+
+
+def in_compact_order(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The same columns in an order that compresses well, with the ``keys`` last among those of their type.
+
+    The codec pays for each stretch of bytes that varies from row to row. Round doubles vary in their last bytes
+    and integers in their first, so side by side they make one stretch.
+    """
+    places = {name: _PLACE_OF_TYPE.get(data_type, 0) for name, data_type in rows.dtypes}
+    names = sorted(rows.columns, key=lambda name: (places[name], keys.index(name) if name in keys else -1))
+    return in_order_of(rows, names)
+
+
+def in_order_of(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns, whatever characters their names hold."""
+    return rows.select(*(f"`{name.replace('`', '``')}`" for name in names))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from finecast.functions.basics import column_or_null
 from finecast.operators.joins import sift, splittable_join
+from finecast.operators.packing import in_compact_order, in_order_of
 
 # What a compliance flag is taken to be when it is null or its column is absent.
 COMPLIANCE_DEFAULTS = {"asn_sent": False, "asn_sent_late": False, "all_labels_scannable": True}
@@ -40,7 +41,11 @@ def dated_shipments(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def join_shipment_lines(shipments: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """One row per dated shipment and line of its order."""
-    return splittable_join(order_lines, dated_shipments(shipments, orders), ["order_id"])
+    loads = dated_shipments(shipments, orders)
+    # Spark leaves out a projection that only reorders columns, but not one that renames a column too.
+    sides = (in_compact_order(side.withColumnRenamed("order_id", "_order")) for side in (order_lines, loads))
+    lines = splittable_join(*sides, ["_order"]).withColumnRenamed("_order", "order_id")
+    return in_order_of(lines, list(dict.fromkeys(["order_id", *order_lines.columns, *loads.columns])))
 
 
 def shipments_with_lines(shipments: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:

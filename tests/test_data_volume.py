@@ -2,7 +2,9 @@
 
 import random
 import re
+from contextlib import redirect_stdout
 from datetime import date, timedelta
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +129,19 @@ def test_the_feature_screens_leave_the_order_id_behind_at_the_join(spark, awkwar
     monkeypatch.setattr(scratch, "_store", lambda rows, to: stored.update(rows.columns) or store(rows, to))
     assert job(spark, awkward_source).count() == 13
     assert "line_id" in stored and "order_id" not in stored
+
+
+def shuffled_columns(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue())
+    return [" ".join(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_training_lines_are_shuffled_with_packed_flags_and_numbers_side_by_side(spark, awkward_source, monkeypatch):
+    moved, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, to: moved.extend(shuffled_columns(rows)) or store(rows, to))
+    assert training_data.training_features(spark, awkward_source).columns == list(features.TRAINING_COLUMNS)
+    by_order, by_product = (columns for columns in moved if "line_id" in columns)
+    assert by_order.endswith("units_ordered line_id")
+    assert "sku retailer_id units_ordered" in by_product and "asn_sent" not in by_product
