@@ -11,11 +11,16 @@ from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
 from finecast.functions.risk import rule_probability
 from finecast.operators.joins import splittable_join
 from finecast.operators.keys import LABEL, LINE_KEY, PAIR, PRIOR_RATE, SHIP_ORDER, UNKNOWN_RETAILER
-from finecast.operators.labels import WINDOW_DAYS, label_within_slices, link_within_slices
+from finecast.operators.labels import WINDOW_DAYS, label_copies_alike, label_within_slices, link_within_slices
 from finecast.operators.ordering import Slicing
 from finecast.operators.packing import pack_flags, unpack_flags
-from finecast.operators.product_quality import quality_within_slices, with_quality_as_of
-from finecast.operators.splits import split_by_time
+from finecast.operators.product_quality import (
+    changed_snapshots,
+    quality_within_slices,
+    scores_on_ship_date,
+    with_quality_as_of,
+)
+from finecast.operators.splits import Split, split_by_time
 from finecast.sources.scratch import materialize
 
 TRAINING_COLUMNS = (
@@ -51,6 +56,18 @@ def observed_lines(lines: DataFrame, chargebacks: DataFrame, history: DataFrame)
     return described.select(*lines.columns, QUALITY_SCORE, *MISSING_FLAGS, *charges)
 
 
+def described_test_lines(split: Split, chargebacks: DataFrame, history: DataFrame) -> DataFrame:
+    """The test part of stored lines, with the label and the product data of their day.
+
+    A gap in the score takes the mean over both parts, which is all that the training lines are read for.
+    """
+    changes, test = materialize(changed_snapshots(history)), split.test
+    slicing = Slicing(test, SHIP_ORDER, PAIR)
+    described = quality_within_slices(slicing, label_copies_alike(slicing, test, chargebacks, WINDOW_DAYS), changes)
+    mean_score = column_means(scores_on_ship_date(split.rows, changes), [QUALITY_SCORE])
+    return fill_numbers(described, mean_score).select(*test.columns, QUALITY_SCORE, *MISSING_FLAGS, LABEL)
+
+
 def with_season(lines: DataFrame) -> DataFrame:
     """Add the month and quarter of the ship date."""
     return lines.withColumns({"ship_month": F.month("ship_date"), "ship_quarter": F.quarter("ship_date")})

@@ -95,11 +95,15 @@ def with_linked_charges(lines: DataFrame, chargebacks: DataFrame, window_days: i
 
 def with_labels(lines: DataFrame, chargebacks: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Add to stored lines the label ``chargeback``: 1 on each line that some chargeback is linked to, else 0."""
-    slicing = Slicing(lines, SHIP_ORDER, PAIR)
+    labelled = label_copies_alike(Slicing(lines, SHIP_ORDER, PAIR), lines, chargebacks, window_days)
+    return labelled.select(*lines.columns, LABEL)
+
+
+def label_copies_alike(slicing: Slicing, lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:
+    """Like ``label_within_slices``, but all copies of a line share its label, and a line without a key gets 0."""
     copies = slicing.in_order().rangeBetween(Window.currentRow, Window.currentRow)
     label = F.when(none_null(*LINE_KEY), F.max(LABEL).over(copies)).otherwise(0)
-    labelled = label_within_slices(slicing, lines, chargebacks, window_days)
-    return labelled.withColumn(LABEL, label).select(*lines.columns, LABEL)
+    return label_within_slices(slicing, lines, chargebacks, window_days).withColumn(LABEL, label)
 
 
 def label_within_slices(slicing: Slicing, lines: DataFrame, chargebacks: DataFrame, window_days: int) -> DataFrame:

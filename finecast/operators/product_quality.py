@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import count_true
@@ -52,15 +52,28 @@ def quality_within_slices(slicing: Slicing, lines: DataFrame, history: DataFrame
 
     The lines stay in their tasks. Each sku's changes come to them as one array, which the calendar bounds.
     """
+    described = slicing.look_up(lines, _changes_per_sku(history)).withColumn("_state", _state_on_ship_date())
+    return described.select(*lines.columns, "_state.*").withColumns(missing_flags()).drop(*PRESENT_FLAGS)
+
+
+def scores_on_ship_date(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Just the score of ``with_quality_as_of``, for each line whose sku has a history. Only sku and date are moved."""
+    changes = _changes_per_sku(history).hint("shuffle_hash")
+    described = splittable_join(lines.select("sku", "ship_date"), changes, ["sku"])
+    return described.select(_state_on_ship_date()[QUALITY_SCORE].alias(QUALITY_SCORE))
+
+
+def _changes_per_sku(history: DataFrame) -> DataFrame:
     state = F.struct(*PRESENT_FLAGS, QUALITY_SCORE)
-    changes = (
+    return (
         changed_snapshots(history)
         .groupBy("sku")
         .agg(F.sort_array(F.collect_list(F.struct("snapshot_date", state.alias("state"))), asc=False).alias("_changes"))
     )
-    in_force = F.get(F.filter("_changes", lambda change: change["snapshot_date"] <= F.col("ship_date")), 0)
-    described = slicing.look_up(lines, changes).withColumn("_state", in_force["state"])
-    return described.select(*lines.columns, "_state.*").withColumns(missing_flags()).drop(*PRESENT_FLAGS)
+
+
+def _state_on_ship_date() -> Column:
+    return F.get(F.filter("_changes", lambda change: change["snapshot_date"] <= F.col("ship_date")), 0)["state"]
 
 
 def present_fields(products: DataFrame, *kept: str) -> DataFrame:

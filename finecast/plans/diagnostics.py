@@ -9,10 +9,10 @@ from finecast.functions.risk import RULE_FEATURES
 from finecast.model import metrics
 from finecast.model.catalog import LINE_FEATURES
 from finecast.operators import signal
-from finecast.operators.features import MEAN_FILLED, fill_with_means
+from finecast.operators.features import MEAN_FILLED, described_test_lines, fill_with_means
 from finecast.operators.join_health import label_yield
 from finecast.operators.keys import LABEL, PAIR, SHIP_ORDER
-from finecast.operators.labels import with_labels, with_linked_charges
+from finecast.operators.labels import with_linked_charges
 from finecast.operators.product_quality import changed_snapshots, with_quality_as_of
 from finecast.operators.shipments import shipped_order_lines
 from finecast.operators.splits import Split, split_by_time
@@ -36,8 +36,8 @@ def unlabelled_split(tables: Tables) -> Split:
 
 def rule_performance(tables: Tables) -> DataFrame:
     """One row: the risk rule's metrics on the test rows, and the sizes of both parts."""
-    split = unlabelled_split(tables)
-    return split.with_sizes(metrics.rule_metrics(with_labels(split.test, tables.chargebacks)))
+    split = split_by_time(materialize(lines_of(tables).select(*PAIR, *SHIP_ORDER, "asn_sent_late", "days_late")))
+    return split.with_sizes(metrics.rule_metrics(described_test_lines(split, tables.chargebacks, tables.history)))
 
 
 def rule_score_metrics(spark: SparkSession, source: Source) -> DataFrame:

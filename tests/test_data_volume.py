@@ -9,8 +9,8 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from finecast.functions.product_fields import MISSING_FLAGS
-from finecast.operators import features, joins, labels, shipments
+from finecast.functions.product_fields import MISSING_FLAGS, QUALITY_SCORE
+from finecast.operators import features, joins, labels, shipments, splits
 from finecast.operators.keys import PRIOR_RATE
 from finecast.operators.product_quality import changed_snapshots, with_quality_as_of
 from finecast.operators.shipments import with_compliance
@@ -145,3 +145,20 @@ def test_training_lines_are_shuffled_with_packed_flags_and_numbers_side_by_side(
     by_order, by_product = (columns for columns in moved if "line_id" in columns)
     assert by_order.endswith("units_ordered line_id")
     assert "sku retailer_id units_ordered" in by_product and "asn_sent" not in by_product
+
+
+def test_describing_only_the_test_lines_equals_describing_all(lines, chargebacks, history):
+    split = splits.split_by_time(scratch.materialize(lines.union(lines.where("line_id % 3 = 0"))))
+    history = history.withColumn(QUALITY_SCORE, F.expr("nullif(month(snapshot_date) % 5, 2)"))
+    described = features.described_test_lines(split, chargebacks, history)
+    everything = features.fill_with_means(with_quality_as_of(split.rows, history), [QUALITY_SCORE])
+    plain = labels.with_linked_charges(everything, chargebacks).where(~split.is_train)
+    assert_rows(described, plain.select(*described.columns).collect())
+
+
+def test_the_rule_is_measured_without_storing_product_data_for_every_line(spark, awkward_source, monkeypatch):
+    stored, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, to: stored.append(rows.columns) or store(rows, to))
+    assert diagnostics.rule_score_metrics(spark, awkward_source).first().n_test > 0
+    [line_columns] = (columns for columns in stored if "line_id" in columns)
+    assert not {QUALITY_SCORE, *MISSING_FLAGS} & set(line_columns)
