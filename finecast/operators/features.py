@@ -74,7 +74,11 @@ def with_season(lines: DataFrame) -> DataFrame:
 
 
 def _with_preceding_rate(
-    slicing: Slicing, labelled: DataFrame, pair: Sequence[str] = PAIR, by_day_too: bool = False
+    slicing: Slicing,
+    labelled: DataFrame,
+    pair: Sequence[str] = PAIR,
+    by_day_too: bool = False,
+    dropped: Sequence[str] = (),
 ) -> DataFrame:
     """The prior rate where the pair is known and has preceding lines, else null.
 
@@ -88,7 +92,7 @@ def _with_preceding_rate(
     if by_day_too:
         daily = {"_day_lines": F.lit(1), "_day_positives": F.col(LABEL)}
         rates[_EARLIER_DAYS_RATE] = rate_without(F.col("_day_positives"), F.col("_day_lines"))
-    counted = slicing.running_totals(labelled, {"_lines": F.lit(1), "_positives": F.col(LABEL)}, daily)
+    counted = slicing.running_totals(labelled, {"_lines": F.lit(1), "_positives": F.col(LABEL)}, daily, dropped)
     return counted.withColumns(rates).drop("_lines", "_positives", *daily)
 
 
@@ -156,7 +160,7 @@ def complete_features(rated: DataFrame, learn_from: Column | None = None, kept:
     """Turn stored lines with product data, label and preceding rate into training rows, without nulls.
 
     One pass yields all that this needs. With ``learn_from`` every mean is that of those rows, or 0 of none.
-    The order id may be absent. Any ``kept`` columns follow those of the frame.
+    The order id and the line's key may be absent. Any ``kept`` columns follow those of the frame.
     """
     learned = F.lit(True) if learn_from is None else learn_from
     is_first = none_null(*PAIR) & F.isnull(PRIOR_RATE)
@@ -172,7 +176,7 @@ def complete_features(rated: DataFrame, learn_from: Column | None = None, kept:
         later_rate = filling[PRIOR_RATE] or 0.0
         filling[PRIOR_RATE] = later_rate + means.first_share * (mean_label - later_rate)
     rows = with_season(fill_numbers(_with_first_rate(rated, mean_label), filling))
-    columns = (name for name in TRAINING_COLUMNS if name != "order_id" or name in rated.columns)
+    columns = (name for name in TRAINING_COLUMNS if name not in ("order_id", *LINE_KEY) or name in rated.columns)
     return TrainingFrame(rows.select(*columns, *kept), means.retailer_ids)
 
 
@@ -184,19 +188,21 @@ def build_training_features(
     strict_dates: bool = False,
     train_means: bool = False,
     usual_as: str | None = None,
+    keyed: bool = True,
 ) -> TrainingFrame:
     """The training frame: one labelled row per shipment line, described as of its ship date.
 
     Two options close small leaks. With ``strict_dates`` the prior rate sees only earlier days, and not
     the earlier lines of its own. With ``train_means`` no mean that fills a gap sees the test period.
     ``usual_as`` names a further column, a struct of what the ``MEAN_FILLED`` features are without both options.
+    Rows that are not ``keyed`` leave their shipment and line ids behind once they are sorted.
     """
     stored = stored_training_inputs(lines)
     slicing = Slicing(stored, SHIP_ORDER, PAIR)
     flags = [name for name, data_type in stored.dtypes if data_type == "boolean" and name not in MISSING_FLAGS]
     labelled = label_within_slices(slicing, pack_flags(stored, flags), chargebacks, window_days)
     described = quality_within_slices(slicing, labelled, history)
-    rated = _with_preceding_rate(slicing, described, by_day_too=strict_dates)
+    rated = _with_preceding_rate(slicing, described, by_day_too=strict_dates, dropped=() if keyed else LINE_KEY)
     rated, kept = unpack_flags(rated, flags), []
     if usual_as:
         rated, kept = _with_filled_copy(rated, usual_as), [usual_as]

@@ -104,12 +104,16 @@ class Slicing:
         return Window.partitionBy(_SORT_PREFIX, SLICE, *self._group_by, name)
 
     def running_totals(
-        self, assigned: DataFrame, totals: Mapping[str, Column], restarting: Mapping[str, Column] | None = None
+        self,
+        assigned: DataFrame,
+        totals: Mapping[str, Column],
+        restarting: Mapping[str, Column] | None = None,
+        dropped: Sequence[str] = (),
     ) -> DataFrame:
         """Add, under each name in ``totals``, the group's sum of a non-null value up to and including each row.
 
         The ``restarting`` totals begin anew with each value of the first order column. The sums within
-        slices are stored, so the result is cheap to read again.
+        slices are stored, so the result is cheap to read again. The ``dropped`` columns serve only to break ties.
         """
         levels = [totals, restarting] if restarting else [totals]
         sums = {
@@ -117,7 +121,7 @@ class Slicing:
             for n_tied, level in enumerate(levels)
             for name, value in level.items()
         }
-        summed = stored = materialize(assigned.withColumns(sums).drop(_SORT_PREFIX))
+        summed = stored = materialize(assigned.withColumns(sums).drop(_SORT_PREFIX, *dropped))
         for n_tied, level in enumerate(levels):
             summed = _with_earlier_slices(summed, stored, [*self._group_by, *self._order_by[:n_tied]], level)
         return summed.drop(SLICE)

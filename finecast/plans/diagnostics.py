@@ -67,12 +67,12 @@ def label_statistics(spark: SparkSession, source: Source, windows: Sequence[int]
 
 def feature_label_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate each feature with the observed label, to see whether a model is worth training."""
-    return signal.label_correlations(training_rows(open_tables(spark, source)), LINE_FEATURES)
+    return signal.label_correlations(training_rows(open_tables(spark, source), keyed=False), LINE_FEATURES)
 
 
 def approx_feature_auc(spark: SparkSession, source: Source) -> DataFrame:
     """Screen each feature for how well it alone ranks the lines that were charged back."""
-    rows = training_rows(open_tables(spark, source))
+    rows = training_rows(open_tables(spark, source), keyed=False)
     return metrics.single_feature_aucs(rows, LINE_FEATURES, continuous=[*MEAN_FILLED, "days_late"])
 
 

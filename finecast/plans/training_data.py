@@ -26,10 +26,13 @@ logger = logging.getLogger(__name__)
 _LEAK_FREE = {"strict_dates": True, "train_means": True}
 
 
-def training_rows(tables: Tables) -> DataFrame:
-    """The source's training rows, in scratch space, without indicators and the order id, which no model reads."""
+def training_rows(tables: Tables, keyed: bool = True) -> DataFrame:
+    """The source's training rows, in scratch space, without indicators and the order id, which no model reads.
+
+    They need to be ``keyed`` only for a job that splits them or names single lines.
+    """
     lines = lines_of(tables).drop("order_id")
-    return features.build_training_features(lines, tables.chargebacks, tables.history).rows
+    return features.build_training_features(lines, tables.chargebacks, tables.history, keyed=keyed).rows
 
 
 def features_step(

@@ -162,3 +162,12 @@ def test_the_rule_is_measured_without_storing_product_data_for_every_line(spark,
     assert diagnostics.rule_score_metrics(spark, awkward_source).first().n_test > 0
     [line_columns] = (columns for columns in stored if "line_id" in columns)
     assert not {QUALITY_SCORE, *MISSING_FLAGS} & set(line_columns)
+
+
+@pytest.mark.parametrize("job", [diagnostics.feature_label_correlations, diagnostics.approx_feature_auc])
+def test_the_feature_screens_store_their_sorted_lines_without_ids(spark, awkward_source, monkeypatch, job):
+    stored, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, to: stored.append(rows.columns) or store(rows, to))
+    assert len(job(spark, awkward_source).collect()) == 13
+    [labelled] = (columns for columns in stored if "chargeback" in columns)
+    assert not {"shipment_id", "line_id"} & set(labelled)
