@@ -151,9 +151,13 @@ def _small_batches(spark: SparkSession) -> Iterator[None]:
     """Have the block's jobs send their texts to Python a piece at a time. Both sides hold several copies of a batch."""
     earlier = spark.conf.get(_BATCH_BYTES_SETTING, None)
     spark.conf.set(_BATCH_BYTES_SETTING, tokens.PIECE_BYTES)
+    # Jobs that an RDD starts do not carry the session's settings to their tasks, only the thread's properties.
+    earlier_property = spark.sparkContext.getLocalProperty(_BATCH_BYTES_SETTING)
+    spark.sparkContext.setLocalProperty(_BATCH_BYTES_SETTING, str(tokens.PIECE_BYTES))
     try:
         yield
     finally:
+        spark.sparkContext.setLocalProperty(_BATCH_BYTES_SETTING, earlier_property)
         if earlier is None:
             spark.conf.unset(_BATCH_BYTES_SETTING)
         else:
