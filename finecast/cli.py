@@ -83,6 +83,7 @@ def _run(arguments: argparse.Namespace) -> int:
         settings=settings,
         force_empty=arguments.force_empty,
         only=arguments.only,
+        resume=arguments.resume,
     )
     run_steps(workspace, steps, arguments.resume, run_inputs(tables, arguments.synthetic_labels, settings))
     if not arguments.only:
