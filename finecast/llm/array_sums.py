@@ -64,7 +64,7 @@ def _rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def _packed(block: np.ndarray) -> bytes:
     """The numbers compressed without loss: all their first bytes, then all second ones, and so on."""
-    planes = block.astype(np.float32).view(np.uint8).reshape(-1, _FLOAT_BYTES).T.tobytes()
+    planes = block.astype(np.float32).view(np.uint8).reshape(-1, _FLOAT_BYTES).T.copy().tobytes()
     return len(planes).to_bytes(_LENGTH_BYTES) + pa.compress(planes, "zstd", asbytes=True)
 
 

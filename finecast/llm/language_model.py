@@ -21,11 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from finecast.llm import tokens
 from finecast.llm.array_sums import BLOCKS_SCHEMA, as_blocks, sum_large_blocks
-from finecast.operators.joins import lookup_join
+from finecast.llm.token_lookup import BUCKETS_SCHEMA, ROWS_PER_BLOCK, bucket_count, look_up, with_blocks
 from finecast.sources.scratch import keeps_only_its_result, materialize, scratch_block
 
 END = b""  # the token that closes every text; no word is empty
@@ -35,13 +35,16 @@ _ENDING_BYTES = 2
 _LEVELS_PER_DOUBLING = 8
 _LISTED_LEVELS = 3  # classes, slots and bands of counts; below these, ranges are divided evenly
 _PLACE_BITS = 33  # monotonically_increasing_id keeps the partition above this many bits
-_TOKENS_PER_STEP = 1 << 15
-_TOKENS_PER_SOFTMAX = 1 << 11  # their rows of weights stay in the processor's cache
+_TOKENS_PER_STEP = 1 << 16
+_TOKENS_PER_SOFTMAX = 1 << 12  # their rows of weights stay in the processor's cache
+_TOKENS_PER_ADDITION = 1 << 8
 _ROWS_PER_MOVE = 1 << 12
 _ROW_ALIGNMENT = 128
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_RARE_SCHEMA = "rare array<struct<token: binary, history: binary>>"
-_SCORES_SCHEMA = f"n_tokens long, n_known long, log_counts double, score double, {_RARE_SCHEMA}"
+_ENCODED_SCHEMA = f"share long, entries binary, rare_symbols binary, {BUCKETS_SCHEMA}"
+_RANKED_SCHEMA = "share long, ranks binary, histories binary"
+_SCORES_SCHEMA = f"row long, n_tokens long, n_known long, log_counts double, score double, {BUCKETS_SCHEMA}"
+_RARE_SCORES_SCHEMA = "row long, n_rare_known long, rare_log_counts double, rare_score double"
 
 
 class LanguageModelSettings(NamedTuple):
@@ -104,6 +107,35 @@ class Classes(NamedTuple):
         with np.errstate(divide="ignore"):
             return np.log((masses / masses.sum(axis=1, keepdims=True)).astype(np.float32))
 
+    def narrow(self, ranks: np.ndarray, low: np.ndarray, high: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+        """For ascending ranks and their ranges of one level: the part in which each lies, and that part's range."""
+        n_parts, sizes = self.slots.classes, high - low
+        if level < _LISTED_LEVELS:
+            bounds = self.bounds[:: n_parts ** (_LISTED_LEVELS - 1 - level)]
+            numbers = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(ranks, bounds)))
+            return numbers % n_parts, bounds[numbers], bounds[numbers + 1]
+        parts = ((ranks - low + 1) * n_parts - 1) // sizes
+        return parts, low + sizes * parts // n_parts, low + sizes * (parts + 1) // n_parts
+
+    def priors(self, low: np.ndarray, high: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """A table of ``logits``, and the row in it for each of some ascending ranges of one level.
+
+        Evenly divided ranges of one size share a row if all tokens within each have the same count.
+        """
+        firsts, numbers = _runs_of(low)
+        low, high = low[firsts], high[firsts]
+        if level >= _LISTED_LEVELS:
+            is_flat = high <= self.steps[np.searchsorted(self.steps, low, side="right")]
+            _, firsts, shapes = np.unique(np.where(is_flat, low - high, low), return_index=True, return_inverse=True)
+            low, high, numbers = low[firsts], high[firsts], shapes[numbers]
+        return self.logits(self.divide(low, high, level)), numbers
+
+
+def _runs_of(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal numbers (none negative) begins, and for each number its run."""
+    is_first = np.diff(ascending, prepend=-1) > 0
+    return np.flatnonzero(is_first), np.cumsum(is_first) - 1
+
 
 class LanguageModel(NamedTuple):
     """The counts of all training tokens, and the weights of the softmaxes."""
@@ -130,17 +162,16 @@ def train_language_model(texts: DataFrame, settings: LanguageModelSettings = Lan
     slots = Slots(_most_frequent(counts, settings.classes**2 // 2)["token"].combine_chunks(), settings.classes)
     counts = _with_ranks(counts, slots)
     classes, n_tokens, n_distinct = _measure_classes(counts, slots)
-    frequent = _most_frequent(counts, settings.broadcast_tokens)
+    frequent = _frequent_tokens(counts, slots, settings.broadcast_tokens)
     texts = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(settings.rounds)).alias("share"))
 
     weights = np.zeros((settings.table_rows, settings.classes), np.float32)
     curvature = np.full_like(weights, settings.damping)
     with scratch_block(), _small_batches(texts.sparkSession):
-        rare = _rank_rare_tokens(texts, counts, frequent, slots, settings)
+        encoded = _encode_texts(texts, counts, bucket_count(n_distinct), frequent, slots, settings)
         for share in range(settings.rounds):
-            in_share = F.col("share") == share
             softmax = _FactoredSoftmax(classes, weights, settings)
-            sums = _feature_counts(texts.where(in_share), rare.where(in_share), frequent, softmax)
+            sums = _feature_counts(encoded.where(F.col("share") == share), frequent, softmax)
             _move_weights(weights, curvature, sums, settings.learning_rate)
             del sums
     return LanguageModel(counts, n_tokens, n_distinct, classes, weights, settings)
@@ -181,41 +212,29 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     under the smoothed unigram model and under the full one) and perplexity. A null text is empty, and
     has the end as its only token. Each row is scored by itself, whatever its id.
     """
-    frequent = _most_frequent(model.counts, model.settings.broadcast_tokens)
-    softmax = _FactoredSoftmax(model.classes, model.weights, model.settings)
+    frequent = _frequent_tokens(model.counts, model.classes.slots, model.settings.broadcast_tokens)
+    softmax, n_buckets = _FactoredSoftmax(model.classes, model.weights, model.settings), bucket_count(model.n_distinct)
     shipped = documents.sparkSession.sparkContext.broadcast((softmax, frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score_piece(rows, *shipped.value) for rows in _pieces(batches))
+        return with_blocks((_score_piece(rows, *shipped.value) for rows in _pieces(batches)), n_buckets)
 
-    @F.arrow_udf("double")
-    def score_token(words: pa.Array, ranks: pa.Array, histories: pa.Array) -> pa.Array:
-        predictor = shipped.value[0]
-        ranks = pc.coalesce(ranks, pa.array(predictor.classes.unseen_ranks(words))).to_numpy()
-        return pa.array(predictor.scores(ranks, _unpack(histories, predictor.settings)))
+    def score_rare(rare: pa.RecordBatch) -> pa.Table:
+        return _score_rare_tokens(rare, shipped.value[0])
 
-    texts = documents.select("doc_id", "text")
-    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES_SCHEMA)])
+    texts = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    schema = StructType([StructField("doc_id", texts.schema["doc_id"].dataType), *StructType.fromDDL(_SCORES_SCHEMA)])
     with _small_batches(documents.sparkSession):
-        scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+        scored = materialize(texts.mapInArrow(score, schema))
 
-    rare = scored.select("row", F.inline("rare"))
-    asked_for = rare.groupBy("token").agg(F.count("*").alias("n_rows")).join(model.counts, "token", "left")
     # The tasks left out every rare token. This is what those add.
-    rest = (
-        lookup_join(rare, asked_for, "token", "n_rows", ["row"])
-        .select("row", "count", score_token("token", "rank", "history").alias("score"))
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("n_rare_known"),
-            F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
-            F.sum("score").alias("rare_score"),
-        )
-    )
+    rest = look_up(scored, model.counts.select("token", "count", "rank"), n_buckets, score_rare, _RARE_SCORES_SCHEMA)
+    rest = rest.groupBy("row").agg(*(F.sum(name).alias(name) for name in rest.drop("row").columns))
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
     log_total = float(np.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1)))
     return (
-        scored.join(rest, "row", "left")
+        scored.where(F.isnotnull("row"))
+        .join(rest, "row", "left")
         .select(
             "doc_id",
             "n_tokens",
@@ -242,48 +261,93 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     )
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[piece] for batch in batches for piece in tokens.pieces(batch["text"]))
+def _pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    return (batch[piece] for batch in batches for piece in tokens.pieces(batch[column]))
+
+
+class _Frequent(NamedTuple):
+    """The tokens that are broadcast, in the order of their hashes."""
+
+    spellings: pa.Array  # with a null at the end, for hashes beyond the last
+    hashes: np.ndarray
+    symbols: np.ndarray
+    ranks: np.ndarray
+    log_counts: np.ndarray
+
+    def entries(self, vocabulary: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each token among these, or -1 for one that has to be looked up."""
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
+        is_found = pc.equal(self.spellings.take(places), vocabulary).fill_null(False)
+        return np.where(is_found.to_numpy(zero_copy_only=False), places, -1)
+
+
+def _frequent_tokens(counts: DataFrame, slots: Slots, limit: int) -> _Frequent:
+    top = _most_frequent(counts, limit)
+    top = top.take(np.argsort(tokens.hash_words(top["token"].combine_chunks())))
+    spellings, log_counts = top["token"].combine_chunks(), np.log10(top["count"].to_numpy() + SMOOTHING)
+    hashes, padded = tokens.hash_words(spellings), pa.concat_arrays([spellings, pa.nulls(1, spellings.type)])
+    return _Frequent(padded, hashes, _symbols(spellings, hashes, slots), top["rank"].to_numpy(), log_counts)
+
+
+def _symbols(vocabulary: pa.Array, hashes: np.ndarray, slots: Slots) -> np.ndarray:
+    """What stands for each token in a history: a hash whose remainder tells its slot. A start mark is 0."""
+    modulus = slots.classes**2 + 1
+    quotients = (hashes % np.uint64(2**32 // modulus)).astype(np.int64)
+    return (quotients * modulus + slots.of(vocabulary) + 1).astype(np.uint32)
 
 
 class _Occurrences(NamedTuple):
-    """The frequent tokens of some texts, one text after the other, and for each text a list of its rare ones."""
+    """The tokens of some texts, one text after the other."""
 
-    known: pa.Table  # count, rank
-    histories: np.ndarray  # token x the hashes of the words before it, nearest first
+    entries: np.ndarray  # the place among the frequent tokens, or -1
+    symbols: np.ndarray
+    histories: np.ndarray
     bounds: np.ndarray
-    rare: pa.ListArray
+    rare: pa.RecordBatch  # token, history, and the label of its text
+
+
+def _occurrences(
+    texts: pa.Array, labels: pa.Array, frequent: _Frequent, slots: Slots, settings: LanguageModelSettings
+) -> _Occurrences:
+    vocabulary, codes, bounds = _tokenize(texts)
+    hashes = tokens.hash_words(vocabulary)
+    entries, symbols = frequent.entries(vocabulary, hashes).take(codes), _symbols(vocabulary, hashes, slots).take(codes)
+    histories, at = _histories(symbols, bounds, settings), np.flatnonzero(entries < 0)
+    rare = {
+        "token": vocabulary.take(codes[at]),
+        "history": _pack(histories.take(at, axis=0), np.arange(len(at) + 1)),
+        "label": labels.take(tokens.owners(np.searchsorted(at, bounds))),
+    }
+    return _Occurrences(entries, symbols, histories, bounds, pa.record_batch(rare))
 
 
 def _depth(settings: LanguageModelSettings) -> int:
     return max(map(max, settings.features))
 
 
-def _occurrences(texts: pa.Array, frequent: pa.Table, slots: Slots, settings: LanguageModelSettings) -> _Occurrences:
-    vocabulary, codes, bounds = _tokenize(texts)
-    entries = pc.index_in(vocabulary, frequent["token"]).fill_null(-1).to_numpy()[codes]
-    # The remainder of a word's hash tells its slot, or is 0 for a start mark.
-    modulus = settings.classes**2 + 1
-    quotients = (tokens.hash_words(vocabulary) % np.uint64(2**32 // modulus)).astype(np.int64)
-    hashes, places = (quotients * modulus + slots.of(vocabulary) + 1).astype(np.uint32)[codes], tokens.places(bounds)
-    # Every text is preceded by start marks, so that no history reaches into another text.
-    before = [np.where(places >= back, np.roll(hashes, back), 0) for back in range(1, _depth(settings) + 1)]
-    histories, is_rare = np.column_stack(before), entries < 0
-    rare = pa.StructArray.from_arrays(
-        [vocabulary.take(codes[is_rare]), _pack(histories[is_rare])], ["token", "history"]
-    )
-    rare_bounds = tokens.bounds_of(is_rare)[bounds]
-    known = frequent.select(["count", "rank"]).take(entries[~is_rare])
-    return _Occurrences(known, histories[~is_rare], bounds - rare_bounds, pa.ListArray.from_arrays(rare_bounds, rare))
+def _histories(symbols: np.ndarray, bounds: np.ndarray, settings: LanguageModelSettings) -> np.ndarray:
+    """For each token the symbols before it, nearest first. Start marks keep them from reaching into another text."""
+    histories = np.empty((len(symbols), _depth(settings)), np.uint32)
+    for before in histories.T:
+        symbols = np.roll(symbols, 1)
+        symbols[bounds[:-1]] = 0
+        before[:] = symbols
+    return histories
+
 
+def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each of the consecutive runs of an array's rows."""
+    offsets = pa.array(bounds * values.itemsize * math.prod(values.shape[1:]), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
 
-def _pack(histories: np.ndarray) -> pa.Array:
-    packed = pa.binary(histories.shape[1] * histories.itemsize)
-    return pa.Array.from_buffers(packed, len(histories), [None, pa.py_buffer(histories.tobytes())]).cast(pa.binary())
 
+def _unpack(packed: pa.Array, dtype: type) -> np.ndarray:
+    return tokens.spelling(packed.drop_null())[1].view(dtype)
 
-def _unpack(histories: pa.Array, settings: LanguageModelSettings) -> np.ndarray:
-    return tokens.spelling(histories)[1].view(np.uint32).reshape(-1, _depth(settings))
+
+def _unpack_histories(histories: pa.Array, settings: LanguageModelSettings) -> np.ndarray:
+    return _unpack(histories, np.uint32).reshape(-1, _depth(settings))
 
 
 class _Prediction(NamedTuple):
@@ -291,7 +355,8 @@ class _Prediction(NamedTuple):
 
     places: np.ndarray
     rows: np.ndarray  # for each feature, the row of weights that each token's history hashes to
-    probabilities: np.ndarray  # token x outcome
+    odds: np.ndarray  # token x outcome; divided by the token's total they are probabilities
+    totals: np.ndarray
     outcomes: np.ndarray
 
 
@@ -323,37 +388,39 @@ class _FactoredSoftmax:
             # The slot of the last word tells something even where that word is new.
             features.append([before[0] % (n_parts**2 + 1)])
             keys = np.array([tokens.mix(*words, number) for number, words in enumerate(features)])
-            low, high, level = self.classes.bounds[:1], self.classes.bounds[-1:], 0
+            firsts, kinds = _runs_of(ranks[places])
+            distinct, level = ranks[places[firsts]], 0
+            low, high = np.zeros_like(distinct), np.full_like(distinct, self.classes.bounds[-1])
             while len(places):
-                edges = self.classes.divide(low, high, level)
-                lows, highs = edges[:, :-1].ravel(), edges[:, 1:].ravel()
-                chosen = np.searchsorted(highs, ranks[places], side="right")
-                ranges, parts = np.divmod(chosen, n_parts)
-                salts, logits = (tokens.mix(low, level) | np.uint64(1))[ranges], self.classes.logits(edges)
+                salts, (logits, priors) = tokens.mix(low, level) | np.uint64(1), self.classes.priors(low, high, level)
+                parts, low, high = self.classes.narrow(distinct, low, high, level)
                 for first in range(0, len(places), _TOKENS_PER_SOFTMAX):
                     run = slice(first, first + _TOKENS_PER_SOFTMAX)
-                    yield self._softmax(places[run], keys[:, run] * salts[run], logits.take(ranges[run], 0), parts[run])
-                goes_on = (highs - lows)[chosen] > 1
+                    own = kinds[run]
+                    yield self._softmax(places[run], keys[:, run] * salts[own], logits.take(priors[own], 0), parts[own])
+                goes_on, level = high - low > 1, level + 1
                 if not goes_on.all():
-                    places, keys, chosen = places[goes_on], keys.compress(goes_on, axis=1), chosen[goes_on]
-                chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-                low, high, level = lows[chosen], highs[chosen], level + 1
+                    left = np.flatnonzero(goes_on[kinds])
+                    places, keys, kinds = places[left], keys.take(left, axis=1), (np.cumsum(goes_on) - 1)[kinds[left]]
+                    distinct, low, high = distinct[goes_on], low[goes_on], high[goes_on]
 
     def scores(self, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """The log10 probability of every token."""
-        likelihoods = np.ones(len(ranks))
-        for places, _, probabilities, outcomes in self.predict(ranks, histories):
-            likelihoods[places] *= probabilities[np.arange(len(outcomes)), outcomes]
+        likelihoods, starts = np.ones(len(ranks)), np.arange(_TOKENS_PER_SOFTMAX) * self.settings.classes
+        for places, _, odds, totals, outcomes in self.predict(ranks, histories):
+            likelihoods[places] *= odds.take(starts[: len(outcomes)] + outcomes) / totals
         return np.log10(likelihoods)
 
     def _softmax(self, places: np.ndarray, keys: np.ndarray, logits: np.ndarray, parts: np.ndarray) -> _Prediction:
-        half = np.uint64(32)
-        rows = ((keys >> half) * np.uint64(len(self.weights)) >> half).view(np.int64)
+        keys >>= np.uint64(32)
+        keys *= np.uint64(len(self.weights))
+        keys >>= np.uint64(32)
+        rows, fetched = keys.view(np.int64), np.empty_like(logits)
         for feature_rows in rows:
-            logits += self.weights.take(feature_rows, axis=0)
+            # No row is out of range; this mode only spares numpy a check and a copy.
+            logits += self.weights.take(feature_rows, axis=0, out=fetched, mode="clip")
         np.exp(logits, out=logits)
-        logits /= np.einsum("ij->i", logits)[:, None]
-        return _Prediction(places, rows, logits, parts)
+        return _Prediction(places, rows, logits, np.einsum("ij->i", logits), parts)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -408,80 +475,135 @@ def _measure_classes(counts: DataFrame, slots: Slots) -> tuple[Classes, int, int
     return Classes(slots, bounds, steps, masses), int(values @ sizes), int(seen[:, 2].sum())
 
 
-@keeps_only_its_result
-def _rank_rare_tokens(
-    texts: DataFrame, counts: DataFrame, frequent: pa.Table, slots: Slots, settings: LanguageModelSettings
+def _encode_texts(
+    texts: DataFrame,
+    counts: DataFrame,
+    n_buckets: int,
+    frequent: _Frequent,
+    slots: Slots,
+    settings: LanguageModelSettings,
 ) -> DataFrame:
-    """The share, rank and history of each occurrence of a token that is not broadcast, and so cannot be a hot key."""
+    """The texts stored as numbers, so that no round has to split them or to look anything up.
+
+    A row has a share, and either the entries and rare_symbols of one text or the ranks and histories of rare tokens.
+    """
     shipped = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _pieces(batches):
-            found = _occurrences(rows["text"], shipped.value, slots, settings)
-            yield pa.record_batch({"share": rows["share"], "rare": found.rare})
+    def encode(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        entries, symbols, _, bounds, rare = _occurrences(rows["text"], rows["share"], shipped.value, slots, settings)
+        at = np.flatnonzero(entries < 0)
+        numbers = {"entries": _pack(entries, bounds), "rare_symbols": _pack(symbols[at], np.searchsorted(at, bounds))}
+        return pa.record_batch({"share": rows["share"], **numbers}), rare
 
-    rare = texts.mapInArrow(find, f"share long, {_RARE_SCHEMA}").select("share", F.inline("rare"))
-    return rare.join(counts, "token").select("share", "rank", "history")
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return with_blocks(map(encode, _pieces(batches)), n_buckets)
 
+    encoded = materialize(texts.mapInArrow(encode_all, _ENCODED_SCHEMA))
+    ranked = materialize(look_up(encoded, counts.select("token", "rank"), n_buckets, _by_share, _RANKED_SCHEMA))
+    return encoded.select("share", "entries", "rare_symbols").unionByName(ranked, allowMissingColumns=True)
 
-def _feature_counts(texts: DataFrame, rare: DataFrame, frequent: pa.Table, softmax: _FactoredSoftmax) -> np.ndarray:
+
+def _by_share(rare: pa.RecordBatch) -> pa.Table:
+    """Rare tokens that have been looked up, as rows of ``_RANKED_SCHEMA``."""
+    shares, histories = rare["label"].to_numpy(), _unpack(rare["history"], np.uint32).reshape(len(rare), -1)
+    order = np.argsort(shares)
+    starts = np.flatnonzero(tokens.places(tokens.bounds_of(np.bincount(shares))) % ROWS_PER_BLOCK == 0)
+    bounds = np.append(starts, len(order))
+    return pa.table(
+        {
+            "share": shares[order[starts]],
+            "ranks": _pack(rare["rank"].to_numpy()[order], bounds),
+            "histories": _pack(histories.take(order, axis=0), bounds),
+        }
+    )
+
+
+def _feature_counts(encoded: DataFrame, frequent: _Frequent, softmax: _FactoredSoftmax) -> np.ndarray:
     """How often each weight's feature and outcome meet in the texts, and how often the model expects them to."""
-    shipped = texts.sparkSession.sparkContext.broadcast((softmax, frequent))
+    shipped = encoded.sparkSession.sparkContext.broadcast((softmax, frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_features(batches, *shipped.value)
 
     # Every task sends a whole table of sums, so there is only one for each core.
-    work = texts.unionByName(rare, allowMissingColumns=True)
-    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
-    sums = sum_large_blocks(work.coalesce(n_tasks).mapInArrow(count, BLOCKS_SCHEMA), 2 * softmax.weights.size)
+    n_tasks = encoded.sparkSession.sparkContext.defaultParallelism
+    sums = sum_large_blocks(encoded.coalesce(n_tasks).mapInArrow(count, BLOCKS_SCHEMA), 2 * softmax.weights.size)
     shipped.destroy()
     return sums.reshape(2, *softmax.weights.shape)
 
 
 def _count_features(
-    batches: Iterator[pa.RecordBatch], softmax: _FactoredSoftmax, frequent: pa.Table
+    batches: Iterator[pa.RecordBatch], softmax: _FactoredSoftmax, frequent: _Frequent
 ) -> Iterator[pa.RecordBatch]:
-    """One task's part of the ``_feature_counts``, from rows that hold either a text or a ranked rare token."""
-    settings = softmax.settings
+    """One task's part of the ``_feature_counts``, from rows of ``_encode_texts``."""
+    settings, symbol_of = softmax.settings, np.append(frequent.symbols, np.uint32(0))
 
     def read() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for rows in _pieces(batches):
-            yield rows["rank"].drop_null().to_numpy(), _unpack(rows["history"].drop_null(), settings)
-            if rows["rank"].null_count:
-                texts = rows["text"].filter(rows["rank"].is_null())
-                found = _occurrences(texts, frequent, softmax.classes.slots, settings)
-                yield found.known["rank"].to_numpy(), found.histories
+        for rows in _pieces(batches, "entries"):
+            yield _unpack(rows["ranks"], np.int64), _unpack_histories(rows["histories"], settings)
+            byte_bounds, data = tokens.spelling(rows["entries"].drop_null())
+            entries = data.view(np.int32)
+            symbols, known = symbol_of.take(entries), np.flatnonzero(entries >= 0)
+            symbols[entries < 0] = _unpack(rows["rare_symbols"], np.uint32)
+            histories = _histories(symbols, byte_bounds // entries.itemsize, settings).take(known, axis=0)
+            yield frequent.ranks.take(entries[known]), histories
 
     observed, expected = sums = _aligned_zeros((2, *softmax.weights.shape), np.float64)
     for ranks, histories in read():
-        for prediction in softmax.predict(ranks, histories):
-            np.add.at(observed.reshape(-1), (prediction.rows * settings.classes + prediction.outcomes).ravel(), 1.0)
-            _add_to_rows(expected, prediction.rows, prediction.probabilities)
+        for _, rows, odds, totals, outcomes in softmax.predict(ranks, histories):
+            np.add.at(observed.reshape(-1), (rows * settings.classes + outcomes).ravel(), 1.0)
+            odds /= totals[:, None]
+            _add_to_rows(expected, rows, odds)
     if observed.any():
         yield as_blocks(sums.ravel())
 
 
 def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add each token's values to its row of every feature. As complex numbers, they are added two at a time."""
+    """Add each token's values to its row of every feature. As complex numbers, they are added two at a time.
+
+    A few tokens are added column by column before the next few, so that their rows are fetched from memory once.
+    """
+    if n_missing := -len(values) % _TOKENS_PER_ADDITION:
+        rows, values = np.pad(rows, [(0, 0), (0, n_missing)]), np.pad(values, [(0, n_missing), (0, 0)])
     if table.shape[1] % 2 == 0:
         table, values = table.view(np.complex128), values.view(np.complex64)
-    cells, columns = table.reshape(-1), np.ascontiguousarray(values.T, table.dtype)
-    for starts in rows * table.shape[1]:
-        for offset, column in enumerate(columns):
-            np.add.at(cells[offset:], starts, column)
+    width = table.shape[1]
+    values = np.ascontiguousarray(values.reshape(-1, _TOKENS_PER_ADDITION, width).swapaxes(1, 2), table.dtype).ravel()
+    for starts in (rows * width).reshape(len(rows), -1, 1, _TOKENS_PER_ADDITION):
+        np.add.at(table.reshape(-1), (starts + np.arange(width)[:, None]).ravel(), values)
 
 
-def _score_piece(rows: pa.RecordBatch, softmax: _FactoredSoftmax, frequent: pa.Table) -> pa.RecordBatch:
+def _score_piece(
+    rows: pa.RecordBatch, softmax: _FactoredSoftmax, frequent: _Frequent
+) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """Score texts as far as the broadcast counts allow, and list the rare tokens that remain to be looked up."""
-    known, histories, bounds, rare = _occurrences(rows["text"], frequent, softmax.classes.slots, softmax.settings)
-    return pa.record_batch(
+    found = _occurrences(rows["text"], rows["row"], frequent, softmax.classes.slots, softmax.settings)
+    known = np.flatnonzero(found.entries >= 0)
+    entries, histories = found.entries[known], found.histories.take(known, axis=0)
+    bounds = np.searchsorted(known, found.bounds)
+    scores = {
+        "doc_id": rows["doc_id"],
+        "row": rows["row"],
+        "n_tokens": np.diff(found.bounds),
+        "n_known": np.diff(bounds),
+        "log_counts": tokens.sum_runs(frequent.log_counts.take(entries), bounds),
+        "score": tokens.sum_runs(softmax.scores(frequent.ranks.take(entries), histories), bounds),
+    }
+    return pa.record_batch(scores), found.rare
+
+
+def _score_rare_tokens(rare: pa.RecordBatch, softmax: _FactoredSoftmax) -> pa.Table:
+    """What some rare tokens that have been looked up add to the scores of their texts."""
+    counts, ranks = rare["count"].fill_null(0).to_numpy(), rare["rank"].fill_null(0).to_numpy().copy()
+    ranks[counts == 0] = softmax.classes.unseen_ranks(rare["token"].filter(counts == 0))
+    scores = softmax.scores(ranks, _unpack_histories(rare["history"], softmax.settings))
+    rows = rare["label"].dictionary_encode()
+    numbers = rows.indices.to_numpy()
+    return pa.table(
         {
-            "doc_id": rows["doc_id"],
-            "n_tokens": np.diff(bounds) + rare.value_lengths().to_numpy(),
-            "n_known": np.diff(bounds),
-            "log_counts": tokens.sum_runs(np.log10(known["count"].to_numpy() + SMOOTHING), bounds),
-            "score": tokens.sum_runs(softmax.scores(known["rank"].to_numpy(), histories), bounds),
-            "rare": rare,
+            "row": rows.dictionary,
+            "n_rare_known": np.bincount(numbers, counts > 0).astype(np.int64),
+            "rare_log_counts": np.bincount(numbers, np.log10(counts + SMOOTHING)),
+            "rare_score": np.bincount(numbers, scores),
         }
     )

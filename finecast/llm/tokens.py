@@ -103,7 +103,11 @@ def spelling(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task."""
     bounds, data = spelling(words)
-    return mix(sum_runs(mix((places(bounds) + 1 << 8) + data, 0), bounds))
+    letters = (places(bounds) + 1 << 8) + data
+    # Few pairs of a place and a byte are possible unless a word is very long, so each is hashed only once.
+    n_possible = letters.max(initial=0) + 1
+    hashes = mix(np.arange(n_possible), 0).take(letters) if n_possible < len(letters) else mix(letters, 0)
+    return mix(sum_runs(hashes, bounds))
 
 
 def _layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from finecast.llm import queries, tokens
+from finecast.llm import queries, token_lookup, tokens
 from finecast.llm.corpus import read_table
 from finecast.llm.language_model import LanguageModelSettings, score_texts, train_language_model
 from finecast.llm.query_sql import UNIGRAM_SCORES_SQL
+from finecast.sources import scratch
 from tests.llm.samples import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -97,6 +98,28 @@ def test_rows_with_null_or_equal_ids_are_scored_each_by_itself(model):
     assert (other.n_tokens, other.n_known) == (2, 1)
 
 
+def test_rare_tokens_are_not_stored_a_row_for_each_occurrence(monkeypatch):
+    sizes, store = [], scratch._store
+
+    def counting_store(rows, folder):
+        sizes.append((stored := store(rows, folder)).count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", counting_store)
+    corpus = documents(map(patterned, range(150)))
+    scored = score_texts(corpus, train_language_model(corpus, SMALL))
+    assert_rows(scored.groupBy("n_tokens", "n_known").count(), [(61, 61, 150)])
+    assert max(sizes) < 2 * 150
+
+
+def test_a_hot_unseen_token_is_spread_over_groups_without_changing_a_score(model, monkeypatch):
+    corpus = documents(f"{patterned(n)}{' unseen' * 500}" for n in range(20))
+    expected = score_texts(corpus, model).collect()
+    monkeypatch.setattr(token_lookup, "_TOKENS_PER_BUCKET", 1)
+    monkeypatch.setattr(token_lookup, "_ROWS_PER_GROUP", 100)
+    assert_rows(score_texts(corpus, model), expected)
+
+
 def test_empty_tables(model):
     assert score_texts(documents([]), model).isEmpty()
     [row] = score_texts(documents(["a b"]), train_language_model(documents([]), SMALL)).collect()
