@@ -7,21 +7,26 @@ the original, which clusters lines as they arrive, this one counts, so it needs
 task. Everything here is a DataFrame expression.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finecast.functions.basics import total
-from finecast.llm.corpus import indexes, row_key, words_of
+from finecast.llm.corpus import indexes, row_key
 from finecast.operators.joins import HOT_KEYS, lookup_join
 from finecast.sources.scratch import keeps_only_its_result, materialize
 
 WILDCARD = "<*>"
 
 # Numbers, dates, addresses and links are variables wherever they stand.
-_VARIABLE_MARK = "[0-9@]|://"
+_MARK_CHARACTERS, _LINK_MARK = "0123456789@", "://"
+_VARIABLE_MARK = f"[{_MARK_CHARACTERS}]|{_LINK_MARK}"
 _VARIABLE_TOKEN = rf"(?<!\S)\S*?(?:{_VARIABLE_MARK})\S*"
+_OTHER_SPACES = "\t\v\f\r"
 _LINE = ("row_key", "line_number")
 _VARIANT = ("variant", "leaf", "n_lines", "n_tokens")
 # A leaf with no more tokens than this is never too much for one task.
@@ -191,10 +196,21 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 
 def _masked_tokens(line: Column) -> Column:
-    """A line's tokens with the evident variables masked. One without any other token is data and stays whole."""
+    """A line's tokens with the evident variables masked. One without any other token is data and stays whole.
+
+    Searching for bytes and splitting at one character are several times faster than patterns, so only a line
+    that has a variable meets a pattern.
+    """
+    spaced = F.translate(line, _OTHER_SPACES, " " * len(_OTHER_SPACES))
+    spaced = F.when(_contains_any(line, _OTHER_SPACES), spaced).otherwise(line)
+    has_variable = _contains_any(line, [*_MARK_CHARACTERS, _LINK_MARK])
     has_plain_token = line.rlike(rf"(?<!\S)(?!\S*(?:{_VARIABLE_MARK}))\S")
-    masked = F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)
-    return words_of(F.when(line.rlike(_VARIABLE_MARK) & has_plain_token, masked).otherwise(line))
+    masked = F.when(has_variable & has_plain_token, F.regexp_replace(spaced, _VARIABLE_TOKEN, WILDCARD))
+    return F.array_remove(F.split(masked.otherwise(spaced), " "), "")
+
+
+def _contains_any(text: Column, parts: Iterable[str]) -> Column:
+    return reduce(or_, map(text.contains, parts))
 
 
 @keeps_only_its_result

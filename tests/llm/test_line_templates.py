@@ -8,7 +8,7 @@ from finecast.llm import line_templates, queries
 from finecast.llm.corpus import read_table
 from finecast.llm.line_templates import TemplateSettings, line_report, remove_recurring_lines
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 NAMES = ("ada", "bo", "cy", "dee", "eli")
 
@@ -137,6 +137,15 @@ def test_rows_with_null_or_equal_ids_lose_their_own_lines():
     assert tuple(by_id(line_report(rows, settings))[3]) == (3, None, 0, [])
 
 
+def test_lines_are_split_at_all_ascii_white_space_without_a_search_for_each_token():
+    spaces = [" ", "\t", " \v ", "\f\r", "   ", "\u00a0"]
+    texts = documents(f"{gap}Mail{gap}to{gap}me@{n}{gap}\nSee{gap}a://b\nThe{gap}end" for n, gap in enumerate(spaces))
+    removed = [(0, 5, "Mail to <*>"), (1, 5, "See <*>"), (2, 5, "The end")]
+    report = by_id(line_report(texts))
+    assert [report[n].removed for n in range(6)] == [[], *[removed] * 4, []]
+    assert "regexp_extract_all" not in physical_plan(line_templates._parse_lines(texts, TemplateSettings()))
+
+
 def test_an_empty_table():
     assert line_report(documents([])).isEmpty()
 
