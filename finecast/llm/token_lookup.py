@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from finecast.llm import tokens
 
@@ -58,13 +60,16 @@ def look_up(
         return with_blocks(((pa.record_batch({}), batch) for batch in batches), n_buckets)
 
     def join(asked: pa.Table, listed: pa.Table) -> pa.Table:
+        if not len(asked):
+            return no_results
         rows = _unpacked(asked)
         entries = _unpacked(listed) if len(listed) else no_entries
         found = entries.drop_columns("token").take(pc.index_in(rows["token"], entries["token"]))
         joined = pa.table([*rows.columns, *found.columns], names=[*rows.column_names, *found.column_names])
         return use(_as_batch(joined))
 
-    no_entries = vocabulary.limit(0).toArrow()
+    no_entries = to_arrow_schema(vocabulary.schema).empty_table()
+    no_results = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     blocks = stored.select(*_BUCKETS.names).where(F.isnotnull("bucket"))
     spread = F.broadcast(blocks.groupBy("bucket").agg(F.ceil(F.sum("n_rows") / _ROWS_PER_GROUP).alias("n_groups")))
     asked = blocks.join(spread, "bucket").select("bucket", F.pmod(F.xxhash64("block"), "n_groups"), "block")
