@@ -79,7 +79,7 @@ def _with_preceding_rate(
     pair: Sequence[str] = PAIR,
     by_day_too: bool = False,
     dropped: Sequence[str] = (),
-    store: Store = materialize,
+    store: Store | None = None,
 ) -> DataFrame:
     """The prior rate where the pair is known and has preceding lines, else null.
 
@@ -145,9 +145,9 @@ def fill_with_means(frame: DataFrame, columns: Sequence[str], learn_from: Column
     return fill_numbers(frame, column_means(frame if learn_from is None else frame.where(learn_from), columns))
 
 
-def stored_training_inputs(lines: DataFrame, store: Store = materialize) -> DataFrame:
+def stored_training_inputs(lines: DataFrame, store: Store | None = None) -> DataFrame:
     """Store just those columns of some lines that go into the training frame."""
-    return store(lines.select(*(name for name in TRAINING_COLUMNS if name in lines.columns)))
+    return (store or materialize)(lines.select(*(name for name in TRAINING_COLUMNS if name in lines.columns)))
 
 
 class TrainingFrame(NamedTuple):
@@ -190,7 +190,7 @@ def build_training_features(
     train_means: bool = False,
     usual_as: str | None = None,
     keyed: bool = True,
-    store: Store = materialize,
+    store: Store | None = None,
 ) -> TrainingFrame:
     """The training frame: one labelled row per shipment line, described as of its ship date.
 

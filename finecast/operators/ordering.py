@@ -109,7 +109,7 @@ class Slicing:
         totals: Mapping[str, Column],
         restarting: Mapping[str, Column] | None = None,
         dropped: Sequence[str] = (),
-        store: Store = materialize,
+        store: Store | None = None,
     ) -> DataFrame:
         """Add, under each name in ``totals``, the group's sum of a non-null value up to and including each row.
 
@@ -122,7 +122,7 @@ class Slicing:
             for n_tied, level in enumerate(levels)
             for name, value in level.items()
         }
-        summed = stored = store(assigned.withColumns(sums).drop(_SORT_PREFIX, *dropped))
+        summed = stored = (store or materialize)(assigned.withColumns(sums).drop(_SORT_PREFIX, *dropped))
         for n_tied, level in enumerate(levels):
             summed = _with_earlier_slices(summed, stored, [*self._group_by, *self._order_by[:n_tied]], level)
         return summed.drop(SLICE)
